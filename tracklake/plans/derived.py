@@ -1,6 +1,5 @@
 """Tables built beside silver: playlist items, and catalogs of tracks, albums and artists."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -60,11 +59,14 @@ def catalog_entries(silver: DataFrame) -> DataFrame:
     return entries.join(reach, key)
 
 
-def build_catalog(silver: DataFrame, tables: Mapping[str, Table]) -> None:
-    """Overwrite the table of each of the ``ENTITIES``, all from one computation."""
+def build_catalog(silver: DataFrame, folder: str) -> dict[str, Table]:
+    """Overwrite a table under ``folder`` for each of the ``ENTITIES``, all from one computation."""
+    spark = silver.sparkSession
+    tables = {entity: Table(spark, f"{folder}/{entity}s", None) for entity in ENTITIES}
     with staged(catalog_entries(silver)) as entries:
         writes = [
             partial(table.overwrite, entries.where(F.col("entity") == entity).drop("entity"))
             for entity, table in tables.items()
         ]
-        run_together(silver.sparkSession, writes)
+        run_together(spark, writes)
+    return tables

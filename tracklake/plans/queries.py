@@ -199,9 +199,8 @@ def build_playlist_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track, album and artist tables built from silver, one below the other."""
-    lake = sandbox(spark, data_dir)
-    tables = {entity: lake.table(f"catalog/{entity}", None) for entity in derived.ENTITIES}
-    derived.build_catalog(export.silver(spark, data_dir), tables)
+    folder = sandbox(spark, data_dir).path("catalog")
+    tables = derived.build_catalog(export.silver(spark, data_dir), folder)
     return _stacked("entity", {entity: table.read() for entity, table in tables.items()})
 
 

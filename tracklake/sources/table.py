@@ -3,6 +3,7 @@
 import json
 import secrets
 from collections.abc import Iterable
+from fnmatch import fnmatch
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -34,10 +35,11 @@ class Table:
         self.location = Location(spark, path)
         self.path = str(self.location)
         self.partition_column = partition_column
+        self._prefix = f"{partition_column}="
         self._schema_file = self.location.child(SCHEMA_FILE)
 
     def exists(self) -> bool:
-        return self._schema_file.exists() or any(map(self._is_data, self.location.visible_names()))
+        return self._schema_file.exists() or bool(self._data_names())
 
     def schema(self) -> StructType:
         if self._schema_file.exists():
@@ -74,11 +76,10 @@ class Table:
 
     def partitions(self) -> set[str]:
         """The partition values that have a folder, found without reading any data."""
-        names = [name for name in self.location.visible_names() if self._is_data(name)]
-        prefix = f"{self.partition_column}="
-        if not all(name.startswith(prefix) for name in names):
+        names = self._data_names()
+        if not all(name.startswith(self._prefix) for name in names):
             raise SchemaMismatchError(f"{self.path} is not partitioned by {self.partition_column}")
-        return {name.removeprefix(prefix) for name in names}
+        return {name.removeprefix(self._prefix) for name in names}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` would be written to."""
@@ -86,7 +87,7 @@ class Table:
 
     def partition_of_file(self, file: str) -> str:
         """The partition that one of the table's ``files`` belongs to."""
-        return file.rsplit("/", 2)[1].removeprefix(f"{self.partition_column}=")
+        return file.rsplit("/", 2)[1].removeprefix(self._prefix)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or some of its partitions without even listing the others."""
@@ -102,9 +103,16 @@ class Table:
         schema, paths = self.schema(), sorted(paths)
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        reader = self.spark.read.schema(schema)
+        if paths != [self.path]:
+            reader = reader.option("basePath", self.path)
         return conform(reader.parquet(*paths), schema)
 
+    def stream(self, batch_bytes: int) -> DataFrame:
+        """The table's files as they appear. Rows of a rewritten partition come a second time."""
+        reader = self.spark.readStream.schema(self.schema())
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(self.path)
+
     def files(self, partitions: Iterable[str] | None = None) -> set[str]:
         """The data files as they are now. A file never changes, so it identifies its rows."""
         return files_of(self.read(partitions))
@@ -135,8 +143,9 @@ class Table:
 
         A folder that holds anything but table data is refused, so a wrong path loses nothing.
         """
-        if foreign := [name for name in self.location.visible_names() if not self._is_data(name)]:
-            raise LakeError(f"{self.path} holds {foreign[0]}, which is not part of a table")
+        for name in self.location.visible_names():
+            if not (name.startswith(self._prefix) or fnmatch(name, "part-*.parquet")):
+                raise LakeError(f"{self.path} holds {name}, which is not part of a table")
         if self.exists() and any(file.startswith(f"{self.path}/") for file in files_of(rows)):
             raise LakeError(f"{self.path} cannot be overwritten with rows that are read from it")
         writer = self._writer(rows)
@@ -160,11 +169,11 @@ class Table:
         self._schema_file.write_text(schema.toNullable().json())
 
     def _partition_path(self, value: str) -> str:
-        return f"{self.path}/{self.partition_column}={value}"
+        return f"{self.path}/{self._prefix}{value}"
 
-    def _is_data(self, name: str) -> bool:
-        in_partition = name.startswith(f"{self.partition_column}=")
-        return in_partition or (name.startswith("part-") and name.endswith(".parquet"))
+    def _data_names(self) -> list[str]:
+        names = self.location.visible_names()
+        return [name for name in names if name.startswith(self._prefix) or name.endswith(".parquet")]
 
     def is_stream_sink(self) -> bool:
         return self.location.child(STREAM_SINK_LOG).exists()
