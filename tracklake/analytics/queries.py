@@ -4,103 +4,103 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.analytics import history, networks, similarity, sketches, summaries
 from tracklake.sandbox import sandbox
-from tracklake.sources import export
+from tracklake.sources.export import LEGACY_TABLE, Export
 
 
 def current_playlist_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each playlist holds now."""
-    return history.current_playlist_tracks(export.silver(spark, data_dir))
+    return history.current_playlist_tracks(Export(spark, data_dir).silver())
 
 
 def playlist_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of tracks added to and removed from playlists."""
-    return history.playlist_daily_changes(export.silver(spark, data_dir))
+    return history.playlist_daily_changes(Export(spark, data_dir).silver())
 
 
 def track_membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods that each track spent in each playlist."""
-    return history.track_membership_spells(export.silver(spark, data_dir))
+    return history.track_membership_spells(Export(spark, data_dir).silver())
 
 
 def playlist_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each playlist's version history, from the old and the present bronze table."""
-    legacy = export.read(spark, data_dir, export.LEGACY_TABLE)
-    return history.playlist_versions(export.bronze(spark, data_dir), legacy)
+    legacy = Export(spark, data_dir).read(LEGACY_TABLE)
+    return history.playlist_versions(Export(spark, data_dir).bronze(), legacy)
 
 
 def follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each playlist's followers and their daily growth."""
-    return history.follower_growth(export.bronze(spark, data_dir))
+    return history.follower_growth(Export(spark, data_dir).bronze())
 
 
 def playlist_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each playlist's size, variety, playing time and popularity per day."""
-    return summaries.playlist_daily_summary(export.silver(spark, data_dir))
+    return summaries.playlist_daily_summary(Export(spark, data_dir).silver())
 
 
 def popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's popularity from day to day."""
-    return summaries.popularity_trend(export.silver(spark, data_dir))
+    return summaries.popularity_trend(Export(spark, data_dir).silver())
 
 
 def daily_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's 100 tracks that are in most playlists."""
-    return summaries.daily_top_tracks(export.silver(spark, data_dir))
+    return summaries.daily_top_tracks(Export(spark, data_dir).silver())
 
 
 def artist_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks, playlists and followers that each artist reaches per day."""
-    silver, bronze = export.silver(spark, data_dir), export.bronze(spark, data_dir)
-    return summaries.artist_daily_reach(silver, bronze)
+    export = Export(spark, data_dir)
+    return summaries.artist_daily_reach(export.silver(), export.bronze())
 
 
 def album_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each album reaches playlists."""
-    return summaries.album_coverage(export.silver(spark, data_dir))
+    return summaries.album_coverage(Export(spark, data_dir).silver())
 
 
 def market_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each playlist's current tracks each market can play."""
-    return summaries.market_availability(export.silver(spark, data_dir))
+    return summaries.market_availability(Export(spark, data_dir).silver())
 
 
 def track_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's ten most frequent companions in playlists."""
-    return networks.track_cooccurrence(export.silver(spark, data_dir))
+    return networks.track_cooccurrence(Export(spark, data_dir).silver())
 
 
 def recording_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track ids that are one recording."""
-    return networks.recording_clusters(export.silver(spark, data_dir))
+    return networks.recording_clusters(Export(spark, data_dir).silver())
 
 
 def artist_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's standing in the network of shared credits."""
-    return networks.artist_rank(export.silver(spark, data_dir))
+    return networks.artist_rank(Export(spark, data_dir).silver())
 
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The communities of artists who record with each other."""
-    return networks.artist_communities(export.silver(spark, data_dir))
+    return networks.artist_communities(Export(spark, data_dir).silver())
 
 
 def similar_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of playlists that hold mostly the same tracks."""
-    return similarity.similar_playlists(export.silver(spark, data_dir))
+    return similarity.similar_playlists(Export(spark, data_dir).silver())
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct playlists, tracks, albums and artists, from stored daily sketches."""
     table = sandbox(spark, data_dir).table("sketches")
-    sketches.store_daily_sketches(export.silver(spark, data_dir), table)
+    sketches.store_daily_sketches(Export(spark, data_dir).silver(), table)
     return sketches.distinct_counts(table.read())
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of track lengths per day and album type."""
-    return sketches.duration_quantiles(export.silver(spark, data_dir))
+    return sketches.duration_quantiles(Export(spark, data_dir).silver())
 
 
 def approx_heavy_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The albums that dominate silver, with estimated row counts."""
-    return sketches.heavy_albums(export.silver(spark, data_dir))
+    return sketches.heavy_albums(Export(spark, data_dir).silver())

@@ -7,31 +7,31 @@ show how good they are.
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.models import embeddings, forecast, recommend, removal, segments
-from tracklake.sources import export
+from tracklake.sources.export import Export
 
 
 def recommend_tracks(spark: SparkSession, data_dir: str, last_day: str = "20230604") -> DataFrame:
     """Ten suggestions for each playlist."""
-    return recommend.recommend_tracks(export.silver(spark, data_dir), last_day)
+    return recommend.recommend_tracks(Export(spark, data_dir).silver(), last_day)
 
 
 def predict_track_removal(spark: SparkSession, data_dir: str, day: str = "20230605") -> DataFrame:
     """How likely each of a day's tracks is to be gone from its playlist's next snapshot."""
-    return removal.predict_track_removal(export.silver(spark, data_dir), day)
+    return removal.predict_track_removal(Export(spark, data_dir).silver(), day)
 
 
 def forecast_popularity(
     spark: SparkSession, data_dir: str, last_day: str = "20230604"
 ) -> DataFrame:
     """Each track's expected popularity three days later."""
-    return forecast.forecast_popularity(export.silver(spark, data_dir), last_day)
+    return forecast.forecast_popularity(Export(spark, data_dir).silver(), last_day)
 
 
 def cluster_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each playlist's profile and one of eight segments."""
-    return segments.cluster_playlists(export.silver(spark, data_dir))
+    return segments.cluster_playlists(Export(spark, data_dir).silver())
 
 
 def track_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for each track in bronze."""
-    return embeddings.track_embeddings(export.bronze(spark, data_dir))
+    return embeddings.track_embeddings(Export(spark, data_dir).bronze())

@@ -47,7 +47,9 @@ def insert_new(
     A caller that knows the rows' ``partitions`` saves a pass over them by naming them.
     """
     partitions = _partitions(table, rows, key, partitions)
-    insert(table, table.in_full_files(unmatched(rows, table.read(partitions), key)), partitions)
+    if stored := table.partitions().intersection(partitions):
+        rows = unmatched(rows, table.read(stored), key)
+    insert(table, rows, partitions)
 
 
 def refuse(ambiguous: DataFrame) -> None:
@@ -65,28 +67,35 @@ def upsert(
     """Overwrite each stored row whose key arrives once, and insert all unmatched rows.
 
     Rows of a stored key that arrives repeatedly go to ``on_ambiguous`` before any write; if it
-    returns, that key stays as it is. Updates are written before inserts. Repeating them is
-    harmless, so an upsert that failed in either write can simply be run again.
+    returns, that key stays as it is. Rows of new partitions pass no join. All inserts are part of
+    the last write and repeating an update is harmless, so a failed upsert can simply be run again.
 
     ``rows`` are read more than once and must not be derived from the table.
     """
     partitions = _partitions(table, rows, key, partitions)
-    if table.partitions().isdisjoint(partitions):
+    stored = table.partitions().intersection(partitions)
+    if not stored:
         insert(table, rows, partitions)
         return Matches()
 
-    arrivals = rows.groupBy(*key).agg(F.expr("count(*) > 1 AS _ambiguous"))
-    stored_keys = table.read(partitions).select(*key).distinct()
-    with staged(lookup(rows, arrivals.join(stored_keys, list(key), "left_semi"), key)) as matches:
+    in_stored = F.col(table.partition_column).isin(stored)
+    with staged(_matches(rows.where(in_stored), table.read(stored), key)) as matches:
         tally = matches.groupBy(table.partition_column, "_ambiguous").count().collect()
         updated = {partition: count for partition, ambiguous, count in tally if not ambiguous}
         rejected = sum(count for _, ambiguous, count in tally if ambiguous)
         if rejected:
             on_ambiguous(matches.where("_ambiguous").drop("_ambiguous"))
-        if updated:
-            updates = matches.where("NOT _ambiguous").drop("_ambiguous")
-            table.replace_partitions(overwrite_matches(table.read(updated), updates, key))
-        table.append(unmatched(rows, matches, key) if tally else rows)
+
+        inserts = unmatched(rows.where(in_stored), matches, key).union(rows.where(~in_stored))
+        updates = matches.where("NOT _ambiguous").drop("_ambiguous")
+        rewritten = overwrite_matches(table.read(updated), updates, key)
+        if stored == set(updated):
+            table.replace_partitions(conform(inserts, rewritten.schema).union(rewritten))
+        else:
+            # Partitions that only gain rows are appended to, not rewritten.
+            if updated:
+                table.replace_partitions(rewritten)
+            table.append(inserts)
     return Matches(sum(updated.values()), rejected)
 
 
@@ -105,8 +114,9 @@ def upsert_best(
     standing = f"struct({', '.join(by)})"
     best, beats = ("max", ">") if greatest else ("min", "<")
     held = table.read(partitions).groupBy(*key).agg(F.expr(f"{best}({standing}) AS _held"))
-    winners = offers.join(held, list(key), "left").where(f"_held IS NULL OR {standing} {beats} _held")
-    with staged(table.in_full_files(winners.drop("_held"))) as settled:
+    contest = offers.join(held, list(key), "left")
+    winners = contest.where(f"_held IS NULL OR {standing} {beats} _held").drop("_held")
+    with staged(table.in_full_files(winners)) as settled:
         upsert(table, settled, key, partitions)
 
 
@@ -117,12 +127,11 @@ def overwrite_matches(stored: DataFrame, updates: DataFrame, key: Sequence[str])
     """
     offered = {column.lower() for column in updates.columns}
     changing = [quoted(c) for c in stored.columns if c.lower() in offered and c not in key]
-    packed = conform(updates, stored.schema).selectExpr(*key, f"struct({', '.join(changing)}) AS _new")
+    new_values = f"struct({', '.join(changing)}) AS _new"
+    packed = conform(updates, stored.schema).selectExpr(*key, new_values)
+    merged = {column: f"IF(_new IS NULL, {column}, _new.{column})" for column in changing}
     return lookup(stored, packed, key, "left").selectExpr(
-        *(
-            f"IF(_new IS NULL, {column}, _new.{column}) AS {column}" if column in changing else column
-            for column in map(quoted, stored.columns)
-        )
+        *(f"{merged.get(column, column)} AS {column}" for column in map(quoted, stored.columns))
     )
 
 
@@ -142,6 +151,14 @@ def side_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, "load_id")
 
 
+def _matches(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is stored, marked ``_ambiguous`` if it arrives more than once."""
+    keys = rows.selectExpr(*key, "1 AS arriving").union(stored.selectExpr(*key, "0"))
+    counts = keys.groupBy(*key).agg(F.sum("arriving").alias("arrivals"), F.count("*").alias("seen"))
+    on_both_sides = counts.where("arrivals > 0 AND seen > arrivals")
+    return lookup(rows, on_both_sides.selectExpr(*key, "arrivals > 1 AS _ambiguous"), key)
+
+
 def _partitions(
     table: Table, rows: DataFrame, key: Sequence[str], known: Collection[str] | None
 ) -> Collection[str]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.keys import all_present
 from tracklake.operators.conform import conform, require_compatible
-from tracklake.operators.joins import lookup
+from tracklake.operators.joins import lookup, matched
 from tracklake.operators.merge import overwrite_matches
 from tracklake.schemas import DAY, SILVER, SILVER_KEY
 from tracklake.scratch import staged
@@ -39,13 +39,14 @@ def upsert_batches(batches: DataFrame, silver: Table, refusals: Table) -> list[i
 
 def _contested_keys(batches: DataFrame, stored: DataFrame) -> DataFrame:
     """The keys that are stored or come in several batches, with one list entry per batch."""
+    stored_keys = matched(stored.select(*SILVER_KEY), batches, SILVER_KEY).distinct()
     return (
         batches.where(all_present(*SILVER_KEY))
         .groupBy(*SILVER_KEY, "run_id")
         .agg(F.count("*").alias("incoming_rows"))
         .groupBy(*SILVER_KEY)
         .agg(F.expr("collect_list(struct(run_id, incoming_rows)) AS arrivals"))
-        .join(stored.selectExpr(*SILVER_KEY, "true AS stored").distinct(), list(SILVER_KEY), "left")
+        .join(stored_keys.withColumn("stored", F.lit(True)), list(SILVER_KEY), "left")
         .fillna({"stored": False})
         .where("stored OR size(arrivals) > 1")
     )

@@ -31,7 +31,7 @@ def bootstrap_lake(lake: Lake, run_time: datetime) -> None:
     """Start afresh: both layers, schemas included, become what the landing folder holds."""
     documents = stamp(read_documents(read_folder(lake.spark, lake.landing)), run_day(run_time))
     bronze = lake.bronze
-    bronze.overwrite(bronze.in_full_files(conform(documents, BRONZE)))
+    bronze.overwrite(conform(documents, BRONZE))
     backlog = read_backlog(bronze)
     lake.silver.overwrite(flatten_tracks(bronze.read_paths(backlog.files)))
     flag_processed(backlog, bronze, run_time)
@@ -49,5 +49,5 @@ def load_direct(landing: str, bronze: Table, silver: Table, run_time: datetime)
     silver.create(SILVER)
     documents = read_documents(read_folder(bronze.spark, landing))
     files_before = bronze.files()
-    bronze.append(bronze.in_full_files(documents.withColumn(DAY, F.lit(run_day(run_time, "UTC")))))
+    bronze.append(documents.withColumn(DAY, F.lit(run_day(run_time, "UTC"))))
     silver.append(flatten_tracks(bronze.read_paths(bronze.files() - files_before)))

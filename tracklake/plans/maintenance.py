@@ -27,25 +27,36 @@ def dedupe_silver(silver: Table) -> DataFrame:
     """Keep the most popular row of each complete key, and one of each set of equal other rows.
 
     Returns the key and popularity of each kept row, with the number of ``copies`` it stands for.
-    That count is taken first, so that whole rows are shuffled only on days that have repeats.
+    That count is taken first, so only days with repeats are rewritten, and only the repeats
+    themselves are sorted as whole rows.
     """
     silver.require(SILVER)
-    groups = _with_repeat_key(silver.read()).groupBy(*REPEAT_KEY)
-    counts = groups.agg(F.max("popularity_track").alias("popularity_track"), F.count("*").alias("copies"))
-    report = materialize(counts.drop("_unkeyed_row"))
-    if days := silver.partitions_of(report.where("copies > 1")):
+    counts = materialize(
+        _with_repeat_key(silver.read())
+        .groupBy(*REPEAT_KEY)
+        .agg(F.max("popularity_track").alias("popularity_track"), F.count("*").alias("copies"))
+    )
+    repeated = counts.where("copies > 1").select(*REPEAT_KEY)
+    if days := silver.partitions_of(repeated):
         rows = _with_repeat_key(silver.read(days))
-        kept = best_per_key(rows, REPEAT_KEY, ["popularity_track"], greatest=True)
-        silver.replace_partitions(silver.in_full_files(kept.drop("_unkeyed_row")))
-    return report
+        singles = lookup(rows, repeated, REPEAT_KEY, "left_anti", match_nulls=True)
+        repeats = lookup(rows, repeated, REPEAT_KEY, "left_semi", match_nulls=True)
+        kept = best_per_key(repeats, REPEAT_KEY, ["popularity_track"], greatest=True)
+        silver.replace_partitions(singles.unionByName(silver.in_full_files(kept)))
+    return counts.drop("_unkeyed_row")
 
 
 def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> list[str]:
     """Rewrite the partitions that appends have split into small files, and return them."""
-    files = table.read().select(table.partition_column, "_metadata.file_name", "_metadata.file_size")
-    sizes = files.distinct().groupBy(table.partition_column)
-    scattered = sizes.agg(F.expr(f"count(*) > 1 AND avg(file_size) < {small_file_bytes} AS scattered"))
-    if partitions := table.partitions_of(scattered.where("scattered")):
+    scattered = (
+        table.read()
+        .select(table.partition_column, "_metadata.file_name", "_metadata.file_size")
+        .distinct()
+        .groupBy(table.partition_column)
+        .agg(F.count("*").alias("n_files"), F.avg("file_size").alias("mean_size"))
+        .where(f"n_files > 1 AND mean_size < {small_file_bytes}")
+    )
+    if partitions := table.partitions_of(scattered):
         table.replace_partitions(table.in_full_files(table.read(partitions)))
     return sorted(partitions)
 

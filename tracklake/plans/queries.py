@@ -22,8 +22,8 @@ from tracklake.plans import (
 from tracklake.quality.status import layer_totals
 from tracklake.sandbox import EXPORTED_AT, NEXT_RUN_AT, sandbox
 from tracklake.schemas import DAY, SILVER_KEY, SILVER_SCALARS
-from tracklake.sources import catalog, export
-from tracklake.sources.export import BATCHES_TABLE, BRONZE_TABLE, LEGACY_TABLE, SILVER_TABLE
+from tracklake.sources import catalog
+from tracklake.sources.export import BATCHES_TABLE, BRONZE_TABLE, LEGACY_TABLE, SILVER_TABLE, Export
 from tracklake.sources.table import Table
 
 
@@ -37,7 +37,7 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_new_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The playlist versions that an ingest of unseen versions adds to bronze."""
     lake = sandbox(spark, data_dir, bronze=BRONZE_TABLE)
-    files = export.landing_files(spark, data_dir)
+    files = Export(spark, data_dir).landing_files()
     inserted = ingest.ingest_new_versions(files, lake.bronze, NEXT_RUN_AT)
     return inserted.select("id", "snapshot_id", DAY, item_count().alias("n_items"), "file_name")
 
@@ -45,14 +45,14 @@ def ingest_new_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_latest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after each playlist's latest export has replaced the one stored for the day."""
     lake = sandbox(spark, data_dir, bronze=BRONZE_TABLE)
-    ingest.ingest_latest_wins(export.landing_files(spark, data_dir), lake.bronze, EXPORTED_AT)
+    ingest.ingest_latest_wins(Export(spark, data_dir).landing_files(), lake.bronze, EXPORTED_AT)
     return _documents(lake.bronze.read())
 
 
 def migrate_legacy_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after taking in the append-only loader's documents."""
     lake = sandbox(spark, data_dir, bronze=BRONZE_TABLE)
-    legacy = export.read(spark, data_dir, LEGACY_TABLE)
+    legacy = Export(spark, data_dir).read(LEGACY_TABLE)
     ingest.migrate_legacy(legacy, lake.bronze, lake.path("bronze_unidentified"))
     tracks = F.expr("CAST(coalesce(array_size(array_compact(tracks.items.track)), 0) AS BIGINT)")
     return lake.bronze.read().select(
@@ -119,8 +119,8 @@ def bootstrap_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each logged run loads when all are replayed on an empty lake."""
     lake = sandbox(spark, data_dir)
-    files, runs = export.landing_files(spark, data_dir), export.job_runs(spark, data_dir)
-    return backfill.backfill_runs(files, runs, lake.bronze, lake.silver)
+    export = Export(spark, data_dir)
+    return backfill.backfill_runs(export.landing_files(), export.job_runs(), lake.bronze, lake.silver)
 
 
 def restart_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def refresh_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after merging the staged batches that are not ambiguous."""
     lake = sandbox(spark, data_dir, silver=SILVER_TABLE)
-    staged = export.read(spark, data_dir, BATCHES_TABLE)
+    staged = Export(spark, data_dir).read(BATCHES_TABLE)
     batches.upsert_batches(staged, lake.silver, lake.table("refused_batches", "run_id"))
     markets = length_of("available_markets").alias("n_markets")
     return lake.silver.read().select(*SILVER_KEY, "name_track", "popularity_track", markets)
@@ -157,7 +157,7 @@ def upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after appending the staged batches, whose albums have other columns."""
     lake = sandbox(spark, data_dir, silver=SILVER_TABLE)
-    rows = export.read(spark, data_dir, BATCHES_TABLE).drop("run_id")
+    rows = Export(spark, data_dir).read(BATCHES_TABLE).drop("run_id")
     evolution.append_evolving(rows, lake.silver)
     markets = length_of("available_markets").alias("n_markets")
     silver = lake.silver.read()
@@ -167,7 +167,7 @@ def append_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing files' tracks, with the album fields that only newer exports hold."""
     table = sandbox(spark, data_dir).table("tracks")
-    evolution.flatten_evolving(export.landing_files(spark, data_dir), table, EXPORTED_AT)
+    evolution.flatten_evolving(Export(spark, data_dir).landing_files(), table, EXPORTED_AT)
     tracks = table.read()
     newer = [
         (F.col(name) if name in tracks.columns else F.lit(None)).try_cast(kind).alias(name)
@@ -181,7 +181,7 @@ def flatten_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after rebuilding every day that bronze holds."""
     lake = sandbox(spark, data_dir, silver=SILVER_TABLE)
-    maintenance.rebuild_silver(export.bronze(spark, data_dir), lake.silver)
+    maintenance.rebuild_silver(Export(spark, data_dir).bronze(), lake.silver)
     return lake.silver.read().select(*SILVER_SCALARS)
 
 
@@ -193,14 +193,14 @@ def dedupe_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_playlist_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item table built from bronze."""
     items = sandbox(spark, data_dir).table("items")
-    derived.build_playlist_items(export.bronze(spark, data_dir), items)
+    derived.build_playlist_items(Export(spark, data_dir).bronze(), items)
     return items.read()
 
 
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track, album and artist tables built from silver, one below the other."""
     folder = sandbox(spark, data_dir).path("catalog")
-    tables = derived.build_catalog(export.silver(spark, data_dir), folder)
+    tables = derived.build_catalog(Export(spark, data_dir).silver(), folder)
     return _stacked("entity", {entity: table.read() for entity, table in tables.items()})
 
 

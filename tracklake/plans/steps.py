@@ -11,8 +11,7 @@ from tracklake.plans.ingest import stamp
 from tracklake.plans.refresh import flag_processed, read_backlog
 from tracklake.sandbox import EXPORTED_AT, sandbox
 from tracklake.schemas import BRONZE_KEY, DAY, SILVER_KEY, SILVER_SCALARS
-from tracklake.sources import export
-from tracklake.sources.export import BATCHES_TABLE, BRONZE_TABLE, SILVER_TABLE
+from tracklake.sources.export import BATCHES_TABLE, BRONZE_TABLE, SILVER_TABLE, Export
 from tracklake.sources.landing import read_documents, read_folder
 
 
@@ -26,7 +25,7 @@ def scan_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which each landing file arrived, in the lake's zone and in UTC."""
-    return export.landing_files(spark, data_dir).select(
+    return Export(spark, data_dir).landing_files().select(
         "file_name", day_of("modified_at").alias(DAY), day_of("modified_at", "UTC").alias("utc_day")
     )
 
@@ -34,34 +33,34 @@ def day_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stamped documents that an ingest at the time of the export would insert."""
     day = run_day(EXPORTED_AT)
-    documents = stamp(read_documents(export.landing_files(spark, data_dir)), day)
-    stored = export.bronze(spark, data_dir).where(F.col(DAY) == day)
+    documents = stamp(read_documents(Export(spark, data_dir).landing_files()), day)
+    stored = Export(spark, data_dir).bronze().where(F.col(DAY) == day)
     new = unmatched(documents, stored, BRONZE_KEY)
     return new.select("id", DAY, "snapshot_id", "file_name", "datesilver")
 
 
 def flatten_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze document flattened to silver's scalar columns."""
-    return flatten.flatten_tracks(export.bronze(spark, data_dir)).select(*SILVER_SCALARS)
+    return flatten.flatten_tracks(Export(spark, data_dir).bronze()).select(*SILVER_SCALARS)
 
 
 def count_pending_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows the next refresh would merge; at 0 it writes nothing."""
-    pending = export.bronze(spark, data_dir).where(is_pending())
+    pending = Export(spark, data_dir).bronze().where(is_pending())
     return pending.agg(F.coalesce(F.sum(item_count()), F.lit(0)).alias("n_tracks"))
 
 
 def matched_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver rows that the next refresh would match on the merge key."""
-    incoming = flatten.flatten_tracks(export.bronze(spark, data_dir).where(is_pending()))
-    stored = matched(export.silver(spark, data_dir), incoming, SILVER_KEY)
+    incoming = flatten.flatten_tracks(Export(spark, data_dir).bronze().where(is_pending()))
+    stored = matched(Export(spark, data_dir).silver(), incoming, SILVER_KEY)
     return stored.select(*SILVER_KEY, "name_track", "popularity_track")
 
 
 def merge_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after inserting the staged rows whose key it lacks; stored rows win."""
     silver = sandbox(spark, data_dir, silver=SILVER_TABLE).silver
-    merge.insert_new(silver, export.read(spark, data_dir, BATCHES_TABLE), SILVER_KEY)
+    merge.insert_new(silver, Export(spark, data_dir).read(BATCHES_TABLE), SILVER_KEY)
     return silver.read().select(*SILVER_KEY, "name_track", "popularity_track")
 
 

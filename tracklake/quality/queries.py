@@ -7,74 +7,74 @@ from tracklake.operators.conform import narrow
 from tracklake.quality import reconciliation, status, validation
 from tracklake.sandbox import EXPORTED_AT, sandbox
 from tracklake.schemas import BRONZE
-from tracklake.sources import export
+from tracklake.sources.export import BRONZE_TABLE, Export
 from tracklake.sources.inference import schema_drift
 from tracklake.sources.landing import read_folder
 
 
 def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source file, version and processing time of each bronze row."""
-    return status.ingest_status(export.bronze(spark, data_dir))
+    return status.ingest_status(Export(spark, data_dir).bronze())
 
 
 def tracks_per_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of silver rows of each playlist."""
-    return status.tracks_per_playlist(export.silver(spark, data_dir))
+    return status.tracks_per_playlist(Export(spark, data_dir).silver())
 
 
 def pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work that waits for the refresh, per ingest day."""
-    return status.pending_backlog(export.bronze(spark, data_dir))
+    return status.pending_backlog(Export(spark, data_dir).bronze())
 
 
 def profile_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's columns profiled day by day."""
-    return status.profile_columns(export.silver(spark, data_dir))
+    return status.profile_columns(Export(spark, data_dir).silver())
 
 
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days missing from each playlist's history."""
-    return status.snapshot_gaps(export.silver(spark, data_dir), export.job_runs(spark, data_dir))
+    return status.snapshot_gaps(Export(spark, data_dir).silver(), Export(spark, data_dir).job_runs())
 
 
 def infer_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of the landing folder, and whether bronze knows it."""
     files = read_folder(spark, sandbox(spark, data_dir, landing=True).landing)
-    return schema_drift(files, export.read(spark, data_dir, export.BRONZE_TABLE).schema)
+    return schema_drift(files, Export(spark, data_dir).read(BRONZE_TABLE).schema)
 
 
 def validate_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each landing file."""
     quarantine = sandbox(spark, data_dir).table("quarantine/files", None)
-    return validation.validate_landing(export.landing_files(spark, data_dir), quarantine)
+    return validation.validate_landing(Export(spark, data_dir).landing_files(), quarantine)
 
 
 def validate_pending_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on the merge key of each pending item."""
     quarantine = sandbox(spark, data_dir).table("quarantine/items")
     needed = narrow(BRONZE, validation.ITEM_CHECK_FIELDS)
-    bronze = export.read(spark, data_dir, export.BRONZE_TABLE, needed)
+    bronze = Export(spark, data_dir).read(BRONZE_TABLE, needed)
     return validation.validate_pending_tracks(bronze, quarantine)
 
 
 def truncated_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports that hold only part of their playlist."""
-    return validation.truncated_playlists(export.bronze(spark, data_dir))
+    return validation.truncated_playlists(Export(spark, data_dir).bronze())
 
 
 def preview_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the next refresh."""
-    bronze, silver = export.bronze(spark, data_dir), export.silver(spark, data_dir)
-    return reconciliation.preview_merge(bronze, silver)
+    export = Export(spark, data_dir)
+    return reconciliation.preview_merge(export.bronze(), export.silver())
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where silver has drifted from bronze."""
-    bronze, silver = export.bronze(spark, data_dir), export.silver(spark, data_dir)
-    return reconciliation.reconcile_layers(bronze, silver)
+    export = Export(spark, data_dir)
+    return reconciliation.reconcile_layers(export.bronze(), export.silver())
 
 
 def ignored_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed playlists that an ingest on the day of the export would skip."""
-    files, bronze = export.landing_files(spark, data_dir), export.bronze(spark, data_dir)
-    return reconciliation.ignored_changes(files, bronze, run_day(EXPORTED_AT))
+    export = Export(spark, data_dir)
+    return reconciliation.ignored_changes(export.landing_files(), export.bronze(), run_day(EXPORTED_AT))

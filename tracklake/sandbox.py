@@ -2,16 +2,15 @@
 
 import uuid
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tracklake.lake import Lake
+from tracklake.schemas import FILES
 from tracklake.scratch import new_folder
 from tracklake.session import run_together
-from tracklake.sources import export
+from tracklake.sources.export import FILES_TABLE, Export
 from tracklake.sources.landing import write_folder
-from tracklake.sources.table import Table
 
 # Default run times on an export: when it was taken, an hour before midnight in the lake's zone,
 # and the scheduled run that opens the next day.
@@ -34,20 +33,13 @@ def sandbox(
     unpacks the exported files. With ``named`` the lake gets a catalog name of its own.
     """
     lake = Lake(spark, str(new_folder(spark)), f"sandbox_{uuid.uuid4().hex}" if named else None)
-    copies = [
-        partial(_copy, data_dir, name, lake.table(layer))
-        for layer, name in (("silver", silver), ("bronze", bronze))
-        if name is not None
-    ]
+    export = Export(spark, data_dir)
+    copies = []
+    if bronze is not None:
+        copies.append(lambda: lake.bronze.overwrite(export.by_day(bronze)))
+    if silver is not None:
+        copies.append(lambda: lake.silver.overwrite(export.by_day(silver)))
     if landing:
-        copies.append(partial(write_folder, export.landing_files(spark, data_dir), lake.landing))
+        copies.append(lambda: write_folder(export.read(FILES_TABLE, FILES), lake.landing))
     run_together(spark, copies)
     return lake
-
-
-def _copy(data_dir: str, name: str, table: Table) -> None:
-    rows = export.read(table.spark, data_dir, name)
-    # An export of many files already keeps every core busy and is copied without a shuffle.
-    if len(rows.inputFiles()) < table.spark.sparkContext.defaultParallelism:
-        rows = table.in_full_files(rows)
-    table.overwrite(rows)

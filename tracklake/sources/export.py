@@ -3,10 +3,16 @@
 The ``queries`` module of each package runs that package's jobs and reports on such a folder.
 """
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tracklake.functions.days import day_number
+from tracklake.functions.keys import hash_slot
 from tracklake.schemas import BRONZE, FILES, RUNS, SILVER
+from tracklake.sources.filesystem import Location
 
 BRONZE_TABLE = "bronze_playlists"
 SILVER_TABLE = "silver_tracks"
@@ -15,33 +21,63 @@ BATCHES_TABLE = "track_batches"
 FILES_TABLE = "landing_files"
 RUNS_TABLE = "job_runs"
 
-
-def read(
-    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
-) -> DataFrame:
-    """An exported table. Giving its schema saves the job that would look it up."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{data_dir}/{name}.parquet")
-
-
-def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read(spark, data_dir, BRONZE_TABLE, BRONZE)
-
-
-def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read(spark, data_dir, SILVER_TABLE, SILVER)
-
-
-def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read(spark, data_dir, FILES_TABLE, FILES)
-
-
-def job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read(spark, data_dir, RUNS_TABLE, RUNS)
-
-
-def stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
-    """An exported table as a stream of its files, about ``batch_bytes`` at a time."""
-    reader = spark.readStream.schema(read(spark, data_dir, name).schema)
-    # A stream takes a folder or a pattern. As a pattern, the name may also be a single file.
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{data_dir}/{{{name}}}.parquet")
+# A scan cannot split a row group. A table with less than one per core is therefore shuffled
+# before costly work, into pieces that are still worth a task or a file. Larger ones never are.
+ROW_GROUP_BYTES = 128 << 20
+LEAST_TASK_BYTES = 256 << 10
+LEAST_SLICE_BYTES = 4 << 20
+
+
+@dataclass(frozen=True)
+class Export:
+    """Reads the tables of an export. Nothing is ever written to it."""
+
+    spark: SparkSession
+    folder: str
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A table. Giving its schema saves the job that would look it up."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self._path(name))
+
+    def bronze(self) -> DataFrame:
+        return self.read(BRONZE_TABLE, BRONZE)
+
+    def silver(self) -> DataFrame:
+        return self.read(SILVER_TABLE, SILVER)
+
+    def job_runs(self) -> DataFrame:
+        return self.read(RUNS_TABLE, RUNS)
+
+    def landing_files(self) -> DataFrame:
+        """The landing files, in enough tasks to parse them on all cores."""
+        return self.spread(FILES_TABLE, self.read(FILES_TABLE, FILES), "file_name")
+
+    def stream(self, name: str, batch_bytes: int) -> DataFrame:
+        """A table as a stream of its files, about ``batch_bytes`` at a time."""
+        reader = self.spark.readStream.schema(self.read(name).schema)
+        # A stream takes a folder or a pattern. As a pattern, the name may also be a single file.
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(self._path(f"{{{name}}}"))
+
+    def spread(self, name: str, rows: DataFrame, *by: str) -> DataFrame:
+        """Share the rows of a table among the cores, if it is too small for its scan to do so."""
+        tasks = self._pieces(name, LEAST_TASK_BYTES)
+        return rows.repartition(tasks, *by) if tasks > 1 else rows
+
+    def by_day(self, name: str) -> DataFrame:
+        """A table arranged for a write by day: all cores share it, yet a day has few files."""
+        rows = self.read(name)
+        if not (slices := self._pieces(name, LEAST_SLICE_BYTES)):
+            return rows
+        ids = [column for column in rows.columns if "id" in column.split("_")]
+        task = day_number() * slices + hash_slot(*ids, slots=slices)
+        return rows.repartitionById(self.spark.sparkContext.defaultParallelism, task)
+
+    def _pieces(self, name: str, least_bytes: int) -> int:
+        """Into how many pieces to cut a table; 0 if it is large enough to be left as it is."""
+        size = Location(self.spark, self._path(name)).size()
+        cores = self.spark.sparkContext.defaultParallelism
+        return 0 if size >= cores * ROW_GROUP_BYTES else min(cores, math.ceil(size / least_bytes))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

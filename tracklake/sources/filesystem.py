@@ -26,6 +26,10 @@ class Location:
     def exists(self) -> bool:
         return self.filesystem.exists(self.hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self.filesystem.getContentSummary(self.hadoop_path).getLength()
+
     def make_folder(self) -> None:
         self.filesystem.mkdirs(self.hadoop_path)
 

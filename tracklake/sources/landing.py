@@ -23,16 +23,21 @@ from tracklake.sources.filesystem import Location
 WHITE_SPACE = " \t\r\n"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# About this much JSON becomes one Parquet file of a good size.
+TASK_BYTES = 1 << 30
 
 
 def read_folder(spark: SparkSession, folder: str, *, with_empty_files: bool = False) -> DataFrame:
-    """One row per file of a folder.
+    """One row per file of a folder, packed into tasks that need no shuffle to write full files.
 
     Spark's scans skip files of no bytes. They hold no documents, so only jobs that account for
-    every file ask for them, at the cost of a second listing.
+    every file ask for them, at the cost of a further listing.
     """
-    files = _as_files(spark.read.format("binaryFile").load(folder))
-    if with_empty_files and (empty := Location(spark, folder).empty_files()):
+    location = Location(spark, folder)
+    scan = spark.read.format("binaryFile").load(folder)
+    tasks = max(spark.sparkContext.defaultParallelism, location.size() // TASK_BYTES)
+    files = _as_files(scan).coalesce(tasks)
+    if with_empty_files and (empty := location.empty_files()):
         listed = spark.createDataFrame(empty, "file_name string, millis bigint")
         return files.union(listed.selectExpr("file_name", "timestamp_millis(millis)", "''"))
     return files

@@ -9,8 +9,7 @@ from tracklake.functions.documents import item_count
 from tracklake.lake import Lake
 from tracklake.sandbox import sandbox
 from tracklake.schemas import DAY, SILVER_KEY, SILVER_SCALARS
-from tracklake.sources import export
-from tracklake.sources.export import BATCHES_TABLE, BRONZE_TABLE, FILES_TABLE, SILVER_TABLE
+from tracklake.sources.export import BATCHES_TABLE, BRONZE_TABLE, FILES_TABLE, SILVER_TABLE, Export
 from tracklake.streaming import aggregates, loads
 from tracklake.streaming.runtime import BATCH_BYTES, Schedule, read_current
 
@@ -18,6 +17,7 @@ from tracklake.streaming.runtime import BATCH_BYTES, Schedule, read_current
 def stream_ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after streaming in the landing files: each playlist's first export of each day."""
     lake, files, schedule = _prepare(spark, data_dir, FILES_TABLE)
+    files = Export(spark, data_dir).spread(FILES_TABLE, files, "file_name")
     unidentified = lake.path("bronze_unidentified")
     loads.ingest_bronze(files, lake.bronze, unidentified, schedule).awaitTermination()
     items = item_count().alias("n_items")
@@ -61,7 +61,7 @@ def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _prepare(spark: SparkSession, data_dir: str, name: str) -> tuple[Lake, DataFrame, Schedule]:
     lake = sandbox(spark, data_dir)
-    return lake, export.stream(spark, data_dir, name, BATCH_BYTES), Schedule(lake.path("progress"))
+    return lake, Export(spark, data_dir).stream(name, BATCH_BYTES), Schedule(lake.path("progress"))
 
 
 def _final_table(
