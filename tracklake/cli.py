@@ -2,195 +2,29 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
-
-from tracklake.analytics import history, networks, similarity, sketches, summaries
-from tracklake.functions.days import run_day
+from tracklake.commands import JOBS, REPORTS, STREAMS, Call
 from tracklake.lake import Lake
-from tracklake.models import embeddings, forecast, recommend, removal, segments
-from tracklake.plans import (
-    backfill,
-    batches,
-    daily,
-    derived,
-    evolution,
-    ingest,
-    maintenance,
-    refresh,
-)
-from tracklake.quality import reconciliation, status, validation
 from tracklake.session import session_builder
-from tracklake.sources.inference import schema_drift
-from tracklake.sources.landing import read_folder, stream_folder
-from tracklake.sources.table import Table
-from tracklake.streaming import aggregates, loads
-from tracklake.streaming.runtime import BATCH_BYTES, Schedule
-
-
-@dataclass(frozen=True)
-class Run:
-    """What one call of the command works on."""
-
-    lake: Lake
-    time: datetime
-    input_path: str | None
-
-    @property
-    def day(self) -> str:
-        return run_day(self.time)
-
-    @property
-    def bronze(self) -> DataFrame:
-        return self.lake.bronze.read()
-
-    @property
-    def silver(self) -> DataFrame:
-        return self.lake.silver.read()
-
-    @property
-    def files(self) -> DataFrame:
-        return read_folder(self.lake.spark, self.lake.landing)
-
-    @property
-    def all_files(self) -> DataFrame:
-        return read_folder(self.lake.spark, self.lake.landing, with_empty_files=True)
 
-    @property
-    def input_table(self) -> Table:
-        if self.input_path is None:
-            raise SystemExit("this command needs --input")
-        return Table(self.lake.spark, self.input_path)
-
-    @property
-    def input(self) -> DataFrame:
-        return self.input_table.read()
-
-
-JOBS: dict[str, Callable[[Lake, Run], object]] = {
-    "init": lambda lake, run: lake.create(),
-    "daily": lambda lake, run: daily.daily_run(lake, run.time),
-    "ingest": lambda lake, run: ingest.ingest_bronze(lake.landing, lake.bronze, run.time),
-    "ingest-new-versions": lambda lake, run: ingest.ingest_new_versions(
-        run.files, lake.bronze, run.time
-    ),
-    "ingest-latest-wins": lambda lake, run: ingest.ingest_latest_wins(
-        run.files, lake.bronze, run.time
-    ),
-    "refresh": lambda lake, run: refresh.refresh_silver(lake.bronze, lake.silver, run.time),
-    "load-direct": lambda lake, run: daily.load_direct(
-        lake.landing, lake.table("direct_bronze", None), lake.silver, run.time
-    ),
-    "bootstrap": lambda lake, run: daily.bootstrap_lake(lake, run.time),
-    "backfill": lambda lake, run: backfill.backfill_runs(
-        run.all_files, run.input, lake.bronze, lake.silver
-    ),
-    "migrate": lambda lake, run: ingest.migrate_legacy(
-        run.input, lake.bronze, lake.path("bronze_unidentified")
-    ),
-    "merge-batches": lambda lake, run: batches.upsert_batches(
-        run.input, lake.silver, lake.table("refused_batches", "run_id")
-    ),
-    "append-evolving": lambda lake, run: evolution.append_evolving(run.input, lake.silver),
-    "flatten-evolving": lambda lake, run: evolution.flatten_evolving(
-        run.files, lake.table("evolving_tracks"), run.time
-    ),
-    "rebuild": lambda lake, run: maintenance.rebuild_silver(run.bronze, lake.silver),
-    "dedupe": lambda lake, run: maintenance.dedupe_silver(lake.silver),
-    "compact-bronze": lambda lake, run: maintenance.compact(lake.bronze),
-    "compact-silver": lambda lake, run: maintenance.compact(lake.silver),
-    "clear-bronze": lambda lake, run: lake.bronze.clear(),
-    "clear-silver": lambda lake, run: lake.silver.clear(),
-    "build-items": lambda lake, run: derived.build_playlist_items(run.bronze, lake.table("items")),
-    "build-catalog": lambda lake, run: derived.build_catalog(run.silver, lake.path("catalog")),
-    "build-sketches": lambda lake, run: sketches.store_daily_sketches(
-        run.silver, lake.table("sketches")
-    ),
-    "validate-landing": lambda lake, run: validation.validate_landing(
-        run.all_files, lake.table("quarantine/files", None)
-    ),
-    "validate-pending": lambda lake, run: validation.validate_pending_tracks(
-        run.bronze, lake.table("quarantine/items")
-    ),
+KINDS = {
+    "job": ("change the lake", JOBS),
+    "report": ("read the lake", REPORTS),
+    "stream": ("keep a table current", STREAMS),
 }
-
-REPORTS: dict[str, Callable[[Run], DataFrame]] = {
-    "ingest-status": lambda run: status.ingest_status(run.bronze),
-    "tracks-per-playlist": lambda run: status.tracks_per_playlist(run.silver),
-    "layer-totals": lambda run: status.layer_totals(run.bronze, run.silver),
-    "pending-backlog": lambda run: status.pending_backlog(run.bronze),
-    "profile": lambda run: status.profile_columns(run.silver),
-    "snapshot-gaps": lambda run: status.snapshot_gaps(run.silver, run.input),
-    "schema-drift": lambda run: schema_drift(run.files, run.bronze.schema),
-    "truncated-playlists": lambda run: validation.truncated_playlists(run.bronze),
-    "preview-merge": lambda run: reconciliation.preview_merge(run.bronze, run.silver),
-    "reconcile": lambda run: reconciliation.reconcile_layers(run.bronze, run.silver),
-    "ignored-changes": lambda run: reconciliation.ignored_changes(run.files, run.bronze, run.day),
-    "current-tracks": lambda run: history.current_playlist_tracks(run.silver),
-    "daily-changes": lambda run: history.playlist_daily_changes(run.silver),
-    "membership-spells": lambda run: history.track_membership_spells(run.silver),
-    "playlist-versions": lambda run: history.playlist_versions(run.bronze),
-    "follower-growth": lambda run: history.follower_growth(run.bronze),
-    "daily-summary": lambda run: summaries.playlist_daily_summary(run.silver),
-    "popularity-trend": lambda run: summaries.popularity_trend(run.silver),
-    "top-tracks": lambda run: summaries.daily_top_tracks(run.silver),
-    "artist-reach": lambda run: summaries.artist_daily_reach(run.silver, run.bronze),
-    "album-coverage": lambda run: summaries.album_coverage(run.silver),
-    "market-availability": lambda run: summaries.market_availability(run.silver),
-    "cooccurrence": lambda run: networks.track_cooccurrence(run.silver),
-    "recording-clusters": lambda run: networks.recording_clusters(run.silver),
-    "artist-rank": lambda run: networks.artist_rank(run.silver),
-    "artist-communities": lambda run: networks.artist_communities(run.silver),
-    "similar-playlists": lambda run: similarity.similar_playlists(run.silver),
-    "distinct-counts": lambda run: sketches.distinct_counts(run.lake.table("sketches").read()),
-    "duration-quantiles": lambda run: sketches.duration_quantiles(run.silver),
-    "heavy-albums": lambda run: sketches.heavy_albums(run.silver),
-    "recommendations": lambda run: recommend.recommend_tracks(run.silver, run.day),
-    "removal-risk": lambda run: removal.predict_track_removal(run.silver, run.day),
-    "popularity-forecast": lambda run: forecast.forecast_popularity(run.silver, run.day),
-    "segments": lambda run: segments.cluster_playlists(run.silver),
-    "embeddings": lambda run: embeddings.track_embeddings(run.bronze),
-}
-
-STREAMS: dict[str, Callable[[Lake, Run, Schedule], StreamingQuery]] = {
-    "ingest": lambda lake, run, schedule: loads.ingest_bronze(
-        stream_folder(lake.spark, lake.landing, BATCH_BYTES),
-        lake.bronze,
-        lake.path("bronze_unidentified"),
-        schedule,
-    ),
-    "refresh": lambda lake, run, schedule: loads.refresh_silver(
-        lake.bronze.stream(BATCH_BYTES), lake.silver, schedule
-    ),
-    "upsert-tracks": lambda lake, run, schedule: loads.upsert_tracks(
-        run.input_table.stream(BATCH_BYTES),
-        lake.table("tracks"),
-        lake.path("tracks_unkeyed"),
-        schedule,
-    ),
-    "tracks-per-playlist": lambda lake, run, schedule: aggregates.tracks_per_playlist(
-        lake.silver.stream(BATCH_BYTES), lake.path("current/tracks_per_playlist"), schedule
-    ),
-    "playlist-state": lambda lake, run, schedule: aggregates.playlist_state(
-        lake.bronze.stream(BATCH_BYTES), lake.path("current/playlists"), schedule
-    ),
-    "hourly-additions": lambda lake, run, schedule: aggregates.hourly_additions(
-        lake.bronze.stream(BATCH_BYTES), lake.path("current/hourly_additions"), schedule
-    ),
-    "edit-sessions": lambda lake, run, schedule: aggregates.edit_sessions(
-        lake.bronze.stream(BATCH_BYTES), lake.path("current/edit_sessions"), schedule
-    ),
+OWN_OPTION = {
+    "job": ("--name", "keep NAME_bronze.playlists and NAME_silver.tracks registered"),
+    "report": ("--output", "a new folder for all rows (default: show the first)"),
+    "stream": ("--interval", "such as '5 minutes' (default: catch up, then stop)"),
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--lake", required=True, help="the lake's root folder")
-    shared.add_argument("--input", help="the Parquet table of runs, batches or legacy documents")
+    shared.add_argument("--input", help="the Parquet folder of runs, batches or legacy documents")
     shared.add_argument(
         "--run-time",
         type=_instant,
@@ -198,20 +32,17 @@ def build_parser() -> argparse.ArgumentParser:
         help="an ISO time with its offset, such as 2024-03-01T03:00Z (default: now)",
     )
     parser = argparse.ArgumentParser(prog="tracklake", description=__doc__)
-    parser.set_defaults(name=None)
+    parser.set_defaults(name=None, output=None, interval=None)
     kinds = parser.add_subparsers(dest="kind", required=True)
-
-    job = kinds.add_parser("job", parents=[shared], help="change the lake")
-    job.add_argument("command", choices=JOBS)
-    job.add_argument("--name", help="keep NAME_bronze.playlists and NAME_silver.tracks registered")
-
-    report = kinds.add_parser("report", parents=[shared], help="read the lake")
-    report.add_argument("command", choices=REPORTS)
-    report.add_argument("--output", help="a new folder for all rows (default: show the first)")
-
-    stream = kinds.add_parser("stream", parents=[shared], help="keep a table current")
-    stream.add_argument("command", choices=STREAMS)
-    stream.add_argument("--interval", help="such as '5 minutes' (default: catch up, then stop)")
+    for kind, (purpose, commands) in KINDS.items():
+        kind_parser = kinds.add_parser(kind, help=purpose)
+        choices = kind_parser.add_subparsers(dest="choice", metavar="COMMAND", required=True)
+        option, explanation = OWN_OPTION[kind]
+        for name, command in commands.items():
+            choice = choices.add_parser(name, parents=[shared], help=command.summary)
+            choice.description = command.function.__doc__
+            choice.add_argument(option, help=explanation)
+            choice.set_defaults(command=command)
     return parser
 
 
@@ -219,20 +50,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tracklake").setLevel(logging.INFO)
-    spark = session_builder(f"tracklake {options.kind} {options.command}").getOrCreate()
+    spark = session_builder(f"tracklake {options.kind} {options.choice}").getOrCreate()
     lake = Lake(spark, options.lake, options.name)
-    run = Run(lake, options.run_time, options.input)
+    call = Call(options.choice, lake, options.run_time, options.input, options.interval)
 
+    outcome = options.command(call)
     if options.kind == "job":
-        JOBS[options.command](lake, run)
         lake.sync_catalog()
     elif options.kind == "stream":
-        schedule = Schedule(lake.path(f"progress/{options.command}"), options.interval)
-        STREAMS[options.command](lake, run, schedule).awaitTermination()
+        outcome.awaitTermination()
     elif options.output:
-        REPORTS[options.command](run).write.parquet(options.output)
+        outcome.write.parquet(options.output)
     else:
-        REPORTS[options.command](run).show(truncate=False)
+        outcome.show(truncate=False)
 
 
 def _instant(text: str) -> datetime:

@@ -45,7 +45,7 @@ class Lake:
 
     def create(self) -> "Lake":
         """Create whichever of the landing folder, bronze and silver is absent, empty."""
-        Location(self.spark, self.landing).make_folder()
+        Location.of(self.spark, self.landing).make_folder()
         self.bronze.create(BRONZE)
         self.silver.create(SILVER)
         return self

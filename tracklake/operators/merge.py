@@ -19,6 +19,8 @@ from tracklake.operators.ranking import best_per_key
 from tracklake.scratch import staged
 from tracklake.sources.table import Table
 
+LOAD_ID = "load_id"
+
 
 @dataclass(frozen=True)
 class Matches:
@@ -135,20 +137,19 @@ def overwrite_matches(stored: DataFrame, updates: DataFrame, key: Sequence[str])
     )
 
 
-def set_aside(path: str, rows: DataFrame, load_id: str) -> None:
-    """Keep the rows that a load could not take in a side table, one partition per load.
+def side_table(table: Table, suffix: str) -> Table:
+    """The table, beside ``table``, for one kind of rows that its loads cannot take."""
+    return Table(table.spark, f"{table.path}_{suffix}", LOAD_ID)
 
-    A load that is repeated replaces its own partition, so nothing is kept twice.
-    """
-    labelled = rows.withColumn("load_id", F.lit(load_id))
-    table = side_table(rows.sparkSession, path)
-    table = table.evolve(labelled.schema) if table.exists() else table.create(labelled.schema)
-    table.replace_partitions(table.in_full_files(labelled))
 
+def set_aside(side: Table, rows: DataFrame, load_id: str) -> None:
+    """Keep rows in a side table, one partition per load.
 
-def side_table(spark: SparkSession, path: str) -> Table:
-    """The table that ``set_aside`` writes."""
-    return Table(spark, path, "load_id")
+    A load that is repeated replaces its own partition, so nothing is kept twice.
+    """
+    labelled = rows.withColumn(LOAD_ID, F.lit(load_id))
+    side = side.evolve(labelled.schema) if side.exists() else side.create(labelled.schema)
+    side.replace_partitions(side.in_full_files(labelled))
 
 
 def _matches(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

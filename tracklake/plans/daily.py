@@ -13,7 +13,7 @@ from tracklake.plans.ingest import ingest_bronze, stamp
 from tracklake.plans.refresh import flag_processed, read_backlog, refresh_silver
 from tracklake.schemas import BRONZE, DAY, DIRECT_BRONZE, SILVER
 from tracklake.sources.landing import read_documents, read_folder
-from tracklake.sources.table import Table
+from tracklake.sources.table import Table, added_since
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ def bootstrap_lake(lake: Lake, run_time: datetime) -> None:
     bronze = lake.bronze
     bronze.overwrite(conform(documents, BRONZE))
     backlog = read_backlog(bronze)
-    lake.silver.overwrite(flatten_tracks(bronze.read_paths(backlog.files)))
+    lake.silver.overwrite(flatten_tracks(backlog.documents))
     flag_processed(backlog, bronze, run_time)
     lake.sync_catalog()
 
@@ -50,4 +50,4 @@ def load_direct(landing: str, bronze: Table, silver: Table, run_time: datetime)
     documents = read_documents(read_folder(bronze.spark, landing))
     files_before = bronze.files()
     bronze.append(documents.withColumn(DAY, F.lit(run_day(run_time, "UTC"))))
-    silver.append(flatten_tracks(bronze.read_paths(bronze.files() - files_before)))
+    silver.append(flatten_tracks(added_since(files_before, bronze.read())))

@@ -21,10 +21,10 @@ STOP_MESSAGE = "stopped on purpose by a recovery drill"
 class InterruptedTable(Table):
     """A table whose writes fail in their last task, when the other tasks are already writing."""
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
         last_task = self.spark.range(1, numPartitions=1)
         failing = last_task.where(f"assert_true(id < 0, '{STOP_MESSAGE}') IS NULL").drop("id")
-        return super()._writer(rows.union(conform(failing, rows.schema)))
+        return super().writer(rows.union(conform(failing, rows.schema)))
 
 
 def restart_ingest(lake: Lake, run_time: datetime) -> None:
@@ -45,8 +45,8 @@ def restart_refresh(lake: Lake, run_time: datetime) -> None:
     """Stop a refresh between writing silver and flagging bronze, then run it again."""
     bronze, silver = lake.bronze, lake.silver
     backlog = read_backlog(bronze)
-    merge_backlog(backlog, bronze, silver)
-    if read_backlog(bronze) != backlog:
+    merge_backlog(backlog, silver)
+    if bronze.files(backlog.days) != backlog.files:
         raise LakeError(f"{bronze.path} changed although it was not flagged")
     refresh_silver(bronze, silver, run_time)
 
@@ -55,7 +55,7 @@ def refresh_during_ingest(lake: Lake, run_time: datetime) -> None:
     """Let an ingest complete after a refresh has read bronze and before it sets the flag."""
     bronze = lake.bronze
     backlog = read_backlog(bronze)
-    merge_backlog(backlog, bronze, lake.silver)
+    merge_backlog(backlog, lake.silver)
     ingest_bronze(lake.landing, bronze, run_time)
     if backlog.days_with_items:
         flag_processed(backlog, bronze, run_time)

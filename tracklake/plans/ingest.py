@@ -14,7 +14,7 @@ from tracklake.operators.ranking import best_per_key
 from tracklake.schemas import BRONZE, BRONZE_KEY, DAY
 from tracklake.scratch import staged
 from tracklake.sources.landing import read_documents, read_folder
-from tracklake.sources.table import Table
+from tracklake.sources.table import Table, added_since
 
 ARRIVAL_ORDER = ("modified_at", "file_name", "position")
 VERSION_KEY = ("id", "snapshot_id")
@@ -25,8 +25,13 @@ def stamp(documents: DataFrame, day: Column | str) -> DataFrame:
     return documents.withColumns({DAY: F.lit(day), "datesilver": F.lit(None).cast("timestamp")})
 
 
-def ingest_bronze(landing: str, bronze: Table, run_time: datetime) -> DataFrame:
-    """Insert the folder's playlists that bronze lacks for the run's day, and return them.
+def unidentified_documents(bronze: Table) -> Table:
+    """The side table of the loads that do not take documents without an id."""
+    return merge.side_table(bronze, "unidentified")
+
+
+def ingest_bronze(landing: str, bronze: Table, run_time: datetime) -> None:
+    """Insert the folder's playlists that bronze lacks for the run's day.
 
     The first export of a day wins. Documents without an id match nothing, so every run inserts
     them again. The folder is never cleared: on the next day all of it is a new snapshot.
@@ -34,9 +39,7 @@ def ingest_bronze(landing: str, bronze: Table, run_time: datetime) -> DataFrame:
     bronze.require(BRONZE)
     day = run_day(run_time)
     documents = stamp(read_documents(read_folder(bronze.spark, landing)), day)
-    files_before = bronze.files([day])
     merge.insert_new(bronze, documents, BRONZE_KEY, [day])
-    return bronze.read_paths(bronze.files([day]) - files_before)
 
 
 def ingest_new_versions(files: DataFrame, bronze: Table, run_time: datetime) -> DataFrame:
@@ -48,7 +51,7 @@ def ingest_new_versions(files: DataFrame, bronze: Table, run_time: datetime) ->
     versions = stamp(best_per_key(unseen, VERSION_KEY, ARRIVAL_ORDER, greatest=False), day)
     files_before = bronze.files([day])
     merge.insert(bronze, versions, [day])
-    return bronze.read_paths(bronze.files([day]) - files_before)
+    return added_since(files_before, bronze.read([day]))
 
 
 def ingest_latest_wins(files: DataFrame, bronze: Table, run_time: datetime) -> merge.Matches:
@@ -61,15 +64,15 @@ def ingest_latest_wins(files: DataFrame, bronze: Table, run_time: datetime) -> m
         return merge.upsert(bronze, documents, BRONZE_KEY, [day])
 
 
-def migrate_legacy(legacy: DataFrame, bronze: Table, unidentified: str) -> None:
+def migrate_legacy(legacy: DataFrame, bronze: Table) -> None:
     """Bring the append-only loader's documents into bronze, pending, under their own days.
 
     Equal rows count once, and playlist days that bronze already holds are skipped. Fields that
     the old schema lacks become null at any depth. Rows without an id could not be recognised by a
-    second run, so they go to the side table at ``unidentified``.
+    second run, so they go to ``unidentified_documents(bronze)``.
     """
     bronze.require(BRONZE)
     require_compatible(bronze.schema(), legacy.schema)
     days = bronze.partitions_of(legacy)
-    merge.set_aside(unidentified, legacy.where("id IS NULL").distinct(), "legacy")
+    merge.set_aside(unidentified_documents(bronze), legacy.where("id IS NULL").distinct(), "legacy")
     merge.insert_new(bronze, legacy.where(all_present("id")).distinct(), BRONZE_KEY, days)

@@ -7,9 +7,11 @@ from tracklake.functions.documents import item_count
 from tracklake.functions.keys import all_present, quoted
 from tracklake.operators.flatten import flatten_tracks
 from tracklake.operators.joins import lookup
+from tracklake.operators.merge import Matches, upsert
 from tracklake.operators.ranking import best_per_key
+from tracklake.plans.refresh import rejected_rows
 from tracklake.schemas import DAY, SILVER, SILVER_KEY
-from tracklake.scratch import materialize
+from tracklake.scratch import materialize, staged
 from tracklake.sources.table import Table
 
 SMALL_FILE_BYTES = 8 << 20
@@ -37,16 +39,29 @@ def dedupe_silver(silver: Table) -> DataFrame:
         .groupBy(*REPEAT_KEY)
         .agg(F.max("popularity_track").alias("popularity_track"), F.count("*").alias("copies"))
     )
-    repeated = counts.where("copies > 1").select(*REPEAT_KEY)
-    if days := silver.partitions_of(repeated):
-        rows = _with_repeat_key(silver.read(days))
-        singles = lookup(rows, repeated, REPEAT_KEY, "left_anti", match_nulls=True)
-        repeats = lookup(rows, repeated, REPEAT_KEY, "left_semi", match_nulls=True)
-        kept = best_per_key(repeats, REPEAT_KEY, ["popularity_track"], greatest=True)
-        silver.replace_partitions(singles.unionByName(silver.in_full_files(kept)))
+    with staged(counts.where("copies > 1").select(*REPEAT_KEY)) as repeated:
+        if days := silver.partitions_of(repeated):
+            rows = _with_repeat_key(silver.read(days))
+            singles = lookup(rows, repeated, REPEAT_KEY, "left_anti", match_nulls=True)
+            repeats = lookup(rows, repeated, REPEAT_KEY, "left_semi", match_nulls=True)
+            kept = best_per_key(repeats, REPEAT_KEY, ["popularity_track"], greatest=True)
+            silver.replace_partitions(singles.unionByName(silver.in_full_files(kept)))
     return counts.drop("_unkeyed_row")
 
 
+def resolve_rejected(silver: Table) -> Matches:
+    """Settle the keys that refreshes left unchanged: each takes its most popular rejected row.
+
+    The side table stays as a record.
+    """
+    rejected = rejected_rows(silver.require(SILVER))
+    if not rejected.exists():
+        return Matches()
+    chosen = best_per_key(rejected.read(), SILVER_KEY, ["popularity_track"], greatest=True)
+    with staged(chosen) as rows:
+        return upsert(silver, rows, SILVER_KEY)
+
+
 def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> list[str]:
     """Rewrite the partitions that appends have split into small files, and return them."""
     scattered = (

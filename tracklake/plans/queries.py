@@ -53,7 +53,7 @@ def migrate_legacy_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after taking in the append-only loader's documents."""
     lake = sandbox(spark, data_dir, bronze=BRONZE_TABLE)
     legacy = Export(spark, data_dir).read(LEGACY_TABLE)
-    ingest.migrate_legacy(legacy, lake.bronze, lake.path("bronze_unidentified"))
+    ingest.migrate_legacy(legacy, lake.bronze)
     tracks = F.expr("CAST(coalesce(array_size(array_compact(tracks.items.track)), 0) AS BIGINT)")
     return lake.bronze.read().select(
         "id",
@@ -74,6 +74,22 @@ def refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver.read().select(*SILVER_SCALARS)
 
 
+def rejected_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a refresh sets aside because they arrive repeatedly for one stored key."""
+    lake = sandbox(spark, data_dir, bronze=BRONZE_TABLE, silver=SILVER_TABLE)
+    refresh.refresh_silver(lake.bronze, lake.silver, EXPORTED_AT)
+    rejected = refresh.rejected_rows(lake.silver)
+    return (rejected.read() if rejected.exists() else lake.silver.read([])).select(*SILVER_SCALARS)
+
+
+def resolve_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after a refresh whose rejected keys have then taken their most popular arrival."""
+    lake = sandbox(spark, data_dir, bronze=BRONZE_TABLE, silver=SILVER_TABLE)
+    refresh.refresh_silver(lake.bronze, lake.silver, EXPORTED_AT)
+    maintenance.resolve_rejected(lake.silver)
+    return lake.silver.read().select(*SILVER_KEY, "popularity_track")
+
+
 def load_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after two runs of the append-only loader, which add the same rows twice."""
     lake = sandbox(spark, data_dir, landing=True)
@@ -120,7 +136,8 @@ def backfill_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each logged run loads when all are replayed on an empty lake."""
     lake = sandbox(spark, data_dir)
     export = Export(spark, data_dir)
-    return backfill.backfill_runs(export.landing_files(), export.job_runs(), lake.bronze, lake.silver)
+    files, runs = export.landing_files(), export.job_runs()
+    return backfill.backfill_runs(files, runs, lake.bronze, lake.silver)
 
 
 def restart_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

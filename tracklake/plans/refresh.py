@@ -4,31 +4,33 @@ import hashlib
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.documents import is_pending, item_count
 from tracklake.operators import merge
 from tracklake.operators.flatten import flatten_tracks
 from tracklake.schemas import BRONZE, DAY, SILVER, SILVER_KEY
-from tracklake.sources.table import Table, files_of
+from tracklake.sources.table import Table, files_of, in_files
 
-# Kept in silver's folder: the bronze files whose pending rows the last refresh has merged.
+# Kept in silver's folder: the bronze files whose pending rows are merged but not yet flagged.
 MERGED_FILES_NOTE = "_merged_files.txt"
 
 
 @dataclass(frozen=True)
 class Backlog:
-    """The days with pending rows, and the files that those days had when they were read."""
+    """The work of one refresh. Whatever is ingested after it was read belongs to the next."""
 
+    documents: DataFrame
     days: frozenset[str]
     days_with_items: frozenset[str]
-    files: frozenset[str]
+    files: frozenset[str]  # all that bronze had on those days
 
 
 def refresh_silver(bronze: Table, silver: Table, run_time: datetime) -> merge.Matches | None:
     """Take all pending documents into silver. Returns None, and writes nothing, if none has items.
 
-    Rows that arrive repeatedly for one stored key are rejected into ``rejected_path(silver)``.
+    Rows that arrive repeatedly for one stored key are rejected into ``rejected_rows(silver)``.
     Bronze is flagged last, so a run that fails anywhere is repaired by running again.
     """
     bronze.require(BRONZE)
@@ -36,56 +38,60 @@ def refresh_silver(bronze: Table, silver: Table, run_time: datetime) -> merge.Ma
     backlog = read_backlog(bronze)
     if not backlog.days_with_items:
         return None
-    matches = merge_backlog(backlog, bronze, silver)
+    matches = merge_backlog(backlog, silver)
     flag_processed(backlog, bronze, run_time)
+    silver.location.child(MERGED_FILES_NOTE).write_text("")
     return matches
 
 
-def rejected_path(silver: Table) -> str:
-    """Where the side table of rejected rows lies."""
-    return f"{silver.path}_rejected"
+def rejected_rows(silver: Table) -> Table:
+    """The side table of the rows that refreshes have rejected."""
+    return merge.side_table(silver, "rejected")
 
 
 def read_backlog(bronze: Table) -> Backlog:
-    """Fix the work of one refresh; whatever is ingested afterwards belongs to the next."""
-    snapshot = bronze.read()
-    longest = dict(snapshot.where(is_pending()).groupBy(DAY).agg(F.max(item_count())).collect())
+    """The documents that are pending now. Parquet statistics let the scan skip all others."""
+    pending = bronze.read().where(is_pending())
+    longest = dict(pending.groupBy(DAY).agg(F.max(item_count())).collect())
+    folders = tuple(f"{DAY}={day}/" for day in longest)
     return Backlog(
+        documents=pending.where(F.col(DAY).isin(sorted(longest))),
         days=frozenset(longest),
         days_with_items=frozenset(day for day, items in longest.items() if items),
-        files=frozenset(f for f in files_of(snapshot) if bronze.partition_of_file(f) in longest),
+        files=frozenset(file for file in files_of(pending) if file.startswith(folders)),
     )
 
 
-def merge_backlog(backlog: Backlog, bronze: Table, silver: Table) -> merge.Matches:
+def merge_backlog(backlog: Backlog, silver: Table) -> merge.Matches:
     """Upsert the backlog's tracks into silver.
 
     Rows with a null id never match, so merging them twice would double them. The merged files are
     therefore noted, and a refresh that restarts before the flag is set leaves them out.
     """
     note = silver.location.child(MERGED_FILES_NOTE)
-    files = sorted(backlog.files.difference(note.read_text().splitlines() if note.exists() else ()))
-    if not files:
+    merged = backlog.files.intersection(note.read_text().splitlines() if note.exists() else ())
+    if merged == backlog.files:
         return merge.Matches()
-    load_id = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+    listing = "\n".join(sorted(backlog.files))
+    load_id = hashlib.sha256(listing.encode()).hexdigest()[:16]
     matches = merge.upsert(
         silver,
-        flatten_tracks(bronze.read_paths(files).where(is_pending())),
+        flatten_tracks(backlog.documents.where(~in_files(merged))),
         SILVER_KEY,
         backlog.days_with_items,
-        on_ambiguous=lambda rows: merge.set_aside(rejected_path(silver), rows, load_id),
+        on_ambiguous=lambda rows: merge.set_aside(rejected_rows(silver), rows, load_id),
     )
-    note.write_text("\n".join(sorted(backlog.files)))
+    note.write_text(listing)
     return matches
 
 
 def flag_processed(backlog: Backlog, bronze: Table, run_time: datetime) -> None:
-    """Set ``datesilver`` on the pending rows of the backlog's files, and on no others.
+    """Set ``datesilver`` on the backlog's documents, and on no others.
 
     Only the backlog's days are rewritten, without a shuffle. Files that were added to them in the
     meantime are carried over as they are.
     """
-    current = bronze.files(backlog.days)
-    read = bronze.read_paths(current & backlog.files)
-    flagged = read.withColumn("datesilver", F.coalesce("datesilver", F.lit(run_time)))
-    bronze.replace_partitions(flagged.union(bronze.read_paths(current - backlog.files)))
+    stored = bronze.read(backlog.days)
+    was_read = ~in_files(files_of(stored) - backlog.files)
+    flag = F.coalesce("datesilver", F.when(was_read, F.lit(run_time)))
+    bronze.replace_partitions(stored.withColumn("datesilver", flag))

@@ -70,6 +70,18 @@ FROM (
 
 REFRESH_SILVER = f"SELECT {SCALARS} FROM {upserted('silver_tracks', flattened(PENDING))}"
 
+REJECTED_TRACKS = f"""
+SELECT {SCALARS} FROM {flattened(PENDING)} SEMI JOIN silver_tracks USING ({KEY})
+QUALIFY count(*) OVER (PARTITION BY {KEY}) > 1"""
+
+RESOLVE_REJECTED = f"""
+WITH chosen AS (
+    SELECT {KEY}, max(popularity_track) AS best, true AS settled
+    FROM ({REJECTED_TRACKS}) GROUP BY ALL
+)
+SELECT {KEY}, IF(settled, best, popularity_track) AS popularity_track
+FROM ({REFRESH_SILVER}) LEFT JOIN chosen USING ({KEY})"""
+
 RESTART_REFRESH = f"""
 SELECT {KEY}, name_track, isrc, popularity_track FROM ({REFRESH_SILVER}) WHERE {KEY_IS_COMPLETE}"""
 

@@ -6,10 +6,9 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from tracklake.lake import Lake
-from tracklake.schemas import FILES
 from tracklake.scratch import new_folder
 from tracklake.session import run_together
-from tracklake.sources.export import FILES_TABLE, Export
+from tracklake.sources.export import Export
 from tracklake.sources.landing import write_folder
 
 # Default run times on an export: when it was taken, an hour before midnight in the lake's zone,
@@ -40,6 +39,6 @@ def sandbox(
     if silver is not None:
         copies.append(lambda: lake.silver.overwrite(export.by_day(silver)))
     if landing:
-        copies.append(lambda: write_folder(export.read(FILES_TABLE, FILES), lake.landing))
+        copies.append(lambda: write_folder(export.landing_files(), lake.landing))
     run_together(spark, copies)
     return lake

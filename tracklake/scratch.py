@@ -29,7 +29,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> Location:
     """Make a folder of this run's own under the shared root; it goes when the process ends."""
-    folder = Location(spark, shared_root(spark)).child(f"tracklake-{uuid.uuid4().hex}")
+    folder = Location.of(spark, shared_root(spark)).child(f"tracklake-{uuid.uuid4().hex}")
     folder.make_folder()
     folder.filesystem.deleteOnExit(folder.hadoop_path)
     return folder

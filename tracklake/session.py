@@ -1,17 +1,19 @@
-"""The Spark session that the jobs run best in, and a way to overlap independent writes."""
+"""The Spark session that the jobs run best in, and ways to work well in any other."""
 
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results do not depend on these settings; they only make the jobs cheaper.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Landing files are small. At the default cost of 4 MB a task would read only 32 of them.
-    "spark.sql.files.openCostInBytes": "256k",
+    # A bronze row holds hundreds of items. The default batch of 4096 rows could take gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The default INT96 carries no statistics, so the pending filter could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
@@ -25,6 +27,38 @@ def session_builder(app_name: str = "tracklake") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+def scan_with(
+    spark: SparkSession, settings: Mapping[str, str], scan: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """Open a file scan under settings of its own, leaving the caller's session as it is.
+
+    The size of a scan's tasks and batches is no read option. Spark takes it from the session that
+    opened the scan, so a second session opens it and hands it over as a global view.
+    """
+    opener = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - opener.conf.getAll.items():
+        opener.conf.set(name, value)
+    view = f"scan_{uuid.uuid4().hex}"
+    scan(opener).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
     """Run independent Spark actions at once, wait for all, and raise the first error."""
     with ThreadPoolExecutor() as pool:

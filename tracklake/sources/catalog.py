@@ -53,7 +53,8 @@ def describe(spark: SparkSession, full_name: str) -> DataFrame:
 def _require_same_folder(table: Table, full_name: str) -> None:
     """Only an external entry over this very folder may be updated; dropping it keeps the data."""
     details = json.loads(table.spark.sql(f"DESCRIBE EXTENDED {full_name} AS JSON").first()[0])
-    if details["type"] != "EXTERNAL" or str(Location(table.spark, details["location"])) != table.path:
+    folder = Location.of(table.spark, details["location"])
+    if details["type"] != "EXTERNAL" or str(folder) != table.path:
         raise LakeError(f"{full_name} already names something other than {table.path}")
 
 

@@ -4,14 +4,16 @@ The ``queries`` module of each package runs that package's jobs and reports on s
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracklake.functions.days import day_number
-from tracklake.functions.keys import hash_slot
 from tracklake.schemas import BRONZE, FILES, RUNS, SILVER
+from tracklake.session import scan_with
 from tracklake.sources.filesystem import Location
 
 BRONZE_TABLE = "bronze_playlists"
@@ -21,12 +23,16 @@ BATCHES_TABLE = "track_batches"
 FILES_TABLE = "landing_files"
 RUNS_TABLE = "job_runs"
 
-# A scan cannot split a row group. A table with less than one per core is therefore shuffled
-# before costly work, into pieces that are still worth a task or a file. Larger ones never are.
+# A scan cannot split a row group. A table with too few of them for the cores is therefore
+# shuffled before costly work, into pieces that are still worth a task or a file.
 ROW_GROUP_BYTES = 128 << 20
 LEAST_TASK_BYTES = 256 << 10
 LEAST_SLICE_BYTES = 4 << 20
 
+# A row of the files table is a whole file. Spark reads a batch of rows into one array, which at
+# the default of 4096 rows would exhaust the heap.
+FILES_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "64"}
+
 
 @dataclass(frozen=True)
 class Export:
@@ -51,7 +57,7 @@ class Export:
 
     def landing_files(self) -> DataFrame:
         """The landing files, in enough tasks to parse them on all cores."""
-        return self.spread(FILES_TABLE, self.read(FILES_TABLE, FILES), "file_name")
+        return self._landing(lambda export: export.read(FILES_TABLE, FILES))
 
     def stream(self, name: str, batch_bytes: int) -> DataFrame:
         """A table as a stream of its files, about ``batch_bytes`` at a time."""
@@ -59,6 +65,10 @@ class Export:
         # A stream takes a folder or a pattern. As a pattern, the name may also be a single file.
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(self._path(f"{{{name}}}"))
 
+    def landing_stream(self, batch_bytes: int) -> DataFrame:
+        """The landing files as a stream."""
+        return self._landing(lambda export: export.stream(FILES_TABLE, batch_bytes))
+
     def spread(self, name: str, rows: DataFrame, *by: str) -> DataFrame:
         """Share the rows of a table among the cores, if it is too small for its scan to do so."""
         tasks = self._pieces(name, LEAST_TASK_BYTES)
@@ -69,15 +79,24 @@ class Export:
         rows = self.read(name)
         if not (slices := self._pieces(name, LEAST_SLICE_BYTES)):
             return rows
-        ids = [column for column in rows.columns if "id" in column.split("_")]
-        task = day_number() * slices + hash_slot(*ids, slots=slices)
+        task = day_number() * slices + F.expr(f"CAST(_metadata.row_index % {slices} AS INT)")
         return rows.repartitionById(self.spark.sparkContext.defaultParallelism, task)
 
+    def _landing(self, scan: Callable[["Export"], DataFrame]) -> DataFrame:
+        files = scan_with(self.spark, FILES_SETTINGS, lambda own: scan(Export(own, self.folder)))
+        return self.spread(FILES_TABLE, files, "file_name")
+
     def _pieces(self, name: str, least_bytes: int) -> int:
-        """Into how many pieces to cut a table; 0 if it is large enough to be left as it is."""
-        size = Location(self.spark, self._path(name)).size()
+        """Into how many pieces to cut a table; 0 if its own scan keeps half the cores busy."""
+        size = Location.of(self.spark, self._path(name)).size()
         cores = self.spark.sparkContext.defaultParallelism
-        return 0 if size >= cores * ROW_GROUP_BYTES else min(cores, math.ceil(size / least_bytes))
+        if size >= cores * ROW_GROUP_BYTES:
+            return 0
+        if size > LEAST_SLICE_BYTES:
+            busy_tasks = self.read(name).select(F.spark_partition_id()).distinct().count()
+            if 2 * busy_tasks >= cores:
+                return 0
+        return min(cores, math.ceil(size / least_bytes))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

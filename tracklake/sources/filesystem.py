@@ -1,16 +1,24 @@
 """Listings and small text files on any file system that the Spark session can reach."""
 
+from dataclasses import dataclass
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+@dataclass(frozen=True)
 class Location:
-    """A path, resolved with the session's Hadoop settings and credentials."""
+    """A file or folder."""
+
+    filesystem: JavaObject
+    hadoop_path: JavaObject
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> "Location":
+        """Resolve a path with the session's Hadoop settings and credentials."""
         given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self.filesystem = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self.hadoop_path = self.filesystem.makeQualified(given)
+        filesystem = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        return cls(filesystem, filesystem.makeQualified(given))
 
     def __str__(self) -> str:
         return self.hadoop_path.toString()
@@ -21,7 +29,7 @@ class Location:
         return self.hadoop_path.toUri().toASCIIString()
 
     def child(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        return Location(self.filesystem, self.hadoop_path.suffix(f"/{name}"))
 
     def exists(self) -> bool:
         return self.filesystem.exists(self.hadoop_path)

@@ -18,13 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tracklake.schemas import DOCUMENT, TEXT, extended
+from tracklake.session import scan_with
 from tracklake.sources.filesystem import Location
 
 WHITE_SPACE = " \t\r\n"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# About this much JSON becomes one Parquet file of a good size.
-TASK_BYTES = 1 << 30
+
+FOLDER_SETTINGS = {
+    # Files are small. At the default cost of 4 MB a task would read only 32 of them.
+    "spark.sql.files.openCostInBytes": "16k",
+    # About this much JSON becomes one Parquet file of a good size.
+    "spark.sql.files.maxPartitionBytes": "1g",
+    "spark.sql.sources.ignoreDataLocality": "true",
+}
 
 
 def read_folder(spark: SparkSession, folder: str, *, with_empty_files: bool = False) -> DataFrame:
@@ -33,11 +40,12 @@ def read_folder(spark: SparkSession, folder: str, *, with_empty_files: bool = Fa
     Spark's scans skip files of no bytes. They hold no documents, so only jobs that account for
     every file ask for them, at the cost of a further listing.
     """
-    location = Location(spark, folder)
-    scan = spark.read.format("binaryFile").load(folder)
-    tasks = max(spark.sparkContext.defaultParallelism, location.size() // TASK_BYTES)
-    files = _as_files(scan).coalesce(tasks)
-    if with_empty_files and (empty := location.empty_files()):
+
+    def scan(session: SparkSession) -> DataFrame:
+        return _as_files(session.read.format("binaryFile").load(folder))
+
+    files = scan_with(spark, FOLDER_SETTINGS, scan)
+    if with_empty_files and (empty := Location.of(spark, folder).empty_files()):
         listed = spark.createDataFrame(empty, "file_name string, millis bigint")
         return files.union(listed.selectExpr("file_name", "timestamp_millis(millis)", "''"))
     return files
@@ -45,15 +53,18 @@ def read_folder(spark: SparkSession, folder: str, *, with_empty_files: bool = Fa
 
 def stream_folder(spark: SparkSession, folder: str, batch_bytes: int) -> DataFrame:
     """The files of a folder as they arrive, about ``batch_bytes`` at a time."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    # An old export may be moved in late with its old modification time; it must still be read.
-    reader = reader.option("maxFileAge", "36500d").option("maxBytesPerTrigger", batch_bytes)
-    return _as_files(reader.load(folder))
+
+    def scan(session: SparkSession) -> DataFrame:
+        reader = session.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+        # An old export may be moved in late with its old modification time; it must still be read.
+        return _as_files(reader.load(folder, maxFileAge="36500d", maxBytesPerTrigger=batch_bytes))
+
+    return scan_with(spark, FOLDER_SETTINGS, scan)
 
 
 def write_folder(files: DataFrame, folder: str) -> None:
     """Unpack a frame of files into a folder. A retried task writes the same files again."""
-    target = Location(files.sparkSession, folder)
+    target = Location.of(files.sparkSession, folder)
     target.make_folder()
     uri = target.uri.replace("s3a://", "s3://", 1)
 

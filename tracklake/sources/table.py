@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from fnmatch import fnmatch
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -18,6 +18,17 @@ from tracklake.sources.filesystem import Location
 SCHEMA_FILE = "_schema.json"
 STREAM_SINK_LOG = "_spark_metadata"
 
+# Most of the lake is random ids and links made of them. Dictionaries and value ranges of those
+# cost a third of a write and skip nothing; Zstandard finds the repeats for less.
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.size.statistics.enabled": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.column.statistics.enabled#datesilver": "true",
+}
+
 
 class Table:
     """Schema-checked reads and writes of one Parquet folder.
@@ -27,12 +38,12 @@ class Table:
 
     Every change is one Spark write, which shows nothing until all its tasks have succeeded.
     There is no transaction log: allow one write at a time, and read again after a rewrite,
-    because frames opened earlier point at replaced files.
+    because a frame stays bound to the files that were there when it was opened.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_column: str | None = DAY):
         self.spark = spark
-        self.location = Location(spark, path)
+        self.location = Location.of(spark, path)
         self.path = str(self.location)
         self.partition_column = partition_column
         self._prefix = f"{partition_column}="
@@ -41,6 +52,10 @@ class Table:
     def exists(self) -> bool:
         return self._schema_file.exists() or bool(self._data_names())
 
+    def is_stream_sink(self) -> bool:
+        """Whether a stream's log, and not the folder, says which files belong to the table."""
+        return self.location.child(STREAM_SINK_LOG).exists()
+
     def schema(self) -> StructType:
         if self._schema_file.exists():
             return StructType.fromJson(json.loads(self._schema_file.read_text()))
@@ -85,38 +100,29 @@ class Table:
         """The partitions that ``rows`` would be written to."""
         return {value for (value,) in rows.select(self.partition_column).distinct().collect()}
 
-    def partition_of_file(self, file: str) -> str:
-        """The partition that one of the table's ``files`` belongs to."""
-        return file.rsplit("/", 2)[1].removeprefix(self._prefix)
+    def files(self, partitions: Iterable[str] | None = None) -> frozenset[str]:
+        """The data files as they are now, named as by ``files_of``."""
+        return files_of(self.read(partitions))
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or some of its partitions without even listing the others."""
+        schema = self.schema()
+        reader = self.spark.read.schema(schema)
         if partitions is None:
-            return self.read_paths([self.path])
+            return conform(reader.parquet(self.path), schema)
         wanted = sorted(self.partitions().intersection(partitions))
+        if not wanted:
+            return self._no_rows()
         if self.is_stream_sink():
             return self.read().where(F.col(self.partition_column).isin(wanted))
-        return self.read_paths(self._partition_path(value) for value in wanted)
-
-    def read_paths(self, paths: Iterable[str]) -> DataFrame:
-        """The rows in some of the table's files or folders."""
-        schema, paths = self.schema(), sorted(paths)
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema)
-        if paths != [self.path]:
-            reader = reader.option("basePath", self.path)
-        return conform(reader.parquet(*paths), schema)
+        folders = map(self._partition_path, wanted)
+        return conform(reader.option("basePath", self.path).parquet(*folders), schema)
 
     def stream(self, batch_bytes: int) -> DataFrame:
         """The table's files as they appear. Rows of a rewritten partition come a second time."""
         reader = self.spark.readStream.schema(self.schema())
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(self.path)
 
-    def files(self, partitions: Iterable[str] | None = None) -> set[str]:
-        """The data files as they are now. A file never changes, so it identifies its rows."""
-        return files_of(self.read(partitions))
-
     def in_full_files(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that small partitions get one file and large ones many writers."""
         by = [self.partition_column] if self.partition_column else []
@@ -124,18 +130,20 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matched to the table's columns by name."""
-        self._writer(conform(rows, self.schema())).mode("append").parquet(self.path)
+        self.writer(conform(rows, self.schema())).mode("append").parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, which may be read from this table."""
-        writer = self._writer(conform(rows, self.schema()))
+        if self.partition_column is None:
+            raise LakeError(f"{self.path} has no partitions to replace")
+        writer = self.writer(conform(rows, self.schema()))
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
     def clear_partitions(self, partitions: Iterable[str]) -> None:
         """Leave the given partitions without rows."""
+        self._refuse_stream_sink()
         for value in sorted(self.partitions().intersection(partitions)):
-            self._refuse_stream_sink()
-            nothing = self.read_paths([]).drop(self.partition_column)
+            nothing = self._no_rows().drop(self.partition_column)
             nothing.write.mode("overwrite").parquet(self._partition_path(value))
 
     def overwrite(self, rows: DataFrame) -> "Table":
@@ -143,28 +151,37 @@ class Table:
 
         A folder that holds anything but table data is refused, so a wrong path loses nothing.
         """
-        for name in self.location.visible_names():
+        names = self.location.visible_names()
+        for name in names:
             if not (name.startswith(self._prefix) or fnmatch(name, "part-*.parquet")):
                 raise LakeError(f"{self.path} holds {name}, which is not part of a table")
-        if self.exists() and any(file.startswith(f"{self.path}/") for file in files_of(rows)):
+        if names and any(map(self._holds, rows.inputFiles())):
             raise LakeError(f"{self.path} cannot be overwritten with rows that are read from it")
-        writer = self._writer(rows)
+        writer = self.writer(rows)
         writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.path)
         self._save_schema(rows.schema)
         return self
 
     def clear(self) -> None:
         """Delete all rows and keep the schema."""
-        self.overwrite(self.read_paths([]))
+        self.overwrite(self._no_rows())
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """The writer that all changes of the table go through."""
         self._refuse_stream_sink()
+        writer = rows.write.options(**PARQUET_OPTIONS)
         # Version 1 publishes at the end of the job, not task by task. With an attempt id of its
         # own, a write cannot publish the finished tasks that a killed process left behind.
-        writer = rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", 1)
+        writer = writer.option("mapreduce.fileoutputcommitter.algorithm.version", 1)
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         return writer.partitionBy(self.partition_column) if self.partition_column else writer
 
+    def _no_rows(self) -> DataFrame:
+        return self.spark.range(0).drop("id").to(self.schema()).limit(0)
+
+    def _holds(self, file_uri: str) -> bool:
+        return unquote(file_uri).replace(":///", ":/", 1).startswith(f"{self.path}/")
+
     def _save_schema(self, schema: StructType) -> None:
         self._schema_file.write_text(schema.toNullable().json())
 
@@ -172,17 +189,32 @@ class Table:
         return f"{self.path}/{self._prefix}{value}"
 
     def _data_names(self) -> list[str]:
-        names = self.location.visible_names()
-        return [name for name in names if name.startswith(self._prefix) or name.endswith(".parquet")]
-
-    def is_stream_sink(self) -> bool:
-        return self.location.child(STREAM_SINK_LOG).exists()
+        return [
+            name
+            for name in self.location.visible_names()
+            if name.startswith(self._prefix) or name.endswith(".parquet")
+        ]
 
     def _refuse_stream_sink(self) -> None:
         if self.is_stream_sink():
             raise LakeError(f"a stream owns {self.path}; readers would not see a batch write")
 
 
-def files_of(rows: DataFrame) -> set[str]:
-    """The files that a frame reads, as they were listed when it was opened."""
-    return {unquote(uri).replace(":///", ":/", 1) for uri in rows.inputFiles()}
+def files_of(rows: DataFrame) -> frozenset[str]:
+    """The files that a frame is bound to, each as ``folder/name``.
+
+    Every write names its files anew and no file ever changes, so a file stands for its rows.
+    """
+    return frozenset("/".join(uri.split("/")[-2:]) for uri in rows.inputFiles())
+
+
+def in_files(files: Iterable[str]) -> Column:
+    """Whether a row of a stored table lies in one of ``files``. As a filter it skips the others."""
+    if not (files := sorted(files)):
+        return F.lit(False)
+    return F.substring_index("_metadata.file_path", "/", -2).isin(files)
+
+
+def added_since(earlier_files: frozenset[str], stored: DataFrame) -> DataFrame:
+    """The rows of a stored table that were written after ``earlier_files`` were listed."""
+    return stored.where(in_files(files_of(stored) - earlier_files))

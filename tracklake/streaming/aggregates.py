@@ -1,7 +1,4 @@
-"""Results that stay current as rows arrive. They use no watermark, so no row is too late.
-
-Read any of the tables with ``runtime.read_current``.
-"""
+"""Results that stay current as rows arrive. They use no watermark, so no row is too late."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,36 +9,36 @@ from tracklake.functions.documents import added_instant, item_count
 from tracklake.functions.keys import all_present
 from tracklake.operators.flatten import explode_items
 from tracklake.operators.joins import matched
-from tracklake.operators.merge import insert_new
 from tracklake.schemas import DAY
-from tracklake.scratch import staged
-from tracklake.streaming.runtime import BUCKET, CurrentTable, Schedule, keep_current
+from tracklake.streaming.current import CurrentTable
+from tracklake.streaming.runtime import Schedule
 
 SECONDS_PER_HOUR = 3600
 SESSION_GAP_SECONDS = 30 * 60
 EDITOR = ("id_playlist", "added_by")
 
 
-def tracks_per_playlist(silver: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
+def tracks_per_playlist(
+    silver: DataFrame, table: CurrentTable, schedule: Schedule
+) -> StreamingQuery:
     """Keep each playlist's number of silver rows and its last day."""
     counts = silver.groupBy("id_playlist").agg(
         F.count("*").alias("qtd"), latest_day().alias("last_day")
     )
-    return keep_current(counts, ["id_playlist"], path, schedule)
+    return schedule.for_each_batch(counts, table.create(counts.schema, ["id_playlist"]).put)
 
 
-def playlist_state(bronze: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
+def playlist_state(bronze: DataFrame, table: CurrentTable, schedule: Schedule) -> StreamingQuery:
     """Keep each playlist's first and last day, its number of versions and its latest version.
 
     Versions are remembered one per state row and counted as they first appear, so a playlist's
     own state has a fixed size.
     """
-    sightings = bronze.where(all_present("id")).select(
-        "id", "snapshot_id", DAY, item_count().alias("n_items")
-    )
-    new_versions = sightings.where(all_present("snapshot_id")).select("id", "snapshot_id").distinct()
+    identified = bronze.where(all_present("id"))
+    sightings = identified.select("id", "snapshot_id", DAY, item_count().alias("n_items"))
+    new_versions = identified.selectExpr("id", "snapshot_id AS new_version").distinct()
     records = (
-        sightings.unionByName(new_versions.toDF("id", "new_version"), allowMissingColumns=True)
+        sightings.unionByName(new_versions, allowMissingColumns=True)
         .groupBy("id")
         .agg(
             earliest_day().alias("first_day"),
@@ -51,65 +48,63 @@ def playlist_state(bronze: DataFrame, path: str, schedule: Schedule) -> Streamin
         )
         .select("id", "first_day", "last_day", "n_versions", "latest.snapshot_id", "latest.n_items")
     )
-    return keep_current(records, ["id"], path, schedule)
+    return schedule.for_each_batch(records, table.create(records.schema, ["id"]).put)
 
 
-def hourly_additions(bronze: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
+def hourly_additions(bronze: DataFrame, table: CurrentTable, schedule: Schedule) -> StreamingQuery:
     """Keep the number of track additions per UTC hour, each counted once."""
     hour = f"timestamp_seconds(unix_seconds(added_at) DIV {SECONDS_PER_HOUR} * {SECONDS_PER_HOUR})"
-    hours = _additions(bronze).distinct().groupBy(F.expr(f"{hour} AS hour_start"))
+    hours = _new_additions(bronze).groupBy(F.expr(f"{hour} AS hour_start"))
     counts = hours.agg(F.count("*").alias("n_additions"))
-    return keep_current(counts, ["hour_start"], path, schedule)
+    return schedule.for_each_batch(counts, table.create(counts.schema, ["hour_start"]).put)
 
 
-def edit_sessions(bronze: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
+def edit_sessions(bronze: DataFrame, table: CurrentTable, schedule: Schedule) -> StreamingQuery:
     """Keep each contributor's editing sessions on each playlist.
 
-    Spark's session windows emit nothing until a watermark closes them. Here the distinct additions
-    are kept in a table beside the sessions, and a batch recomputes the sessions of the
-    contributors that it mentions, so a late addition can still unite two of them.
+    Spark's session windows emit nothing until a watermark closes them. Here each new addition is
+    a session of its own, which is merged with the contributor's stored sessions, so a late one can
+    still unite two of them.
     """
-    spark, additions = bronze.sparkSession, _additions(bronze, added_by="added_by.id")
-    history = CurrentTable(spark, f"{path}_additions", EDITOR, additions.schema)
-    sessions = CurrentTable(spark, path, EDITOR, sessions_of(history.table.read([])).schema)
+    singles = _new_additions(bronze, added_by="added_by.id").selectExpr(
+        *EDITOR, "added_at AS session_start", "added_at AS session_end", "1L AS n_additions"
+    )
+    table.create(singles.schema, EDITOR)
 
-    def update(batch: DataFrame, _: int) -> None:
-        rows = history.with_bucket(batch)
-        buckets = history.table.partitions_of(rows)
-        insert_new(history.table, rows.distinct(), [*batch.columns, BUCKET], buckets)
-        with staged(sessions_of(matched(history.table.read(buckets), batch, EDITOR))) as changed:
-            sessions.put(changed)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        stored = matched(table.before(batch_id), batch, EDITOR)
+        table.put(merge_sessions(batch.unionByName(stored)), batch_id)
 
-    return schedule.for_each_batch(additions, update)
+    return schedule.for_each_batch(singles, update)
 
 
-def sessions_of(additions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Split each contributor's distinct additions wherever ``gap_seconds`` or more pass.
+def merge_sessions(sessions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Unite the sessions of a contributor that overlap or lie less than ``gap_seconds`` apart.
 
-    Additions within one clock slot of that length always share a session. They are merged first,
-    so the window sees at most one row per slot, however busy the contributor is.
+    Sessions that start within one clock slot of that length always belong together. They are
+    merged first, so the window sees at most one row per slot, however busy the contributor is.
     """
-    slots = additions.groupBy(*EDITOR, F.expr(f"unix_seconds(added_at) DIV {gap_seconds} AS slot"))
-    slots = slots.agg(
-        F.min("added_at").alias("first"), F.max("added_at").alias("last"), F.count("*").alias("n")
+    united = (
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("n_additions").alias("n_additions"),
     )
-    in_order = Window.partitionBy(*EDITOR).orderBy("slot")
-    pause = F.unix_seconds("first") - F.unix_seconds(F.lag("last").over(in_order))
+    in_order = Window.partitionBy(*EDITOR).orderBy("session_start")
+    earlier_end = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_seconds("session_start") - F.unix_seconds(earlier_end)
     return (
-        slots.withColumn("opens", pause >= gap_seconds)
+        sessions.groupBy(*EDITOR, F.expr(f"unix_seconds(session_start) DIV {gap_seconds}"))
+        .agg(*united)
+        .withColumn("opens", pause >= gap_seconds)
         .withColumn("session", F.count_if("opens").over(in_order))
         .groupBy(*EDITOR, "session")
-        .agg(
-            F.min("first").alias("session_start"),
-            F.max("last").alias("session_end"),
-            F.sum("n").alias("n_additions"),
-        )
+        .agg(*united)
         .drop("session")
     )
 
 
-def _additions(bronze: DataFrame, **more_fields: str) -> DataFrame:
-    """One row per item that names its playlist, its track, a real time and any further fields."""
+def _new_additions(bronze: DataFrame, **more_fields: str) -> DataFrame:
+    """The first sighting of each item that has a playlist, a track, a real time and the fields."""
     items = explode_items(bronze, {"id_track": "track.id", "added_at": "added_at", **more_fields})
     additions = items.drop("item_position").withColumn("added_at", added_instant())
-    return additions.where(all_present(*additions.columns))
+    return additions.where(all_present(*additions.columns)).distinct()

@@ -8,27 +8,25 @@ from tracklake.functions.days import day_of
 from tracklake.functions.documents import is_pending
 from tracklake.functions.keys import all_present
 from tracklake.operators.flatten import flatten_tracks
-from tracklake.operators.merge import set_aside, upsert_best
-from tracklake.plans.ingest import ARRIVAL_ORDER, stamp
+from tracklake.operators.merge import set_aside, side_table, upsert_best
+from tracklake.plans.ingest import ARRIVAL_ORDER, stamp, unidentified_documents
 from tracklake.schemas import BRONZE, BRONZE_KEY, DAY, SILVER_KEY
 from tracklake.sources.landing import read_documents
 from tracklake.sources.table import Table
 from tracklake.streaming.runtime import Schedule
 
 
-def ingest_bronze(
-    files: DataFrame, bronze: Table, unidentified: str, schedule: Schedule
-) -> StreamingQuery:
+def ingest_bronze(files: DataFrame, bronze: Table, schedule: Schedule) -> StreamingQuery:
     """Keep each playlist's first export of the day on which its file arrived.
 
     Bronze gains ``modified_at`` and ``position``, by which an earlier export that is read late can
-    still take its place. Documents without an id go to the side table at ``unidentified``.
+    still take its place. Documents without an id go to ``unidentified_documents(bronze)``.
     """
     documents = stamp(read_documents(files), day_of("modified_at"))
     bronze.create(BRONZE).evolve(documents.schema)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        set_aside(unidentified, batch.where("id IS NULL"), f"batch-{batch_id}")
+        set_aside(unidentified_documents(bronze), batch.where("id IS NULL"), f"batch-{batch_id}")
         identified = batch.where(all_present("id"))
         upsert_best(bronze, identified, BRONZE_KEY, ARRIVAL_ORDER, greatest=False)
 
@@ -48,16 +46,21 @@ def refresh_silver(documents: DataFrame, silver: Table, schedule: Schedule) -> S
     return schedule.start(sink)
 
 
-def upsert_tracks(rows: DataFrame, tracks: Table, unkeyed: str, schedule: Schedule) -> StreamingQuery:
+def unkeyed_rows(tracks: Table) -> Table:
+    """The side table of ``upsert_tracks``."""
+    return side_table(tracks, "unkeyed")
+
+
+def upsert_tracks(rows: DataFrame, tracks: Table, schedule: Schedule) -> StreamingQuery:
     """Keep per merge key the row of the latest run, the most popular one on ties.
 
-    Rows with a null in their key go to the side table at ``unkeyed``.
+    Rows with a null in their key go to ``unkeyed_rows(tracks)``.
     """
     tracks.create(rows.schema)
     keyed = all_present(*SILVER_KEY)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        set_aside(unkeyed, batch.where(~keyed), f"batch-{batch_id}")
+        set_aside(unkeyed_rows(tracks), batch.where(~keyed), f"batch-{batch_id}")
         recency = ["run_id", "popularity_track"]
         upsert_best(tracks, batch.where(keyed), SILVER_KEY, recency, greatest=True)
 

@@ -9,17 +9,17 @@ from tracklake.functions.documents import item_count
 from tracklake.lake import Lake
 from tracklake.sandbox import sandbox
 from tracklake.schemas import DAY, SILVER_KEY, SILVER_SCALARS
-from tracklake.sources.export import BATCHES_TABLE, BRONZE_TABLE, FILES_TABLE, SILVER_TABLE, Export
+from tracklake.sources.export import BATCHES_TABLE, BRONZE_TABLE, SILVER_TABLE, Export
 from tracklake.streaming import aggregates, loads
-from tracklake.streaming.runtime import BATCH_BYTES, Schedule, read_current
+from tracklake.streaming.current import CurrentTable
+from tracklake.streaming.runtime import BATCH_BYTES, Schedule
 
 
 def stream_ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after streaming in the landing files: each playlist's first export of each day."""
-    lake, files, schedule = _prepare(spark, data_dir, FILES_TABLE)
-    files = Export(spark, data_dir).spread(FILES_TABLE, files, "file_name")
-    unidentified = lake.path("bronze_unidentified")
-    loads.ingest_bronze(files, lake.bronze, unidentified, schedule).awaitTermination()
+    lake = sandbox(spark, data_dir)
+    files = Export(spark, data_dir).landing_stream(BATCH_BYTES)
+    loads.ingest_bronze(files, lake.bronze, Schedule(lake.path("progress"))).awaitTermination()
     items = item_count().alias("n_items")
     return lake.bronze.read().select("id", DAY, "snapshot_id", items, "file_name")
 
@@ -35,7 +35,7 @@ def stream_upsert_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed track table after streaming in the staged batches."""
     lake, rows, schedule = _prepare(spark, data_dir, BATCHES_TABLE)
     tracks = lake.table("tracks")
-    loads.upsert_tracks(rows, tracks, lake.path("tracks_unkeyed"), schedule).awaitTermination()
+    loads.upsert_tracks(rows, tracks, schedule).awaitTermination()
     return tracks.read().select(*SILVER_KEY, "run_id", "popularity_track")
 
 
@@ -68,8 +68,9 @@ def _final_table(
     spark: SparkSession,
     data_dir: str,
     name: str,
-    start: Callable[[DataFrame, str, Schedule], StreamingQuery],
+    start: Callable[[DataFrame, CurrentTable, Schedule], StreamingQuery],
 ) -> DataFrame:
     lake, rows, schedule = _prepare(spark, data_dir, name)
-    start(rows, lake.path("current"), schedule).awaitTermination()
-    return read_current(spark, lake.path("current"))
+    table = CurrentTable(spark, lake.path("current"))
+    start(rows, table, schedule).awaitTermination()
+    return table.read()

@@ -1,26 +1,19 @@
-"""Starting streams, and keeping their current results in a table.
+"""Starting streams.
 
-After a failure Spark hands a sink the same batch again under the same id. Every sink here gives
-the same table however often it sees a batch, which makes the streams exactly-once.
+After a failure Spark hands a sink the same batch again under the same id. Every sink of this
+package gives the same table however often it sees a batch, which makes the streams exactly-once.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from tracklake.functions.keys import hash_slot
-from tracklake.operators.joins import unmatched
-from tracklake.schemas import TEXT, extended
 from tracklake.scratch import staged
-from tracklake.sources.table import Table
+from tracklake.session import default_settings
 
 BATCH_BYTES = 256 << 30
-BUCKET = "bucket"
-BUCKETS = 16
 
 # No row is ever too late, so state is never evicted and must not live on the heap.
 STATE_SETTINGS = {
@@ -28,6 +21,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -59,50 +53,5 @@ class Schedule:
             with staged(batch, spark) as rows:
                 handle(rows, batch_id)
 
-        with _defaults(spark, STATE_SETTINGS):
+        with default_settings(spark, STATE_SETTINGS):
             return self.start(stream.writeStream.outputMode("update").foreachBatch(handle_staged))
-
-
-class CurrentTable:
-    """The current result rows of each key, partitioned by a hash of the key."""
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType):
-        self.key = key
-        self.table = Table(spark, path, BUCKET).create(extended(schema, bucket=TEXT))
-
-    def with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET, hash_slot(*self.key, slots=BUCKETS).cast("string"))
-
-    def put(self, rows: DataFrame) -> None:
-        """Let ``rows`` replace all stored rows of their keys; a null key is a key like any other."""
-        rows = self.with_bucket(rows)
-        if self.table.partitions():
-            stored = self.table.read(self.table.partitions_of(rows))
-            rows = rows.unionByName(unmatched(stored, rows, self.key, match_nulls=True))
-        self.table.replace_partitions(self.table.in_full_files(rows))
-
-
-def keep_current(
-    results: DataFrame, key: Sequence[str], path: str, schedule: Schedule
-) -> StreamingQuery:
-    """Mirror a streaming aggregation in the table at ``path``."""
-    current = CurrentTable(results.sparkSession, path, key, results.schema)
-    return schedule.for_each_batch(results, lambda changed, _: current.put(changed))
-
-
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a ``CurrentTable``."""
-    return Table(spark, path, BUCKET).read().drop(BUCKET)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for a stream to copy as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
