@@ -33,17 +33,18 @@ def connect(data_dir: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Same columns, types and rows, in any row order; floats may differ in their last digits."""
     actual, expected = result.toArrow(), pa.table(connect(data_dir).sql(sql))
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), f"{actual.schema} is not {expected.schema}"
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
     ours, theirs = Counter(_rows(actual.select(exact))), Counter(_rows(expected.select(exact)))
     surplus, lacking = list(ours - theirs), list(theirs - ours)
-    assert not surplus and not lacking, f"surplus {surplus[:3]}, lacking {lacking[:3]}"
+    assert ours == theirs, f"on {data_dir}: surplus {surplus[:3]}, lacking {lacking[:3]}"
 
     order = [(name, "ascending") for name in exact]
     for name in set(actual.column_names) - set(exact):
-        pairs = zip(actual.sort_by(order)[name].to_pylist(), expected.sort_by(order)[name].to_pylist())
-        for value, wanted in pairs:
-            assert value == wanted or math.isclose(value, wanted, rel_tol=1e-9), name
+        columns = (table.sort_by(order)[name].to_pylist() for table in (actual, expected))
+        for value, wanted in zip(*columns):
+            close = value == wanted or math.isclose(value, wanted, rel_tol=1e-9)
+            assert close, f"on {data_dir}: {name} is {value}, not {wanted}"
 
 
 def bag(rows: DataFrame, *columns: str) -> Counter:
@@ -51,6 +52,11 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
 
 
+def whole_rows(rows: DataFrame) -> Counter:
+    """The rows as a multiset, also if they hold lists."""
+    return Counter(map(repr, rows.collect()))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -9,15 +9,20 @@ from tests import messy_export
 from tracklake.lake import Lake
 from tracklake.session import session_builder
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
-@pytest.fixture(scope="session")
+
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         session_builder("tracklake-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        # Tests run many small plans, which never repay the optimizing compiler's work.
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.showConsoleProgress", "false")
         # Neither UTC nor the lake's zone, and off the full hour: no result may depend on it.
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
@@ -46,6 +51,24 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return messy_export.write(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["messy_dir", "empty_dir"])
+def odd_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the exports that the tests build."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["sample_dir", "messy_dir", "empty_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """The sample export, and each of those that the tests build."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def learning_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the exports that are large enough to judge a model on."""
+    return str(Path(os.environ["TEST_DATA_DIR"], request.param))
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     """An empty lake, at a path that needs escaping in a URI."""

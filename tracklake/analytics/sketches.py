@@ -39,10 +39,10 @@ def store_daily_sketches(silver: DataFrame, sketches: Table) -> None:
 
 def distinct_counts(sketches: DataFrame) -> DataFrame:
     """Estimated distinct ids for each stored day and, under the day 'all', for their union."""
-    periods = sketches.withColumn(DAY, F.expr(f"explode(array({DAY}, 'all'))"))
-    return periods.groupBy(DAY).agg(
-        *(F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in COUNTED_IDS)
-    )
+    unions = (F.hll_union_agg(name).alias(name) for name in COUNTED_IDS)
+    overall = sketches.agg(F.lit("all").alias(DAY), *unions)
+    estimates = (F.hll_sketch_estimate(name).alias(name) for name in COUNTED_IDS)
+    return sketches.unionByName(overall).select(DAY, *estimates)
 
 
 def duration_quantiles(silver: DataFrame, rank_error: float = 0.001) -> DataFrame:

@@ -31,6 +31,9 @@ FOLDER_SETTINGS = {
     # About this much JSON becomes one Parquet file of a good size.
     "spark.sql.files.maxPartitionBytes": "1g",
     "spark.sql.sources.ignoreDataLocality": "true",
+    # Exports have no Hadoop checksum files, and looking for one fails if a name holds a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
 }
 
 
