@@ -65,7 +65,7 @@ def any_dir(request: pytest.FixtureRequest) -> str:
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
 def learning_dir(request: pytest.FixtureRequest) -> str:
-    """Each of the exports that are large enough to judge a model on."""
+    """Each of the exports that are large enough to evaluate a model on."""
     return str(Path(os.environ["TEST_DATA_DIR"], request.param))
 
 

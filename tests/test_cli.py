@@ -35,6 +35,7 @@ def test_two_days_from_landing_to_report(spark, lake, tmp_path):
 
 def test_every_command_gets_the_arguments_that_its_function_declares(lake):
     call = Call("any", lake, TIME_1, lake.path("silver"))
+    JOBS["build-sketches"](call)
     for command in (*JOBS.values(), *REPORTS.values(), *STREAMS.values()):
         values = [argument(call) for argument in command.arguments]
         declared = get_type_hints(command.function)

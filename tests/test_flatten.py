@@ -2,12 +2,14 @@ from collections import Counter
 
 import pytest
 
-from tests.builders import TIME_1, bronze_rows, document, files, item
+from tests.builders import TIME_1, TIME_2, bronze_rows, document, files, item, land
 from tests.compare import bag
 from tracklake.errors import ColumnCollisionError
 from tracklake.operators.flatten import explode_items, flatten_tracks
-from tracklake.plans.evolution import flatten_evolving
-from tracklake.schemas import SILVER
+from tracklake.plans.daily import daily_run
+from tracklake.plans.evolution import adopt_new_fields, flatten_evolving
+from tracklake.schemas import BRONZE, DAY, SILVER
+from tracklake.sources.landing import read_folder
 
 
 def test_every_item_gives_a_row_and_missing_lists_give_none():
@@ -50,3 +52,20 @@ def test_an_album_field_that_collides_is_refused(lake, field):
     with pytest.raises(ColumnCollisionError, match=field):
         flatten_evolving(landed, lake.table("tracks"), TIME_1)
     assert not lake.table("tracks").exists()
+
+
+def test_adopted_fields_reach_both_layers_from_the_next_run_on(spark, lake):
+    land(lake, a=document("p", item("t", label="Indie"), images=[{"width": 640}], followers=None))
+    daily_run(lake, TIME_1)
+    adopt_new_fields(read_folder(spark, lake.landing), lake.bronze, lake.silver)
+    daily_run(lake, TIME_2)
+    old, new = lake.bronze.require(BRONZE).read().orderBy(DAY).collect()
+    assert (old.images, new.images[0].width) == (None, 640)
+    assert [row.label for row in lake.silver.read().orderBy(DAY).collect()] == [None, "Indie"]
+
+
+@pytest.mark.parametrize("landed", [document("p", file_name="x"), document("p", item("t", web=1))])
+def test_a_field_that_collides_is_not_adopted(lake, landed):
+    with pytest.raises(ColumnCollisionError):
+        adopt_new_fields(files(a=landed), lake.bronze, lake.silver)
+    assert (lake.bronze.schema(), lake.silver.schema()) == (BRONZE, SILVER)

@@ -62,7 +62,7 @@ def test_files_that_are_not_ok_are_quarantined_with_their_text(all_kinds, lake):
 
 
 def test_a_folder_keeps_names_and_contents(spark, lake):
-    names = ["plain.json", "with space é", "a%20b+c", "not-packed.gz", "a[1]{2}*?", "x#y=z", "10:30"]
+    names = ["a.json", "with space é", "a%20b+c", "not-packed.gz", "a[1]{2}*?", "x#y=z", "10:30"]
     rows = [(name, TIME_1, f"𝄞\r\n{name}") for name in names] + [("empty", TIME_1, "")]
     write_folder(frame(FILES, rows), lake.landing)
     read = read_folder(spark, lake.landing, with_empty_files=True)

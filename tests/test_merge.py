@@ -73,7 +73,8 @@ def test_columns_that_an_update_lacks_keep_their_values(stored):
     table = stored([("a", DAY_1, 1)])
     rows = frame("id string, partition_day string, note string", [(k, DAY_1, "new") for k in "ab"])
     merge.upsert(table.evolve(rows.schema), rows, KEY)
-    assert bag(table.read(), "id", "value", "note") == Counter([("a", 1, "new"), ("b", None, "new")])
+    expected = Counter([("a", 1, "new"), ("b", None, "new")])
+    assert bag(table.read(), "id", "value", "note") == expected
 
 
 def test_a_key_must_include_the_partition_column(stored):

@@ -66,9 +66,9 @@ def test_a_playlist_that_holds_nearly_everything_gets_what_is_left():
 
 def test_removals_are_ranked_well(spark, learning_dir):
     database = connect(learning_dir, risks=queries.predict_track_removal(spark, learning_dir))
-    judged = database.sql(f"FROM risks NATURAL JOIN ({REMOVALS}) WHERE removed IS NOT NULL").df()
-    n_removed, n_kept = judged.removed.sum(), (~judged.removed).sum()
-    rank_sum = judged.probability.rank()[judged.removed].sum()
+    known = database.sql(f"FROM risks NATURAL JOIN ({REMOVALS}) WHERE removed IS NOT NULL").df()
+    n_removed, n_kept = known.removed.sum(), (~known.removed).sum()
+    rank_sum = known.probability.rank()[known.removed].sum()
     area_under_curve = (rank_sum - n_removed * (n_removed + 1) / 2) / (n_removed * n_kept)
     assert area_under_curve >= (0.7 if n_removed >= 200 else 0.6)
 

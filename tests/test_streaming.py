@@ -1,6 +1,5 @@
 """Streams must end up with the same tables whatever the batches, their order and the restarts."""
 
-import json
 import random
 from collections import Counter
 from datetime import timedelta
@@ -99,13 +98,24 @@ def test_the_upsert_resumes(spark, feed, lake, messy_dir):
 
 
 def test_an_earlier_export_that_is_moved_in_late_takes_its_place(spark, lake):
-    arrivals = {"second": timedelta(0), "first": timedelta(hours=1), "old": timedelta(days=365)}
+    arrivals = {"second": timedelta(0), "first": timedelta(hours=1), "10:30": timedelta(days=365)}
     for name, age in arrivals.items():
-        land(lake, TIME_1 - age, **{name: json.dumps(document("p", item("t")))})
+        land(lake, TIME_1 - age, **{name: document("p", item("t"))})
         files = stream_folder(spark, lake.landing, BATCH_BYTES)
         loads.ingest_bronze(files, lake.bronze, Schedule(lake.path("progress"))).awaitTermination()
     stored = bag(lake.bronze.read(), DAY, "file_name")
-    assert stored == Counter([(DAY_1, "first"), ("20220609", "old")])
+    assert stored == Counter([(DAY_1, "first"), ("20220609", "10:30")])
+
+
+def test_copies_of_a_row_are_thinned_before_the_shuffle(spark, lake):
+    copies = spark.range(90_000).selectExpr("IF(id % 3 = 0, NULL, id % 7) AS value")
+    stream = lake.table("copies", None).overwrite(copies).stream(BATCH_BYTES)
+    writer = aggregates.first_sightings(stream).writeStream.format("noop")
+    query = Schedule(lake.path("progress")).start(writer)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 8
+    assert state.customMetrics["numDroppedDuplicateRows"] < 1000
 
 
 def test_a_late_addition_unites_two_sessions(spark, lake):

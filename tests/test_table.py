@@ -52,7 +52,7 @@ def test_a_cleared_table_keeps_its_schema_and_takes_new_rows(silver):
 
 def test_evolving_adds_columns_at_any_depth_without_a_rewrite(silver):
     old_files = silver.files()
-    schema = "id_track string, label string, external_urls struct<app: string>, partition_day string"
+    schema = f"id_track string, label string, external_urls struct<app: string>, {DAY} string"
     append_evolving(frame(schema, [("c", "Indie", {"app": "link"}, DAY_1)]), silver)
     found = bag(silver.read(), "id_playlist", "id_track", "label", "external_urls.app")
     old = [("p", track, None, None) for track in "ab"]

@@ -34,7 +34,7 @@ def track_cooccurrence(silver: DataFrame, partners: int = 10, min_shared: int =
 
 
 def recording_clusters(silver: DataFrame) -> DataFrame:
-    """Group the track ids that a recording code, or lead artist and title, link through any chain."""
+    """Group the track ids that are linked, through any chain, by code or by artist and title."""
     tracks = materialize(
         silver.where(all_present("id_track"))
         .selectExpr("id_track", "isrc", "get(artista_track.id, 0) AS artist", "name_track")

@@ -59,9 +59,8 @@ def _similar_heads(tracks: DataFrame, threshold: Fraction) -> DataFrame:
     counted = lookup(tracks, holders, ["id_track"])
     ordered = number_within(counted, "head", F.col("holders"), "id_track", "place")
     # If a track is the first that two playlists share, they share at most those from it onwards.
-    shared = materialize(
-        ordered.where("holders > 1").selectExpr("id_track", "head", "size", "size - place + 1 AS rest")
-    )
+    rest = "size - place + 1 AS rest"
+    shared = materialize(ordered.where("holders > 1").selectExpr("id_track", "head", "size", rest))
     others = shared.toDF("id_track", "other_head", "other_size", "other_rest")
 
     def reaches(overlap: str, other_size: str) -> str:

@@ -64,7 +64,9 @@ def daily_top_tracks(silver: DataFrame, length: int = 100) -> DataFrame:
     issue = F.array_position(F.lit(days_in(charts)).cast("array<string>"), F.col(DAY))
     in_order = Window.partitionBy("id_track").orderBy(DAY)
     previous = F.when(F.lag(issue).over(in_order) == issue - 1, F.lag("chart_rank").over(in_order))
-    return charts.select(DAY, "chart_rank", "id_track", "n_playlists", previous.alias("previous_rank"))
+    return charts.select(
+        DAY, "chart_rank", "id_track", "n_playlists", previous.alias("previous_rank")
+    )
 
 
 def artist_daily_reach(silver: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -74,10 +76,14 @@ def artist_daily_reach(silver: DataFrame, bronze: DataFrame) -> DataFrame:
     credits = credits.where(all_present("id_artist"))
     tracks = credits.groupBy(*key).agg(F.count_distinct("id_track").alias("n_tracks"))
     followers = daily_followers(bronze).withColumnRenamed("id", "id_playlist")
+    reached = credits.select(*key, "id_playlist").distinct()
     playlists = (
-        lookup(credits.select(*key, "id_playlist").distinct(), followers, ["id_playlist", DAY], "left")
+        lookup(reached, followers, ["id_playlist", DAY], "left")
         .groupBy(*key)
-        .agg(F.expr("count(id_playlist) AS n_playlists"), F.expr("sum(n_followers) AS follower_reach"))
+        .agg(
+            F.count("id_playlist").alias("n_playlists"),
+            F.sum("n_followers").alias("follower_reach"),
+        )
     )
     return tracks.join(playlists, key)
 

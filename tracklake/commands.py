@@ -126,6 +126,7 @@ JOBS = {
     "merge-batches": Command(
         batches.upsert_batches, INPUT, Call.silver, table("refused_batches", "run_id")
     ),
+    "adopt-new-fields": Command(evolution.adopt_new_fields, Call.files, Call.bronze, Call.silver),
     "append-evolving": Command(evolution.append_evolving, INPUT, Call.silver),
     "flatten-evolving": Command(
         evolution.flatten_evolving, Call.files, table("evolving_tracks"), Call.time

@@ -14,7 +14,7 @@ class SchemaMismatchError(LakeError):
 
 
 class ColumnCollisionError(LakeError):
-    """Flattening would give two columns the same name."""
+    """A field of the documents would get the name of another column."""
 
 
 class AmbiguousMatchError(LakeError):

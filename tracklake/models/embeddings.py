@@ -1,13 +1,11 @@
 """A vector per track, learned from the tracks that stand near it in playlists.
 
 Neighbour counts are weighted by positive pointwise mutual information, the matrix that skip-gram
-models factorize (Levy and Goldberg, 2014). Its first powers are then projected on random
-directions (Chen et al., "Fast and Accurate Network Embeddings via Very Sparse Random Projection",
-2019). Every step is a join or an aggregation, so no machine ever holds the whole vocabulary.
+models factorize (Levy and Goldberg, 2014). A power of it is then projected on random directions
+(Chen et al., "Fast and Accurate Network Embeddings via Very Sparse Random Projection", 2019).
+Every step is a join or an aggregation, so no machine ever holds the whole vocabulary.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from tracklake.scratch import materialize
 
 
 def track_embeddings(
-    bronze: DataFrame, dimensions: int = 64, window: int = 3, steps: int = 3
+    bronze: DataFrame, dimensions: int = 32, window: int = 3, steps: int = 3
 ) -> DataFrame:
     """A unit-length ``embedding`` for every track; their dot product measures similarity.
 
@@ -25,38 +23,37 @@ def track_embeddings(
     travels. A running order that daily snapshots repeat counts once per playlist. A track without
     neighbours keeps a random direction.
     """
-    orders = bronze.selectExpr("id", "array_compact(tracks.items.track.id) AS tracks")
-    orders = materialize(orders.where("size(tracks) > 0").distinct().drop("id"))
+    orders = bronze.selectExpr("id", "tracks.items.track.id AS tracks").distinct()
+    orders = materialize(orders.select(F.array_compact("tracks").alias("tracks")))
     tracks = orders.selectExpr("explode(tracks) AS member").groupBy("member").count()
     weights = materialize(_neighbour_weights(orders, tracks, window))
 
     axes = [f"x{axis}" for axis in range(dimensions)]
-    signs = (f"IF(xxhash64(member, '{axis}') < 0, -1D, 1D) AS {axis}" for axis in axes)
-    vectors, layers = tracks.selectExpr("member", *signs), []
-    for _ in range(steps):
-        received = lookup(weights, vectors.withColumnRenamed("member", "other"), ["other"])
-        vectors = materialize(_unit_sums(received, axes))
-        layers.append(vectors)
-    combined = _unit_sums(reduce(DataFrame.union, layers).withColumn("weight", F.lit(1)), axes)
-    return tracks.join(combined, "member").selectExpr(
-        "member AS id_track",
-        "count AS n_placements",
-        f"CAST(array({', '.join(axes)}) AS ARRAY<FLOAT>) AS embedding",
+    signs = (f"IF(xxhash64(seed, {n}) < 0, -1, 1) AS {axis}" for n, axis in enumerate(axes))
+    seeded = weights.withColumn("seed", F.xxhash64("other"))
+    vectors = _unit_sums(seeded.selectExpr("member", "weight", *signs), axes)
+    for _ in range(steps - 1):
+        neighbours = materialize(vectors).withColumnRenamed("member", "other")
+        vectors = _unit_sums(lookup(weights, neighbours, ["other"]), axes)
+    return tracks.join(vectors, "member").select(
+        F.col("member").alias("id_track"),
+        F.col("count").alias("n_placements"),
+        F.array(*axes).alias("embedding"),
     )
 
 
 def _neighbour_weights(orders: DataFrame, tracks: DataFrame, window: int) -> DataFrame:
     """How much more often than by chance each two tracks are neighbours; 1 for a track itself."""
-    # Zipping the order with shifted copies of itself costs its length, not the square of it.
     pairs = (
-        orders.selectExpr("tracks", f"explode(sequence(1, {window})) AS gap")
-        .selectExpr("inline(arrays_zip(tracks, slice(tracks, gap + 1, size(tracks)))) AS (member, other)")
+        orders.selectExpr("tracks", "posexplode(tracks) AS (index, member)")
+        .selectExpr("member", f"explode(slice(tracks, index + 2, {window})) AS other")
         .where("member != other")
     )
     counts = materialize(both_ways(pairs).groupBy("member", "other").count())
     margins = counts.groupBy("member").agg(F.sum("count").alias("margin"))
+    scaled = lookup(counts, margins, ["member"])
+    scaled = lookup(scaled, margins.toDF("other", "other_margin"), ["other"])
     total = counts.agg(F.sum("count")).scalar()
-    scaled = lookup(lookup(counts, margins, ["member"]), margins.toDF("other", "other_margin"), ["other"])
     information = F.log(F.expr("count / margin / other_margin") * total).alias("weight")
     positive = scaled.select("member", "other", information).where("weight > 0")
     return positive.union(tracks.selectExpr("member", "member", "1D"))
@@ -64,7 +61,7 @@ def _neighbour_weights(orders: DataFrame, tracks: DataFrame, window: int) -> Dat
 
 def _unit_sums(vectors: DataFrame, axes: list[str]) -> DataFrame:
     """Each member's weighted sum of vectors, scaled to length 1."""
-    summed = f"array({', '.join(f'sum(weight * {axis})' for axis in axes)}) AS total"
-    length = "sqrt(aggregate(total, 0D, (squares, x) -> squares + x * x)) AS length"
-    scaled = (f"coalesce(try_divide(total[{i}], length), 0) AS {axis}" for i, axis in enumerate(axes))
-    return vectors.groupBy("member").agg(F.expr(summed)).selectExpr("*", length).selectExpr("member", *scaled)
+    sums = vectors.groupBy("member").agg(*(F.expr(f"sum(weight * {x}) AS {x}") for x in axes))
+    length = F.sqrt(F.expr(" + ".join(f"{x} * {x}" for x in axes)))
+    scaled = (f"float(IF(length > 0, {x} / length, 0)) AS {x}" for x in axes)
+    return sums.withColumn("length", length).selectExpr("member", *scaled)

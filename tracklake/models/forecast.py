@@ -8,7 +8,7 @@ from tracklake.functions.days import day_number
 from tracklake.schemas import DAY
 
 HALF_LIFE_DAYS = 14
-# The penalty on the slope. It halves the slope of three successive days and barely touches a week's.
+# This penalty halves the slope of three successive days and barely touches that of a week.
 SLOPE_PENALTY = 2.0
 
 
@@ -23,10 +23,11 @@ def forecast_popularity(silver: DataFrame, last_day: str, days_ahead: int = 3) -
         .withColumn("day", day_number() - day_number(F.lit(last_day)))
         .withColumn("weight", F.expr(f"pow(2, day / {HALF_LIFE_DAYS})"))
     )
+    slope = _co_moment("day", "popularity") / (_co_moment("day", "day") + SLOPE_PENALTY)
     fits = history.groupBy("id_track").agg(
         F.expr("max_by(popularity, day) AS last_popularity"),
         F.expr(f"{days_ahead} - max(day) AS days_to_go"),
-        (_co_moment("day", "popularity") / (_co_moment("day", "day") + SLOPE_PENALTY)).alias("slope"),
+        slope.alias("slope"),
     )
     trend = "last_popularity + coalesce(slope, 0) * days_to_go"
     return fits.selectExpr(

@@ -83,8 +83,7 @@ def _leading_tracks(playlists: DataFrame, scores: DataFrame, suggestions: int) -
     pages = ranked.groupBy("label", F.expr(f"(place - 1) DIV {PAGE} AS page"))
     pages = pages.agg(F.expr(f"collect_list({entry}) AS entries"))
     wanted = playlists.selectExpr("id_playlist", "size", "explode(array(label, NULL)) AS label")
-    wanted = wanted.selectExpr(
-        "id_playlist", "label", f"explode(sequence(0, (size + {suggestions} - 1) DIV {PAGE})) AS page"
-    )
+    last_page = f"(size + {suggestions} - 1) DIV {PAGE}"
+    wanted = wanted.selectExpr("id_playlist", "label", f"explode(sequence(0, {last_page})) AS page")
     fetched = lookup(wanted, pages, ["label", "page"], match_nulls=True)
     return fetched.selectExpr("id_playlist", "inline(entries)")

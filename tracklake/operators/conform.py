@@ -24,31 +24,27 @@ def walk(kind: DataType, prefix: str = "") -> Iterator[tuple[str, DataType]]:
             yield from walk(field.dataType, f"{prefix}{field.name}.")
 
 
-def widen(stored: DataType, incoming: DataType, path: str = "") -> DataType:
-    """``stored`` followed, at every depth, by the fields that only ``incoming`` has.
-
-    Raises SchemaMismatchError if both have a field but disagree on its type.
-    """
+def widen(stored: DataType, incoming: DataType) -> DataType:
+    """``stored`` followed, at every depth, by the fields that only ``incoming`` has."""
     if isinstance(stored, ArrayType) and isinstance(incoming, ArrayType):
-        return ArrayType(widen(stored.elementType, incoming.elementType, path))
+        return ArrayType(widen(stored.elementType, incoming.elementType))
     if isinstance(stored, StructType) and isinstance(incoming, StructType):
         fields = {field.name.lower(): field for field in stored}
         for field in incoming:
             known = fields.get(field.name.lower(), field)
-            inner_path = f"{path}.{known.name}" if path else known.name
-            kind = widen(known.dataType, field.dataType, inner_path)
+            kind = widen(known.dataType, field.dataType)
             fields[field.name.lower()] = StructField(known.name, kind)
         return StructType(list(fields.values()))
-    if stored.simpleString() != incoming.simpleString():
-        raise SchemaMismatchError(
-            f"{path} is stored as {stored.simpleString()}, not {incoming.simpleString()}"
-        )
     return stored
 
 
 def require_compatible(stored: StructType, incoming: StructType) -> None:
     """Raise SchemaMismatchError if a field that both schemas have differs in type."""
-    widen(stored, incoming)
+    stored_types = {path.lower(): _outline(kind) for path, kind in walk(stored)}
+    for path, kind in walk(incoming):
+        offered = _outline(kind)
+        if (held := stored_types.get(path.lower(), offered)) != offered:
+            raise SchemaMismatchError(f"{path} is stored as {held}, not {offered}")
 
 
 def narrow(kind: DataType, paths: Iterable[str]) -> DataType:
@@ -68,8 +64,9 @@ def narrow(kind: DataType, paths: Iterable[str]) -> DataType:
 
 def missing_fields(stored: StructType, needed: StructType) -> list[str]:
     """The paths of ``needed`` that ``stored`` lacks. Raises if a shared field's type clashes."""
-    present = {path for path, _ in walk(stored)}
-    return [path for path, _ in walk(widen(stored, needed)) if path not in present]
+    require_compatible(stored, needed)
+    present = {path.lower() for path, _ in walk(stored)}
+    return [path for path, _ in walk(needed) if path.lower() not in present]
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -90,3 +87,10 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
             # Rebuilding every nested value is costly, so it is kept for shapes that differ.
             return rows.to(schema)
     return rows if rows.columns == schema.names else rows.select(*columns)
+
+
+def _outline(kind: DataType) -> str:
+    """A type's name, without the fields of any struct in it."""
+    if isinstance(kind, ArrayType):
+        return f"array<{_outline(kind.elementType)}>"
+    return "struct" if isinstance(kind, StructType) else kind.simpleString()

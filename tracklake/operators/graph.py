@@ -26,7 +26,7 @@ class Graph:
     cohorts: Cohorts | None
 
     def settle(self, state: DataFrame, iteration: int) -> DataFrame:
-        """Cut the lineage now and then, or every time if an iteration reads its input repeatedly."""
+        """Cut the lineage now and then; always if an iteration reads its input repeatedly."""
         due = self.cohorts is not None or iteration % ITERATIONS_PER_WRITE == 0
         return materialize(state) if due else state
 

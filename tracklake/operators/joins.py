@@ -61,5 +61,9 @@ def spread_join(
     copies = lookup(rows, n_blocks, [on]).selectExpr(
         *rows.columns, "explode(sequence(0, _n - 1)) AS _block"
     )
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return lookup(copies.repartition(tasks, *copies.columns), salted, [on, "_block"]).drop("_block")
+    return lookup(in_all_tasks(copies, *copies.columns), salted, [on, "_block"]).drop("_block")
+
+
+def in_all_tasks(rows: DataFrame, *by: str) -> DataFrame:
+    """Shuffle rows that are about to multiply, into tasks that are not merged for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)

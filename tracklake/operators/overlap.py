@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.keys import set_fingerprint
-from tracklake.operators.joins import lookup, spread_join
+from tracklake.operators.joins import in_all_tasks, lookup, spread_join
 from tracklake.operators.ranking import top_per_group
 from tracklake.scratch import materialize
 
@@ -82,7 +82,8 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 def _count_in_small_groups(memberships: DataFrame) -> DataFrame:
     """Pairs are counted in the task that forms them; only the counts are shuffled."""
     return (
-        memberships.groupBy("group")
+        in_all_tasks(memberships, "group")
+        .groupBy("group")
         .agg(F.expr("sort_array(collect_list(member)) AS members"))
         .selectExpr("members", "posexplode(members) AS (index, member)")
         .selectExpr("member", "explode(slice(members, index + 2, size(members))) AS other")
@@ -92,7 +93,8 @@ def _count_in_small_groups(memberships: DataFrame) -> DataFrame:
 
 
 def _cohorts(memberships: DataFrame) -> Cohorts:
-    members = materialize(memberships.groupBy("member").agg(set_fingerprint("group").alias("cohort")))
+    cohort = set_fingerprint("group").alias("cohort")
+    members = materialize(memberships.groupBy("member").agg(cohort))
     in_groups = lookup(memberships, members, ["member"]).select("group", "cohort").distinct()
     in_groups = materialize(in_groups)
     meetings = spread_join(in_groups, in_groups.toDF("group", "other_cohort"), "group")
@@ -108,7 +110,8 @@ def _best_through_large_groups(cohorts: Cohorts, limit: int, min_shared: int) ->
     """
     others = cohorts.members.toDF("other", "other_cohort")
     smallest = top_per_group(others, ["other_cohort"], ["other"], limit + 1, "rank").drop("rank")
-    offers = lookup(cohorts.links.where(f"shared_large >= {min_shared}"), smallest, ["other_cohort"])
+    strong_links = cohorts.links.where(f"shared_large >= {min_shared}")
+    offers = lookup(strong_links, smallest, ["other_cohort"])
     best = top_per_group(offers, ["cohort"], [F.desc("shared_large"), "other"], limit + 1, "rank")
     partners = lookup(cohorts.members, best, ["cohort"]).where("member != other")
     return partners.selectExpr("member", "other", "shared_large AS shared")

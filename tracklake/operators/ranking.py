@@ -33,7 +33,9 @@ def top_per_group(
     return rows.withColumn(rank, number).where(f"{rank} <= {limit}")
 
 
-def number_within(rows: DataFrame, group: str, count: Column, member: str, number: str) -> DataFrame:
+def number_within(
+    rows: DataFrame, group: str, count: Column, member: str, number: str
+) -> DataFrame:
     """Number all rows of each group from 1 by ascending ``count``, in the column ``number``.
 
     Ties follow a fixed pseudo-random order of ``member`` that is the same in every group. A group
@@ -45,8 +47,8 @@ def number_within(rows: DataFrame, group: str, count: Column, member: str, numbe
     sizes = tiered.groupBy(*tier).agg(F.count("*").alias("_size"))
     running = F.sum("_size").over(Window.partitionBy(group).orderBy("_count", "_slot"))
     offsets = sizes.select(*tier, (running - F.col("_size")).alias("_offset"))
-    in_tier = tiered.withColumn(number, F.row_number().over(Window.partitionBy(*tier).orderBy(member)))
-    numbered = lookup(in_tier, offsets, tier, match_nulls=True)
+    in_tier = F.row_number().over(Window.partitionBy(*tier).orderBy(member))
+    numbered = lookup(tiered.withColumn(number, in_tier), offsets, tier, match_nulls=True)
     return numbered.selectExpr(*rows.columns, f"_offset + {number} AS {number}")
 
 

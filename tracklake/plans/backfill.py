@@ -12,9 +12,9 @@ from tracklake.functions.days import day_of
 from tracklake.functions.documents import item_count
 from tracklake.operators.flatten import flatten_tracks
 from tracklake.operators.joins import lookup
+from tracklake.plans.ingest import documents_for
 from tracklake.schemas import BRONZE, DAY, SILVER
 from tracklake.scratch import materialize, staged
-from tracklake.sources.landing import read_documents
 from tracklake.sources.table import Table
 
 COUNTS = ("files_read", "documents_read", "documents_inserted", "track_rows_added")
@@ -49,7 +49,7 @@ def backfill_runs(files: DataFrame, job_runs: DataFrame, bronze: Table, silver:
     dated_runs = job_runs.withColumn(DAY, day_of("started_at"))
     runs = _in_order(dated_runs)
 
-    with staged(read_documents(files)) as parsed:
+    with staged(documents_for(bronze, files)) as parsed:
         first_arrivals = parsed.groupBy("id").agg(F.min("modified_at").alias("first_arrival"))
         documents = lookup(parsed, first_arrivals, ["id"], "left")
         report = materialize(_report(files, documents, dated_runs, runs))

@@ -9,7 +9,7 @@ from tracklake.functions.days import run_day
 from tracklake.lake import Lake
 from tracklake.operators.conform import conform
 from tracklake.operators.flatten import flatten_tracks
-from tracklake.plans.ingest import ingest_bronze, stamp
+from tracklake.plans.ingest import documents_for, ingest_bronze, stamp
 from tracklake.plans.refresh import flag_processed, read_backlog, refresh_silver
 from tracklake.schemas import BRONZE, DAY, DIRECT_BRONZE, SILVER
 from tracklake.sources.landing import read_documents, read_folder
@@ -47,7 +47,7 @@ def load_direct(landing: str, bronze: Table, silver: Table, run_time: datetime)
     """
     bronze.create(DIRECT_BRONZE)
     silver.create(SILVER)
-    documents = read_documents(read_folder(bronze.spark, landing))
+    documents = documents_for(bronze, read_folder(bronze.spark, landing))
     files_before = bronze.files()
     bronze.append(documents.withColumn(DAY, F.lit(run_day(run_time, "UTC"))))
     silver.append(flatten_tracks(added_since(files_before, bronze.read())))

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.functions.days import day_from_digits
+from tracklake.functions.days import day_digits, day_from_digits
 from tracklake.functions.documents import added_instant
 from tracklake.operators.flatten import explode_items
 from tracklake.schemas import DAY
@@ -36,20 +36,10 @@ def build_playlist_items(bronze: DataFrame, items: Table) -> None:
 
 def catalog_entries(silver: DataFrame) -> DataFrame:
     """One row per track, album and artist: its latest name, its days and its playlist count."""
-    mentions = silver.selectExpr(
-        "id_playlist",
-        f"CAST({DAY} AS INT) AS day",
-        """inline(concat(
-            array(
-                struct('track' AS entity, id_track AS entity_id, name_track AS name),
-                struct('album' AS entity, id_album AS entity_id, name_album AS name)),
-            zip_with(
-                flatten(array_compact(array(artista_track.id, artistas_album.id))),
-                flatten(array_compact(array(artista_track.name, artistas_album.name))),
-                (id, name) -> struct('artist' AS entity, id AS entity_id, name AS name))))""",
-    ).where("entity_id IS NOT NULL")
-    key = ["entity", "entity_id"]
-    names = mentions.groupBy(*key, "name").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    key, mentions = ["entity", "entity_id"], _mentions(silver)
+    names = mentions.groupBy(*key, "name").agg(
+        F.min(day_digits()).alias("first"), F.max(day_digits()).alias("last")
+    )
     entries = names.groupBy(*key).agg(
         F.expr("min_by(name, struct(-last, name)) FILTER (WHERE name IS NOT NULL) AS entity_name"),
         day_from_digits(F.min("first")).alias("first_day"),
@@ -60,7 +50,7 @@ def catalog_entries(silver: DataFrame) -> DataFrame:
 
 
 def build_catalog(silver: DataFrame, folder: str) -> dict[str, Table]:
-    """Overwrite a table under ``folder`` for each of the ``ENTITIES``, all from one computation."""
+    """Write the tables ``tracks``, ``albums`` and ``artists`` anew, all from one computation."""
     spark = silver.sparkSession
     tables = {entity: Table(spark, f"{folder}/{entity}s", None) for entity in ENTITIES}
     with staged(catalog_entries(silver)) as entries:
@@ -70,3 +60,23 @@ def build_catalog(silver: DataFrame, folder: str) -> dict[str, Table]:
         ]
         run_together(spark, writes)
     return tables
+
+
+def _mentions(silver: DataFrame) -> DataFrame:
+    """One row for the track, the album and each artist that a silver row names by id."""
+
+    def listed(field: str) -> str:
+        artists = (f"coalesce({of}.{field}, array())" for of in ("artista_track", "artistas_album"))
+        return f"concat(array({field}_track, {field}_album), {', '.join(artists)})"
+
+    lists = silver.selectExpr(
+        "id_playlist", DAY, f"{listed('id')} AS ids", f"{listed('name')} AS names"
+    )
+    mentions = lists.selectExpr("*", "posexplode(ids) AS (place, entity_id)")
+    return mentions.where("entity_id IS NOT NULL").selectExpr(
+        "id_playlist",
+        DAY,
+        "CASE place WHEN 0 THEN 'track' WHEN 1 THEN 'album' ELSE 'artist' END AS entity",
+        "entity_id",
+        "names[place] AS name",
+    )

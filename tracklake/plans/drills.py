@@ -7,24 +7,30 @@ from datetime import datetime
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from tracklake.errors import LakeError
 from tracklake.lake import Lake
 from tracklake.operators.conform import conform
 from tracklake.plans.ingest import ingest_bronze
 from tracklake.plans.refresh import flag_processed, merge_backlog, read_backlog, refresh_silver
+from tracklake.schemas import DAY
 from tracklake.sources.table import Table
 
 STOP_MESSAGE = "stopped on purpose by a recovery drill"
 
 
 class InterruptedTable(Table):
-    """A table whose writes fail in their last task, when the other tasks are already writing."""
+    """A day-partitioned table whose writes fail once their last task has written its rows."""
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        last_task = self.spark.range(1, numPartitions=1)
-        failing = last_task.where(f"assert_true(id < 0, '{STOP_MESSAGE}') IS NULL").drop("id")
-        return super().writer(rows.union(conform(failing, rows.schema)))
+        # The stop travels as a day that sorts after all real ones.
+        stop = self.spark.range(1, numPartitions=1).select(F.lit(STOP_MESSAGE).alias(DAY))
+        tasks = max(rows.rdd.getNumPartitions(), 1)
+        ordered = rows.union(conform(stop, rows.schema)).coalesce(tasks).sortWithinPartitions(DAY)
+        first = rows.columns[0]
+        failing = F.when(F.col(DAY) == STOP_MESSAGE, F.raise_error(STOP_MESSAGE))
+        return super().writer(ordered.withColumn(first, failing.otherwise(F.col(first))))
 
 
 def restart_ingest(lake: Lake, run_time: datetime) -> None:

@@ -1,20 +1,36 @@
-"""Following the exports when their albums gain fields."""
+"""Following the exports when they gain fields."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from tracklake.errors import ColumnCollisionError
 from tracklake.functions.days import run_day
-from tracklake.operators.conform import walk
+from tracklake.operators.conform import conform, walk, widen
 from tracklake.operators.flatten import ALBUM_PATH, flatten_tracks, silver_columns
-from tracklake.plans.ingest import stamp
-from tracklake.schemas import ALBUM, TEXT, document_schema
+from tracklake.plans.ingest import CONTROL_COLUMNS, stamp
+from tracklake.schemas import ALBUM, BRONZE, SILVER, TEXT, document_schema
 from tracklake.sources.inference import infer_schema
 from tracklake.sources.landing import read_documents
 from tracklake.sources.table import Table
 
 
+def adopt_new_fields(files: DataFrame, bronze: Table, silver: Table) -> None:
+    """Widen bronze by every new field in the files, and silver by the new album fields.
+
+    Later runs then keep those fields. Stored rows are not rewritten and read them as null, and a
+    field that a table already has keeps its type.
+    """
+    found = infer_schema(files)
+    if taken := [name for name in found.names if name.lower() in CONTROL_COLUMNS]:
+        raise ColumnCollisionError(f"bronze needs these names for itself: {', '.join(taken)}")
+    documents = widen(bronze.require(BRONZE).schema(), _storable(found))
+    tracks = flatten_tracks(conform(bronze.read([]), documents))
+    silver.require(SILVER).evolve(tracks.schema)
+    bronze.evolve(documents)
+
+
 def append_evolving(rows: DataFrame, table: Table) -> None:
     """Append rows by column name, adding their new columns to the table.
 

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tracklake.functions.days import run_day
 from tracklake.functions.keys import all_present
@@ -18,6 +19,14 @@ from tracklake.sources.table import Table, added_since
 
 ARRIVAL_ORDER = ("modified_at", "file_name", "position")
 VERSION_KEY = ("id", "snapshot_id")
+# The columns that the loads put beside a document's own fields.
+CONTROL_COLUMNS = (DAY, "datesilver", *ARRIVAL_ORDER)
+
+
+def documents_for(bronze: Table, files: DataFrame) -> DataFrame:
+    """The files' documents, with every field that bronze has a place for."""
+    fields = [field for field in bronze.schema() if field.name not in CONTROL_COLUMNS]
+    return read_documents(files, StructType(fields))
 
 
 def stamp(documents: DataFrame, day: Column | str) -> DataFrame:
@@ -38,7 +47,7 @@ def ingest_bronze(landing: str, bronze: Table, run_time: datetime) -> None:
     """
     bronze.require(BRONZE)
     day = run_day(run_time)
-    documents = stamp(read_documents(read_folder(bronze.spark, landing)), day)
+    documents = stamp(documents_for(bronze, read_folder(bronze.spark, landing)), day)
     merge.insert_new(bronze, documents, BRONZE_KEY, [day])
 
 
@@ -46,7 +55,7 @@ def ingest_new_versions(files: DataFrame, bronze: Table, run_time: datetime) ->
     """Insert the first arrival of each playlist version that bronze has on no day; return them."""
     bronze.require(BRONZE)
     day = run_day(run_time)
-    identified = read_documents(files).where(all_present(*VERSION_KEY))
+    identified = documents_for(bronze, files).where(all_present(*VERSION_KEY))
     unseen = unmatched(identified, bronze.read(), VERSION_KEY)
     versions = stamp(best_per_key(unseen, VERSION_KEY, ARRIVAL_ORDER, greatest=False), day)
     files_before = bronze.files([day])
@@ -58,7 +67,7 @@ def ingest_latest_wins(files: DataFrame, bronze: Table, run_time: datetime) -> m
     """Let each playlist's last arrival replace what bronze holds for the day, as pending again."""
     bronze.require(BRONZE)
     day = run_day(run_time)
-    identified = read_documents(files).where(all_present("id"))
+    identified = documents_for(bronze, files).where(all_present("id"))
     latest = best_per_key(identified, ["id"], ARRIVAL_ORDER, greatest=True)
     with staged(stamp(latest, day)) as documents:
         return merge.upsert(bronze, documents, BRONZE_KEY, [day])

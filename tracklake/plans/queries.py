@@ -21,9 +21,10 @@ from tracklake.plans import (
 )
 from tracklake.quality.status import layer_totals
 from tracklake.sandbox import EXPORTED_AT, NEXT_RUN_AT, sandbox
-from tracklake.schemas import DAY, SILVER_KEY, SILVER_SCALARS
+from tracklake.schemas import BRONZE, DAY, SILVER_KEY, SILVER_SCALARS
 from tracklake.sources import catalog
 from tracklake.sources.export import BATCHES_TABLE, BRONZE_TABLE, LEGACY_TABLE, SILVER_TABLE, Export
+from tracklake.sources.landing import read_folder
 from tracklake.sources.table import Table
 
 
@@ -54,14 +55,16 @@ def migrate_legacy_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = sandbox(spark, data_dir, bronze=BRONZE_TABLE)
     legacy = Export(spark, data_dir).read(LEGACY_TABLE)
     ingest.migrate_legacy(legacy, lake.bronze)
-    tracks = F.expr("CAST(coalesce(array_size(array_compact(tracks.items.track)), 0) AS BIGINT)")
-    return lake.bronze.read().select(
+    # A test for null tracks would read whole tracks, unless the schema leaves their fields out.
+    item_fields = ["tracks.items.is_local", "tracks.items.track.id"]
+    fields = [*item_fields, *(name for name in BRONZE.names if name != "tracks")]
+    return lake.bronze.read(fields=fields).select(
         "id",
         DAY,
         "snapshot_id",
         F.col("followers.total").alias("followers_total"),
         item_count().alias("n_items"),
-        tracks.alias("n_tracks"),
+        F.expr("coalesce(array_size(array_compact(tracks.items.track)), 0L) AS n_tracks"),
         "file_name",
         "datesilver",
     )
@@ -181,15 +184,21 @@ def append_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.select(*SILVER_KEY, "popularity_track", markets, "label", "popularity_album")
 
 
+def daily_run_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after widening both layers to the landing folder's fields and running the next day."""
+    lake = sandbox(spark, data_dir, landing=True, bronze=BRONZE_TABLE, silver=SILVER_TABLE)
+    evolution.adopt_new_fields(read_folder(spark, lake.landing), lake.bronze, lake.silver)
+    daily.daily_run(lake, NEXT_RUN_AT)
+    silver = lake.silver.read()
+    return silver.select(*SILVER_KEY, "popularity_track", *_newer_album_columns(silver))
+
+
 def flatten_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing files' tracks, with the album fields that only newer exports hold."""
     table = sandbox(spark, data_dir).table("tracks")
     evolution.flatten_evolving(Export(spark, data_dir).landing_files(), table, EXPORTED_AT)
     tracks = table.read()
-    newer = [
-        (F.col(name) if name in tracks.columns else F.lit(None)).try_cast(kind).alias(name)
-        for name, kind in (("popularity_album", "bigint"), ("label", "string"))
-    ]
+    newer = _newer_album_columns(tracks)
     return tracks.select(
         "id_playlist", "id_track", "id_album", "name_album", "popularity_track", *newer
     )
@@ -259,6 +268,14 @@ def _documents(bronze: DataFrame, *details: Column | str) -> DataFrame:
     return bronze.select("id", DAY, "snapshot_id", *details, items, "file_name", "datesilver")
 
 
+def _newer_album_columns(tracks: DataFrame) -> list[Column]:
+    """The album fields that only newer exports hold; null if no file had them."""
+    return [
+        (F.col(name) if name in tracks.columns else F.lit(None)).try_cast(kind).alias(name)
+        for name, kind in (("popularity_album", "bigint"), ("label", "string"))
+    ]
+
+
 def _stacked(label: str, frames: dict[str, DataFrame]) -> DataFrame:
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
     return reduce(DataFrame.union, labelled)

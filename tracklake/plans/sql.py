@@ -181,6 +181,11 @@ SELECT id AS id_playlist, item->>'$.track.id' AS id_track, item->>'$.track.album
     item->>'$.track.album.label' AS label
 FROM (SELECT id, unnest(json_extract(document, '$.tracks.items[*]')) AS item FROM landed)"""
 
+DAILY_RUN_EVOLVING = f"""
+SELECT {KEY}, popularity_track, popularity_album, label FROM (
+    FROM ({REFRESH_SILVER})
+    UNION ALL BY NAME SELECT *, '20230610' AS partition_day FROM ({FLATTEN_EVOLVING}))"""
+
 REBUILD_SILVER = f"""
 SELECT {SCALARS} FROM (
     SELECT * FROM silver_tracks ANTI JOIN bronze_playlists USING (partition_day)

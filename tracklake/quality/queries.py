@@ -6,8 +6,8 @@ from tracklake.functions.days import run_day
 from tracklake.operators.conform import narrow
 from tracklake.quality import reconciliation, status, validation
 from tracklake.sandbox import EXPORTED_AT, sandbox
-from tracklake.schemas import BRONZE
-from tracklake.sources.export import BRONZE_TABLE, Export
+from tracklake.schemas import BRONZE, DAY
+from tracklake.sources.export import BRONZE_TABLE, SILVER_TABLE, Export
 from tracklake.sources.inference import schema_drift
 from tracklake.sources.landing import read_folder
 
@@ -29,12 +29,14 @@ def pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's columns profiled day by day."""
-    return status.profile_columns(Export(spark, data_dir).silver())
+    export = Export(spark, data_dir)
+    return status.profile_columns(export.spread(SILVER_TABLE, export.silver(), DAY, "id_track"))
 
 
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days missing from each playlist's history."""
-    return status.snapshot_gaps(Export(spark, data_dir).silver(), Export(spark, data_dir).job_runs())
+    export = Export(spark, data_dir)
+    return status.snapshot_gaps(export.silver(), export.job_runs())
 
 
 def infer_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,5 +78,5 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ignored_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed playlists that an ingest on the day of the export would skip."""
-    export = Export(spark, data_dir)
-    return reconciliation.ignored_changes(export.landing_files(), export.bronze(), run_day(EXPORTED_AT))
+    export, day = Export(spark, data_dir), run_day(EXPORTED_AT)
+    return reconciliation.ignored_changes(export.landing_files(), export.bronze(), day)

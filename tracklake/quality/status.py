@@ -92,7 +92,10 @@ def snapshot_gaps(silver: DataFrame, job_runs: DataFrame) -> DataFrame:
     return (
         lookup(missing, run_days.withColumn("ran", F.lit(True)), ["day"], "left")
         .groupBy("id_playlist", "first", "last")
-        .agg(F.expr("count(*) AS missing_days"), F.expr("count_if(ran IS NULL) AS days_without_run"))
+        .agg(
+            F.expr("count(*) AS missing_days"),
+            F.expr("count_if(ran IS NULL) AS days_without_run"),
+        )
         .select(
             "id_playlist",
             day_from_number("first").alias("gap_start"),

@@ -51,7 +51,7 @@ ITEM_CHECK_FIELDS = (
 def validate_landing(files: DataFrame, quarantine: Table) -> DataFrame:
     """Give each file a verdict, and make ``quarantine`` hold the text of those that are not ok."""
     parsed = parse_files(files, narrow(DOCUMENT, ["id", "tracks.items.is_local"]))
-    judged = parsed.withColumn("blank", opening_character() == "").selectExpr(
+    checked = parsed.withColumn("blank", opening_character() == "").selectExpr(
         "file_name",
         f"{FILE_VERDICT} AS verdict",
         "coalesce(array_size(documents), 0L) AS n_documents",
@@ -61,7 +61,8 @@ def validate_landing(files: DataFrame, quarantine: Table) -> DataFrame:
         "modified_at",
         "content",
     )
-    verdicts = materialize(judged.withColumn("content", F.expr("IF(verdict = 'ok', NULL, content)")))
+    text_to_keep = F.expr("IF(verdict = 'ok', NULL, content)")
+    verdicts = materialize(checked.withColumn("content", text_to_keep))
     quarantine.overwrite(verdicts.where("verdict != 'ok'"))
     return verdicts.drop("modified_at", "content")
 
@@ -82,8 +83,9 @@ def validate_pending_tracks(bronze: DataFrame, quarantine: Table) -> DataFrame:
         )
     )
     repeated = items.groupBy(*SILVER_KEY).agg(F.count("*").alias("arrivals")).where("arrivals > 1")
-    judged = lookup(items, repeated, SILVER_KEY, "left").withColumn("verdict", F.expr(ITEM_VERDICT))
-    verdicts = materialize(judged.drop("withdrawn", "arrivals"))
+    counted = lookup(items, repeated, SILVER_KEY, "left")
+    checked = counted.withColumn("verdict", F.expr(ITEM_VERDICT))
+    verdicts = materialize(checked.drop("withdrawn", "arrivals"))
     quarantine.overwrite(verdicts.where("verdict != 'ok'"))
     return verdicts
 

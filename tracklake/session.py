@@ -3,15 +3,18 @@
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Results do not depend on these settings; they only make the jobs cheaper.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rebalanced writes make one file of each such partition, at about a fifth of the size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # A bronze row holds hundreds of items. The default batch of 4096 rows could take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The default INT96 carries no statistics, so the pending filter could skip no row group.
@@ -37,7 +40,9 @@ def scan_with(
     """
     opener = spark.newSession()
     for name, value in {**spark.conf.getAll, **settings}.items() - opener.conf.getAll.items():
-        opener.conf.set(name, value)
+        # Settings of the whole application cannot be set on a session, and need not be.
+        with suppress(AnalysisException):
+            opener.conf.set(name, value)
     view = f"scan_{uuid.uuid4().hex}"
     scan(opener).createGlobalTempView(view)
     try:

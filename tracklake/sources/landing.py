@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tracklake.functions.keys import quoted
 from tracklake.schemas import DOCUMENT, TEXT, extended
 from tracklake.session import scan_with
 from tracklake.sources.filesystem import Location
@@ -128,7 +129,7 @@ def read_documents(files: DataFrame, schema: StructType = DOCUMENT) -> DataFrame
         "modified_at",
         "posexplode(coalesce(documents, array(NULL))) AS (position, document)",
     )
-    fields = [f"document.{name}" for name in schema.names]
+    fields = [f"document.{quoted(name)}" for name in schema.names]
     return documents.selectExpr(*fields, "file_name", "modified_at", "position")
 
 

@@ -2,7 +2,7 @@
 
 import json
 import secrets
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from fnmatch import fnmatch
 from urllib.parse import unquote
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tracklake.errors import LakeError, MissingTableError, SchemaMismatchError
-from tracklake.operators.conform import conform, missing_fields, widen
+from tracklake.operators.conform import conform, missing_fields, narrow, widen
 from tracklake.schemas import DAY, TEXT
 from tracklake.sources.filesystem import Location
 
@@ -104,17 +104,23 @@ class Table:
         """The data files as they are now, named as by ``files_of``."""
         return files_of(self.read(partitions))
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The whole table, or some of its partitions without even listing the others."""
-        schema = self.schema()
+    def read(
+        self, partitions: Iterable[str] | None = None, fields: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The rows of the table.
+
+        With ``partitions`` the others are not even listed. ``fields`` limits the schema to the
+        given dotted paths.
+        """
+        schema = self.schema() if fields is None else narrow(self.schema(), fields)
         reader = self.spark.read.schema(schema)
         if partitions is None:
             return conform(reader.parquet(self.path), schema)
         wanted = sorted(self.partitions().intersection(partitions))
         if not wanted:
-            return self._no_rows()
+            return self.spark.range(0).drop("id").to(schema).limit(0)
         if self.is_stream_sink():
-            return self.read().where(F.col(self.partition_column).isin(wanted))
+            return self.read(fields=fields).where(F.col(self.partition_column).isin(wanted))
         folders = map(self._partition_path, wanted)
         return conform(reader.option("basePath", self.path).parquet(*folders), schema)
 
@@ -143,7 +149,7 @@ class Table:
         """Leave the given partitions without rows."""
         self._refuse_stream_sink()
         for value in sorted(self.partitions().intersection(partitions)):
-            nothing = self._no_rows().drop(self.partition_column)
+            nothing = self.read([]).drop(self.partition_column)
             nothing.write.mode("overwrite").parquet(self._partition_path(value))
 
     def overwrite(self, rows: DataFrame) -> "Table":
@@ -164,7 +170,7 @@ class Table:
 
     def clear(self) -> None:
         """Delete all rows and keep the schema."""
-        self.overwrite(self._no_rows())
+        self.overwrite(self.read([]))
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """The writer that all changes of the table go through."""
@@ -176,9 +182,6 @@ class Table:
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         return writer.partitionBy(self.partition_column) if self.partition_column else writer
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.range(0).drop("id").to(self.schema()).limit(0)
-
     def _holds(self, file_uri: str) -> bool:
         return unquote(file_uri).replace(":///", ":/", 1).startswith(f"{self.path}/")
 

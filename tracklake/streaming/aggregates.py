@@ -1,5 +1,8 @@
 """Results that stay current as rows arrive. They use no watermark, so no row is too late."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,7 +39,7 @@ def playlist_state(bronze: DataFrame, table: CurrentTable, schedule: Schedule) -
     """
     identified = bronze.where(all_present("id"))
     sightings = identified.select("id", "snapshot_id", DAY, item_count().alias("n_items"))
-    new_versions = identified.selectExpr("id", "snapshot_id AS new_version").distinct()
+    new_versions = first_sightings(identified.selectExpr("id", "snapshot_id AS new_version"))
     records = (
         sightings.unionByName(new_versions, allowMissingColumns=True)
         .groupBy("id")
@@ -103,8 +106,23 @@ def merge_sessions(sessions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     )
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first appears.
+
+    Spark's streaming deduplication would send all copies of a row to one task, so each task first
+    drops the copies that it can see by itself.
+    """
+
+    def drop_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(drop_near_copies, stream.schema).distinct()
+
+
 def _new_additions(bronze: DataFrame, **more_fields: str) -> DataFrame:
     """The first sighting of each item that has a playlist, a track, a real time and the fields."""
     items = explode_items(bronze, {"id_track": "track.id", "added_at": "added_at", **more_fields})
     additions = items.drop("item_position").withColumn("added_at", added_instant())
-    return additions.where(all_present(*additions.columns)).distinct()
+    return first_sightings(additions.where(all_present(*additions.columns)))

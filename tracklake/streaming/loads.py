@@ -9,9 +9,8 @@ from tracklake.functions.documents import is_pending
 from tracklake.functions.keys import all_present
 from tracklake.operators.flatten import flatten_tracks
 from tracklake.operators.merge import set_aside, side_table, upsert_best
-from tracklake.plans.ingest import ARRIVAL_ORDER, stamp, unidentified_documents
+from tracklake.plans.ingest import ARRIVAL_ORDER, documents_for, stamp, unidentified_documents
 from tracklake.schemas import BRONZE, BRONZE_KEY, DAY, SILVER_KEY
-from tracklake.sources.landing import read_documents
 from tracklake.sources.table import Table
 from tracklake.streaming.runtime import Schedule
 
@@ -22,8 +21,8 @@ def ingest_bronze(files: DataFrame, bronze: Table, schedule: Schedule) -> Stream
     Bronze gains ``modified_at`` and ``position``, by which an earlier export that is read late can
     still take its place. Documents without an id go to ``unidentified_documents(bronze)``.
     """
-    documents = stamp(read_documents(files), day_of("modified_at"))
-    bronze.create(BRONZE).evolve(documents.schema)
+    documents = stamp(documents_for(bronze.create(BRONZE), files), day_of("modified_at"))
+    bronze.evolve(documents.schema)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         set_aside(unidentified_documents(bronze), batch.where("id IS NULL"), f"batch-{batch_id}")

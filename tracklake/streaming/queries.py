@@ -34,6 +34,7 @@ def stream_refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed track table after streaming in the staged batches."""
     lake, rows, schedule = _prepare(spark, data_dir, BATCHES_TABLE)
+    rows = Export(spark, data_dir).spread(BATCHES_TABLE, rows, *SILVER_KEY)
     tracks = lake.table("tracks")
     loads.upsert_tracks(rows, tracks, schedule).awaitTermination()
     return tracks.read().select(*SILVER_KEY, "run_id", "popularity_track")
