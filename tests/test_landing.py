@@ -2,6 +2,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests.builders import TIME_1, document, files, frame, item, land
 from tests.compare import bag
@@ -69,6 +70,11 @@ def test_a_folder_keeps_names_and_contents(spark, lake):
     assert bag(read, "file_name", "content") == Counter((name, text) for name, _, text in rows)
 
 
+def test_no_file_is_unpacked_outside_the_folder(lake):
+    with pytest.raises(PythonException, match="plain file name"):
+        write_folder(files(**{"../escaped": A}), lake.landing)
+
+
 def test_many_small_files_share_few_tasks_without_a_change_of_settings(spark, lake):
     land(lake, **{f"file{number}": A for number in range(2000)})
     settings = spark.conf.getAll

@@ -5,6 +5,7 @@ import pytest
 
 from tests.builders import DAY_1, DAY_2, DAY_3, frame
 from tests.compare import bag
+from tracklake import scratch
 from tracklake.errors import AmbiguousMatchError
 from tracklake.operators import merge
 
@@ -35,8 +36,10 @@ def test_insert_new_equals_a_row_by_row_merge(stored, seed):
     assert table.files() > old_files
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, scratch.BROADCAST_BYTES])
 @pytest.mark.parametrize("seed", range(4))
-def test_upsert_equals_a_row_by_row_merge(stored, seed):
+def test_upsert_equals_a_row_by_row_merge(stored, monkeypatch, seed, broadcast_bytes):
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", broadcast_bytes)
     chance = random.Random(seed)
     old, new = random_rows(chance, [DAY_1, DAY_2]), random_rows(chance, [DAY_1, DAY_2, DAY_3])
     table, set_aside = stored(old), Counter()

@@ -21,7 +21,7 @@ from tracklake.plans.derived import playlist_items
 from tracklake.plans.refresh import read_backlog
 from tracklake.quality.reconciliation import preview_merge
 from tracklake.quality.status import pending_backlog
-from tracklake.scratch import shared_root, staged
+from tracklake.scratch import broadcast_if_small, shared_root, staged
 from tracklake.sources.export import Export
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -127,6 +127,13 @@ def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     assert set(root.iterdir()) == before
 
 
+def test_a_table_is_broadcast_by_its_size_in_memory(spark, plan):
+    for width, strategy in ((10, "BroadcastHashJoin"), (100_000, "SortMergeJoin")):
+        repetitive = spark.range(1000).withColumn("text", F.repeat(F.lit("x"), width))
+        with staged(repetitive) as table, settings(spark, NO_BROADCAST):
+            assert strategy in plan(lookup(spark.range(9), broadcast_if_small(table), ["id"]))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(LakeError, match="spark.checkpoint.dir"):

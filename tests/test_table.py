@@ -75,8 +75,9 @@ def test_a_table_is_not_overwritten_from_itself(silver):
     assert tracks(silver.read()) == ["a", "b"]
 
 
-def test_a_folder_with_other_content_is_not_overwritten(lake):
-    precious = Path(lake.landing, "export.json")
+@pytest.mark.parametrize("name", ["export.json", ".hidden"])
+def test_a_folder_with_other_content_is_not_overwritten(lake, name):
+    precious = Path(lake.landing, name)
     precious.write_text("{}")
     with pytest.raises(LakeError, match="not part of a table"):
         lake.table("landing").overwrite(silver_rows())

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.errors import AmbiguousMatchError
-from tracklake.functions.keys import quoted
+from tracklake.functions.keys import all_present, quoted
 from tracklake.operators.conform import conform
 from tracklake.operators.joins import lookup, unmatched
 from tracklake.operators.ranking import best_per_key
-from tracklake.scratch import staged
+from tracklake.scratch import broadcast_if_small, staged
 from tracklake.sources.table import Table
 
 LOAD_ID = "load_id"
@@ -80,25 +80,28 @@ def upsert(
         insert(table, rows, partitions)
         return Matches()
 
-    in_stored = F.col(table.partition_column).isin(stored)
-    with staged(_matches(rows.where(in_stored), table.read(stored), key)) as matches:
-        tally = matches.groupBy(table.partition_column, "_ambiguous").count().collect()
-        updated = {partition: count for partition, ambiguous, count in tally if not ambiguous}
-        rejected = sum(count for _, ambiguous, count in tally if ambiguous)
-        if rejected:
-            on_ambiguous(matches.where("_ambiguous").drop("_ambiguous"))
-
-        inserts = unmatched(rows.where(in_stored), matches, key).union(rows.where(~in_stored))
-        updates = matches.where("NOT _ambiguous").drop("_ambiguous")
-        rewritten = overwrite_matches(table.read(updated), updates, key)
-        if stored == set(updated):
-            table.replace_partitions(conform(inserts, rewritten.schema).union(rewritten))
-        else:
-            # Partitions that only gain rows are appended to, not rewritten.
-            if updated:
-                table.replace_partitions(rewritten)
-            table.append(inserts)
-    return Matches(sum(updated.values()), rejected)
+    in_stored = F.col(table.partition_column).isin(sorted(stored))
+    candidates = rows.where(in_stored)
+    with staged(_matched_keys(candidates, table.read(stored), key)) as keys:
+        counts, updated = _tally(keys, table.partition_column)
+        if counts == Matches():
+            table.append(rows)
+            return counts
+        keys = broadcast_if_small(keys)
+        inserts = lookup(candidates, keys, key, "left_anti").union(rows.where(~in_stored))
+        with staged(lookup(candidates, keys, key)) as matches:
+            if counts.rejected:
+                on_ambiguous(matches.where("_arrivals > 1").drop("_arrivals"))
+            updates = broadcast_if_small(matches.where("_arrivals = 1"))
+            rewritten = overwrite_matches(table.read(updated), updates, key)
+            if updated == stored:
+                table.replace_partitions(conform(inserts, rewritten.schema).union(rewritten))
+            else:
+                # Partitions that only gain rows are appended to, not rewritten.
+                if updated:
+                    table.replace_partitions(rewritten)
+                table.append(inserts)
+    return counts
 
 
 def upsert_best(
@@ -152,12 +155,29 @@ def set_aside(side: Table, rows: DataFrame, load_id: str) -> None:
     side.replace_partitions(side.in_full_files(labelled))
 
 
-def _matches(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is stored, marked ``_ambiguous`` if it arrives more than once."""
-    keys = rows.selectExpr(*key, "1 AS arriving").union(stored.selectExpr(*key, "0"))
-    counts = keys.groupBy(*key).agg(F.sum("arriving").alias("arrivals"), F.count("*").alias("seen"))
-    on_both_sides = counts.where("arrivals > 0 AND seen > arrivals")
-    return lookup(rows, on_both_sides.selectExpr(*key, "arrivals > 1 AS _ambiguous"), key)
+def _matched_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that both sides hold, with the number of ``_arrivals`` in ``rows``."""
+    return (
+        rows.selectExpr(*key, "true AS arriving")
+        .union(stored.selectExpr(*key, "false"))
+        .where(all_present(*key))
+        .groupBy(*key)
+        .agg(F.count_if("arriving").alias("_arrivals"), F.count("*").alias("seen"))
+        .where("_arrivals > 0 AND seen > _arrivals")
+        .drop("seen")
+    )
+
+
+def _tally(keys: DataFrame, partition_column: str) -> tuple[Matches, set[str]]:
+    """What the matched keys add up to, and the partitions in which one of them is updated."""
+    partitions = (
+        keys.groupBy(partition_column)
+        .agg(F.expr("count_if(_arrivals = 1) AS updated"), F.expr("sum(_arrivals) AS matched"))
+        .collect()
+    )
+    updated = sum(row.updated for row in partitions)
+    counts = Matches(updated, rejected=sum(row.matched for row in partitions) - updated)
+    return counts, {row[partition_column] for row in partitions if row.updated}
 
 
 def _partitions(

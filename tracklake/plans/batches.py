@@ -1,5 +1,7 @@
 """Merging batches of flattened rows that earlier runs left behind."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,11 @@ from tracklake.operators.conform import conform, require_compatible
 from tracklake.operators.joins import lookup, matched
 from tracklake.operators.merge import overwrite_matches
 from tracklake.schemas import DAY, SILVER, SILVER_KEY
-from tracklake.scratch import staged
+from tracklake.scratch import broadcast_if_small, staged
 from tracklake.sources.table import Table
 
+logger = logging.getLogger(__name__)
+
 
 def upsert_batches(batches: DataFrame, silver: Table, refusals: Table) -> list[int]:
     """Upsert each ``run_id`` into the result of those before it, and return the refused runs.
@@ -32,6 +36,7 @@ def upsert_batches(batches: DataFrame, silver: Table, refusals: Table) -> list[i
             clashes = _repeats(contested).where("stored OR array_min(accepted) < run_id")
             clashes = clashes.select("run_id", *SILVER_KEY, "incoming_rows")
             refusals.create(clashes.schema).replace_partitions(clashes)
+            logger.warning("refused runs %s; their clashing keys are in %s", refused, refusals.path)
         if days := {day for run_id, day in run_days if run_id not in refused}:
             _apply(batches.where(~F.col("run_id").isin(refused)), contested, silver, days)
     return refused
@@ -75,8 +80,10 @@ def _apply(rows: DataFrame, contested: DataFrame, silver: Table, days: set[str])
         "IF(stored, NULL, array_min(accepted)) AS _inserting_run",
         "array_max(accepted) AS _last_run",
     )
+    turns = broadcast_if_small(turns)
     inserts = lookup(rows, turns, SILVER_KEY, "left")
     inserts = inserts.where("_last_run IS NULL OR run_id = _inserting_run")
     present = silver.read(days).union(conform(inserts, silver.schema()))
     with staged(lookup(rows, turns, SILVER_KEY).where("run_id = _last_run")) as updates:
-        silver.replace_partitions(overwrite_matches(present, updates, SILVER_KEY))
+        merged = overwrite_matches(present, broadcast_if_small(updates), SILVER_KEY)
+        silver.replace_partitions(merged)

@@ -11,7 +11,7 @@ from tracklake.operators.merge import Matches, upsert
 from tracklake.operators.ranking import best_per_key
 from tracklake.plans.refresh import rejected_rows
 from tracklake.schemas import DAY, SILVER, SILVER_KEY
-from tracklake.scratch import materialize, staged
+from tracklake.scratch import broadcast_if_small, materialize, staged
 from tracklake.sources.table import Table
 
 SMALL_FILE_BYTES = 8 << 20
@@ -41,7 +41,7 @@ def dedupe_silver(silver: Table) -> DataFrame:
     )
     with staged(counts.where("copies > 1").select(*REPEAT_KEY)) as repeated:
         if days := silver.partitions_of(repeated):
-            rows = _with_repeat_key(silver.read(days))
+            rows, repeated = _with_repeat_key(silver.read(days)), broadcast_if_small(repeated)
             singles = lookup(rows, repeated, REPEAT_KEY, "left_anti", match_nulls=True)
             repeats = lookup(rows, repeated, REPEAT_KEY, "left_semi", match_nulls=True)
             kept = best_per_key(repeats, REPEAT_KEY, ["popularity_track"], greatest=True)

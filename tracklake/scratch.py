@@ -1,20 +1,26 @@
 """Intermediate results, kept on the shared storage that ``spark.checkpoint.dir`` names.
 
 They are written as Parquet tables. A written table survives the loss of any executor, cuts the
-lineage of iterative jobs, and tells the optimizer its true size before a join is planned.
+lineage of iterative jobs, and tells the optimizer its size before a join is planned.
 """
 
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracklake.errors import LakeError
 from tracklake.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Broadcasts are decided by size on disk. Compressed, a table of repeated ids could pass for a
+# fortieth of what it takes in memory.
+TRUE_SIZE_OPTIONS = {"compression": "none", "parquet.enable.dictionary": "false"}
+BROADCAST_BYTES = 64 << 20
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -52,7 +58,18 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
         own_folder.filesystem.cancelDeleteOnExit(own_folder.hadoop_path)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a staged table, or a part of one, for broadcast if its measured size allows that.
+
+    The limit is above Spark's own, for joins whose other side is costly to shuffle. Beyond it
+    the frame is returned as it is, and the join shuffles.
+    """
+    folders = {unquote(uri).rpartition("/")[0] for uri in rows.inputFiles()}
+    size = sum(Location.of(rows.sparkSession, folder).size() for folder in folders)
+    return F.broadcast(rows) if folders and size <= BROADCAST_BYTES else rows
+
+
 def _store(rows: DataFrame, spark: SparkSession, folder: Location) -> DataFrame:
     path = f"{folder}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**TRUE_SIZE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -41,12 +41,11 @@ class Location:
     def make_folder(self) -> None:
         self.filesystem.mkdirs(self.hadoop_path)
 
-    def visible_names(self) -> list[str]:
-        """The entries of a folder that Spark would read; none if the folder is absent."""
+    def names(self) -> list[str]:
+        """The entries of a folder; none if the folder is absent."""
         if not self.exists():
             return []
-        listing = self.filesystem.listStatus(self.hadoop_path)
-        return [name for status in listing if _is_visible(name := status.getPath().getName())]
+        return [entry.getPath().getName() for entry in self.filesystem.listStatus(self.hadoop_path)]
 
     def empty_files(self) -> list[tuple[str, int]]:
         """Name and modification time, in epoch milliseconds, of each visible file of no bytes."""
@@ -55,7 +54,7 @@ class Location:
             for status in self.filesystem.listStatus(self.hadoop_path)
             if status.getLen() == 0
             and status.isFile()
-            and _is_visible(name := status.getPath().getName())
+            and not (name := status.getPath().getName()).startswith(("_", "."))
         ]
 
     def read_text(self) -> str:
@@ -71,7 +70,3 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-
-
-def _is_visible(name: str) -> bool:
-    return not name.startswith(("_", "."))

@@ -77,6 +77,8 @@ def write_folder(files: DataFrame, folder: str) -> None:
         unfinished = f"{base}/.{uuid.uuid4().hex}"
         for batch in batches:
             for name, content in zip(*batch.columns):
+                if "/" in name.as_py():
+                    raise ValueError(f"{name} is not a plain file name")
                 with filesystem.open_output_stream(unfinished) as stream:
                     stream.write(content.as_buffer())
                 filesystem.move(unfinished, f"{base}/{name.as_py()}")

@@ -17,6 +17,8 @@ from tracklake.sources.filesystem import Location
 
 SCHEMA_FILE = "_schema.json"
 STREAM_SINK_LOG = "_spark_metadata"
+# What a table's folder may hold besides its partitions.
+TABLE_ENTRIES = ("part-*.parquet", "_*", ".*.crc", ".spark-staging-*")
 
 # Most of the lake is random ids and links made of them. Dictionaries and value ranges of those
 # cost a third of a write and skip nothing; Zstandard finds the repeats for less.
@@ -157,9 +159,9 @@ class Table:
 
         A folder that holds anything but table data is refused, so a wrong path loses nothing.
         """
-        names = self.location.visible_names()
+        names = self.location.names()
         for name in names:
-            if not (name.startswith(self._prefix) or fnmatch(name, "part-*.parquet")):
+            if not any(fnmatch(name, pattern) for pattern in (f"{self._prefix}*", *TABLE_ENTRIES)):
                 raise LakeError(f"{self.path} holds {name}, which is not part of a table")
         if names and any(map(self._holds, rows.inputFiles())):
             raise LakeError(f"{self.path} cannot be overwritten with rows that are read from it")
@@ -194,7 +196,7 @@ class Table:
     def _data_names(self) -> list[str]:
         return [
             name
-            for name in self.location.visible_names()
+            for name in self.location.names()
             if name.startswith(self._prefix) or name.endswith(".parquet")
         ]
 
