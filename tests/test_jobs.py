@@ -98,6 +98,7 @@ def test_a_refresh_updates_inserts_rejects_and_flags(lake):
 
     assert maintenance.resolve_rejected(lake.silver) == Matches(1, 0)
     assert popularity(lake.silver) == {("a", 1): 2, ("b", 3): 1, ("c", 4): 2}
+    assert maintenance.resolve_rejected(lake.silver) == Matches()
 
 
 def test_a_refresh_without_pending_items_writes_nothing(lake):

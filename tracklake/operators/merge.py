@@ -84,7 +84,7 @@ def upsert(
     candidates = rows.where(in_stored)
     with staged(_matched_keys(candidates, table.read(stored), key)) as keys:
         counts, updated = _tally(keys, table.partition_column)
-        if counts == Matches():
+        if not (counts.updated or counts.rejected):
             table.append(rows)
             return counts
         keys = broadcast_if_small(keys)
@@ -96,12 +96,12 @@ def upsert(
             rewritten = overwrite_matches(table.read(updated), updates, key)
             if updated == stored:
                 table.replace_partitions(conform(inserts, rewritten.schema).union(rewritten))
-            else:
-                # Partitions that only gain rows are appended to, not rewritten.
-                if updated:
-                    table.replace_partitions(rewritten)
-                table.append(inserts)
-    return counts
+                return counts
+            # Partitions that only gain rows are appended to, not rewritten.
+            if updated:
+                table.replace_partitions(rewritten)
+            table.append(inserts)
+            return counts
 
 
 def upsert_best(

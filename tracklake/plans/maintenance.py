@@ -14,6 +14,7 @@ from tracklake.schemas import DAY, SILVER, SILVER_KEY
 from tracklake.scratch import broadcast_if_small, materialize, staged
 from tracklake.sources.table import Table
 
+SETTLED_LOADS_NOTE = "_settled_loads.txt"
 SMALL_FILE_BYTES = 8 << 20
 REPEAT_KEY = (*SILVER_KEY, "_unkeyed_row")
 
@@ -52,14 +53,18 @@ def dedupe_silver(silver: Table) -> DataFrame:
 def resolve_rejected(silver: Table) -> Matches:
     """Settle the keys that refreshes left unchanged: each takes its most popular rejected row.
 
-    The side table stays as a record.
+    Run it before a later refresh brings newer values for the same keys. The side table stays as a
+    record, with a note of the loads that are settled, so a second run changes nothing.
     """
     rejected = rejected_rows(silver.require(SILVER))
-    if not rejected.exists():
+    note, loads = rejected.location.child(SETTLED_LOADS_NOTE), rejected.partitions()
+    if not (unsettled := loads.difference(note.read_lines())):
         return Matches()
-    chosen = best_per_key(rejected.read(), SILVER_KEY, ["popularity_track"], greatest=True)
+    chosen = best_per_key(rejected.read(unsettled), SILVER_KEY, ["popularity_track"], greatest=True)
     with staged(chosen) as rows:
-        return upsert(silver, rows, SILVER_KEY)
+        matches = upsert(silver, rows, SILVER_KEY)
+    note.write_text("\n".join(sorted(loads)))
+    return matches
 
 
 def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> list[str]:

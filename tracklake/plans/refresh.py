@@ -69,7 +69,7 @@ def merge_backlog(backlog: Backlog, silver: Table) -> merge.Matches:
     therefore noted, and a refresh that restarts before the flag is set leaves them out.
     """
     note = silver.location.child(MERGED_FILES_NOTE)
-    merged = backlog.files.intersection(note.read_text().splitlines() if note.exists() else ())
+    merged = backlog.files.intersection(note.read_lines())
     if merged == backlog.files:
         return merge.Matches()
     listing = "\n".join(sorted(backlog.files))

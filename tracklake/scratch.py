@@ -17,8 +17,8 @@ from tracklake.errors import LakeError
 from tracklake.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-# Broadcasts are decided by size on disk. Compressed, a table of repeated ids could pass for a
-# fortieth of what it takes in memory.
+# Broadcasts are decided by size on disk. Compressed, a table of repeated ids would pass for a
+# small fraction of what it takes in memory.
 TRUE_SIZE_OPTIONS = {"compression": "none", "parquet.enable.dictionary": "false"}
 BROADCAST_BYTES = 64 << 20
 

@@ -64,6 +64,10 @@ class Location:
         finally:
             stream.close()
 
+    def read_lines(self) -> list[str]:
+        """The lines of a text file; none if the file is absent."""
+        return self.read_text().splitlines() if self.exists() else []
+
     def write_text(self, text: str) -> None:
         stream = self.filesystem.create(self.hadoop_path, True)
         try:
