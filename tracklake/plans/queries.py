@@ -177,7 +177,7 @@ def upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after appending the staged batches, whose albums have other columns."""
     lake = sandbox(spark, data_dir, silver=SILVER_TABLE)
-    rows = Export(spark, data_dir).read(BATCHES_TABLE).drop("run_id")
+    rows = Export(spark, data_dir).by_day(BATCHES_TABLE).drop("run_id")
     evolution.append_evolving(rows, lake.silver)
     markets = length_of("available_markets").alias("n_markets")
     silver = lake.silver.read()
@@ -207,7 +207,7 @@ def flatten_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after rebuilding every day that bronze holds."""
     lake = sandbox(spark, data_dir, silver=SILVER_TABLE)
-    maintenance.rebuild_silver(Export(spark, data_dir).bronze(), lake.silver)
+    maintenance.rebuild_silver(Export(spark, data_dir).by_day(BRONZE_TABLE), lake.silver)
     return lake.silver.read().select(*SILVER_SCALARS)
 
 

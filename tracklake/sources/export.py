@@ -74,9 +74,9 @@ class Export:
         tasks = self._pieces(name, LEAST_TASK_BYTES)
         return rows.repartition(tasks, *by) if tasks > 1 else rows
 
-    def by_day(self, name: str) -> DataFrame:
-        """A table arranged for a write by day: all cores share it, yet a day has few files."""
-        rows = self.read(name)
+    def by_day(self, name: str, rows: DataFrame | None = None) -> DataFrame:
+        """A table, or its stream, arranged so that all cores write it, yet a day has few files."""
+        rows = self.read(name) if rows is None else rows
         if not (slices := self._pieces(name, LEAST_SLICE_BYTES)):
             return rows
         task = day_number() * slices + F.expr(f"CAST(_metadata.row_index % {slices} AS INT)")
@@ -93,8 +93,8 @@ class Export:
         if size >= cores * ROW_GROUP_BYTES:
             return 0
         if size > LEAST_SLICE_BYTES:
-            busy_tasks = self.read(name).select(F.spark_partition_id()).distinct().count()
-            if 2 * busy_tasks >= cores:
+            busy_tasks = self.read(name, StructType()).select(F.spark_partition_id()).distinct()
+            if 2 * busy_tasks.count() >= cores:
                 return 0
         return min(cores, math.ceil(size / least_bytes))
 

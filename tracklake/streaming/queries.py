@@ -27,6 +27,7 @@ def stream_ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after streaming in bronze's pending documents."""
     lake, documents, schedule = _prepare(spark, data_dir, BRONZE_TABLE)
+    documents = Export(spark, data_dir).by_day(BRONZE_TABLE, documents)
     loads.refresh_silver(documents, lake.silver, schedule).awaitTermination()
     return lake.silver.read().select(*SILVER_SCALARS)
 
