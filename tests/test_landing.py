@@ -34,6 +34,8 @@ CONTENTS = {
     "nested_array": (f"[[{A}]]", [None], "unreadable"),
     "single_quotes": ("{'id': 'a'}", [None], "unreadable"),
     "single_quotes_in_array": ("[{\"id\": \"a\", \"name\": 'n'}]", [None], "unreadable"),
+    "control_character": ('[{"id": "a", "name": "n\v", "uri": "u"}]', [None], "unreadable"),
+    "repeated_key": (f'[{{"id": "first", {A[1:]}]', ["a"], "ok"),
     "html": ("<html>502</html>", [None], "unreadable"),
     "number": ("42", [None], "unreadable"),
 }
@@ -87,12 +89,14 @@ def test_inference_merges_all_readable_documents():
     landed = files(
         first={"n": 1, "mixed": {"x": 1}, "list": [{"deep": True}], "never": None, "OBJECT": 1},
         second=[{"n": 2.5, "mixed": "text", "N": 1, "a b": {}}],
+        repeating='{"twice": 1, "twice": 2}',
         broken='{"unseen": 1, ',
     )
     found = {path: kind.typeName() for path, kind in walk(infer_schema(landed))}
     assert found == {
         "n": "double",
         "N": "long",
+        "twice": "long",
         "OBJECT": "long",
         "a b": "struct",
         "mixed": "string",

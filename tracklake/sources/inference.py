@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tracklake.operators.conform import walk
+from tracklake.session import default_settings
 
 # How the type names of Spark's variant inference read as table types. A field that is always
 # null (VOID) or mixes kinds (VARIANT) is read as text.
@@ -21,12 +22,9 @@ def infer_schema(files: DataFrame) -> StructType:
     Every file is read, none is sampled. Tasks merge the schemas of their own files, and only
     those schemas travel.
     """
-    values = files.selectExpr("try_parse_json(content) AS value")
-    listed = values.selectExpr("coalesce(try_cast(value AS ARRAY<VARIANT>), array(value)) AS list")
-    documents = listed.selectExpr(
-        "explode(IF(forall(list, v -> try_cast(v AS STRUCT<>) IS NOT NULL), list, NULL)) AS value"
-    )
-    merged = documents.agg(F.schema_of_variant_agg("value")).first()[0]
+    # The loads accept an object that repeats a key, so its file must not be passed over here.
+    with default_settings(files.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        (merged,) = _untyped_documents(files).agg(F.schema_of_variant_agg("value")).first()
     ddl = QUOTED_NAME_OR_TYPE.sub(lambda found: TABLE_TYPES.get(found[1], found[0]), merged)
     schema = DataType.fromDDL(ddl)
     return schema if isinstance(schema, StructType) else StructType()
@@ -44,5 +42,14 @@ def schema_drift(files: DataFrame, bronze_schema: StructType) -> DataFrame:
     return files.sparkSession.createDataFrame(pa.table(report))
 
 
+def _untyped_documents(files: DataFrame) -> DataFrame:
+    """Each document as a variant ``value``. A list with anything but objects in it gives none."""
+    values = files.selectExpr("try_parse_json(content) AS value")
+    listed = values.selectExpr("coalesce(try_cast(value AS ARRAY<VARIANT>), array(value)) AS list")
+    return listed.selectExpr(
+        "explode(IF(forall(list, v -> try_cast(v AS STRUCT<>) IS NOT NULL), list, NULL)) AS value"
+    )
+
+
 def _outer_type(kind: DataType) -> str:
     return kind.simpleString().partition("<")[0]

@@ -97,9 +97,9 @@ def parse_files(files: DataFrame, schema: StructType = DOCUMENT) -> DataFrame:
     """Add ``documents``, the list that each file holds; null if it is blank or unreadable.
 
     Spark salvages the leading fields of a broken object, which must not pass for a document. The
-    parser's damage marker catches that, so a sound file is parsed only once. The marker is also
-    set by a value of the wrong type, which merely reads as null; a syntax check tells the two
-    apart.
+    parser's damage marker catches that, so a sound object is parsed only once. Arrays have no such
+    marker, and a value of the wrong type, which merely reads as null, sets it too. Those cases are
+    settled by a parse that asks for no fields and so can salvage nothing.
     """
     marked = extended(schema, _damage=TEXT)
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "_damage"}
@@ -110,16 +110,10 @@ def parse_files(files: DataFrame, schema: StructType = DOCUMENT) -> DataFrame:
             "_array": F.when(opening == "[", F.from_json("content", ArrayType(marked), options)),
         }
     )
-    documents = F.expr(
-        """CASE
-            WHEN _object IS NOT NULL
-                AND (_object._damage IS NULL OR try_parse_json(content) IS NOT NULL)
-            THEN array(_object)
-            WHEN forall(_array, document -> document IS NOT NULL)
-                AND json_array_length(content) IS NOT NULL
-            THEN _array
-        END"""
-    )
+    well_formed = F.from_json("content", ArrayType(StructType()), STRICT_JSON).isNotNull()
+    sound_object = F.isnotnull("_object") & (F.isnull("_object._damage") | well_formed)
+    sound_array = F.forall("_array", F.isnotnull) & well_formed
+    documents = F.when(sound_object, F.array("_object")).when(sound_array, F.col("_array"))
     return parsed.select(*files.columns, documents.alias("documents"))
 
 
