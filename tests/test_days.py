@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tracklake.functions.days import day_from_number, day_number, day_of, day_start, run_day
+from tracklake.functions.documents import added_instant
 
 # Sao Paulo is three hours behind UTC, and was two behind in its summers up to 2019.
 INSTANTS = [
@@ -26,6 +27,15 @@ def test_a_run_time_needs_a_zone():
         run_day(datetime(2023, 6, 10))
 
 
+def test_only_real_known_utc_times_count_as_added():
+    real = ["1971-01-01T00:00:00Z", "2024-02-29T23:59:59Z", "9999-12-30T00:00:00Z"]
+    unreal = ["2023-02-29T00:00:00Z", "2023-06-01T24:00:00Z", "2023-06-01T23:59:60Z"]
+    others = ["1970-12-31T23:59:59Z", "2023-06-01T10:00:00+00:00", "2023-6-1T10:00:00Z", "", None]
+    texts = frame("added_at string", [(text,) for text in real + unreal + others])
+    seconds = dict(texts.select("added_at", F.unix_seconds(added_instant())).dropna().collect())
+    assert seconds == {text: datetime.fromisoformat(text).timestamp() for text in real}
+
+
 def test_calendar_arithmetic():
     day = frame("partition_day string", [("20240228",)])
     following, start = day.select(day_from_number(day_number() + 1), day_start()).first()

@@ -8,10 +8,16 @@ from pyspark.errors import PySparkException
 
 from tests.builders import DAY_1, DAY_2, frame, placement, silver_rows
 from tests.compare import bag
-from tracklake.errors import LakeError, MissingTableError, SchemaMismatchError
+from tracklake.errors import (
+    LakeError,
+    MissingTableError,
+    OverlappingWriteError,
+    SchemaMismatchError,
+)
 from tracklake.plans.drills import InterruptedTable
 from tracklake.plans.evolution import append_evolving
 from tracklake.schemas import DAY, SILVER
+from tracklake.sources.table import Table
 
 
 @pytest.fixture
@@ -91,6 +97,16 @@ def test_a_failed_write_shows_nothing(spark, silver, write):
     assert tracks(silver.read()) == ["a", "b"]
 
 
+def test_a_write_that_another_overtakes_is_reported(spark, silver):
+    class OvertakenTable(Table):
+        def writer(self, rows):
+            silver.append(silver_rows(placement("p", "meanwhile")))
+            return super().writer(rows)
+
+    with pytest.raises(OverlappingWriteError):
+        OvertakenTable(spark, silver.path).replace_partitions(silver.read([DAY_1]))
+
+
 def test_the_leftovers_of_a_killed_write_are_never_published(lake, silver):
     folder = Path(lake.path("silver"))
     finished_task = folder / "_temporary/0/task_202306100300_0001_m_000000" / f"{DAY}=20230611"

@@ -13,6 +13,10 @@ class SchemaMismatchError(LakeError):
     """A table lacks a needed field, or holds it with another type."""
 
 
+class OverlappingWriteError(LakeError):
+    """Two writes to one table overlapped, so rows may have been lost or doubled."""
+
+
 class ColumnCollisionError(LakeError):
     """A field of the documents would get the name of another column."""
 

@@ -10,12 +10,18 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tracklake.errors import LakeError, MissingTableError, SchemaMismatchError
+from tracklake.errors import (
+    LakeError,
+    MissingTableError,
+    OverlappingWriteError,
+    SchemaMismatchError,
+)
 from tracklake.operators.conform import conform, missing_fields, narrow, widen
 from tracklake.schemas import DAY, TEXT
 from tracklake.sources.filesystem import Location
 
 SCHEMA_FILE = "_schema.json"
+LAST_WRITE_FILE = "_last_write.txt"
 STREAM_SINK_LOG = "_spark_metadata"
 # What a table's folder may hold besides its partitions.
 TABLE_ENTRIES = ("part-*.parquet", "_*", ".*.crc", ".spark-staging-*")
@@ -39,8 +45,8 @@ class Table:
     no scan of file footers. A folder written by plain Spark works too; its schema is inferred.
 
     Every change is one Spark write, which shows nothing until all its tasks have succeeded.
-    There is no transaction log: allow one write at a time, and read again after a rewrite,
-    because a frame stays bound to the files that were there when it was opened.
+    There is no transaction log: overlapping writes are reported but not prevented. Read again
+    after a rewrite, because a frame stays bound to the files that were there when it was opened.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_column: str | None = DAY):
@@ -138,14 +144,13 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matched to the table's columns by name."""
-        self.writer(conform(rows, self.schema())).mode("append").parquet(self.path)
+        self._change(rows, "append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, which may be read from this table."""
         if self.partition_column is None:
             raise LakeError(f"{self.path} has no partitions to replace")
-        writer = self.writer(conform(rows, self.schema()))
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        self._change(rows, "overwrite")
 
     def clear_partitions(self, partitions: Iterable[str]) -> None:
         """Leave the given partitions without rows."""
@@ -184,6 +189,17 @@ class Table:
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         return writer.partitionBy(self.partition_column) if self.partition_column else writer
 
+    def _change(self, rows: DataFrame, mode: str) -> None:
+        """Write the partitions that occur in ``rows``, and fail if another write came between."""
+        last_write = self.location.child(LAST_WRITE_FILE)
+        before = last_write.read_lines()
+        writer = self.writer(conform(rows, self.schema()))
+        writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(self.path)
+        overlapped = last_write.read_lines() != before
+        last_write.write_text(secrets.token_hex())
+        if overlapped:
+            raise OverlappingWriteError(f"another write to {self.path} finished during this one")
+
     def _holds(self, file_uri: str) -> bool:
         return unquote(file_uri).replace(":///", ":/", 1).startswith(f"{self.path}/")
 
