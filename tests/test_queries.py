@@ -1,6 +1,6 @@
 """Every query whose result SQL can state, on a sample, a messy and an empty export."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,10 +12,10 @@ from tracklake.plans import sql as jobs_sql
 from tracklake.plans import steps
 from tracklake.quality import queries as quality
 from tracklake.quality import sql as quality_sql
-from tracklake.session import run_together
 from tracklake.streaming import queries as streams
 from tracklake.streaming import sql as streams_sql
 
+CONCURRENT_QUERIES = 6
 MODULES = (
     (jobs, jobs_sql),
     (steps, jobs_sql),
@@ -31,9 +31,26 @@ QUERIES = [
 ]
 
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES)
-def test_query_matches_its_sql(spark, sample_dir, messy_dir, empty_dir, query, sql):
-    def compare_on(data_dir):
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The running comparisons of all selected tests. One alone would leave most cores idle."""
+
+    def compare(query, sql, data_dir):
         assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
-    run_together(spark, (partial(compare_on, d) for d in (sample_dir, messy_dir, empty_dir)))
+    pool, started = ThreadPoolExecutor(CONCURRENT_QUERIES), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            case = test.callspec.params
+            data_dir = request.getfixturevalue(case["export"])
+            started[case["query"], case["sql"], case["export"]] = pool.submit(
+                compare, case["query"], case["sql"], data_dir
+            )
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("export", ["sample_dir", "messy_dir", "empty_dir"])
+@pytest.mark.parametrize(("query", "sql"), QUERIES)
+def test_query_matches_its_sql(comparisons, query, sql, export):
+    comparisons[query, sql, export].result()

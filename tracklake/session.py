@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Rebalanced writes make one file of each such partition, at about a fifth of the size.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # A job runs many similar plans, more than the default of 100 compiled classes can serve.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # A bronze row holds hundreds of items. The default batch of 4096 rows could take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The default INT96 carries no statistics, so the pending filter could skip no row group.
