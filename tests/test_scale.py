@@ -21,7 +21,7 @@ from tracklake.plans.derived import playlist_items
 from tracklake.plans.refresh import read_backlog
 from tracklake.quality.reconciliation import preview_merge
 from tracklake.quality.status import pending_backlog
-from tracklake.scratch import broadcast_if_small, shared_root, staged
+from tracklake.scratch import IterationState, broadcast_if_small, shared_root, staged
 from tracklake.sources.export import Export
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -127,6 +127,15 @@ def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     assert set(root.iterdir()) == before
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, state, rows = set(root.iterdir()), IterationState(), spark.range(1)
+    for _ in range(3):
+        rows = state.advance(rows.selectExpr("id + 1 AS id"))
+    assert bag(rows) == {(3,): 1}
+    assert len(set(root.iterdir()) - before) == 1
+
+
 def test_a_table_is_broadcast_by_its_size_in_memory(spark, plan):
     for width, strategy in ((10, "BroadcastHashJoin"), (100_000, "SortMergeJoin")):
         repetitive = spark.range(1000).withColumn("text", F.repeat(F.lit("x"), width))

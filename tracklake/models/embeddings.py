@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tracklake.operators.joins import lookup
 from tracklake.operators.overlap import both_ways
-from tracklake.scratch import materialize
+from tracklake.scratch import IterationState, materialize
 
 
 def track_embeddings(
@@ -32,8 +32,9 @@ def track_embeddings(
     signs = (f"IF(xxhash64(seed, {n}) < 0, -1, 1) AS {axis}" for n, axis in enumerate(axes))
     seeded = weights.withColumn("seed", F.xxhash64("other"))
     vectors = _unit_sums(seeded.selectExpr("member", "weight", *signs), axes)
+    state = IterationState()
     for _ in range(steps - 1):
-        neighbours = materialize(vectors).withColumnRenamed("member", "other")
+        neighbours = state.advance(vectors).withColumnRenamed("member", "other")
         vectors = _unit_sums(lookup(weights, neighbours, ["other"]), axes)
     return tracks.join(vectors, "member").select(
         F.col("member").alias("id_track"),

@@ -16,7 +16,7 @@ from tracklake.functions.keys import all_present
 from tracklake.operators.joins import lookup
 from tracklake.operators.ranking import most_voted, number_within, top_per_group
 from tracklake.schemas import DAY
-from tracklake.scratch import materialize
+from tracklake.scratch import IterationState, materialize
 
 VOTE_SCALE = 1_000_000
 PAGE = 32
@@ -58,8 +58,9 @@ def _scenes(held: DataFrame, iterations: int) -> tuple[DataFrame, DataFrame]:
 
     artists = fame.selectExpr("artist", "artist AS label")
     playlists = most_voted(ties.withColumn("label", F.col("artist")), "id_playlist")
+    state = IterationState()
     for _ in range(iterations):
-        artists = materialize(most_voted(lookup(ties, playlists, ["id_playlist"]), "artist"))
+        artists = state.advance(most_voted(lookup(ties, playlists, ["id_playlist"]), "artist"))
         playlists = most_voted(lookup(ties, artists, ["artist"]), "id_playlist")
     return playlists, artists
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tracklake.functions.keys import all_present
 from tracklake.operators.joins import lookup
 from tracklake.schemas import DAY
-from tracklake.scratch import materialize
+from tracklake.scratch import materialize, staged
 
 # The rates start from a prior, so that a playlist without history gets a typical value.
 FEATURES = {
@@ -29,13 +29,7 @@ REGULARIZATION = 0.001
 
 def predict_track_removal(silver: DataFrame, day: str) -> DataFrame:
     """The ``probability`` of removal for each playlist and track on ``day``, learned up to it."""
-    sightings = materialize(_sightings(silver.where(F.col(DAY) <= day)))
-    features = F.expr(f"array({', '.join(FEATURES.values())}) AS features")
-    examples = materialize(
-        lookup(sightings, _playlist_record(sightings), ["id_playlist", "snapshot"]).select(
-            "id_playlist", "id_track", DAY, F.expr("double(removed) AS label"), features
-        )
-    ).withColumn("features", array_to_vector("features"))
+    examples = _examples(silver.where(F.col(DAY) <= day))
     training, current = examples.where(all_present("label")), examples.where(F.col(DAY) == day)
 
     n_examples, n_removed = training.selectExpr("count(*)", "count_if(label = 1)").first()
@@ -47,6 +41,15 @@ def predict_track_removal(silver: DataFrame, day: str) -> DataFrame:
     return model.transform(current).select("id_playlist", "id_track", probability)
 
 
+def _examples(silver: DataFrame) -> DataFrame:
+    """The ``features`` of each playlist, track and day, and its ``label`` if that is known."""
+    features = f"array({', '.join(FEATURES.values())}) AS features"
+    with staged(_sightings(silver)) as sightings:
+        rows = lookup(sightings, _playlist_record(sightings), ["id_playlist", "snapshot"])
+        rows = rows.selectExpr("id_playlist", "id_track", DAY, "double(removed) AS label", features)
+        return materialize(rows).withColumn("features", array_to_vector("features"))
+
+
 def _sightings(silver: DataFrame) -> DataFrame:
     """One row per playlist, track and day; ``removed`` is null on the playlist's last day."""
     rows = silver.where(all_present("id_playlist"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.joins import lookup
-from tracklake.scratch import materialize
+from tracklake.scratch import IterationState
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = ", ".join(edges.columns)
     downward = edges.selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low")
-    edges = materialize(downward.where("high > low").distinct())
+    state = IterationState()
+    edges = state.advance(downward.where("high > low").distinct())
     while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = state.advance(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 

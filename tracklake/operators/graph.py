@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tracklake.operators.joins import lookup
 from tracklake.operators.overlap import LARGE_GROUP, Cohorts, both_ways, overlaps
 from tracklake.operators.ranking import most_voted
-from tracklake.scratch import materialize
+from tracklake.scratch import IterationState, materialize
 
 ITERATIONS_PER_WRITE = 5
 
@@ -25,10 +25,9 @@ class Graph:
     links: DataFrame  # member, other, degree (the member's); both ways
     cohorts: Cohorts | None
 
-    def settle(self, state: DataFrame, iteration: int) -> DataFrame:
-        """Cut the lineage now and then; always if an iteration reads its input repeatedly."""
-        due = self.cohorts is not None or iteration % ITERATIONS_PER_WRITE == 0
-        return materialize(state) if due else state
+    def write_is_due(self, iteration: int) -> bool:
+        """The lineage is cut now and then; always if an iteration reads its input repeatedly."""
+        return self.cohorts is not None or iteration % ITERATIONS_PER_WRITE == 0
 
 
 def graph_of_groups(memberships: DataFrame, large_group: int = LARGE_GROUP) -> Graph:
@@ -50,13 +49,16 @@ def page_rank(graph: Graph, iterations: int, damping: float) -> DataFrame:
     size = max(graph.degrees.count(), 1)
     score = (F.lit((1 - damping) / size) + damping * F.sum("value")).alias("score")
     scores = graph.degrees.withColumn("score", F.lit(1 / size))
+    state = IterationState()
     for iteration in range(1, iterations + 1):
         shares = scores.selectExpr("member", "degree", "score / degree AS value")
         sent = shares.selectExpr("member AS other", "value")
         received = lookup(graph.links, sent, ["other"]).drop("other")
         if graph.cohorts is not None:
             received = received.unionByName(_sums_through_cohorts(graph.cohorts, shares))
-        scores = graph.settle(received.groupBy("member", "degree").agg(score), iteration)
+        scores = received.groupBy("member", "degree").agg(score)
+        if graph.write_is_due(iteration):
+            scores = state.advance(scores)
     return scores
 
 
@@ -71,12 +73,15 @@ def propagate_labels(graph: Graph, iterations: int) -> DataFrame:
         voters = lookup(voters, graph.cohorts.members, ["member"], "left_anti")
     voters = voters.union(graph.links.select("member", "other"))
     labels = graph.degrees.selectExpr("member", "member AS label")
+    state = IterationState()
     for iteration in range(1, iterations + 1):
         votes = lookup(voters, labels.toDF("other", "label"), ["other"])
         votes = votes.selectExpr("member", "label", "1L AS votes")
         if graph.cohorts is not None:
             votes = _with_cohort_votes(graph.cohorts, labels, votes)
-        labels = graph.settle(most_voted(votes, "member"), iteration)
+        labels = most_voted(votes, "member")
+        if graph.write_is_due(iteration):
+            labels = state.advance(labels)
     return labels
 
 

@@ -54,8 +54,22 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
     try:
         yield _store(rows, spark, own_folder)
     finally:
-        own_folder.filesystem.delete(own_folder.hadoop_path, True)
-        own_folder.filesystem.cancelDeleteOnExit(own_folder.hadoop_path)
+        _release(own_folder)
+
+
+class IterationState:
+    """Materializes the successive states of a loop, keeping only the latest on storage."""
+
+    def __init__(self) -> None:
+        self._own_folder: Location | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state. It may be derived from the previous one, which is then gone."""
+        previous, self._own_folder = self._own_folder, new_folder(rows.sparkSession)
+        stored = _store(rows, rows.sparkSession, self._own_folder)
+        if previous is not None:
+            _release(previous)
+        return stored
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -73,3 +87,9 @@ def _store(rows: DataFrame, spark: SparkSession, folder: Location) -> DataFrame:
     path = f"{folder}/rows"
     rows.write.options(**TRUE_SIZE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _release(own_folder: Location) -> None:
+    """Remove a folder that ``new_folder`` made in this run."""
+    own_folder.filesystem.delete(own_folder.hadoop_path, True)
+    own_folder.filesystem.cancelDeleteOnExit(own_folder.hadoop_path)
