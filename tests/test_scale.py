@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from tracklake.plans.derived import playlist_items
 from tracklake.plans.refresh import read_backlog
 from tracklake.quality.reconciliation import preview_merge
 from tracklake.quality.status import pending_backlog
+from tracklake.schemas import DAY
 from tracklake.scratch import IterationState, broadcast_if_small, shared_root, staged
 from tracklake.sources.export import Export
 
@@ -119,6 +122,20 @@ def test_markets_can_travel_in_several_pages(spark, messy_dir):
     assert_matches_sql(paged, messy_dir, MARKET_AVAILABILITY)
 
 
+@pytest.mark.parametrize(("group_rows", "shuffled"), [(1_000_000, True), (100, False)])
+def test_an_export_is_shuffled_only_if_its_scan_leaves_cores_idle(
+    spark, tmp_path, plan, group_rows, shuffled
+):
+    if spark.sparkContext.defaultParallelism <= 2:
+        pytest.skip("one task already keeps half the cores busy")
+    rows = pa.table({"id": [f"{n:0100}" for n in range(60_000)], DAY: [DAY_1, DAY_2] * 30_000})
+    pq.write_table(rows, tmp_path / "table.parquet", row_group_size=group_rows, compression="none")
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        arranged = Export(spark, str(tmp_path)).by_day("table")
+    assert ("Exchange" in plan(arranged)) == shuffled
+    assert arranged.toArrow().sort_by("id") == rows
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     root = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(root.iterdir())
