@@ -8,19 +8,31 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    NumericType,
+    StructType,
+    TimestampType,
+)
 
 from tracklake.errors import LakeError
+from tracklake.functions.keys import quoted
 from tracklake.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-# Broadcasts are decided by size on disk. Compressed, a table of repeated ids would pass for a
-# small fraction of what it takes in memory.
-TRUE_SIZE_OPTIONS = {"compression": "none", "parquet.enable.dictionary": "false"}
+STORE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
 BROADCAST_BYTES = 64 << 20
+FIELD_BYTES = 8
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,7 +40,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise LakeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
@@ -75,17 +87,31 @@ class IterationState:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a staged table, or a part of one, for broadcast if its measured size allows that.
 
-    The limit is above Spark's own, for joins whose other side is costly to shuffle. Beyond it
-    the frame is returned as it is, and the join shuffles.
+    The size is the sum of the rows' widths in memory, as that on disk says little once repeats
+    are compressed. The limit is above Spark's own, for joins whose other side is costly to
+    shuffle. Beyond it the frame is returned as it is, and the join shuffles.
     """
-    folders = {unquote(uri).rpartition("/")[0] for uri in rows.inputFiles()}
-    size = sum(Location.of(rows.sparkSession, folder).size() for folder in folders)
-    return F.broadcast(rows) if folders and size <= BROADCAST_BYTES else rows
+    whole = rows.select(F.struct("*").alias("whole"))
+    (size,) = whole.selectExpr(f"sum({_width('whole', rows.schema)})").first()
+    return F.broadcast(rows) if (size or 0) <= BROADCAST_BYTES else rows
+
+
+def _width(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes in a row."""
+    if isinstance(kind, StructType):
+        content = " + ".join(_width(f"{value}.{quoted(f.name)}", f.dataType) for f in kind)
+    elif isinstance(kind, ArrayType):
+        content = f"aggregate({value}, 0L, (n, item) -> n + {_width('item', kind.elementType)})"
+    elif isinstance(kind, (NumericType, BooleanType, DateType, TimestampType)):
+        return str(FIELD_BYTES)
+    else:
+        content = f"octet_length(string({value}))"
+    return f"({FIELD_BYTES}L + coalesce({content or 0}, 0))"
 
 
 def _store(rows: DataFrame, spark: SparkSession, folder: Location) -> DataFrame:
     path = f"{folder}/rows"
-    rows.write.options(**TRUE_SIZE_OPTIONS).parquet(path)
+    rows.write.options(**STORE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
