@@ -3,8 +3,9 @@
 Every value is made up: it is a hash of the row's number, cut to the shape of its kind.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.llm.secret_scan import DICTIONARY, HARMLESS_WORDS, PLACEHOLDER_WORDS, SECRET_WORDS
 
@@ -89,40 +90,43 @@ CASES = (
 
 def starter_findings(spark: SparkSession, count: int = 4200, seed: int = 0) -> DataFrame:
     """``count`` findings in the form that ``fit_filter`` takes; each seed gives other values."""
-    case = F.col("id") % len(CASES)
 
-    def choose(part: int) -> Column:
-        options = [_pick(F.array(*map(F.expr, shapes[part])), f"part {part}") for shapes in CASES]
-        return F.coalesce(*(F.when(case == number, pick) for number, pick in enumerate(options)))
+    def by_case(name: str, shapes: Sequence[Sequence[str]]) -> str:
+        branches = (f"WHEN {case} THEN {_pick(name, own)}" for case, own in enumerate(shapes))
+        return f"CASE id % {len(CASES)} {' '.join(branches)} END AS {name}"
 
+    values, befores, paths, verdicts = zip(*CASES)
     numbers = spark.range(seed * count, (seed + 1) * count, numPartitions=1)
-    return _material(numbers).select(
-        choose(0).alias("value"),
-        choose(1).alias("before"),
-        F.expr("' ' || other || ' ' || prose AS after"),
-        choose(2).alias("path"),
-        F.lit([is_secret for *_, is_secret in CASES])[case].alias("is_secret"),
+    return _material(numbers).selectExpr(
+        by_case("value", values),
+        by_case("before", befores),
+        "' ' || other || ' ' || prose AS after",
+        by_case("path", paths),
+        f"array{verdicts}[id % {len(CASES)}] AS is_secret",
     )
 
 
-def _pick(options: Column, purpose: str) -> Column:
-    return options[F.pmod(F.xxhash64("id", F.lit(purpose)), F.size(options))]
+def _pick(purpose: str, options: Sequence[str]) -> str:
+    """SQL for one of the string expressions, drawn for this purpose from the row's number."""
+    return f"elt(1 + pmod(hash(id, '{purpose}'), {len(options)}), {', '.join(options)})"
 
 
 def _material(numbers: DataFrame) -> DataFrame:
     """Random strings over several alphabets, a few words, and a number ``n`` from 0 to 19."""
     lists = {
-        "n": list(range(20)),
-        "word": DICTIONARY,
+        "word": [word for word in DICTIONARY if word not in SECRET_WORDS],
         "other": DICTIONARY,
         "cue": SECRET_WORDS,
         "harmless": HARMLESS_WORDS,
         "filler": PLACEHOLDER_WORDS,
     }
-    lists["word"] = [word for word in DICTIONARY if word not in SECRET_WORDS]
-    drawn = {name: _pick(F.expr(f"array{tuple(words)}"), name) for name, words in lists.items()}
-    return numbers.withColumns(drawn).selectExpr(
-        "*",
+    return numbers.selectExpr(
+        "id",
+        "pmod(hash(id), 20) AS n",
+        *(
+            f"array{tuple(words)}[pmod(hash(id, '{name}'), {len(words)})] AS {name}"
+            for name, words in lists.items()
+        ),
         "sha2(string(id), 512) AS hex",
         "left(base64(unhex(hex)), 76) AS encoded",
         "translate(encoded, '+/', '') AS mixed",

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.forest import Forest
-from tracklake.llm.frames import let, named, pack, running_totals, unpack
+from tracklake.llm.frames import bounded_sample, let, named, pack, running_totals, unpack
+from tracklake.scratch import staged
 
 # Words that announce a credential, and words that announce a harmless random-looking string.
 SECRET_WORDS = "password passwd passphrase pwd secret token key bearer credential auth".split()
