@@ -119,8 +119,9 @@ class ImpactIndex:
         A row is out once its upper bound lies below the lower bounds of ``k`` others. A query
         stops early only when that is proven for all rows but a few.
         """
-        lengths = np.linalg.norm(vectors.astype(float), axis=1)
-        weights = np.ascontiguousarray(vectors.T / np.maximum(lengths, 1), np.float32)
+        lengths = np.maximum(np.linalg.norm(vectors.astype(float), axis=1), 1)
+        weights = np.ascontiguousarray(vectors.T / lengths, np.float32)
+        edges = (2.0**62 / lengths).astype(np.float32)
         totals = np.where(self.ids[:, None] == ids, np.float32("-inf"), np.float32(0))
         running = np.arange(len(ids))
         kth = max(len(self.ids) - k, 0)
@@ -129,7 +130,10 @@ class ImpactIndex:
                 totals[rows] += impact * weights[dimension]
             by_query = np.ascontiguousarray(totals.T)
             floor = np.partition(by_query - slack, kth, axis=1)[:, kth, None]
-            possible = by_query + slack >= np.maximum(floor, np.finfo(np.float32).min)
+            # Scores beyond 64 bits tie, so no bound out there rules anything out.
+            edge = edges[running, None]
+            floor = np.where(floor > -edge, np.minimum(floor, edge), np.finfo(np.float32).min)
+            possible = by_query + slack >= floor
             proven = (possible.sum(axis=1) <= RESCORED_PER_RESULT * k) | (tier == len(self.tiers))
             if proven.any():
                 query, row = np.nonzero(possible[proven])
