@@ -49,7 +49,6 @@ STAND_INS = (
     "word || other",
     "word",
     "filler || left(digits, n % 4)",
-    "left(letters, 6 + n % 8)",
 )
 NAMES = (
     "word || initcap(other) || initcap(cue) || left(digits, n % 4)",
@@ -59,7 +58,8 @@ NAMES = (
     "left(letters, 2 + n % 9) || initcap(right(letters, 14))",
     "upper(left(letters, 16 + n % 12))",
 )
-NUMBERS = ("left(digits, 16 + n % 6)",)
+NUMBERS = ("left(digits, 6 + n)",)
+UNKNOWN_WORDS = ("left(letters, 6 + n % 12)", "initcap(left(letters, 6 + n % 8)) || left('.', n % 2)")
 
 # Shapes of the text before a value.
 ASSIGNED = (
@@ -67,9 +67,11 @@ ASSIGNED = (
     "prose || cue || ' = \"'",
     "prose || upper(word || '_' || cue) || '='",
     "prose || '\"' || word || initcap(cue) || '\": \"'",
-    "prose || initcap(cue) || ': '",
+    "prose || word || '://' || other || ':'",
 )
-ANNOUNCED = (*ASSIGNED, "prose || cue || ' '", "prose || cue || ' is '")
+LABELLED = ("prose || initcap(cue) || ': '",)
+MENTIONED = ("prose || cue || ' '", "prose || cue || ' is '")
+ANNOUNCED = (*ASSIGNED, *LABELLED, *MENTIONED)
 UNREMARKABLE = ("prose", "prose || word || '='", "prose || harmless || ' '", "harmless || ': '", "''")
 
 SAMPLE_PATHS = ("'tests/' || word || '.py'", "'docs/' || word || '.md'", "'examples/' || word")
@@ -80,8 +82,10 @@ ALL_PATHS = (*SAMPLE_PATHS, *LIVE_PATHS)
 CASES = (
     (ISSUED, (*ANNOUNCED, *UNREMARKABLE), ALL_PATHS, True),
     (RANDOM, ANNOUNCED, ALL_PATHS, True),
-    (PASSWORDS, ASSIGNED, LIVE_PATHS, True),
-    (PASSWORDS, ASSIGNED, SAMPLE_PATHS, False),
+    (PASSWORDS, (*ASSIGNED, *LABELLED), LIVE_PATHS, True),
+    ((*UNKNOWN_WORDS, *NUMBERS), ASSIGNED, LIVE_PATHS, True),
+    ((*PASSWORDS, *UNKNOWN_WORDS), ASSIGNED, SAMPLE_PATHS, False),
+    (UNKNOWN_WORDS, (*LABELLED, *MENTIONED), ALL_PATHS, False),
     ((*RANDOM, *NUMBERS), UNREMARKABLE, ALL_PATHS, False),
     (STAND_INS, ANNOUNCED, ALL_PATHS, False),
     (NAMES, (*ASSIGNED, *UNREMARKABLE), ALL_PATHS, False),

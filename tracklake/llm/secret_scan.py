@@ -84,7 +84,8 @@ def features(value: Column, before: Column, after: Column, path: Column) -> Colu
         value.rlike(r"^[$<{\[%*]|[(\[]"),
         path.rlike(SAMPLE_PATH),
         path.rlike(SETTINGS_PATH),
-        before.rlike(rf"{_SECRET_WORD}[^A-Za-z0-9]*\z"),
+        before.rlike(rf"(?:{_SECRET_WORD}[^A-Za-z0-9]*|://[^\s:/]+:)\z"),
+        before.rlike(r"""(?:=\s*|[:"'])\z"""),
         before.rlike(rf"{_SECRET_WORD}\w*(?:\W+\w+){{0,2}}\W*\z"),
         before.rlike(rf"(?<![A-Za-z]){any_of(HARMLESS_WORDS)}\d*(?:\W+\w+)?\W*\z"),
         after.rlike(rf"^\W*(?:\w+\W+){{0,3}}{_SECRET_WORD}"),
