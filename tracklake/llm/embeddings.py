@@ -29,7 +29,7 @@ from tracklake.llm.vector_graph import (
 from tracklake.operators.joins import in_all_tasks, lookup
 from tracklake.scratch import IterationState, broadcast_if_small, materialize, staged
 
-SAMPLE_PER_CLUSTER = 16
+SAMPLE_PER_CENTRE = 16
 CLUSTER_ROUNDS = 6
 ROWS_AT_ONCE = 1024
 # The search also expands points this far below the threshold, as they may lead back into range.
@@ -41,13 +41,14 @@ TALLIES = "node long, root long, n_nodes long, n_links long"
 class GraphSettings:
     """The shape of the index and how it is audited.
 
-    Centres are fitted on at most ``SAMPLE_PER_CLUSTER * max_clusters`` vectors; every vector is
-    indexed. ``audit_rows`` vectors are compared with all others by brute force. While their recall
-    is under ``target_recall``, ``overlap`` and ``beam`` are doubled, up to ``widenings`` times.
+    A cluster is a centre plus an offset. There are at most ``max_centres`` of either, fitted on
+    at most ``SAMPLE_PER_CENTRE`` times as many vectors; every vector is indexed. ``audit_rows``
+    vectors are compared with all others by brute force. While their recall is under
+    ``target_recall``, ``overlap`` and ``beam`` are doubled, up to ``widenings`` times.
     """
 
     shard_size: int = 1024
-    max_clusters: int = 4096
+    max_centres: int = 4096
     overlap: int = 3
     degree: int = 16
     beam: int = 16
@@ -110,9 +111,9 @@ def _audited_tallies(
         return nodes.selectExpr("node", "node AS root", "0L AS n_nodes", "0L AS n_links"), 1.0
     state = IterationState()
     with staged(_true_neighbours(nodes, width, threshold, settings.audit_rows)) as truth:
-        centres = _fit_centres(nodes, count, width, threshold, settings)
+        centres, offsets = _fit_clusters(nodes, count, width, threshold, settings)
         for _ in range(settings.widenings + 1):
-            clusters = _nearest_clusters(centres, settings.overlap)
+            clusters = _nearest_clusters(centres, offsets, settings.overlap)
             with staged(nodes.drop("least").withColumn("clusters", clusters)) as members:
                 with staged(_shard_counts(members, settings.shard_size)) as shard_counts:
                     tallies = state.advance(_search(members, shard_counts, threshold, settings))
@@ -131,26 +132,56 @@ def _in_parts(points: np.ndarray) -> list[np.ndarray]:
     return np.array_split(points, len(points) // ROWS_AT_ONCE + 1)
 
 
-def _fit_centres(
+def _fit_clusters(
     nodes: DataFrame, count: int, width: int, threshold: float, settings: GraphSettings
-) -> np.ndarray:
-    """Cluster centres. Of those within linking range of each other, which would tear a group of
-    near copies apart, only the first is kept."""
-    wanted = min(math.ceil(count * settings.overlap / settings.shard_size), settings.max_clusters)
-    sample = bounded_sample(nodes, F.col("draw"), SAMPLE_PER_CLUSTER * wanted).select("vector")
-    points = _directions(sample.toArrow()["vector"], width)
-    centres = cluster_centres(points.astype(np.float32), wanted, CLUSTER_ROUNDS)
-    return centres[~np.tril(centres @ centres.T >= threshold, -1).any(axis=1)]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Centres, and offsets that all of them share, so that few of both give very many clusters.
 
-
-def _nearest_clusters(centres: np.ndarray, overlap: int) -> Column:
-    count = min(overlap, len(centres))
+    Centres, and the clusters of one centre, are a link's length apart or more. Closer ones would
+    tear a group of near copies into many clusters.
+    """
+    wanted = math.ceil(count * settings.overlap / settings.shard_size)
+    n_centres = min(wanted, settings.max_centres)
+    n_offsets = min(math.ceil(wanted / n_centres), settings.max_centres)
+    sample = bounded_sample(nodes, F.col("draw"), SAMPLE_PER_CENTRE * n_centres).select("vector")
+    points = _directions(sample.toArrow()["vector"], width).astype(np.float32)
+    centres = _apart(cluster_centres(points, n_centres, CLUSTER_ROUNDS), threshold)
+    reach = math.sqrt(2 - 2 * threshold)
+    rests = np.vstack([part - centres[(part @ centres.T).argmax(axis=1)] for part in _in_parts(points)])
+    rests = rests[np.linalg.norm(rests, axis=1) > reach]
+    offsets = np.zeros((1, width), np.float32)
+    if n_offsets > 1 and len(rests):
+        directions = _apart(cluster_centres(unit(rests), n_offsets - 1, CLUSTER_ROUNDS), 0.5)
+        offsets = np.vstack([offsets, reach * directions])
+    return centres, offsets
+
+
+def _apart(directions: np.ndarray, cosine: float) -> np.ndarray:
+    """The directions that have less than this cosine with all earlier ones."""
+    return directions[~np.tril(directions @ directions.T >= cosine, -1).any(axis=1)]
+
+
+def _nearest_clusters(centres: np.ndarray, offsets: np.ndarray, overlap: int) -> Column:
+    """The numbers of the ``overlap`` nearest clusters among those of a vector's nearest centres."""
+
+    def best(scores: np.ndarray) -> np.ndarray:
+        count = min(overlap, scores.shape[1])
+        return np.argpartition(-scores, count - 1)[:, :count]
+
+    def clusters(points: np.ndarray, crossed: np.ndarray) -> np.ndarray:
+        cosines = points @ centres.T
+        near = best(cosines)
+        closeness = np.take_along_axis(cosines, near, 1)[:, :, None] - crossed[near]
+        closeness += (points @ offsets.T)[:, None, :]
+        place, offset = np.divmod(best(closeness.reshape(len(points), -1)), len(offsets))
+        return np.take_along_axis(near, place, 1) * len(offsets) + offset
 
     @F.arrow_udf("array<long>")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        parts = _in_parts(_directions(vectors, centres.shape[1]))
-        best = [np.argpartition(-part @ centres.T, count - 1)[:, :count].copy() for part in parts]
-        return rows_to_lists(np.concatenate(best))
+    def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        crossed = centres @ offsets.T + (offsets**2).sum(axis=1) / 2
+        for vectors in batches:
+            for part in _in_parts(_directions(vectors, centres.shape[1]).astype(np.float32)):
+                yield rows_to_lists(clusters(part, crossed))
 
     return nearest("vector")
 
