@@ -14,6 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tracklake.llm.arrays import offsets_of, slices
+from tracklake.llm.frames import pack, unpack
 from tracklake.llm.viterbi import Memo, Segmenter
 
 SPACE_MARK = "▁"
@@ -83,6 +84,20 @@ def decode(rows: DataFrame, model: PieceModel, ids: str = "ids", text: str = "te
     return rows.withColumn(text, piece_text(F.col(ids)))
 
 
+def tokenize(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
+    """Add each text's ``ids``, ``n_ids``, and whether decoding gives the text back, ``round_trip``.
+
+    A null text has null ids and round-trips. Results replace columns of their names.
+    """
+    checked = decode(encode(pack(docs, text=F.col(text)), model), model, text="decoded")
+    return unpack(
+        checked,
+        ids=F.col("ids"),
+        n_ids=F.array_size("ids").cast("long"),
+        round_trip=F.expr("decoded <=> text"),
+    )
+
+
 class _Encoder:
     """Encodes the batches of one task.
 

@@ -52,11 +52,8 @@ def secret_filter(spark: SparkSession) -> Forest:
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The piece ids of every document, and whether decoding them gives its text back."""
-    model = piece_model()
-    encoded = pieces.encode(read_documents(spark, data_dir).select("doc_id", "text"), model)
-    return pieces.decode(encoded, model, text="decoded").selectExpr(
-        "doc_id", "ids", "bigint(array_size(ids)) AS n_ids", "decoded <=> text AS round_trip"
-    )
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return pieces.tokenize(docs, piece_model()).drop("text")
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:

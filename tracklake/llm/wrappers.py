@@ -164,7 +164,7 @@ def match(slot: Slot, node: Node) -> tuple[int, dict[int, tuple]]:
 
 
 def _cohorts(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[dict]]:
-    """The pages of each cohort. Repeated rows, which hash alike, are cut off at ``limit``."""
+    """The pages of each cohort. One that repeated rows swell beyond ``limit`` comes in parts."""
     parts = (p for b in batches for p in slices(b, pc.binary_length(b["html"]), BATCH_BYTES))
     pages = (page for part in parts for page in part.to_pylist())
     for (host, _), members in groupby(pages, itemgetter("host", "cohort")):
