@@ -40,9 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The piece ``ids`` of each row of the mix, in place of its text. A null text has null ids."""
-    encoded = pieces.encode(docs, queries.piece_model())
-    return encoded.withColumn("n_ids", F.array_size("ids").cast("long")).drop("text")
+    """Replace each text by its piece ids, checked by decoding them. A null text has null ids."""
+    return pieces.tokenize(docs, queries.piece_model()).drop("text")
 
 
 STAGES = [
