@@ -8,6 +8,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tracklake.sources.table import Table
+
 TABLES = (
     "landing_files",
     "bronze_playlists",
@@ -57,6 +59,11 @@ def whole_rows(rows: DataFrame) -> Counter:
     return Counter(map(repr, rows.collect()))
 
 
+def files_of(table: Table, partitions: list[str] | None = None) -> set[str]:
+    """The data files that a table, or some of its partitions, has now."""
+    return set(table.read(partitions).inputFiles())
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -34,10 +34,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def export_dir(name: str) -> str:
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(root, name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample export."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return export_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -67,7 +73,7 @@ def any_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture(params=["sf0.01", "sf0.1"])
 def learning_dir(request: pytest.FixtureRequest) -> str:
     """Each of the exports that are large enough to evaluate a model on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], request.param))
+    return export_dir(request.param)
 
 
 @pytest.fixture

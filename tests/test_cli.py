@@ -19,7 +19,7 @@ def keep_the_sessions_zone(spark):
 
 
 def test_two_days_from_landing_to_report(spark, lake, tmp_path):
-    land(lake, a=document("p", item("t"), item("u")))
+    land(lake, a=document("p", item("t"), item("u"), owner={"id": "ann"}))
     for time in ("2023-06-10T02:00Z", "2023-06-10T00:00-03:00"):
         main(["job", "daily", "--lake", lake.root, "--run-time", time, "--name", "cli"])
     assert bag(spark.table("cli_silver.tracks"), "partition_day") == {(DAY_1,): 2, (DAY_2,): 2}
@@ -32,9 +32,14 @@ def test_two_days_from_landing_to_report(spark, lake, tmp_path):
     counts = CurrentTable(spark, lake.path("current/track-counts")).read()
     assert bag(counts) == {("p", 4, DAY_2): 1}
 
+    main(["job", "compact-silver", "--lake", lake.root, "--target-bytes", "1000000"])
+    main(["job", "erase-accounts", "--lake", lake.root, "--accounts", "nobody", "ann"])
+    main(["stream", "track-counts", "--lake", lake.root])
+    assert CurrentTable(spark, lake.path("current/track-counts")).read().isEmpty()
+
 
 def test_every_command_gets_the_arguments_that_its_function_declares(lake):
-    call = Call("any", lake, TIME_1, lake.path("silver"))
+    call = Call("any", lake, TIME_1, lake.path("silver"), accounts=["someone"])
     JOBS["build-sketches"](call)
     for command in (*JOBS.values(), *REPORTS.values(), *STREAMS.values()):
         values = [argument(call) for argument in command.arguments]

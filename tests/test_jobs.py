@@ -1,8 +1,10 @@
 """What the jobs promise beyond their result rows: order of writes, side tables and reruns."""
 
 from collections import Counter
+from contextlib import suppress
 from dataclasses import replace
 from datetime import UTC, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -22,14 +24,19 @@ from tests.builders import (
     placement,
     silver_rows,
 )
-from tests.compare import bag, whole_rows
+from tests.compare import assert_matches_sql, bag, files_of, whole_rows
 from tests.messy_export import BATCHES, LEGACY
-from tracklake.errors import LakeError, MissingTableError, SchemaMismatchError
+from tracklake.errors import LakeError, MissingTableError, SchemaMismatchError, TableLockedError
 from tracklake.operators.merge import Matches
 from tracklake.plans import backfill, batches, daily, drills, ingest, maintenance, refresh
+from tracklake.plans.erasure import erase_accounts
+from tracklake.plans.queries import compact_silver
+from tracklake.plans.rejections import rejected_rows, resolve_rejected
+from tracklake.plans.sql import COMPACTED_ROWS
 from tracklake.quality.validation import validate_pending_tracks
 from tracklake.schemas import BRONZE, DAY, RUNS, SILVER
 from tracklake.sources.landing import read_folder
+from tracklake.sources.table import Table
 
 
 def flags(lake):
@@ -82,6 +89,13 @@ def test_a_migration_sets_aside_rows_without_id_and_can_be_repeated(lake):
     assert bag(ingest.unidentified_documents(lake.bronze).read(), "id") == {(None,): 1}
 
 
+def test_two_migrations_keep_both_sets_of_rows_without_id(lake):
+    for name in ("first", "second"):
+        ingest.migrate_legacy(frame(LEGACY, [{"name": name, DAY: DAY_1}]), lake.bronze)
+    kept = ingest.unidentified_documents(lake.bronze).read()
+    assert bag(kept, "name") == {("first",): 1, ("second",): 1}
+
+
 def test_a_refresh_updates_inserts_rejects_and_flags(lake):
     lake.silver.append(silver_rows(*(placement("p", t, popularity_track=0) for t in "aab")))
     lake.bronze.append(
@@ -93,28 +107,82 @@ def test_a_refresh_updates_inserts_rejects_and_flags(lake):
     )
     assert refresh.refresh_silver(lake.bronze, lake.silver, TIME_2) == Matches(1, 2)
     assert popularity(lake.silver) == {("a", 1): 2, ("b", 0): 1, ("c", 4): 2}
-    assert popularity(refresh.rejected_rows(lake.silver)) == {("b", 2): 1, ("b", 3): 1}
+    assert popularity(rejected_rows(lake.silver)) == {("b", 2): 1, ("b", 3): 1}
     assert flags(lake) == Counter([("p", TIME_2), ("without items", TIME_2), ("done", TIME_1)])
 
-    assert maintenance.resolve_rejected(lake.silver) == Matches(1, 0)
+    assert resolve_rejected(lake.silver) == Matches(1, 0)
     assert popularity(lake.silver) == {("a", 1): 2, ("b", 3): 1, ("c", 4): 2}
-    assert maintenance.resolve_rejected(lake.silver) == Matches()
+    assert resolve_rejected(lake.silver) == Matches()
+
+
+def test_resolving_never_undoes_a_later_refresh(lake):
+    lake.silver.append(silver_rows(*(placement("p", t, popularity_track=5) for t in "abc")))
+    twice = [item(track, value) for track in "abc" for value in (10, 11)]
+    for items in (twice, [item("a", 5), item("b", 2), item("b", 3)]):
+        lake.bronze.append(bronze_rows(document("p", *items)))
+        refresh.refresh_silver(lake.bronze, lake.silver, TIME_1)
+    resolve_rejected(lake.silver)
+    assert popularity(lake.silver) == Counter([("a", 5), ("b", 3), ("c", 11)])
+
+
+def test_a_finished_day_is_opened_only_after_it_has_changed(lake):
+    lake.bronze.append(bronze_rows(document("p", item("a"))))
+    refresh.refresh_silver(lake.bronze, lake.silver, TIME_1)
+    # The damage is made up for the test: opening this day would fail.
+    (path,) = Path(lake.path("bronze")).glob("*/*.parquet")
+    path.write_bytes(bytes(len(sound := path.read_bytes())))
+    lake.bronze.append(bronze_rows(document("p", item("b"), partition_day=DAY_2)))
+    refresh.refresh_silver(lake.bronze, lake.silver, TIME_2)
+
+    path.write_bytes(sound)
+    late = bronze_rows(document("q", item("c")))
+    late.write.partitionBy(DAY).mode("append").parquet(lake.path("bronze"))
+    refresh.refresh_silver(lake.bronze, lake.silver, TIME_2)
+    assert bag(lake.silver.read(), "id_track") == Counter(zip("abc"))
+
+
+def test_an_ingest_at_any_point_of_a_refresh_is_kept_or_refused(spark, lake):
+    attempts, accepted = [], []
+
+    def try_to_ingest():
+        attempts.append(name := f"late {len(attempts)}")
+        with suppress(TableLockedError):
+            lake.bronze.append(bronze_rows(document(name, item(None))))
+            accepted.append(name)
+
+    class BusyTable(Table):
+        def read(self, *arguments):
+            rows = super().read(*arguments)
+            try_to_ingest()
+            return rows
+
+        def versions(self):
+            versions = super().versions()
+            try_to_ingest()
+            return versions
+
+    try_to_ingest()
+    refresh.refresh_silver(BusyTable(spark, lake.path("bronze")), lake.silver, TIME_1)
+    refresh.refresh_silver(lake.bronze, lake.silver, TIME_2)
+    assert 1 < len(accepted) < len(attempts)
+    assert bag(lake.bronze.read().where("datesilver IS NOT NULL"), "id") == Counter(zip(accepted))
+    assert bag(lake.silver.read(), "id_playlist") == Counter(zip(accepted))
 
 
 def test_a_refresh_without_pending_items_writes_nothing(lake):
     lake.bronze.append(bronze_rows(document("p"), document("done", item("t"), datesilver=TIME_1)))
-    before = lake.bronze.files()
+    before = files_of(lake.bronze)
     assert refresh.refresh_silver(lake.bronze, lake.silver, TIME_2) is None
-    assert lake.bronze.files() == before and not lake.silver.files()
+    assert files_of(lake.bronze) == before and not files_of(lake.silver)
 
 
 def test_a_refresh_leaves_the_files_of_finished_days(lake):
     done = document("done", item("a"), datesilver=TIME_1)
     lake.bronze.append(bronze_rows(done, document("p", item("b"), partition_day=DAY_2)))
     lake.silver.append(silver_rows(placement("done", "a")))
-    before = lake.bronze.files([DAY_1]), lake.silver.files([DAY_1])
+    before = files_of(lake.bronze, [DAY_1]), files_of(lake.silver, [DAY_1])
     refresh.refresh_silver(lake.bronze, lake.silver, TIME_2)
-    assert (lake.bronze.files([DAY_1]), lake.silver.files([DAY_1])) == before
+    assert (files_of(lake.bronze, [DAY_1]), files_of(lake.silver, [DAY_1])) == before
 
 
 @pytest.mark.parametrize("failing", ["silver", "bronze"])
@@ -147,7 +215,7 @@ def test_the_daily_run_does_not_refresh_after_a_failed_ingest(lake, tmp_path):
     without_landing.silver.create(SILVER)
     with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
         daily.daily_run(without_landing, TIME_1)
-    assert not without_landing.silver.files()
+    assert not files_of(without_landing.silver)
 
 
 def test_a_bootstrap_replaces_rows_and_schemas_and_can_be_repeated(spark, lake):
@@ -199,11 +267,11 @@ def test_a_batch_is_refused_by_what_is_stored_at_its_turn(lake):
 
 def test_a_rebuild_empties_days_without_items_and_keeps_days_that_bronze_lacks(lake):
     lake.silver.append(silver_rows(*(placement("p", "old", day) for day in (DAY_1, DAY_2, DAY_3))))
-    older = lake.silver.files([DAY_3])
+    older = files_of(lake.silver, [DAY_3])
     bronze = bronze_rows(document("p", item("new")), document("p", partition_day=DAY_2))
     maintenance.rebuild_silver(bronze, lake.silver)
     assert bag(lake.silver.read(), DAY, "id_track") == Counter([(DAY_1, "new"), (DAY_3, "old")])
-    assert lake.silver.files([DAY_3]) == older
+    assert files_of(lake.silver, [DAY_3]) == older
 
 
 def test_deduplication_stores_whole_rows_and_skips_clean_days(lake):
@@ -215,10 +283,10 @@ def test_deduplication_stores_whole_rows_and_skips_clean_days(lake):
     ]
     lesser = [placement("p", "a", popularity_track=1, name_track="worse"), placement("p", "a")]
     lake.silver.append(silver_rows(*kept, *lesser, kept[1]))
-    clean = lake.silver.files([DAY_2])
+    clean = files_of(lake.silver, [DAY_2])
     assert bag(maintenance.dedupe_silver(lake.silver), "copies") == {(3,): 1, (2,): 1, (1,): 2}
     assert whole_rows(lake.silver.read()) == whole_rows(silver_rows(*kept))
-    assert lake.silver.files([DAY_2]) == clean
+    assert files_of(lake.silver, [DAY_2]) == clean
 
 
 def test_compaction_keeps_the_rows_in_fewer_files(lake):
@@ -226,10 +294,52 @@ def test_compaction_keeps_the_rows_in_fewer_files(lake):
         lake.silver.append(silver_rows(placement("p", track, day)))
     before = whole_rows(lake.silver.read())
     assert maintenance.compact(lake.silver) == [DAY_1]
-    assert len(lake.silver.files()) == 2
+    assert len(files_of(lake.silver)) == 2
     assert whole_rows(lake.silver.read()) == before
 
 
+def test_compaction_stays_within_the_allowance_and_a_failure_changes_nothing(spark, lake):
+    lake.silver.append(silver_rows(*(placement("p", f"t{n}") for n in range(60))).repartition(9))
+    before, size = whole_rows(lake.silver.read()), maintenance.stored_files(lake.silver).first().bytes
+    with pytest.raises(PySparkException):
+        maintenance.compact(drills.InterruptedTable(spark, lake.silver.path))
+    assert maintenance.compact(lake.silver, size // 9) == []
+    assert maintenance.compact(lake.silver, size // 3 + 1) == [DAY_1]
+    assert len(files_of(lake.silver)) <= 3 and whole_rows(lake.silver.read()) == before
+
+
+def test_compacting_an_export(spark, any_dir):
+    rows = compact_silver(spark, any_dir)
+    assert_matches_sql(rows.drop("files_before", "files_after"), any_dir, COMPACTED_ROWS)
+    assert rows.where("files_after != 1 OR files_before < 1").isEmpty()
+
+
+@pytest.mark.parametrize("legacy_layout", [DAY, None])
+def test_an_erasure_that_fails_midway_is_completed_by_its_rerun(spark, lake, legacy_layout):
+    added = [item("t") | {"added_by": {"id": account}} for account in ("ann", "bob")]
+    others = [document("shared", *added, None, datesilver=TIME_1), {"id": None}]
+    owned = [document(name, owner={"id": "ann"}, partition_day=DAY_2) for name in ("own", None)]
+    lake.bronze.append(bronze_rows(*owned, *others))
+    lake.silver.append(silver_rows(placement("own", "t", DAY_3), placement(None, "t")))
+    old = [document(name, owner={"id": "bob"}, partition_day=DAY_1) for name in ("own", "kept")]
+    legacy = lake.table("legacy", legacy_layout).overwrite(frame(LEGACY, old))
+    ingest.migrate_legacy(frame(LEGACY, owned[1:]), lake.bronze)
+
+    failing = drills.InterruptedTable(spark, legacy.path, legacy_layout)
+    with pytest.raises(PySparkException):
+        erase_accounts(lake.bronze, failing, lake.silver, ["ann"])
+    erase_accounts(lake.bronze, legacy, lake.silver, ["ann"])
+    added[0]["added_by"] = None
+    assert whole_rows(lake.bronze.read()) == whole_rows(bronze_rows(*others))
+    assert bag(legacy.read(), "id") == {("kept",): 1}
+    assert bag(lake.silver.read(), "id_playlist") == {(None,): 1}
+    assert ingest.unidentified_documents(lake.bronze).read().isEmpty()
+
+    before = [*map(files_of, (lake.bronze, legacy, lake.silver))]
+    erase_accounts(lake.bronze, legacy, lake.silver, ["ann"])
+    assert [*map(files_of, (lake.bronze, legacy, lake.silver))] == before
+
+
 def test_items_that_would_break_the_merge_are_quarantined(lake):
     bronze = bronze_rows(document("p", item("a"), item("b"), item("b"), None, file_name="source"))
     quarantine = lake.table("quarantine")

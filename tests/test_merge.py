@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from tests.builders import DAY_1, DAY_2, DAY_3, frame
-from tests.compare import bag
+from tests.compare import bag, files_of
 from tracklake import scratch
 from tracklake.errors import AmbiguousMatchError
 from tracklake.operators import merge
@@ -28,12 +28,12 @@ def test_insert_new_equals_a_row_by_row_merge(stored, seed):
     chance = random.Random(seed)
     old, new = random_rows(chance, [DAY_1, DAY_2]), random_rows(chance, [DAY_2, DAY_3])
     table = stored(old)
-    old_files = table.files()
+    old_files = files_of(table)
     merge.insert_new(table, frame(SCHEMA, new), KEY)
 
     held = {row[:2] for row in old if row[0] is not None}
     assert bag(table.read()) == Counter(old + [row for row in new if row[:2] not in held])
-    assert table.files() > old_files
+    assert files_of(table) > old_files
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, scratch.BROADCAST_BYTES])
@@ -59,10 +59,10 @@ def test_upsert_equals_a_row_by_row_merge(stored, monkeypatch, seed, broadcast_b
 
 def test_upsert_rewrites_only_partitions_in_which_a_row_is_matched(stored):
     table = stored([("a", DAY_1, 1), ("a", DAY_2, 1)])
-    only_gaining = table.files([DAY_2])
+    only_gaining = files_of(table, [DAY_2])
     merge.upsert(table, frame(SCHEMA, [("a", DAY_1, 2), ("b", DAY_2, 2)]), KEY)
     assert bag(table.read()) == Counter([("a", DAY_1, 2), ("a", DAY_2, 1), ("b", DAY_2, 2)])
-    assert table.files([DAY_2]) > only_gaining
+    assert files_of(table, [DAY_2]) > only_gaining
 
 
 def test_an_ambiguous_upsert_is_refused_by_default(stored):

@@ -9,12 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import DAY_1, TIME_1, bronze_rows, document, frame, item, land
+from tests.builders import DAY_1, DAY_2, TIME_1, TIME_2, bronze_rows, document, frame, item, land
 from tests.compare import assert_matches_sql, bag
 from tracklake.errors import LakeError
 from tracklake.functions.documents import item_count
 from tracklake.functions.keys import all_present
 from tracklake.plans.ingest import unidentified_documents
+from tracklake.plans.refresh import flag_processed, read_backlog, refresh_silver
+from tracklake.quality.status import tracks_per_playlist
 from tracklake.schemas import DAY, SILVER_KEY, SILVER_SCALARS
 from tracklake.sources.export import BATCHES_TABLE, BRONZE_TABLE, FILES_TABLE, SILVER_TABLE, Export
 from tracklake.sources.landing import read_documents, stream_folder
@@ -28,13 +30,13 @@ PIECES = 3
 class CrashingSchedule(Schedule):
     """Fails when a batch has been written but is not yet recorded as done."""
 
-    def for_each_batch(self, stream, handle):
+    def for_each_batch(self, stream, handle, **options):
         def handle_and_crash(batch, batch_id):
             handle(batch, batch_id)
             raise ConnectionError("crash made up for the test")
 
         with pytest.raises(StreamingQueryException, match="made up"):
-            super().for_each_batch(stream, handle_and_crash).awaitTermination()
+            super().for_each_batch(stream, handle_and_crash, **options).awaitTermination()
         return super().for_each_batch(stream, handle)
 
 
@@ -107,6 +109,53 @@ def test_an_earlier_export_that_is_moved_in_late_takes_its_place(spark, lake):
     assert stored == Counter([(DAY_1, "first"), ("20220609", "10:30")])
 
 
+def test_chained_streams_double_no_row_when_a_late_export_rewrites_the_day(spark, lake):
+    arrivals = [
+        (0, {"a": document("p", item("t"), item("old")), "b": document("q", item("t"), item("t"))}),
+        (1, {"late": document("p", item("t"), item("new"))}),
+        (0, {"c": document("r", item(None))}),
+    ]
+    for age, contents in arrivals:
+        land(lake, TIME_1 - timedelta(hours=age), **contents)
+        files = stream_folder(spark, lake.landing, BATCH_BYTES)
+        loads.ingest_bronze(files, lake.bronze, Schedule(lake.path("ingest"))).awaitTermination()
+        schedule = (CrashingSchedule if age else Schedule)(lake.path("refresh"))
+        loads.refresh_silver(lake.bronze.stream(1), lake.silver, schedule).awaitTermination()
+    expected = [("p", "t"), ("p", "new"), ("q", "t"), ("q", "t"), ("r", None)]
+    assert bag(lake.silver.read(), "id_playlist", "id_track") == Counter(expected)
+    with pytest.raises(LakeError, match="another checkpoint"):
+        loads.refresh_silver(lake.bronze.stream(1), lake.silver, Schedule(lake.path("anew")))
+
+
+def test_flagging_bronze_neither_loses_nor_doubles_streamed_rows(lake):
+    lake.bronze.append(bronze_rows(document(None, item("skipped"), datesilver=TIME_1)))
+    for track in "ab":
+        lake.bronze.append(bronze_rows(document(None, item(track)), document(track, item(track))))
+        schedule = Schedule(lake.path("progress"))
+        loads.refresh_silver(lake.bronze.stream(BATCH_BYTES), lake.silver, schedule).awaitTermination()
+        flag_processed(read_backlog(lake.bronze), lake.bronze, TIME_2)
+    assert bag(lake.silver.read(), "id_track") == {("a",): 2, ("b",): 2}
+
+
+def test_streamed_counts_follow_refreshes_that_rewrite_a_day(spark, lake):
+    counts = CurrentTable(spark, lake.path("counts"))
+    first = [document("p", item("t")), document(None, None), document("p", None, partition_day=DAY_2)]
+    for documents, kind in ((first, Schedule), ([document("p", item("t", 9), None)], CrashingSchedule)):
+        lake.bronze.append(bronze_rows(*documents))
+        refresh_silver(lake.bronze, lake.silver, TIME_1)
+        rows, schedule = lake.silver.stream(BATCH_BYTES), kind(lake.path("progress"))
+        aggregates.tracks_per_playlist(rows, counts, schedule).awaitTermination()
+        assert bag(counts.read().drop("last_day")) == bag(tracks_per_playlist(lake.silver.read()))
+
+
+def test_side_rows_outlast_a_new_checkpoint(spark, lake):
+    for name in ("first", "second"):
+        land(lake, a=document(None, name=name))
+        files = stream_folder(spark, lake.landing, BATCH_BYTES)
+        loads.ingest_bronze(files, lake.bronze, Schedule(lake.path(name))).awaitTermination()
+    assert bag(unidentified_documents(lake.bronze).read(), "name") == {("first",): 1, ("second",): 1}
+
+
 def test_copies_of_a_row_are_thinned_before_the_shuffle(spark, lake):
     copies = spark.range(90_000).selectExpr("IF(id % 3 = 0, NULL, id % 7) AS value")
     stream = lake.table("copies", None).overwrite(copies).stream(BATCH_BYTES)

@@ -1,5 +1,6 @@
 import shutil
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -7,17 +8,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.builders import DAY_1, DAY_2, frame, placement, silver_rows
-from tests.compare import bag
-from tracklake.errors import (
-    LakeError,
-    MissingTableError,
-    OverlappingWriteError,
-    SchemaMismatchError,
-)
+from tests.compare import bag, files_of
+from tracklake.errors import LakeError, MissingTableError, SchemaMismatchError, TableLockedError
 from tracklake.plans.drills import InterruptedTable
 from tracklake.plans.evolution import append_evolving
 from tracklake.schemas import DAY, SILVER
-from tracklake.sources.table import Table
+from tracklake.session import default_settings
+from tracklake.sources.table import LOCK_WAIT_SETTING, Table
 
 
 @pytest.fixture
@@ -41,10 +38,10 @@ def test_a_folder_written_by_plain_spark_is_a_table_with_text_days(lake):
 
 
 def test_replacing_one_partition_leaves_the_files_of_others(silver):
-    untouched = silver.files([DAY_1])
+    untouched = files_of(silver, [DAY_1])
     silver.replace_partitions(silver.read([DAY_2]).union(silver_rows(placement("p", "c", DAY_2))))
     assert tracks(silver.read()) == ["a", "b", "c"]
-    assert silver.files([DAY_1]) == untouched
+    assert files_of(silver, [DAY_1]) == untouched
 
 
 def test_a_cleared_table_keeps_its_schema_and_takes_new_rows(silver):
@@ -57,28 +54,27 @@ def test_a_cleared_table_keeps_its_schema_and_takes_new_rows(silver):
 
 
 def test_evolving_adds_columns_at_any_depth_without_a_rewrite(silver):
-    old_files = silver.files()
+    old_files = files_of(silver)
     schema = f"id_track string, label string, external_urls struct<app: string>, {DAY} string"
     append_evolving(frame(schema, [("c", "Indie", {"app": "link"}, DAY_1)]), silver)
     found = bag(silver.read(), "id_playlist", "id_track", "label", "external_urls.app")
     old = [("p", track, None, None) for track in "ab"]
     assert found == Counter([*old, (None, "c", "Indie", "link")])
-    assert silver.files() > old_files
+    assert files_of(silver) > old_files
 
 
 @pytest.mark.parametrize("column", ["duration_ms string", "external_urls struct<web: bigint>"])
 def test_a_clashing_type_is_refused_before_anything_changes(silver, column):
-    before = silver.files(), silver.schema()
+    before = files_of(silver), silver.schema()
     rows = frame(f"partition_day string, label string, {column}", [(DAY_1,)])
     with pytest.raises(SchemaMismatchError, match=column.split()[0]):
         append_evolving(rows, silver)
-    assert (silver.files(), silver.schema()) == before
+    assert (files_of(silver), silver.schema()) == before
 
 
-def test_a_table_is_not_overwritten_from_itself(silver):
-    with pytest.raises(LakeError, match="read from it"):
-        silver.overwrite(silver.read().where("id_track = 'a'"))
-    assert tracks(silver.read()) == ["a", "b"]
+def test_a_table_can_be_overwritten_from_itself(silver):
+    silver.overwrite(silver.read().where("id_track = 'a'"))
+    assert tracks(silver.read()) == ["a"]
 
 
 @pytest.mark.parametrize("name", ["export.json", ".hidden"])
@@ -90,21 +86,31 @@ def test_a_folder_with_other_content_is_not_overwritten(lake, name):
     assert precious.exists()
 
 
-@pytest.mark.parametrize("write", [InterruptedTable.append, InterruptedTable.replace_partitions])
-def test_a_failed_write_shows_nothing(spark, silver, write):
+@pytest.mark.parametrize("write", [Table.append, Table.replace_partitions, Table.overwrite])
+def test_a_failed_write_shows_nothing(spark, lake, silver, write):
+    before = set(Path(lake.root).iterdir())
     with pytest.raises(PySparkException):
         write(InterruptedTable(spark, silver.path), silver_rows(placement("p", "c")))
-    assert tracks(silver.read()) == ["a", "b"]
+    assert tracks(silver.read()) == ["a", "b"] and silver.read().columns == SILVER.names
+    assert set(Path(lake.root).iterdir()) == before
 
 
-def test_a_write_that_another_overtakes_is_reported(spark, silver):
-    class OvertakenTable(Table):
-        def writer(self, rows):
+def test_a_second_writer_is_refused_before_it_writes(silver):
+    with silver.locked() as holder:
+        with pytest.raises(TableLockedError):
             silver.append(silver_rows(placement("p", "meanwhile")))
-            return super().writer(rows)
+        holder.append(silver_rows(placement("p", "c")))
+    assert tracks(silver.read()) == ["a", "b", "c"]
+
 
-    with pytest.raises(OverlappingWriteError):
-        OvertakenTable(spark, silver.path).replace_partitions(silver.read([DAY_1]))
+def test_a_second_writer_can_wait_for_its_turn(spark, silver):
+    late = silver_rows(placement("p", "c"))
+    with default_settings(spark, {LOCK_WAIT_SETTING: "120"}), ThreadPoolExecutor() as pool:
+        with silver.locked() as holder:
+            waiting = pool.submit(silver.append, late)
+            holder.replace_partitions(holder.read([DAY_1]))
+        waiting.result()
+    assert tracks(silver.read()) == ["a", "b", "c"]
 
 
 def test_the_leftovers_of_a_killed_write_are_never_published(lake, silver):
@@ -116,11 +122,11 @@ def test_the_leftovers_of_a_killed_write_are_never_published(lake, silver):
 
 
 def test_the_catalog_follows_the_folder_without_touching_its_data(spark, lake, silver):
-    named, files = replace(lake, name="followed"), silver.files()
+    named, files = replace(lake, name="followed"), files_of(silver)
     named.register("silver")
     named.register("silver")
     assert tracks(spark.table("followed_silver.tracks")) == ["a", "b"]
-    assert silver.files() == files
+    assert files_of(silver) == files
 
     newer = frame("id_track string, label string, partition_day string", [("c", "x", "20230611")])
     append_evolving(newer, silver)

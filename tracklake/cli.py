@@ -19,6 +19,12 @@ OWN_OPTION = {
     "report": ("--output", "a new folder for all rows (default: show the first)"),
     "stream": ("--interval", "such as '5 minutes' (default: catch up, then stop)"),
 }
+FILE_SIZE = ("--target-bytes", {"type": int, "help": "the size of a full file (default: 128 MiB)"})
+COMMAND_OPTION = {
+    "compact-bronze": FILE_SIZE,
+    "compact-silver": FILE_SIZE,
+    "erase-accounts": ("--accounts", {"nargs": "+", "help": "the ids of the accounts to erase"}),
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -33,6 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     parser = argparse.ArgumentParser(prog="tracklake", description=__doc__)
     parser.set_defaults(name=None, output=None, interval=None)
+    parser.set_defaults(accounts=(), target_bytes=Call.target_bytes)
     kinds = parser.add_subparsers(dest="kind", required=True)
     for kind, (purpose, commands) in KINDS.items():
         kind_parser = kinds.add_parser(kind, help=purpose)
@@ -42,6 +49,9 @@ def build_parser() -> argparse.ArgumentParser:
             choice = choices.add_parser(name, parents=[shared], help=command.summary)
             choice.description = command.function.__doc__
             choice.add_argument(option, help=explanation)
+            if name in COMMAND_OPTION:
+                flag, details = COMMAND_OPTION[name]
+                choice.add_argument(flag, default=argparse.SUPPRESS, **details)
             choice.set_defaults(command=command)
     return parser
 
@@ -52,7 +62,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tracklake").setLevel(logging.INFO)
     spark = session_builder(f"tracklake {options.kind} {options.choice}").getOrCreate()
     lake = Lake(spark, options.lake, options.name)
-    call = Call(options.choice, lake, options.run_time, options.input, options.interval)
+    details = options.input, options.interval, options.accounts, options.target_bytes
+    call = Call(options.choice, lake, options.run_time, *details)
 
     outcome = options.command(call)
     if options.kind == "job":

@@ -1,7 +1,7 @@
 """The jobs, reports and streams that the command line offers, and what each one works on."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,10 +17,12 @@ from tracklake.plans import (
     batches,
     daily,
     derived,
+    erasure,
     evolution,
     ingest,
     maintenance,
     refresh,
+    rejections,
 )
 from tracklake.quality import reconciliation, status, validation
 from tracklake.sources.inference import schema_drift
@@ -40,6 +42,8 @@ class Call:
     run_time: datetime
     input_path: str | None = None
     interval: str | None = None
+    accounts: Sequence[str] = ()
+    target_bytes: int = maintenance.TARGET_FILE_BYTES
 
     def whole_lake(self) -> Lake:
         return self.lake
@@ -73,6 +77,17 @@ class Call:
             raise LakeError(f"{self.name} needs --input")
         return Table(self.lake.spark, self.input_path)
 
+    def input_if_given(self) -> Table | None:
+        return self.input() if self.input_path else None
+
+    def named_accounts(self) -> Sequence[str]:
+        if not self.accounts:
+            raise LakeError(f"{self.name} needs --accounts")
+        return self.accounts
+
+    def file_size(self) -> int:
+        return self.target_bytes
+
     def current(self) -> CurrentTable:
         return CurrentTable(self.lake.spark, self.lake.path(f"current/{self.name}"))
 
@@ -133,9 +148,12 @@ JOBS = {
     ),
     "rebuild": Command(maintenance.rebuild_silver, BRONZE, Call.silver),
     "dedupe": Command(maintenance.dedupe_silver, Call.silver),
-    "resolve-rejected": Command(maintenance.resolve_rejected, Call.silver),
-    "compact-bronze": Command(maintenance.compact, Call.bronze),
-    "compact-silver": Command(maintenance.compact, Call.silver),
+    "resolve-rejected": Command(rejections.resolve_rejected, Call.silver),
+    "compact-bronze": Command(maintenance.compact, Call.bronze, Call.file_size),
+    "compact-silver": Command(maintenance.compact, Call.silver, Call.file_size),
+    "erase-accounts": Command(
+        erasure.erase_accounts, Call.bronze, Call.input_if_given, Call.silver, Call.named_accounts
+    ),
     "clear-bronze": Command(Table.clear, Call.bronze),
     "clear-silver": Command(Table.clear, Call.silver),
     "build-items": Command(derived.build_playlist_items, BRONZE, table("items")),

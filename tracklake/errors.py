@@ -13,8 +13,8 @@ class SchemaMismatchError(LakeError):
     """A table lacks a needed field, or holds it with another type."""
 
 
-class OverlappingWriteError(LakeError):
-    """Two writes to one table overlapped, so rows may have been lost or doubled."""
+class TableLockedError(LakeError):
+    """Another job is writing the table, so this one has written nothing to it."""
 
 
 class ColumnCollisionError(LakeError):

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tracklake.errors import ColumnCollisionError
 from tracklake.functions.keys import quoted
 from tracklake.operators.conform import walk
-from tracklake.schemas import DAY
+from tracklake.schemas import DAY, SILVER_KEY
 
 ALBUM_PATH = "tracks.items.track.album"
 
@@ -57,14 +57,21 @@ def silver_columns(album: StructType) -> list[tuple[str, str]]:
     return columns
 
 
-def flatten_tracks(documents: DataFrame) -> DataFrame:
+def flatten_tracks(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One silver row per item of each document, even if the item has no track.
 
-    Every field of the album becomes a column, so the result follows the documents' schema.
+    Every field of the album becomes a column, so the result follows the documents' schema. The
+    documents' columns in ``keep`` come last.
     """
     columns = silver_columns(dict(walk(documents.schema))[ALBUM_PATH])
-    tracks = documents.selectExpr("id", DAY, "explode(tracks.items.track) AS track")
-    return tracks.selectExpr(*(f"{source} AS {quoted(name)}" for source, name in columns))
+    tracks = documents.selectExpr("id", DAY, *keep, "explode(tracks.items.track) AS track")
+    return tracks.selectExpr(*(f"{source} AS {quoted(name)}" for source, name in columns), *keep)
+
+
+def track_keys(documents: DataFrame) -> DataFrame:
+    """The merge key of each row that ``flatten_tracks`` gives, read from the ids alone."""
+    ids = {"id_track": "track.id", "id_album": "track.album.id"}
+    return explode_items(documents, ids, keep=[DAY]).select(*SILVER_KEY)
 
 
 def explode_items(

@@ -2,10 +2,11 @@
 
 Every key includes the table's partition column, so a merge reads only the partitions that its
 rows belong to and rewrites only those in which a stored row changes. Keys compare as in SQL: one
-that holds a null matches nothing.
+that holds a null matches nothing. A merge holds the table's lock from its first read on.
 """
 
 from collections.abc import Callable, Collection, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -35,10 +36,11 @@ def insert(table: Table, rows: DataFrame, partitions: Collection[str]) -> None:
 
     A new partition is published by renaming its finished folder, so it appears all at once.
     """
-    if table.partitions().isdisjoint(partitions):
-        table.replace_partitions(rows)
-    else:
-        table.append(rows)
+    with table.locked() as table:
+        if table.partitions().isdisjoint(partitions):
+            table.replace_partitions(rows)
+        else:
+            table.append(rows)
 
 
 def insert_new(
@@ -49,9 +51,10 @@ def insert_new(
     A caller that knows the rows' ``partitions`` saves a pass over them by naming them.
     """
     partitions = _partitions(table, rows, key, partitions)
-    if stored := table.partitions().intersection(partitions):
-        rows = unmatched(rows, table.read(stored), key)
-    insert(table, rows, partitions)
+    with table.locked() as table:
+        if stored := table.partitions().intersection(partitions):
+            rows = unmatched(rows, table.read(stored), key)
+        insert(table, rows, partitions)
 
 
 def refuse(ambiguous: DataFrame) -> None:
@@ -65,6 +68,7 @@ def upsert(
     key: Sequence[str],
     partitions: Collection[str] | None = None,
     on_ambiguous: Callable[[DataFrame], None] = refuse,
+    row_keys: DataFrame | None = None,
 ) -> Matches:
     """Overwrite each stored row whose key arrives once, and insert all unmatched rows.
 
@@ -72,36 +76,38 @@ def upsert(
     returns, that key stays as it is. Rows of new partitions pass no join. All inserts are part of
     the last write and repeating an update is harmless, so a failed upsert can simply be run again.
 
-    ``rows`` are read more than once and must not be derived from the table.
+    ``rows`` are read more than once and must not be derived from the table. A caller that can get
+    the key of each row more cheaply than from ``rows`` passes those as ``row_keys``.
     """
     partitions = _partitions(table, rows, key, partitions)
-    stored = table.partitions().intersection(partitions)
-    if not stored:
-        insert(table, rows, partitions)
-        return Matches()
-
-    in_stored = F.col(table.partition_column).isin(sorted(stored))
-    candidates = rows.where(in_stored)
-    with staged(_matched_keys(candidates, table.read(stored), key)) as keys:
+    with table.locked() as table, ExitStack() as scratch:
+        if not (stored := table.partitions().intersection(partitions)):
+            insert(table, rows, partitions)
+            return Matches()
+
+        in_stored = F.col(table.partition_column).isin(sorted(stored))
+        arriving = (rows if row_keys is None else row_keys).where(in_stored)
+        keys = scratch.enter_context(staged(_matched_keys(arriving, table.read(stored), key)))
         counts, updated = _tally(keys, table.partition_column)
         if not (counts.updated or counts.rejected):
             table.append(rows)
             return counts
-        keys = broadcast_if_small(keys)
+
+        candidates, keys = rows.where(in_stored), broadcast_if_small(keys)
         inserts = lookup(candidates, keys, key, "left_anti").union(rows.where(~in_stored))
-        with staged(lookup(candidates, keys, key)) as matches:
-            if counts.rejected:
-                on_ambiguous(matches.where("_arrivals > 1").drop("_arrivals"))
-            updates = broadcast_if_small(matches.where("_arrivals = 1"))
-            rewritten = overwrite_matches(table.read(updated), updates, key)
-            if updated == stored:
-                table.replace_partitions(conform(inserts, rewritten.schema).union(rewritten))
-                return counts
-            # Partitions that only gain rows are appended to, not rewritten.
-            if updated:
-                table.replace_partitions(rewritten)
-            table.append(inserts)
+        matches = scratch.enter_context(staged(lookup(candidates, keys, key)))
+        if counts.rejected:
+            on_ambiguous(matches.where("_arrivals > 1").drop("_arrivals"))
+        updates = broadcast_if_small(matches.where("_arrivals = 1"))
+        rewritten = overwrite_matches(table.read(updated), updates, key)
+        if updated == stored:
+            table.replace_partitions(conform(inserts, rewritten.schema).union(rewritten))
             return counts
+        # Partitions that only gain rows are appended to, not rewritten.
+        if updated:
+            table.replace_partitions(rewritten)
+        table.append(inserts)
+        return counts
 
 
 def upsert_best(
@@ -109,20 +115,31 @@ def upsert_best(
 ) -> None:
     """Keep per key the row with the greatest, or least, ``by`` values ever offered.
 
-    The outcome depends neither on the order of offers nor on how often one is repeated.
+    The outcome depends neither on the order of offers nor on how often one is repeated. Only the
+    stored rows of offered keys are compared, and a partition is rewritten only if one of them loses.
     """
     partitions = _partitions(table, rows, key, None)
     offers = best_per_key(rows, key, by, greatest=greatest)
-    if table.partitions().isdisjoint(partitions):
-        insert(table, table.in_full_files(offers), partitions)
-        return
     standing = f"struct({', '.join(by)})"
     best, beats = ("max", ">") if greatest else ("min", "<")
-    held = table.read(partitions).groupBy(*key).agg(F.expr(f"{best}({standing}) AS _held"))
-    contest = offers.join(held, list(key), "left")
-    winners = contest.where(f"_held IS NULL OR {standing} {beats} _held").drop("_held")
-    with staged(table.in_full_files(winners)) as settled:
-        upsert(table, settled, key, partitions)
+    with table.locked() as table:
+        if table.partitions().isdisjoint(partitions):
+            insert(table, table.in_full_files(offers), partitions)
+            return
+        offered = broadcast_if_small(rows.select(*key).distinct())
+        rivals = lookup(table.read(partitions), offered, key, "left_semi")
+        held = rivals.groupBy(*key).agg(F.expr(f"{best}({standing}) AS _held"))
+        contest = offers.join(held, list(key), "left")
+        winners = contest.where(f"_held IS NULL OR {standing} {beats} _held")
+        with staged(table.in_full_files(winners)) as winners:
+            beaten = sorted(table.partitions_of(winners.where("_held IS NOT NULL")))
+            in_beaten = F.col(table.partition_column).isin(beaten)
+            if beaten:
+                replacing = winners.where(in_beaten)
+                losing = broadcast_if_small(replacing.select(*key))
+                kept = lookup(table.read(beaten), losing, key, "left_anti")
+                table.replace_partitions(kept.union(conform(replacing, kept.schema)))
+            table.append(winners.where(~in_beaten))
 
 
 def overwrite_matches(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.errors import LakeError
@@ -44,7 +44,7 @@ def backfill_runs(files: DataFrame, job_runs: DataFrame, bronze: Table, silver:
     the arrival times alone, so the files are parsed once and each table is written once, however
     many runs there are.
     """
-    if bronze.create(BRONZE).files() or silver.create(SILVER).files():
+    if not (bronze.create(BRONZE).read().isEmpty() and silver.create(SILVER).read().isEmpty()):
         raise LakeError("a backfill starts from empty tables; clear them first")
     dated_runs = job_runs.withColumn(DAY, day_of("started_at"))
     runs = _in_order(dated_runs)
@@ -94,13 +94,24 @@ def _per_reading_run(arrivals: DataFrame, runs: Sequence[Run]) -> DataFrame:
 def _report(
     files: DataFrame, documents: DataFrame, dated_runs: DataFrame, runs: Sequence[Run]
 ) -> DataFrame:
-    file_reads = _per_reading_run(files, runs).selectExpr("run_id", DAY, "1 AS files_read")
-    document_reads = _per_reading_run(documents.withColumn("n_items", item_count()), runs)
-    document_reads = document_reads.selectExpr(
+    """Arrivals between the same two starts fare alike, so they are counted before runs meet them."""
+    starts = F.lit(sorted({run.started for run in runs})).cast("array<bigint>")
+
+    def next_start(arrival: str) -> Column:
+        later = F.filter(starts, lambda start: start >= F.unix_micros(arrival))
+        return F.timestamp_micros(F.get(later, 0)).alias(arrival)
+
+    file_counts = files.groupBy(next_start("modified_at")).agg(F.count("*").alias("files_read"))
+    any_id = F.when(F.isnotnull("id"), "any").alias("id")
+    document_counts = documents.groupBy(
+        next_start("modified_at"), next_start("first_arrival"), any_id
+    ).agg(F.count("*").alias("documents_read"), F.sum(item_count()).alias("n_items"))
+    file_reads = _per_reading_run(file_counts, runs).select("run_id", DAY, "files_read")
+    document_reads = _per_reading_run(document_counts, runs).selectExpr(
         "run_id",
         DAY,
-        "1 AS documents_read",
-        f"IF({INSERTED}, 1, 0) AS documents_inserted",
+        "documents_read",
+        f"IF({INSERTED}, documents_read, 0) AS documents_inserted",
         f"IF({INSERTED}, n_items, 0) AS track_rows_added",
     )
     return (

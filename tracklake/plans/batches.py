@@ -27,6 +27,11 @@ def upsert_batches(batches: DataFrame, silver: Table, refusals: Table) -> list[i
     touched days are rewritten once and no batch is ever half applied.
     """
     require_compatible(silver.require(SILVER).schema(), batches.schema)
+    with silver.locked() as silver:
+        return _upsert_locked(batches, silver, refusals)
+
+
+def _upsert_locked(batches: DataFrame, silver: Table, refusals: Table) -> list[int]:
     run_days = batches.select("run_id", DAY).distinct().collect()
     with staged(_contested_keys(batches, silver.read({day for _, day in run_days}))) as contested:
         refused = _refused_runs(contested)

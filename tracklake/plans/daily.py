@@ -13,7 +13,7 @@ from tracklake.plans.ingest import documents_for, ingest_bronze, stamp
 from tracklake.plans.refresh import flag_processed, read_backlog, refresh_silver
 from tracklake.schemas import BRONZE, DAY, DIRECT_BRONZE, SILVER
 from tracklake.sources.landing import read_documents, read_folder
-from tracklake.sources.table import Table, added_since
+from tracklake.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -42,12 +42,16 @@ def load_direct(landing: str, bronze: Table, silver: Table, run_time: datetime)
     """The append-only loader: every document goes to bronze and every track to silver.
 
     Nothing is matched or flagged, so each run adds the same rows again. Both tables are created if
-    absent and get the run's UTC day. Tracks are flattened from the files just written, so the JSON
-    is parsed once and both tables hold the same documents.
+    absent and get the run's UTC day. Tracks are flattened from a draft of the documents, so the
+    JSON is parsed once, and neither table changes until both have been written.
     """
     bronze.create(DIRECT_BRONZE)
     silver.create(SILVER)
     documents = documents_for(bronze, read_folder(bronze.spark, landing))
-    files_before = bronze.files()
-    bronze.append(documents.withColumn(DAY, F.lit(run_day(run_time, "UTC"))))
-    silver.append(flatten_tracks(added_since(files_before, bronze.read())))
+    dated = conform(documents.withColumn(DAY, F.lit(run_day(run_time, "UTC"))), bronze.schema())
+    with bronze.locked() as bronze, silver.require_no_stream().locked() as silver:
+        with bronze.draft(dated) as new_documents:
+            tracks = conform(flatten_tracks(new_documents.read()), silver.schema())
+            with silver.draft(tracks) as new_tracks:
+                bronze.publish(new_documents)
+                silver.publish(new_tracks)

@@ -36,13 +36,13 @@ class InterruptedTable(Table):
 def restart_ingest(lake: Lake, run_time: datetime) -> None:
     """Stop an ingest during its write, then run it again."""
     bronze = lake.bronze
-    files_before = bronze.files()
+    before = bronze.versions()
     try:
         ingest_bronze(lake.landing, InterruptedTable(lake.spark, bronze.path), run_time)
     except PySparkException as error:
         if STOP_MESSAGE not in str(error):
             raise
-    if bronze.files() != files_before:
+    if bronze.versions() != before:
         raise LakeError(f"readers of {bronze.path} can see an unfinished write")
     ingest_bronze(lake.landing, bronze, run_time)
 
@@ -52,7 +52,7 @@ def restart_refresh(lake: Lake, run_time: datetime) -> None:
     bronze, silver = lake.bronze, lake.silver
     backlog = read_backlog(bronze)
     merge_backlog(backlog, silver)
-    if bronze.files(backlog.days) != backlog.files:
+    if bronze.versions() != backlog.versions:
         raise LakeError(f"{bronze.path} changed although it was not flagged")
     refresh_silver(bronze, silver, run_time)
 

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracklake.functions.days import run_day
-from tracklake.functions.keys import all_present
+from tracklake.functions.keys import all_present, set_fingerprint
 from tracklake.operators import merge
-from tracklake.operators.conform import require_compatible
-from tracklake.operators.joins import unmatched
+from tracklake.operators.conform import conform, require_compatible
+from tracklake.operators.joins import matched, unmatched
 from tracklake.operators.ranking import best_per_key
 from tracklake.schemas import BRONZE, BRONZE_KEY, DAY
-from tracklake.scratch import staged
+from tracklake.scratch import materialize, staged
 from tracklake.sources.landing import read_documents, read_folder
-from tracklake.sources.table import Table, added_since
+from tracklake.sources.table import Table
 
 ARRIVAL_ORDER = ("modified_at", "file_name", "position")
 VERSION_KEY = ("id", "snapshot_id")
@@ -56,11 +56,13 @@ def ingest_new_versions(files: DataFrame, bronze: Table, run_time: datetime) ->
     bronze.require(BRONZE)
     day = run_day(run_time)
     identified = documents_for(bronze, files).where(all_present(*VERSION_KEY))
-    unseen = unmatched(identified, bronze.read(), VERSION_KEY)
-    versions = stamp(best_per_key(unseen, VERSION_KEY, ARRIVAL_ORDER, greatest=False), day)
-    files_before = bronze.files([day])
-    merge.insert(bronze, versions, [day])
-    return added_since(files_before, bronze.read([day]))
+    with bronze.locked() as bronze:
+        unseen = unmatched(identified, bronze.read(), VERSION_KEY)
+        versions = stamp(best_per_key(unseen, VERSION_KEY, ARRIVAL_ORDER, greatest=False), day)
+        with bronze.draft(conform(versions, bronze.schema())) as draft:
+            inserted = materialize(draft.read().select(*VERSION_KEY))
+            bronze.publish(draft)
+    return matched(bronze.read([day]), inserted, VERSION_KEY)
 
 
 def ingest_latest_wins(files: DataFrame, bronze: Table, run_time: datetime) -> merge.Matches:
@@ -78,10 +80,14 @@ def migrate_legacy(legacy: DataFrame, bronze: Table) -> None:
 
     Equal rows count once, and playlist days that bronze already holds are skipped. Fields that
     the old schema lacks become null at any depth. Rows without an id could not be recognised by a
-    second run, so they go to ``unidentified_documents(bronze)``.
+    second run, so they go to ``unidentified_documents(bronze)``, as a load named by its content.
     """
     bronze.require(BRONZE)
     require_compatible(bronze.schema(), legacy.schema)
     days = bronze.partitions_of(legacy)
-    merge.set_aside(unidentified_documents(bronze), legacy.where("id IS NULL").distinct(), "legacy")
+    with staged(legacy.where("id IS NULL").distinct()) as unidentified:
+        content = unidentified.select(F.to_json(F.struct("*")).alias("row"))
+        high, low = (half or 0 for half in content.agg(set_fingerprint("row")).first()[0])
+        load_id = f"legacy-{high % 2**64:016x}{low % 2**64:016x}"
+        merge.set_aside(unidentified_documents(bronze), unidentified, load_id)
     merge.insert_new(bronze, legacy.where(all_present("id")).distinct(), BRONZE_KEY, days)

@@ -1,30 +1,28 @@
 """Repairs of stored tables."""
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.functions.documents import item_count
-from tracklake.functions.keys import all_present, quoted
+from tracklake.functions.keys import all_present, hash_slot, quoted
 from tracklake.operators.flatten import flatten_tracks
 from tracklake.operators.joins import lookup
-from tracklake.operators.merge import Matches, upsert
 from tracklake.operators.ranking import best_per_key
-from tracklake.plans.refresh import rejected_rows
-from tracklake.schemas import DAY, SILVER, SILVER_KEY
+from tracklake.schemas import SILVER, SILVER_KEY
 from tracklake.scratch import broadcast_if_small, materialize, staged
 from tracklake.sources.table import Table
 
-SETTLED_LOADS_NOTE = "_settled_loads.txt"
-SMALL_FILE_BYTES = 8 << 20
+TARGET_FILE_BYTES = 128 << 20
+# Neighbouring rows compress well, so a compaction deals them out in runs of this length.
+RUN_ROWS = 256
 REPEAT_KEY = (*SILVER_KEY, "_unkeyed_row")
 
 
 def rebuild_silver(bronze: DataFrame, silver: Table) -> None:
     """Replace every day that bronze holds by its flattening; older days stay untouched."""
-    silver.require(SILVER)
-    longest = bronze.groupBy(DAY).agg(F.max(item_count())).collect()
-    silver.replace_partitions(flatten_tracks(bronze))
-    silver.clear_partitions(day for day, items in longest if not items)
+    silver.require(SILVER).rewrite_partitions(flatten_tracks(bronze), silver.partitions_of(bronze))
 
 
 def dedupe_silver(silver: Table) -> DataFrame:
@@ -34,52 +32,54 @@ def dedupe_silver(silver: Table) -> DataFrame:
     That count is taken first, so only days with repeats are rewritten, and only the repeats
     themselves are sorted as whole rows.
     """
-    silver.require(SILVER)
-    counts = materialize(
-        _with_repeat_key(silver.read())
-        .groupBy(*REPEAT_KEY)
-        .agg(F.max("popularity_track").alias("popularity_track"), F.count("*").alias("copies"))
-    )
-    with staged(counts.where("copies > 1").select(*REPEAT_KEY)) as repeated:
-        if days := silver.partitions_of(repeated):
-            rows, repeated = _with_repeat_key(silver.read(days)), broadcast_if_small(repeated)
-            singles = lookup(rows, repeated, REPEAT_KEY, "left_anti", match_nulls=True)
-            repeats = lookup(rows, repeated, REPEAT_KEY, "left_semi", match_nulls=True)
-            kept = best_per_key(repeats, REPEAT_KEY, ["popularity_track"], greatest=True)
-            silver.replace_partitions(singles.unionByName(silver.in_full_files(kept)))
+    with silver.require(SILVER).locked() as silver:
+        best = F.max("popularity_track").alias("popularity_track")
+        keys = _with_repeat_key(silver.read()).groupBy(*REPEAT_KEY)
+        counts = materialize(keys.agg(best, F.count("*").alias("copies")))
+        with staged(counts.where("copies > 1").select(*REPEAT_KEY)) as repeated:
+            if days := silver.partitions_of(repeated):
+                rows, repeated = _with_repeat_key(silver.read(days)), broadcast_if_small(repeated)
+                singles = lookup(rows, repeated, REPEAT_KEY, "left_anti", match_nulls=True)
+                repeats = lookup(rows, repeated, REPEAT_KEY, "left_semi", match_nulls=True)
+                kept = best_per_key(repeats, REPEAT_KEY, ["popularity_track"], greatest=True)
+                silver.replace_partitions(singles.unionByName(silver.in_full_files(kept)))
     return counts.drop("_unkeyed_row")
 
 
-def resolve_rejected(silver: Table) -> Matches:
-    """Settle the keys that refreshes left unchanged: each takes its most popular rejected row.
+def stored_files(table: Table) -> DataFrame:
+    """Each partition with the number, ``n_files``, and the ``bytes`` of its data files.
 
-    Run it before a later refresh brings newer values for the same keys. The side table stays as a
-    record, with a note of the loads that are settled, so a second run changes nothing.
+    The files are listed by Spark and not opened.
     """
-    rejected = rejected_rows(silver.require(SILVER))
-    note, loads = rejected.location.child(SETTLED_LOADS_NOTE), rejected.partitions()
-    if not (unsettled := loads.difference(note.read_lines())):
-        return Matches()
-    chosen = best_per_key(rejected.read(unsettled), SILVER_KEY, ["popularity_track"], greatest=True)
-    with staged(chosen) as rows:
-        matches = upsert(silver, rows, SILVER_KEY)
-    note.write_text("\n".join(sorted(loads)))
-    return matches
-
-
-def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> list[str]:
-    """Rewrite the partitions that appends have split into small files, and return them."""
-    scattered = (
-        table.read()
-        .select(table.partition_column, "_metadata.file_name", "_metadata.file_size")
-        .distinct()
-        .groupBy(table.partition_column)
-        .agg(F.count("*").alias("n_files"), F.avg("file_size").alias("mean_size"))
-        .where(f"n_files > 1 AND mean_size < {small_file_bytes}")
+    listing = table.spark.read.format("binaryFile").load(
+        table.path, pathGlobFilter="*.parquet", recursiveFileLookup=True
     )
-    if partitions := table.partitions_of(scattered):
-        table.replace_partitions(table.in_full_files(table.read(partitions)))
-    return sorted(partitions)
+    partition = F.regexp_extract("path", "=([^/]*)/[^/]*$", 1).alias(table.partition_column)
+    return listing.groupBy(partition).agg(F.expr("count(*) AS n_files"), F.expr("sum(length) AS bytes"))
+
+
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+    """Rewrite the partitions that appends have split into small files, and return them.
+
+    A partition may have its bytes divided by ``target_bytes``, rounded up, in files. One with more
+    is rewritten into at most that many, each by a task of its own; all others keep their files.
+    """
+    with table.locked() as table:
+        allowances = {
+            partition: allowance
+            for partition, n_files, size in sorted(stored_files(table).collect())
+            if n_files > (allowance := math.ceil(size / target_bytes))
+        }
+        if allowances:
+            *firsts, n_tasks = accumulate(allowances.values(), initial=0)
+            first, count = (
+                F.map_from_arrays(F.lit(list(allowances)), F.lit(values))[F.col(table.partition_column)]
+                for values in (firsts, list(allowances.values()))
+            )
+            run = F.expr(f"_metadata.row_index DIV {RUN_ROWS}")
+            task = first + hash_slot("_metadata.file_name", run, slots=count)
+            table.replace_partitions(table.read(allowances).repartitionById(n_tasks, task))
+    return list(allowances)
 
 
 def _with_repeat_key(silver: DataFrame) -> DataFrame:

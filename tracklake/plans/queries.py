@@ -14,14 +14,17 @@ from tracklake.plans import (
     daily,
     derived,
     drills,
+    erasure,
     evolution,
     ingest,
     maintenance,
     refresh,
+    rejections,
 )
 from tracklake.quality.status import layer_totals
 from tracklake.sandbox import EXPORTED_AT, NEXT_RUN_AT, sandbox
 from tracklake.schemas import BRONZE, DAY, SILVER_KEY, SILVER_SCALARS
+from tracklake.scratch import broadcast_if_small, materialize
 from tracklake.sources import catalog
 from tracklake.sources.export import BATCHES_TABLE, BRONZE_TABLE, LEGACY_TABLE, SILVER_TABLE, Export
 from tracklake.sources.landing import read_folder
@@ -81,7 +84,7 @@ def rejected_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a refresh sets aside because they arrive repeatedly for one stored key."""
     lake = sandbox(spark, data_dir, bronze=BRONZE_TABLE, silver=SILVER_TABLE)
     refresh.refresh_silver(lake.bronze, lake.silver, EXPORTED_AT)
-    rejected = refresh.rejected_rows(lake.silver)
+    rejected = rejections.rejected_rows(lake.silver)
     return (rejected.read() if rejected.exists() else lake.silver.read([])).select(*SILVER_SCALARS)
 
 
@@ -89,7 +92,7 @@ def resolve_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after a refresh whose rejected keys have then taken their most popular arrival."""
     lake = sandbox(spark, data_dir, bronze=BRONZE_TABLE, silver=SILVER_TABLE)
     refresh.refresh_silver(lake.bronze, lake.silver, EXPORTED_AT)
-    maintenance.resolve_rejected(lake.silver)
+    rejections.resolve_rejected(lake.silver)
     return lake.silver.read().select(*SILVER_KEY, "popularity_track")
 
 
@@ -216,6 +219,43 @@ def dedupe_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.dedupe_silver(sandbox(spark, data_dir, silver=SILVER_TABLE).silver)
 
 
+def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver compacted after appending each staged run, with each day's files before and after."""
+    silver = sandbox(spark, data_dir, silver=SILVER_TABLE).silver
+    runs = Export(spark, data_dir).read(BATCHES_TABLE)
+    for (run_id,) in sorted(runs.select("run_id").distinct().collect()):
+        silver.append(runs.where(F.col("run_id") == run_id))
+    before = materialize(maintenance.stored_files(silver).selectExpr(DAY, "n_files AS files_before"))
+    maintenance.compact(silver)
+    after = maintenance.stored_files(silver).selectExpr(DAY, "n_files AS files_after")
+    return silver.read().join(broadcast_if_small(materialize(before.join(after, DAY))), DAY).select(
+        *SILVER_SCALARS,
+        length_of("artista_track.name").alias("n_track_artists"),
+        length_of("artistas_album.name").alias("n_album_artists"),
+        length_of("available_markets").alias("n_markets"),
+        "files_before",
+        "files_after",
+    )
+
+
+def erase_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each layer holds per playlist and day after erasing the busiest owner and contributor."""
+    lake = sandbox(spark, data_dir, bronze=BRONZE_TABLE, silver=SILVER_TABLE)
+    legacy = lake.table("legacy").overwrite(Export(spark, data_dir).by_day(LEGACY_TABLE))
+    accounts = erasure.busiest_accounts(lake.bronze.read())
+    erasure.erase_accounts(lake.bronze, legacy, lake.silver, accounts)
+
+    attributed = F.expr("coalesce(array_size(array_compact(tracks.items.added_by.id)), 0L)")
+    layers = {
+        "bronze": lake.bronze.read().select("id", DAY, item_count(), attributed),
+        "legacy": legacy.read().select("id", DAY, item_count(), attributed),
+        "silver": lake.silver.read().selectExpr("id_playlist", DAY, "0L", "0L"),
+    }
+    rows = _stacked("layer", layers).toDF("layer", "id_playlist", DAY, "n_items", "n_attributed")
+    totals = (F.sum(name).alias(name) for name in ("n_items", "n_attributed"))
+    return rows.groupBy("layer", "id_playlist", DAY).agg(F.count("*").alias("n_rows"), *totals)
+
+
 def build_playlist_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item table built from bronze."""
     items = sandbox(spark, data_dir).table("items")

@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.documents import is_pending, item_count
 from tracklake.operators import merge
-from tracklake.operators.flatten import flatten_tracks
+from tracklake.operators.flatten import flatten_tracks, track_keys
+from tracklake.operators.joins import lookup
+from tracklake.plans.rejections import rejected_rows, retire_rejected
 from tracklake.schemas import BRONZE, DAY, SILVER, SILVER_KEY
-from tracklake.sources.table import Table, files_of, in_files
+from tracklake.scratch import broadcast_if_small, materialize, released_afterwards
+from tracklake.sources.table import Table
 
-# Kept in silver's folder: the bronze files whose pending rows are merged but not yet flagged.
-MERGED_FILES_NOTE = "_merged_files.txt"
+# Every write names its files anew and no file ever changes, so a file stands for its rows.
+FILE = (DAY, "_file")
+# Kept in bronze's folder: each day that had no pending rows, with its version at that time.
+FINISHED_DAYS_NOTE = "_finished_days.txt"
+# Kept in silver's folder: the load whose documents are merged but not yet flagged.
+UNFLAGGED_LOAD_NOTE = "_unflagged_load.txt"
 
 
 @dataclass(frozen=True)
@@ -22,9 +29,10 @@ class Backlog:
     """The work of one refresh. Whatever is ingested after it was read belongs to the next."""
 
     documents: DataFrame
+    files: DataFrame  # those that hold the documents
     days: frozenset[str]
     days_with_items: frozenset[str]
-    files: frozenset[str]  # all that bronze had on those days
+    versions: dict[str, str]  # of all of bronze's days, just before they were read
 
 
 def refresh_silver(bronze: Table, silver: Table, run_time: datetime) -> merge.Matches | None:
@@ -34,31 +42,34 @@ def refresh_silver(bronze: Table, silver: Table, run_time: datetime) -> merge.Ma
     Bronze is flagged last, so a run that fails anywhere is repaired by running again.
     """
     bronze.require(BRONZE)
-    silver.require(SILVER)
-    backlog = read_backlog(bronze)
-    if not backlog.days_with_items:
-        return None
-    matches = merge_backlog(backlog, silver)
-    flag_processed(backlog, bronze, run_time)
-    silver.location.child(MERGED_FILES_NOTE).write_text("")
+    with silver.require(SILVER).require_no_stream().locked() as silver, released_afterwards():
+        backlog = read_backlog(bronze)
+        if not backlog.days_with_items:
+            return None
+        matches = merge_backlog(backlog, silver)
+        flag_processed(backlog, bronze, run_time)
+        silver.location.child(UNFLAGGED_LOAD_NOTE).write_text("")
     return matches
 
 
-def rejected_rows(silver: Table) -> Table:
-    """The side table of the rows that refreshes have rejected."""
-    return merge.side_table(silver, "rejected")
-
-
 def read_backlog(bronze: Table) -> Backlog:
-    """The documents that are pending now. Parquet statistics let the scan skip all others."""
-    pending = bronze.read().where(is_pending())
-    longest = dict(pending.groupBy(DAY).agg(F.max(item_count())).collect())
-    folders = tuple(f"{DAY}={day}/" for day in longest)
+    """The documents that are pending now.
+
+    Days that are unchanged since a refresh finished them are not opened. In the others, Parquet
+    statistics let the scan skip the row groups without pending documents.
+    """
+    versions = bronze.versions()
+    finished = set(bronze.location.child(FINISHED_DAYS_NOTE).read_lines())
+    open_days = [day for day, version in versions.items() if f"{day} {version}" not in finished]
+    pending = _with_file(bronze, open_days).where(is_pending())
+    files = materialize(pending.groupBy(*FILE).agg(F.max(item_count()).alias("items")))
+    longest = dict(files.coalesce(1).groupBy(DAY).max("items").collect())
     return Backlog(
         documents=pending.where(F.col(DAY).isin(sorted(longest))),
+        files=files.drop("items"),
         days=frozenset(longest),
         days_with_items=frozenset(day for day, items in longest.items() if items),
-        files=frozenset(file for file in files_of(pending) if file.startswith(folders)),
+        versions=versions,
     )
 
 
@@ -68,30 +79,48 @@ def merge_backlog(backlog: Backlog, silver: Table) -> merge.Matches:
     Rows with a null id never match, so merging them twice would double them. The merged files are
     therefore noted, and a refresh that restarts before the flag is set leaves them out.
     """
-    note = silver.location.child(MERGED_FILES_NOTE)
-    merged = backlog.files.intersection(note.read_lines())
-    if merged == backlog.files:
-        return merge.Matches()
-    listing = "\n".join(sorted(backlog.files))
-    load_id = hashlib.sha256(listing.encode()).hexdigest()[:16]
+    note = silver.location.child(UNFLAGGED_LOAD_NOTE)
+    merged_files = Table(silver.spark, f"{silver.path}_merged_files", None)
+    state = sorted((day, backlog.versions[day]) for day in backlog.days)
+    load_id = hashlib.sha256(str(state).encode()).hexdigest()[:16]
+    documents = backlog.documents
+    if unflagged := note.read_lines():
+        if unflagged == [load_id]:
+            return merge.Matches()
+        documents = lookup(documents, broadcast_if_small(merged_files.read()), FILE, "left_anti")
+    keys = track_keys(documents)
+    retire_rejected(silver, keys, load_id)
     matches = merge.upsert(
         silver,
-        flatten_tracks(backlog.documents.where(~in_files(merged))),
+        flatten_tracks(documents),
         SILVER_KEY,
         backlog.days_with_items,
         on_ambiguous=lambda rows: merge.set_aside(rejected_rows(silver), rows, load_id),
+        row_keys=keys,
     )
-    note.write_text(listing)
+    merged_files.overwrite(backlog.files)
+    note.write_text(load_id)
     return matches
 
 
 def flag_processed(backlog: Backlog, bronze: Table, run_time: datetime) -> None:
     """Set ``datesilver`` on the backlog's documents, and on no others.
 
-    Only the backlog's days are rewritten, without a shuffle. Files that were added to them in the
-    meantime are carried over as they are.
+    Only the backlog's days are rewritten, without a shuffle. Documents that reached them in the
+    meantime stay pending, and during the rewrite bronze is locked against further ones.
     """
-    stored = bronze.read(backlog.days)
-    was_read = ~in_files(files_of(stored) - backlog.files)
-    flag = F.coalesce("datesilver", F.when(was_read, F.lit(run_time)))
-    bronze.replace_partitions(stored.withColumn("datesilver", flag))
+    with bronze.locked() as bronze:
+        versions = bronze.versions()
+        unchanged = {day for day, _ in versions.items() & backlog.versions.items()}
+        stored, flag = _with_file(bronze, versions.keys() & backlog.days), F.lit(run_time)
+        if not backlog.days <= unchanged:
+            read_files = broadcast_if_small(backlog.files.withColumn("_flag", flag))
+            stored, flag = lookup(stored, read_files, FILE, "left"), F.col("_flag")
+        bronze.replace_partitions(stored.withColumn("datesilver", F.coalesce("datesilver", flag)))
+        finished = (f"{day} {now}" for day, now in bronze.versions().items() if day in unchanged)
+        bronze.location.child(FINISHED_DAYS_NOTE).write_text("\n".join(finished))
+
+
+def _with_file(bronze: Table, stored_days: list[str] | set[str]) -> DataFrame:
+    name = F.col("_metadata.file_name") if stored_days else F.lit("")
+    return bronze.read(stored_days).withColumn("_file", name)

@@ -265,3 +265,42 @@ SELECT {KEY}, name_track, popularity_track FROM (
 MARK_PROCESSED = f"""
 SELECT id, partition_day, snapshot_id, file_name, coalesce(datesilver, {_RUN_TIME}) AS datesilver
 FROM bronze_playlists"""
+
+COMPACTED_ROWS = f"""
+SELECT {SCALARS}, len(artista_track) AS n_track_artists, len(artistas_album) AS n_album_artists,
+    len(available_markets) AS n_markets
+FROM (
+    FROM silver_tracks
+    UNION ALL BY NAME SELECT * EXCLUDE (run_id, label, popularity_album) FROM track_batches)"""
+
+ERASE_ACCOUNTS = """
+WITH documents AS (
+    SELECT 'bronze' AS layer, id, partition_day, owner.id AS owner_id,
+        coalesce([item.added_by.id FOR item IN tracks.items], []) AS contributors
+    FROM bronze_playlists
+    UNION ALL
+    SELECT 'legacy', id, partition_day, owner.id,
+        coalesce([item.added_by.id FOR item IN tracks.items], [])
+    FROM legacy_playlists
+), additions AS (
+    SELECT owner_id, unnest(contributors) AS account FROM documents WHERE layer = 'bronze'
+), accounts AS (
+    (SELECT owner_id AS account FROM documents WHERE layer = 'bronze' AND owner_id IS NOT NULL
+     GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+    UNION
+    (SELECT account FROM additions WHERE account != owner_id
+     GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+), owned AS (
+    SELECT id FROM documents SEMI JOIN accounts ON owner_id = account
+), remaining AS (
+    SELECT layer, id, partition_day, contributors
+    FROM documents ANTI JOIN accounts ON owner_id = account
+    UNION ALL
+    SELECT 'silver', id_playlist, partition_day, [] FROM silver_tracks
+)
+SELECT layer, id AS id_playlist, partition_day, count(*) AS n_rows,
+    sum(len(contributors))::BIGINT AS n_items,
+    sum(len([c FOR c IN contributors IF NOT list_contains(erased, c)]))::BIGINT AS n_attributed
+FROM remaining ANTI JOIN owned USING (id),
+    (SELECT coalesce(list(account), []) AS erased FROM accounts)
+GROUP BY ALL"""

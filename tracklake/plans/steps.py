@@ -52,7 +52,7 @@ def count_pending_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matched_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver rows that the next refresh would match on the merge key."""
-    incoming = flatten.flatten_tracks(Export(spark, data_dir).bronze().where(is_pending()))
+    incoming = flatten.track_keys(Export(spark, data_dir).bronze().where(is_pending()))
     stored = matched(Export(spark, data_dir).silver(), incoming, SILVER_KEY)
     return stored.select(*SILVER_KEY, "name_track", "popularity_track")
 

@@ -6,8 +6,10 @@ lineage of iterative jobs, and tells the optimizer its size before a join is pla
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,8 @@ STORE_OPTIONS = {
 BROADCAST_BYTES = 64 << 20
 FIELD_BYTES = 8
 
+_made_in_block: ContextVar[list[Location] | None] = ContextVar("made_in_block", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a one-machine session may leave it unset."""
@@ -46,15 +50,61 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> Location:
-    """Make a folder of this run's own under the shared root; it goes when the process ends."""
-    folder = Location.of(spark, shared_root(spark)).child(f"tracklake-{uuid.uuid4().hex}")
-    folder.make_folder()
-    folder.filesystem.deleteOnExit(folder.hadoop_path)
+    """Make a folder of this run's own under the shared root.
+
+    It goes at the end of the enclosing ``released_afterwards`` block, or else with the process.
+    """
+    folder = _make_folder(_shared_stem(spark))
+    if (made := _made_in_block.get()) is not None:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def own_folder(stem: Location) -> Iterator[Location]:
+    """For the length of a block, a new folder whose name begins like that of ``stem``."""
+    folder = _make_folder(stem)
+    try:
+        yield folder
+    finally:
+        _release(folder)
+
+
+def own_marker(marker: Location) -> ExitStack | None:
+    """Make an empty file that goes when the returned context ends; None if it is there already."""
+    if not marker.create_if_absent():
+        return None
+    context = ExitStack()
+    context.callback(marker.filesystem.delete, marker.hadoop_path, False)
+    return context
+
+
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Remove, at the end of a block, all tables that were materialized in it."""
+    token = _made_in_block.set(made := [])
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            _release(folder)
+
+
+def keeps_only_result(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a frame store its result and release the tables that it needed for it."""
+
+    @wraps(function)
+    def run(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        folder = new_folder(rows.sparkSession)
+        with released_afterwards():
+            return _store(function(rows, *arguments, **options), rows.sparkSession, folder)
+
+    return run
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a stored table that lasts for the session."""
+    """Compute ``rows`` once and return them as a stored table that lasts as a ``new_folder`` does."""
     return _store(rows, rows.sparkSession, new_folder(rows.sparkSession))
 
 
@@ -62,11 +112,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like ``materialize`` for the length of a block, optionally read through another session."""
     spark = spark or rows.sparkSession
-    own_folder = new_folder(spark)
-    try:
-        yield _store(rows, spark, own_folder)
-    finally:
-        _release(own_folder)
+    with own_folder(_shared_stem(spark)) as folder:
+        yield _store(rows, spark, folder)
 
 
 class IterationState:
@@ -115,7 +162,18 @@ def _store(rows: DataFrame, spark: SparkSession, folder: Location) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _release(own_folder: Location) -> None:
-    """Remove a folder that ``new_folder`` made in this run."""
-    own_folder.filesystem.delete(own_folder.hadoop_path, True)
-    own_folder.filesystem.cancelDeleteOnExit(own_folder.hadoop_path)
+def _shared_stem(spark: SparkSession) -> Location:
+    return Location.of(spark, shared_root(spark)).child("tracklake")
+
+
+def _make_folder(stem: Location) -> Location:
+    folder = stem.sibling(f"-{uuid.uuid4().hex}")
+    folder.make_folder()
+    folder.filesystem.deleteOnExit(folder.hadoop_path)
+    return folder
+
+
+def _release(folder: Location) -> None:
+    """Remove a folder that ``_make_folder`` made in this run."""
+    folder.filesystem.delete(folder.hadoop_path, True)
+    folder.filesystem.cancelDeleteOnExit(folder.hadoop_path)

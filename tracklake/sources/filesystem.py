@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -29,7 +30,11 @@ class Location:
         return self.hadoop_path.toUri().toASCIIString()
 
     def child(self, name: str) -> "Location":
-        return Location(self.filesystem, self.hadoop_path.suffix(f"/{name}"))
+        return self.sibling(f"/{name}")
+
+    def sibling(self, ending: str) -> "Location":
+        """The entry whose name is this one's with ``ending`` added."""
+        return Location(self.filesystem, self.hadoop_path.suffix(ending))
 
     def exists(self) -> bool:
         return self.filesystem.exists(self.hadoop_path)
@@ -47,15 +52,39 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self.filesystem.listStatus(self.hadoop_path)]
 
-    def empty_files(self) -> list[tuple[str, int]]:
-        """Name and modification time, in epoch milliseconds, of each visible file of no bytes."""
-        return [
-            (name, status.getModificationTime())
-            for status in self.filesystem.listStatus(self.hadoop_path)
-            if status.getLen() == 0
-            and status.isFile()
-            and not (name := status.getPath().getName()).startswith(("_", "."))
-        ]
+    def modified(self) -> int:
+        """The time of the last change, in epoch milliseconds."""
+        return self.filesystem.getFileStatus(self.hadoop_path).getModificationTime()
+
+    def version(self) -> str:
+        """A text that changes when a folder is replaced, or gains or loses a file."""
+        content = self.filesystem.getContentSummary(self.hadoop_path)
+        return f"{self.modified()}-{content.getFileCount()}-{content.getLength()}"
+
+    def create_if_absent(self) -> bool:
+        """Make an empty file. Of several processes that try at once, only one succeeds."""
+        self.filesystem.mkdirs(self.hadoop_path.getParent())
+        # Hadoop's local file system would look first and create afterwards.
+        if self.uri.startswith("file:"):
+            return self.filesystem.pathToFile(self.hadoop_path).createNewFile()
+        try:
+            self.filesystem.create(self.hadoop_path, False).close()
+        except Py4JJavaError:
+            if self.exists():
+                return False
+            raise
+        return True
+
+    def move_visible_into(self, target: "Location") -> None:
+        """Move a folder's data into another. A subfolder that the target lacks moves at once."""
+        for name in self.names():
+            source, place = self.child(name), target.child(name)
+            if name.startswith(("_", ".")):
+                continue
+            if self.filesystem.isDirectory(place.hadoop_path):
+                source.move_visible_into(place)
+            elif not self.filesystem.rename(source.hadoop_path, place.hadoop_path):
+                raise OSError(f"{source} could not be moved to {place}")
 
     def read_text(self) -> str:
         stream = self.filesystem.open(self.hadoop_path)

@@ -10,6 +10,7 @@ arrivals or from an archive table.
 
 import uuid
 from collections.abc import Iterator
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tracklake.errors import LakeError
 from tracklake.functions.keys import quoted
 from tracklake.schemas import DOCUMENT, TEXT, extended
 from tracklake.session import scan_with
@@ -25,6 +27,7 @@ from tracklake.sources.filesystem import Location
 WHITE_SPACE = " \t\r\n"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+WRITABLE_SCHEMES = ("file", "hdfs", "viewfs", "s3a", "gs", "abfs", "abfss")
 
 FOLDER_SETTINGS = {
     # Files are small. At the default cost of 4 MB a task would read only 32 of them.
@@ -42,17 +45,14 @@ def read_folder(spark: SparkSession, folder: str, *, with_empty_files: bool = Fa
     """One row per file of a folder, packed into tasks that need no shuffle to write full files.
 
     Spark's scans skip files of no bytes. They hold no documents, so only jobs that account for
-    every file ask for them, at the cost of a further listing.
+    every file ask for them, at the cost of a look at each empty one.
     """
 
     def scan(session: SparkSession) -> DataFrame:
         return _as_files(session.read.format("binaryFile").load(folder))
 
     files = scan_with(spark, FOLDER_SETTINGS, scan)
-    if with_empty_files and (empty := Location.of(spark, folder).empty_files()):
-        listed = spark.createDataFrame(empty, "file_name string, millis bigint")
-        return files.union(listed.selectExpr("file_name", "timestamp_millis(millis)", "''"))
-    return files
+    return files.union(_empty_files(files, folder)) if with_empty_files else files
 
 
 def stream_folder(spark: SparkSession, folder: str, batch_bytes: int) -> DataFrame:
@@ -67,7 +67,13 @@ def stream_folder(spark: SparkSession, folder: str, batch_bytes: int) -> DataFra
 
 
 def write_folder(files: DataFrame, folder: str) -> None:
-    """Unpack a frame of files into a folder. A retried task writes the same files again."""
+    """Unpack a frame of files into a folder. A retried task writes the same files again.
+
+    Tasks write through PyArrow, which takes its credentials from the executors' environment.
+    """
+    default = files.sparkSession._jsc.hadoopConfiguration().get("fs.defaultFS")
+    if (scheme := urlsplit(folder).scheme or urlsplit(default).scheme) not in WRITABLE_SCHEMES:
+        raise LakeError(f"files can be unpacked to {', '.join(WRITABLE_SCHEMES)}, not to {scheme}")
     target = Location.of(files.sparkSession, folder)
     target.make_folder()
     uri = target.uri.replace("s3a://", "s3://", 1)
@@ -129,6 +135,20 @@ def read_documents(files: DataFrame, schema: StructType = DOCUMENT) -> DataFrame
     return documents.selectExpr(*fields, "file_name", "modified_at", "position")
 
 
+def _empty_files(files: DataFrame, folder: str) -> DataFrame:
+    """The files that a scan has listed but does not read. The listing itself stays in the JVM."""
+    spark = files.sparkSession
+    jvm, location = spark._jvm, Location.of(spark, folder)
+    uris = spark._jsparkSession.createDataset(
+        jvm.java.util.Arrays.asList(files._jdf.inputFiles()), jvm.Encoders.STRING()
+    )
+    name = "url_decode(replace(substring_index(value, '/', -1), '+', '%2B')) AS file_name"
+    skipped = DataFrame(uris.toDF(), spark).selectExpr(name).join(files, "file_name", "left_anti")
+    empty = [(name, location.child(name).modified()) for (name,) in skipped.toLocalIterator()]
+    listed = spark.createDataFrame(empty, "file_name string, millis bigint")
+    return listed.selectExpr("file_name", "timestamp_millis(millis)", "''")
+
+
 def _as_files(binary_files: DataFrame) -> DataFrame:
     return binary_files.selectExpr(
         "substring_index(path, '/', -1) AS file_name",

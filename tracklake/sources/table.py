@@ -1,40 +1,41 @@
 """A stored table: a folder of Parquet files, partitioned by one column or not at all."""
 
+import copy
 import json
 import secrets
-from collections.abc import Iterable, Sequence
+import time
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from fnmatch import fnmatch
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from tracklake.errors import (
-    LakeError,
-    MissingTableError,
-    OverlappingWriteError,
-    SchemaMismatchError,
-)
+from tracklake.errors import LakeError, MissingTableError, SchemaMismatchError, TableLockedError
 from tracklake.operators.conform import conform, missing_fields, narrow, widen
 from tracklake.schemas import DAY, TEXT
+from tracklake.scratch import own_folder, own_marker
 from tracklake.sources.filesystem import Location
 
 SCHEMA_FILE = "_schema.json"
-LAST_WRITE_FILE = "_last_write.txt"
-STREAM_SINK_LOG = "_spark_metadata"
+# Kept in a table that a stream feeds: the latest load, and the folder it is written to first.
+LAST_LOAD_FILE = "_last_load.txt"
+LOAD_FOLDER = "_load"
 # What a table's folder may hold besides its partitions.
 TABLE_ENTRIES = ("part-*.parquet", "_*", ".*.crc", ".spark-staging-*")
+LOCK_WAIT_SETTING = "spark.tracklake.lockWaitSeconds"
 
 # Most of the lake is random ids and links made of them. Dictionaries and value ranges of those
-# cost a third of a write and skip nothing; Zstandard finds the repeats for less.
+# cost a third of a write and skip nothing; Zstandard finds the repeats for less. Ranges are kept
+# for the columns that jobs and reports filter on.
+FILTER_COLUMNS = ("datesilver", "id", "id_playlist", "popularity_track", "duration_ms", "run_id")
 PARQUET_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     "parquet.enable.dictionary": "false",
     "parquet.size.statistics.enabled": "false",
     "parquet.column.statistics.enabled": "false",
-    "parquet.column.statistics.enabled#datesilver": "true",
+    **{f"parquet.column.statistics.enabled#{column}": "true" for column in FILTER_COLUMNS},
 }
 
 
@@ -44,9 +45,8 @@ class Table:
     The schema is kept beside the data, so an empty table stays readable and a widened one needs
     no scan of file footers. A folder written by plain Spark works too; its schema is inferred.
 
-    Every change is one Spark write, which shows nothing until all its tasks have succeeded.
-    There is no transaction log: overlapping writes are reported but not prevented. Read again
-    after a rewrite, because a frame stays bound to the files that were there when it was opened.
+    A change shows nothing until all its tasks have succeeded, and holds the table's lock while it
+    runs. Read again after a rewrite: a frame stays bound to the files that it was opened on.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_column: str | None = DAY):
@@ -56,13 +56,13 @@ class Table:
         self.partition_column = partition_column
         self._prefix = f"{partition_column}="
         self._schema_file = self.location.child(SCHEMA_FILE)
+        self._holds_lock = False
 
     def exists(self) -> bool:
         return self._schema_file.exists() or bool(self._data_names())
 
-    def is_stream_sink(self) -> bool:
-        """Whether a stream's log, and not the folder, says which files belong to the table."""
-        return self.location.child(STREAM_SINK_LOG).exists()
+    def is_fed_by_stream(self) -> bool:
+        return self.location.child(LAST_LOAD_FILE).exists()
 
     def schema(self) -> StructType:
         if self._schema_file.exists():
@@ -90,11 +90,16 @@ class Table:
             raise SchemaMismatchError(f"the table at {self.path} lacks {', '.join(missing)}")
         return self
 
+    def require_no_stream(self) -> "Table":
+        if self.is_fed_by_stream():
+            raise LakeError(f"a stream owns {self.path}; a batch load would double its rows")
+        return self
+
     def evolve(self, schema: StructType) -> "Table":
         """Add the fields of ``schema`` that the table lacks; stored rows read them as null."""
-        stored = self.schema()
-        if missing_fields(stored, schema):
-            self._save_schema(widen(stored, schema))
+        if missing_fields(self.schema(), schema):
+            with self.locked():
+                self._save_schema(widen(self.schema(), schema))
         return self
 
     def partitions(self) -> set[str]:
@@ -108,9 +113,9 @@ class Table:
         """The partitions that ``rows`` would be written to."""
         return {value for (value,) in rows.select(self.partition_column).distinct().collect()}
 
-    def files(self, partitions: Iterable[str] | None = None) -> frozenset[str]:
-        """The data files as they are now, named as by ``files_of``."""
-        return files_of(self.read(partitions))
+    def versions(self) -> dict[str, str]:
+        """For each partition, a text that changes whenever any writer changes its files."""
+        return {p: self.location.child(self._prefix + p).version() for p in self.partitions()}
 
     def read(
         self, partitions: Iterable[str] | None = None, fields: Sequence[str] | None = None
@@ -126,15 +131,16 @@ class Table:
             return conform(reader.parquet(self.path), schema)
         wanted = sorted(self.partitions().intersection(partitions))
         if not wanted:
-            return self.spark.range(0).drop("id").to(schema).limit(0)
-        if self.is_stream_sink():
-            return self.read(fields=fields).where(F.col(self.partition_column).isin(wanted))
+            return self._no_rows(schema)
         folders = map(self._partition_path, wanted)
         return conform(reader.option("basePath", self.path).parquet(*folders), schema)
 
     def stream(self, batch_bytes: int) -> DataFrame:
-        """The table's files as they appear. Rows of a rewritten partition come a second time."""
-        reader = self.spark.readStream.schema(self.schema())
+        """The table's files as they appear. Rows of a rewritten partition come a second time.
+
+        A file that a rewrite removes before its turn is passed over; its successors follow.
+        """
+        reader = self.spark.readStream.schema(self.schema()).option("ignoreMissingFiles", True)
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(self.path)
 
     def in_full_files(self, rows: DataFrame) -> DataFrame:
@@ -142,9 +148,52 @@ class Table:
         by = [self.partition_column] if self.partition_column else []
         return rows.hint("rebalance", *by)
 
+    @contextmanager
+    def locked(self) -> Iterator["Table"]:
+        """Shut out all writers but the yielded table. Read rows that are to be rewritten in here.
+
+        Another writer waits for the seconds in ``LOCK_WAIT_SETTING``, if any, and then fails.
+        """
+        if self._holds_lock:
+            yield self
+            return
+        lock = self.location.sibling(".lock")
+        deadline = time.monotonic() + float(self.spark.conf.get(LOCK_WAIT_SETTING, "0"))
+        while not (marker := own_marker(lock)):
+            if time.monotonic() >= deadline:
+                raise TableLockedError(f"{self.path} is being written; if not, remove {lock}")
+            time.sleep(0.5)
+        with marker:
+            holder = copy.copy(self)
+            holder._holds_lock = True
+            yield holder
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, matched to the table's columns by name."""
-        self._change(rows, "append")
+        self.require_no_stream()._change(rows, "append")
+
+    def append_once(self, rows: DataFrame, load_id: str) -> None:
+        """Add the rows of a stream's batch. A replay of the latest load only completes it."""
+        last_load, folder = map(self.location.child, (LAST_LOAD_FILE, LOAD_FOLDER))
+        with self.locked():
+            if last_load.read_lines() != [load_id]:
+                _replace_folder(self.writer(conform(rows, self.schema())), str(folder))
+                last_load.write_text(load_id)
+            folder.move_visible_into(self.location)
+
+    @contextmanager
+    def draft(self, rows: DataFrame) -> Iterator["Table"]:
+        """Write rows beside the table, where a job can read them before it calls ``publish``."""
+        with own_folder(self.location.sibling("_draft")) as folder:
+            self.writer(rows).mode("append").parquet(str(folder))
+            draft = Table(self.spark, str(folder), self.partition_column)
+            draft._save_schema(rows.schema)
+            yield draft
+
+    def publish(self, draft: "Table") -> None:
+        """Append a draft's rows by moving its files."""
+        with self.require_no_stream().require(draft.schema()).locked():
+            draft.location.move_visible_into(self.location)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, which may be read from this table."""
@@ -152,36 +201,44 @@ class Table:
             raise LakeError(f"{self.path} has no partitions to replace")
         self._change(rows, "overwrite")
 
+    def rewrite_partitions(self, rows: DataFrame, partitions: Iterable[str]) -> None:
+        """Like ``replace_partitions``, and leave empty those of ``partitions`` that get no rows."""
+        with self.locked() as table:
+            before = self.versions()
+            table.replace_partitions(rows)
+            untouched = {value for value, _ in before.items() & self.versions().items()}
+            table.clear_partitions(untouched.intersection(partitions))
+
     def clear_partitions(self, partitions: Iterable[str]) -> None:
         """Leave the given partitions without rows."""
-        self._refuse_stream_sink()
-        for value in sorted(self.partitions().intersection(partitions)):
-            nothing = self.read([]).drop(self.partition_column)
-            nothing.write.mode("overwrite").parquet(self._partition_path(value))
+        with self.locked():
+            for value in sorted(self.partitions().intersection(partitions)):
+                self._empty(self._partition_path(value))
 
     def overwrite(self, rows: DataFrame) -> "Table":
-        """Make ``rows`` the whole table, schema included. They must not be read from it.
+        """Make ``rows`` the whole table, schema included. They may be read from it.
 
-        A folder that holds anything but table data is refused, so a wrong path loses nothing.
+        The old rows stay until the new ones are completely written. A folder that holds anything
+        but table data is refused, so a wrong path loses nothing.
         """
-        names = self.location.names()
-        for name in names:
-            if not any(fnmatch(name, pattern) for pattern in (f"{self._prefix}*", *TABLE_ENTRIES)):
-                raise LakeError(f"{self.path} holds {name}, which is not part of a table")
-        if names and any(map(self._holds, rows.inputFiles())):
-            raise LakeError(f"{self.path} cannot be overwritten with rows that are read from it")
-        writer = self.writer(rows)
-        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.path)
-        self._save_schema(rows.schema)
+        with self.locked() as table:
+            allowed = (f"{self._prefix}*", *TABLE_ENTRIES)
+            for name in (names := self.location.names()):
+                if not any(fnmatch(name, pattern) for pattern in allowed):
+                    raise LakeError(f"{self.path} holds {name}, which is not part of a table")
+            with self.draft(rows) as draft:
+                if names:
+                    self._empty(self.path)
+                self._save_schema(rows.schema)
+                table.publish(draft)
         return self
 
     def clear(self) -> None:
         """Delete all rows and keep the schema."""
-        self.overwrite(self.read([]))
+        self.overwrite(self._no_rows(self.schema()))
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """The writer that all changes of the table go through."""
-        self._refuse_stream_sink()
+        """The writer that all rows of the table go through."""
         writer = rows.write.options(**PARQUET_OPTIONS)
         # Version 1 publishes at the end of the job, not task by task. With an attempt id of its
         # own, a write cannot publish the finished tasks that a killed process left behind.
@@ -190,18 +247,17 @@ class Table:
         return writer.partitionBy(self.partition_column) if self.partition_column else writer
 
     def _change(self, rows: DataFrame, mode: str) -> None:
-        """Write the partitions that occur in ``rows``, and fail if another write came between."""
-        last_write = self.location.child(LAST_WRITE_FILE)
-        before = last_write.read_lines()
-        writer = self.writer(conform(rows, self.schema()))
-        writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(self.path)
-        overlapped = last_write.read_lines() != before
-        last_write.write_text(secrets.token_hex())
-        if overlapped:
-            raise OverlappingWriteError(f"another write to {self.path} finished during this one")
-
-    def _holds(self, file_uri: str) -> bool:
-        return unquote(file_uri).replace(":///", ":/", 1).startswith(f"{self.path}/")
+        with self.locked():
+            writer = self.writer(conform(rows, self.schema()))
+            writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(self.path)
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        return self.spark.range(0).drop("id").to(schema).limit(0)
+
+    def _empty(self, path: str) -> None:
+        """Overwrite with no rows. As the write is partitioned, it leaves no empty data file."""
+        nothing = self.spark.range(0).selectExpr("id", "id AS part")
+        _replace_folder(nothing.write.partitionBy("part"), path)
 
     def _save_schema(self, schema: StructType) -> None:
         self._schema_file.write_text(schema.toNullable().json())
@@ -216,26 +272,6 @@ class Table:
             if name.startswith(self._prefix) or name.endswith(".parquet")
         ]
 
-    def _refuse_stream_sink(self) -> None:
-        if self.is_stream_sink():
-            raise LakeError(f"a stream owns {self.path}; readers would not see a batch write")
-
-
-def files_of(rows: DataFrame) -> frozenset[str]:
-    """The files that a frame is bound to, each as ``folder/name``.
-
-    Every write names its files anew and no file ever changes, so a file stands for its rows.
-    """
-    return frozenset("/".join(uri.split("/")[-2:]) for uri in rows.inputFiles())
-
-
-def in_files(files: Iterable[str]) -> Column:
-    """Whether a row of a stored table lies in one of ``files``. As a filter it skips the others."""
-    if not (files := sorted(files)):
-        return F.lit(False)
-    return F.substring_index("_metadata.file_path", "/", -2).isin(files)
-
 
-def added_since(earlier_files: frozenset[str], stored: DataFrame) -> DataFrame:
-    """The rows of a stored table that were written after ``earlier_files`` were listed."""
-    return stored.where(in_files(files_of(stored) - earlier_files))
+def _replace_folder(writer: DataFrameWriter, path: str) -> None:
+    writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)

@@ -11,9 +11,12 @@ from tracklake.functions.days import earliest_day, latest_day
 from tracklake.functions.documents import added_instant, item_count
 from tracklake.functions.keys import all_present
 from tracklake.operators.flatten import explode_items
-from tracklake.operators.joins import matched
+from tracklake.operators.joins import lookup, matched
+from tracklake.operators.merge import LOAD_ID, set_aside, side_table
 from tracklake.schemas import DAY
+from tracklake.scratch import staged
 from tracklake.streaming.current import CurrentTable
+from tracklake.streaming.rewrites import SOURCE_FILE, track_days, with_source_file
 from tracklake.streaming.runtime import Schedule
 
 SECONDS_PER_HOUR = 3600
@@ -24,11 +27,36 @@ EDITOR = ("id_playlist", "added_by")
 def tracks_per_playlist(
     silver: DataFrame, table: CurrentTable, schedule: Schedule
 ) -> StreamingQuery:
-    """Keep each playlist's number of silver rows and its last day."""
-    counts = silver.groupBy("id_playlist").agg(
-        F.count("*").alias("qtd"), latest_day().alias("last_day")
-    )
-    return schedule.for_each_batch(counts, table.create(counts.schema, ["id_playlist"]).put)
+    """Keep each playlist's number of silver rows and its last day.
+
+    A batch's counts per playlist and day are added to the totals and kept in a side table. When
+    silver rewrites a day, the earlier counts of that day are void, and the totals of its playlists
+    are added up anew from the side table.
+    """
+    ledger = side_table(table.table, "by_day")
+    rows = with_source_file(silver).select("id_playlist", DAY, SOURCE_FILE)
+    table.create(_totals(rows.withColumn("qtd", F.lit(0))).schema, ["id_playlist"])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.groupBy(*batch.columns).agg(F.count("*").alias("qtd"))
+        with staged(counted, silver.sparkSession) as counts:
+            days = track_days(counts, batch_id, schedule)
+            set_aside(ledger, counts.drop(SOURCE_FILE), str(batch_id))
+        since = {day: read.rewritten_at for day, read in days.items()}
+        counts = ledger.read([str(batch_id)])
+        if rewritten := [day for day, first in since.items() if first == batch_id]:
+            earlier = ledger.read().where(F.col(LOAD_ID) != str(batch_id))
+            void = earlier.where(F.col(DAY).isin(rewritten)).select("id_playlist")
+            counts = counts.unionByName(void, allowMissingColumns=True)
+            first = F.map_from_arrays(F.lit(list(since)), F.lit(list(since.values())))[F.col(DAY)]
+            earlier = earlier.where(F.col(LOAD_ID).cast("long") >= first)
+        else:
+            earlier = table.before(batch_id).withColumnRenamed("last_day", DAY)
+        playlists = counts.select("id_playlist").distinct()
+        earlier = lookup(earlier, playlists, ["id_playlist"], "left_semi", match_nulls=True)
+        table.put(_totals(counts.unionByName(earlier, allowMissingColumns=True)), batch_id)
+
+    return schedule.for_each_batch(rows, update, stage=False)
 
 
 def playlist_state(bronze: DataFrame, table: CurrentTable, schedule: Schedule) -> StreamingQuery:
@@ -121,6 +149,12 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(drop_near_copies, stream.schema).distinct()
 
 
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("id_playlist").agg(
+        F.sum("qtd").alias("qtd"), latest_day().alias("last_day")
+    )
+
+
 def _new_additions(bronze: DataFrame, **more_fields: str) -> DataFrame:
     """The first sighting of each item that has a playlist, a track, a real time and the fields."""
     items = explode_items(bronze, {"id_track": "track.id", "added_at": "added_at", **more_fields})

@@ -38,7 +38,10 @@ class CurrentTable:
         return self
 
     def put(self, rows: DataFrame, batch_id: int) -> None:
-        """Let a batch's ``rows`` replace all earlier rows of their keys."""
+        """Let a batch's ``rows`` replace all earlier rows of their keys.
+
+        A row that holds nothing but its key removes that key.
+        """
         if batch_id == 0:
             if self._has_later_batches():
                 raise LakeError(f"{self.table.path} was filled under another checkpoint")
@@ -63,7 +66,8 @@ class CurrentTable:
             latest = changes.groupBy(*self.key).agg(F.max(BATCH_ID).alias("_latest"))
             rows = lookup(rows, latest, self.key, "left", match_nulls=True)
             rows = rows.where(f"_latest IS NULL OR _latest = {BATCH_ID}")
-        return rows.drop(BATCH_ID, SLOT, "_latest")
+        rows, key = rows.drop(BATCH_ID, SLOT, "_latest"), self.key
+        return rows.dropna(how="all", subset=[name for name in rows.columns if name not in key])
 
     def _has_later_batches(self) -> bool:
         return bool(self.table.partitions() - {_slot(0)})

@@ -1,17 +1,23 @@
 """Continuous loads of bronze and silver. Neither arrival order nor batch sizes affect them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracklake.errors import LakeError
 from tracklake.functions.days import day_of
 from tracklake.functions.documents import is_pending
 from tracklake.functions.keys import all_present
+from tracklake.operators.conform import conform
 from tracklake.operators.flatten import flatten_tracks
+from tracklake.operators.joins import lookup, unmatched
 from tracklake.operators.merge import set_aside, side_table, upsert_best
 from tracklake.plans.ingest import ARRIVAL_ORDER, documents_for, stamp, unidentified_documents
 from tracklake.schemas import BRONZE, BRONZE_KEY, DAY, SILVER_KEY
 from tracklake.sources.table import Table
+from tracklake.streaming.rewrites import SOURCE_FILE, ReadDay, track_days, with_source_file
 from tracklake.streaming.runtime import Schedule
 
 
@@ -25,7 +31,8 @@ def ingest_bronze(files: DataFrame, bronze: Table, schedule: Schedule) -> Stream
     bronze.evolve(documents.schema)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        set_aside(unidentified_documents(bronze), batch.where("id IS NULL"), f"batch-{batch_id}")
+        load_id = schedule.load_id(bronze.spark, batch_id)
+        set_aside(unidentified_documents(bronze), batch.where("id IS NULL"), load_id)
         identified = batch.where(all_present("id"))
         upsert_best(bronze, identified, BRONZE_KEY, ARRIVAL_ORDER, greatest=False)
 
@@ -35,14 +42,29 @@ def ingest_bronze(files: DataFrame, bronze: Table, schedule: Schedule) -> Stream
 def refresh_silver(documents: DataFrame, silver: Table, schedule: Schedule) -> StreamingQuery:
     """Append the tracks of each pending document once; the checkpoint takes the flag's place.
 
-    Spark's file sink lists the files of finished batches in a log and readers see only those, so
-    the stream needs a silver table of its own.
+    When bronze rewrites a day, its pending documents come again. Their playlists' rows of that day
+    are then replaced, so silver doubles none and follows a document that gave way to another.
+    Batch loads know nothing of the checkpoint, so the stream needs a silver table of its own.
     """
-    tracks = flatten_tracks(documents.where(is_pending()))
-    if silver.create(tracks.schema).partitions() and not silver.is_stream_sink():
-        raise LakeError(f"{silver.path} holds rows of batch jobs, which a stream would hide")
-    sink = tracks.writeStream.format("parquet").option("path", silver.path).partitionBy(DAY)
-    return schedule.start(sink)
+    spark = documents.sparkSession
+    tracks = flatten_tracks(with_source_file(documents).where(is_pending()), keep=[SOURCE_FILE])
+    if silver.create(tracks.drop(SOURCE_FILE).schema).partitions() and not silver.is_fed_by_stream():
+        raise LakeError(f"{silver.path} holds rows of batch jobs, which a stream would double")
+    if silver.partitions() and not schedule.has_begun(spark):
+        raise LakeError(f"{silver.path} was filled under another checkpoint")
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        days = track_days(batch, batch_id, schedule, _flags_in)
+        again = {day: read for day, read in days.items() if read.comes_again_in(batch_id)}
+        if again:
+            with silver.locked() as held:
+                kept = [_not_coming_again(silver, day, read) for day, read in again.items()]
+                rows = [*kept, batch.where(F.col(DAY).isin(*again))]
+                fitted = (conform(part, silver.schema()) for part in rows)
+                held.rewrite_partitions(reduce(DataFrame.union, fitted), again)
+        silver.append_once(batch.where(~F.col(DAY).isin(*again)), schedule.load_id(spark, batch_id))
+
+    return schedule.for_each_batch(tracks, load, stage=False)
 
 
 def unkeyed_rows(tracks: Table) -> Table:
@@ -59,8 +81,29 @@ def upsert_tracks(rows: DataFrame, tracks: Table, schedule: Schedule) -> Streami
     keyed = all_present(*SILVER_KEY)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        set_aside(unkeyed_rows(tracks), batch.where(~keyed), f"batch-{batch_id}")
+        load_id = schedule.load_id(tracks.spark, batch_id)
+        set_aside(unkeyed_rows(tracks), batch.where(~keyed), load_id)
         recency = ["run_id", "popularity_track"]
         upsert_best(tracks, batch.where(keyed), SILVER_KEY, recency, greatest=True)
 
     return schedule.for_each_batch(rows, load)
+
+
+def _flags_in(documents: DataFrame) -> list[int]:
+    """The times at which batch refreshes had flagged a day's documents; one for each run."""
+    flags = documents.where(~is_pending()).select(F.unix_micros("datesilver")).distinct()
+    return [flag for (flag,) in flags.collect()]
+
+
+def _not_coming_again(silver: Table, day: str, read: ReadDay) -> DataFrame:
+    """The rows that silver keeps of a rewritten day.
+
+    Those are the rows of playlists without a pending document. If a playlist has one beside a
+    document that was flagged only after the stream met the day, the latter is flattened anew.
+    """
+    stored = read.source(silver.spark).read([day])
+    pending = stored.where(is_pending()).select("id").distinct()
+    flagged_since = stored.where(~is_pending() & ~F.unix_micros("datesilver").isin(read.notes))
+    beside = flatten_tracks(lookup(flagged_since, pending, ["id"], "left_semi", match_nulls=True))
+    others = unmatched(silver.read([day]), pending.toDF("id_playlist"), ["id_playlist"], match_nulls=True)
+    return others.union(conform(beside, others.schema))

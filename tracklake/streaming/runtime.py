@@ -4,14 +4,16 @@ After a failure Spark hands a sink the same batch again under the same id. Every
 package gives the same table however often it sees a batch, which makes the streams exactly-once.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tracklake.scratch import staged
 from tracklake.session import default_settings
+from tracklake.sources.filesystem import Location
 
 BATCH_BYTES = 256 << 30
 
@@ -39,13 +41,22 @@ class Schedule:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
+    def has_begun(self, spark: SparkSession) -> bool:
+        return Location.of(spark, self.checkpoint).child("metadata").exists()
+
+    def load_id(self, spark: SparkSession, batch_id: int) -> str:
+        """A name for a batch that no batch under another checkpoint has."""
+        metadata = Location.of(spark, self.checkpoint).child("metadata").read_text()
+        return f"{json.loads(metadata)['id']}-{batch_id}"
+
     def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None]
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], *, stage: bool = True
     ) -> StreamingQuery:
         """Start passing the stream's new and changed rows to ``handle``, with the batch's id.
 
         Each batch is staged first. Its state is thus updated once however often ``handle`` reads
         it, and it is read in the caller's session, where adaptive execution is not switched off.
+        A stream without state whose rows are cheaper to read again than to store may do without.
         """
         spark = stream.sparkSession
 
@@ -53,5 +64,6 @@ class Schedule:
             with staged(batch, spark) as rows:
                 handle(rows, batch_id)
 
+        writer = stream.writeStream.outputMode("update")
         with default_settings(spark, STATE_SETTINGS):
-            return self.start(stream.writeStream.outputMode("update").foreachBatch(handle_staged))
+            return self.start(writer.foreachBatch(handle_staged if stage else handle))
