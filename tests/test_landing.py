@@ -2,11 +2,14 @@ import json
 from collections import Counter
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
+from pyspark.sql import functions as F
 
 from tests.builders import TIME_1, document, files, frame, item, land
 from tests.compare import bag
+from tracklake.errors import LakeError
 from tracklake.operators.conform import walk
+from tracklake.plans.evolution import flatten_evolving
 from tracklake.quality.validation import validate_landing
 from tracklake.schemas import FILES
 from tracklake.sources.inference import infer_schema
@@ -104,3 +107,26 @@ def test_inference_merges_all_readable_documents():
         "list": "array",
         "list.deep": "boolean",
     }
+
+
+def huge_file(spark, opening: str, closing: str):
+    """One file that holds 135 objects of a megabyte each between the given texts."""
+    filler = F.repeat(F.lit(json.dumps({"description": "x" * 2**20}) + ","), F.col("id").cast("int"))
+    content = F.concat(F.lit(opening), filler, F.lit(closing))
+    return spark.range(135, 136).select(F.lit("huge"), F.lit(TIME_1), content).toDF(*FILES.names)
+
+
+def test_a_field_that_only_a_huge_array_file_holds_becomes_a_column(spark, lake):
+    last = json.dumps(document("p", item("t", rare="found")))
+    flatten_evolving(huge_file(spark, "[", f"{last}]"), lake.table("tracks"), TIME_1)
+    assert bag(lake.table("tracks").read(), "rare") == {("found",): 1}
+
+
+def test_a_single_document_too_large_to_infer_is_an_error(spark):
+    with pytest.raises(PySparkException, match="cannot be inferred in huge"):
+        infer_schema(huge_file(spark, '{"parts": [', "{}]}"))
+
+
+def test_unpacking_to_unsupported_storage_fails_up_front():
+    with pytest.raises(LakeError, match="not to wasbs"):
+        write_folder(files(a=A), "wasbs://container@account.example/landing")

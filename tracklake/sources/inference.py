@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tracklake.operators.conform import walk
 from tracklake.session import default_settings
+from tracklake.sources.landing import STRICT_JSON, opening_character, parse_files
 
 # How the type names of Spark's variant inference read as table types. A field that is always
 # null (VOID) or mixes kinds (VARIANT) is read as text.
@@ -43,11 +44,17 @@ def schema_drift(files: DataFrame, bronze_schema: StructType) -> DataFrame:
 
 
 def _untyped_documents(files: DataFrame) -> DataFrame:
-    """Each document as a variant ``value``. A list with anything but objects in it gives none."""
-    values = files.selectExpr("try_parse_json(content) AS value")
-    listed = values.selectExpr("coalesce(try_cast(value AS ARRAY<VARIANT>), array(value)) AS list")
-    return listed.selectExpr(
-        "explode(IF(forall(list, v -> try_cast(v AS STRUCT<>) IS NOT NULL), list, NULL)) AS value"
+    """Each document that the loads would read, as a variant ``value``.
+
+    A variant holds at most 128 MiB, so a list is split into its documents first. A single
+    document beyond that is an error, as passing over it would hide its fields.
+    """
+    readable = parse_files(files, StructType()).where("size(documents) > 0")
+    listed = F.from_json("content", "array<string>", STRICT_JSON)
+    texts = F.when(opening_character() == "[", listed).otherwise(F.array("content"))
+    failure = "raise_error('the fields of a document cannot be inferred in ' || file_name)"
+    return readable.select("file_name", F.explode(texts).alias("text")).selectExpr(
+        f"coalesce(try_parse_json(text), {failure}) AS value"
     )
 
 
