@@ -1,4 +1,4 @@
-"""The graph and overlap operators against brute force, on both sides of their size thresholds."""
+"""The graph and overlap operators against brute force."""
 
 import random
 from collections import Counter, defaultdict
@@ -16,13 +16,12 @@ from tracklake.operators.overlap import top_partners
 MEMBERS = ["", *(f"m{number}" for number in range(40))]
 SIZES = [25, 14, 12, 9, 1, *[2, 2, 3, 4] * 6]
 GROUPS = [random.Random(seed).sample(MEMBERS, size) for seed, size in enumerate(SIZES)]
+GROUPS += [["m3", "twin 1", "twin 2", "twin 3"]] * 2 + [["pair 1", "pair 2"], ["alone"]]
 SHARED = Counter(pair for group in GROUPS for pair in permutations(group, 2))
 NEIGHBOURS = defaultdict(list)
 for one, other in SHARED:
     NEIGHBOURS[one].append(other)
 
-large_groups = pytest.mark.parametrize("large_group", [1, 8, 100], ids=["all", "some", "none"])
-
 
 @pytest.fixture
 def memberships():
@@ -30,19 +29,18 @@ def memberships():
     return frame("group int, member string", rows)
 
 
-@large_groups
-def test_top_partners(memberships, large_group):
+@pytest.mark.parametrize("pairs_per_tile", [40, 10**6])
+def test_top_partners(memberships, pairs_per_tile):
     expected = Counter()
     for member, others in NEIGHBOURS.items():
         ranking = sorted((-SHARED[member, other], other) for other in others)
         best = [(other, -shared) for shared, other in ranking[:3] if -shared >= 2]
         expected.update((member, *partner, rank) for rank, partner in enumerate(best, 1))
-    found = top_partners(memberships, limit=3, min_shared=2, large_group=large_group)
+    found = top_partners(memberships, limit=3, min_shared=2, pairs_per_tile=pairs_per_tile)
     assert bag(found, "member", "other", "shared", "rank") == expected
 
 
-@large_groups
-def test_page_rank_and_label_propagation(memberships, large_group):
+def test_page_rank_and_label_propagation(memberships):
     size, iterations = len(NEIGHBOURS), 2
     scores, labels = dict.fromkeys(NEIGHBOURS, 1 / size), {member: member for member in NEIGHBOURS}
     for _ in range(iterations):
@@ -53,7 +51,7 @@ def test_page_rank_and_label_propagation(memberships, large_group):
         votes = {m: sorted(labels[o] for o in [m, *others]) for m, others in NEIGHBOURS.items()}
         labels = {member: max(cast, key=cast.count) for member, cast in votes.items()}
 
-    graph = graph_of_groups(memberships, large_group)
+    graph = graph_of_groups(memberships)
     ranked = page_rank(graph, iterations, damping=0.85).collect()
     assert {row.member: row.score for row in ranked} == pytest.approx(scores, rel=1e-12)
     assert all(row.degree == len(NEIGHBOURS[row.member]) for row in ranked)
@@ -77,7 +75,9 @@ def test_components_of_a_long_chain_a_hub_and_a_loop():
     assert bag(roots) == Counter(expected)
 
 
-def test_similar_playlists_are_found_exactly():
+@pytest.mark.parametrize("tracks_per_list", [2, 1024])
+def test_similar_playlists_are_found_exactly(monkeypatch, tracks_per_list):
+    monkeypatch.setattr("tracklake.analytics.similarity.TRACKS_PER_LIST", tracks_per_list)
     chance = random.Random(0)
     playlists = {"just": set("abcdefgh"), "enough": set("abcdefij"), "not quite": set("abcdefklm")}
     for family in range(12):

@@ -9,12 +9,10 @@ from tracklake.operators.components import connected_components
 from tracklake.operators.graph import Graph, graph_of_groups, page_rank, propagate_labels
 from tracklake.operators.joins import lookup
 from tracklake.operators.overlap import top_partners
-from tracklake.scratch import materialize
-
-# A track has a handful of artists. Far more means a placeholder id that many tracks share.
-MANY_ARTISTS = 100
+from tracklake.scratch import keeps_only_result, materialize, staged
 
 
+@keeps_only_result
 def track_cooccurrence(silver: DataFrame, partners: int = 10, min_shared: int = 2) -> DataFrame:
     """For each track, the tracks that most playlists currently hold together with it.
 
@@ -33,6 +31,7 @@ def track_cooccurrence(silver: DataFrame, partners: int = 10, min_shared: int =
     )
 
 
+@keeps_only_result
 def recording_clusters(silver: DataFrame) -> DataFrame:
     """Group the track ids that are linked, through any chain, by code or by artist and title."""
     tracks = materialize(
@@ -63,15 +62,18 @@ def credit_graph(silver: DataFrame) -> Graph:
     """Artists are neighbours if any rows credit both on the same track id."""
     credits = silver.selectExpr("id_track AS group", "explode(artista_track.id) AS member")
     credits = credits.where(all_present("group", "member")).distinct()
-    return graph_of_groups(materialize(credits), MANY_ARTISTS)
+    with staged(credits) as stored:
+        return graph_of_groups(stored)
 
 
+@keeps_only_result
 def artist_rank(silver: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of each artist who shares a credit; the scores add up to 1."""
     scores = page_rank(credit_graph(silver), iterations, damping)
     return scores.toDF("id_artist", "n_neighbours", "score")
 
 
+@keeps_only_result
 def artist_communities(silver: DataFrame, iterations: int = 10) -> DataFrame:
     """The community, found by label propagation, of each artist who shares a credit."""
     labels = propagate_labels(credit_graph(silver), iterations).toDF("id_artist", "community_id")

@@ -12,17 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.analytics.history import current_memberships
-from tracklake.functions.keys import set_fingerprint
+from tracklake.functions.keys import hash_slot, set_fingerprint
 from tracklake.operators.joins import lookup, spread_join
 from tracklake.operators.ranking import number_within
-from tracklake.scratch import materialize
+from tracklake.scratch import keeps_only_result, materialize
 
+TRACKS_PER_LIST = 1024
 
+
+@keeps_only_result
 def similar_playlists(silver: DataFrame, threshold: float = 0.6, min_tracks: int = 5) -> DataFrame:
     """All pairs of playlists whose current tracks have at least the given Jaccard similarity."""
     held = materialize(current_memberships(silver))
     playlists = materialize(_families(held, min_tracks))
-    heads = playlists.where("id_playlist = head")
+    heads = playlists.where("id_playlist = first")
     tracks = lookup(held, heads, ["id_playlist"]).select("head", "size", "id_track")
 
     across = _similar_heads(tracks, Fraction(str(threshold)))
@@ -41,27 +44,28 @@ def similar_playlists(silver: DataFrame, threshold: float = 0.6, min_tracks: int
 
 
 def _families(held: DataFrame, min_tracks: int) -> DataFrame:
-    """Each playlist with its size, the smallest id among its exact copies and their number."""
+    """Each playlist with its size and its family: a number ``head``, the ``first`` id, the ``copies``."""
     contents = (
         held.groupBy("id_playlist")
         .agg(F.count("*").alias("size"), set_fingerprint("id_track").alias("content"))
         .where(f"size >= {min_tracks}")
     )
     families = contents.groupBy("content", "size").agg(
-        F.min("id_playlist").alias("head"), F.count("*").alias("copies")
+        F.min("id_playlist").alias("first"), F.count("*").alias("copies")
     )
-    return lookup(contents, families, ["content", "size"]).drop("content")
+    numbered = materialize(families.withColumn("head", F.monotonically_increasing_id()))
+    return lookup(contents, numbered, ["content", "size"]).drop("content")
 
 
 def _similar_heads(tracks: DataFrame, threshold: Fraction) -> DataFrame:
     """The qualifying pairs of different families, with their exact overlap."""
     holders = tracks.groupBy("id_track").agg(F.count("*").alias("holders"))
-    counted = lookup(tracks, holders, ["id_track"])
-    ordered = number_within(counted, "head", F.col("holders"), "id_track", "place")
+    numbered = materialize(holders.withColumn("track", F.monotonically_increasing_id()))
+    counted = lookup(tracks, numbered, ["id_track"]).drop("id_track")
+    ordered = number_within(counted, "head", F.col("holders"), "track", "place")
     # If a track is the first that two playlists share, they share at most those from it onwards.
     rest = "size - place + 1 AS rest"
-    shared = materialize(ordered.where("holders > 1").selectExpr("id_track", "head", "size", rest))
-    others = shared.toDF("id_track", "other_head", "other_size", "other_rest")
+    shared = materialize(ordered.where("holders > 1").selectExpr("track", "head", "size", rest))
 
     def reaches(overlap: str, other_size: str) -> str:
         """SQL for: that overlap with a playlist of that size would be similar enough."""
@@ -70,19 +74,17 @@ def _similar_heads(tracks: DataFrame, threshold: Fraction) -> DataFrame:
 
     # The longer playlist fares best with a subset of itself, the shorter with one of its own size.
     longer = shared.where(reaches("rest", "rest"))
-    shorter = shared.where(reaches("rest", "size")).toDF(*others.columns)
+    shorter = shared.where(reaches("rest", "size"))
+    shorter = shorter.toDF("track", "other_head", "other_size", "other_rest")
     candidates = (
-        spread_join(longer, shorter, "id_track")
+        spread_join(longer, shorter, "track")
         .where("size > other_size OR (size = other_size AND head > other_head)")
         .where(reaches("least(rest, other_rest)", "other_size"))
-        .select("head", "size", "other_head")
+        .select("head", "size", "other_head", "other_size")
         .distinct()
     )
-    probes = lookup(candidates, others, ["other_head"])
     return (
-        lookup(probes, shared, ["head", "id_track"], "left_semi")
-        .groupBy("head", "other_head", "size", "other_size")
-        .agg(F.count("*").alias("shared_tracks"))
+        _with_overlap(candidates, shared)
         .where(reaches("shared_tracks", "other_size"))
         .selectExpr(
             "head",
@@ -91,3 +93,23 @@ def _similar_heads(tracks: DataFrame, threshold: Fraction) -> DataFrame:
             "shared_tracks / (size + other_size - shared_tracks) AS similarity",
         )
     )
+
+
+def _with_overlap(pairs: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Add ``shared_tracks`` to pairs whose ``head`` is the longer, by intersecting track lists.
+
+    A long playlist is hashed into a power of two of lists. So each list of the longer playlist
+    has to meet just one list of the shorter.
+    """
+
+    def n_slots(size: str) -> str:
+        return f"shiftleft(1, int(ceil(log2(ceil({size} / {TRACKS_PER_LIST})))))"
+
+    slot = hash_slot("track", slots=F.expr(n_slots("size"))).alias("slot")
+    lists = materialize(tracks.groupBy("head", slot).agg(F.collect_list("track").alias("list")))
+    slotted = pairs.selectExpr("*", f"explode(sequence(0, {n_slots('size')} - 1)) AS slot")
+    slotted = slotted.withColumn("other_slot", F.expr(f"slot % {n_slots('other_size')}"))
+    other_lists = lists.toDF("other_head", "other_slot", "other_list")
+    met = lookup(lookup(slotted, lists, ["head", "slot"]), other_lists, ["other_head", "other_slot"])
+    overlap = F.expr("sum(size(array_intersect(list, other_list))) AS shared_tracks")
+    return met.groupBy(*pairs.columns).agg(overlap)

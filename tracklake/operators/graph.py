@@ -1,114 +1,69 @@
-"""PageRank and label propagation on the graph that links members of the same group."""
+"""PageRank and label propagation on the graph that links members of the same group.
+
+Members of a cohort have the same neighbours, so they always get the same score and the same label.
+Both algorithms therefore run on the cohorts, each weighed by its size.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.operators.joins import lookup
-from tracklake.operators.overlap import LARGE_GROUP, Cohorts, both_ways, overlaps
+from tracklake.operators.joins import lookup, spread_join
+from tracklake.operators.overlap import form_cohorts
 from tracklake.operators.ranking import most_voted
-from tracklake.scratch import IterationState, materialize
+from tracklake.scratch import IterationState, materialize, staged
 
 ITERATIONS_PER_WRITE = 5
 
 
 @dataclass(frozen=True)
 class Graph:
-    """An undirected graph without weights.
-
-    The members of a large group are all neighbours, but have no ``links``: they exchange values
-    through their cohorts' totals, so an iteration never costs the square of a group's size.
-    """
-
-    degrees: DataFrame  # member, degree; only members that have a neighbour
-    links: DataFrame  # member, other, degree (the member's); both ways
-    cohorts: Cohorts | None
+    """An undirected graph without weights, of the members that have a neighbour."""
 
-    def write_is_due(self, iteration: int) -> bool:
-        """The lineage is cut now and then; always if an iteration reads its input repeatedly."""
-        return self.cohorts is not None or iteration % ITERATIONS_PER_WRITE == 0
+    members: DataFrame  # member, cohort
+    links: DataFrame  # cohort, degree (of each of its members), other, size (of the other cohort)
 
 
-def graph_of_groups(memberships: DataFrame, large_group: int = LARGE_GROUP) -> Graph:
+def graph_of_groups(memberships: DataFrame) -> Graph:
     """Link every two members that share a group, given distinct (group, member) rows."""
-    pairs, cohorts = overlaps(memberships, large_group)
-    if cohorts is not None:
-        pairs = cohorts.annotate(pairs).where("shared_large IS NULL")
-    links = both_ways(materialize(pairs.select("member", "other")))
-    neighbours = links.selectExpr("member", "1L AS value")
-    if cohorts is not None:
-        ones = cohorts.members.selectExpr("member", "1L AS value")
-        neighbours = neighbours.union(_sums_through_cohorts(cohorts, ones))
-    degrees = materialize(neighbours.groupBy("member").agg(F.sum("value").alias("degree")))
-    return Graph(degrees, materialize(lookup(links, degrees, ["member"])), cohorts)
+    cohorts = form_cohorts(memberships)
+    sizes = cohorts.members.groupBy("cohort").count().toDF("other", "size")
+    met = spread_join(cohorts.groups, cohorts.groups.toDF("group", "other"), "group")
+    with staged(lookup(met.drop("group").distinct(), sizes, ["other"])) as sized:
+        degrees = sized.groupBy("cohort").agg(F.expr("sum(size) - 1 AS degree")).where("degree > 0")
+        return Graph(cohorts.members, materialize(lookup(sized, degrees, ["cohort"])))
 
 
 def page_rank(graph: Graph, iterations: int, damping: float) -> DataFrame:
     """Each member's degree, and its score after a fixed number of iterations from an even start."""
-    size = max(graph.degrees.count(), 1)
-    score = (F.lit((1 - damping) / size) + damping * F.sum("value")).alias("score")
-    scores = graph.degrees.withColumn("score", F.lit(1 / size))
-    state = IterationState()
+    cohorts = graph.links.where("cohort = other")
+    size = cohorts.selectExpr("sum(size)").first()[0] or 1
+    received = F.expr("sum(share * IF(cohort = other, size - 1, size))")
+    score = (F.lit((1 - damping) / size) + damping * received).alias("score")
+    scores, state = cohorts.select("cohort", "degree", F.lit(1 / size).alias("score")), IterationState()
     for iteration in range(1, iterations + 1):
-        shares = scores.selectExpr("member", "degree", "score / degree AS value")
-        sent = shares.selectExpr("member AS other", "value")
-        received = lookup(graph.links, sent, ["other"]).drop("other")
-        if graph.cohorts is not None:
-            received = received.unionByName(_sums_through_cohorts(graph.cohorts, shares))
-        scores = received.groupBy("member", "degree").agg(score)
-        if graph.write_is_due(iteration):
+        shares = scores.selectExpr("cohort AS other", "score / degree AS share")
+        scores = lookup(graph.links, shares, ["other"]).groupBy("cohort", "degree").agg(score)
+        if iteration % ITERATIONS_PER_WRITE == 0:
             scores = state.advance(scores)
-    return scores
+    return lookup(graph.members, scores, ["cohort"]).drop("cohort")
 
 
 def propagate_labels(graph: Graph, iterations: int) -> DataFrame:
-    """Each member's ``label`` after a fixed number of simultaneous votes.
+    """Each member's ``label`` after a fixed number, at least one, of simultaneous votes.
 
     All start with their own name, then take the label that is most frequent among themselves and
-    their neighbours, the smallest on ties.
+    their neighbours, the smallest on ties. The first vote is one tie, so from then on every label
+    is the smallest member of a cohort and can travel as that cohort's number.
     """
-    voters = graph.degrees.selectExpr("member", "member AS other")
-    if graph.cohorts is not None:
-        voters = lookup(voters, graph.cohorts.members, ["member"], "left_anti")
-    voters = voters.union(graph.links.select("member", "other"))
-    labels = graph.degrees.selectExpr("member", "member AS label")
+    labels = graph.links.groupBy("cohort").agg(F.min("other").alias("label"))
     state = IterationState()
-    for iteration in range(1, iterations + 1):
-        votes = lookup(voters, labels.toDF("other", "label"), ["other"])
-        votes = votes.selectExpr("member", "label", "1L AS votes")
-        if graph.cohorts is not None:
-            votes = _with_cohort_votes(graph.cohorts, labels, votes)
-        labels = most_voted(votes, "member")
-        if graph.write_is_due(iteration):
+    for iteration in range(2, iterations + 1):
+        votes = lookup(graph.links, labels.toDF("other", "label"), ["other"])
+        labels = most_voted(votes.withColumnRenamed("size", "votes"), "cohort")
+        if iteration % ITERATIONS_PER_WRITE == 0:
             labels = state.advance(labels)
-    return labels
-
-
-def _cohort_totals(cohorts: Cohorts, values: DataFrame, *by: str) -> DataFrame:
-    """Per cohort, the ``total`` of ``value`` over the members of all cohorts linked to it."""
-    own = lookup(values, cohorts.members.toDF("member", "other_cohort"), ["member"])
-    own = own.groupBy("other_cohort", *by).agg(F.sum("value").alias("value"))
-    linked = lookup(own, cohorts.links, ["other_cohort"])
-    return linked.groupBy("cohort", *by).agg(F.sum("value").alias("total"))
-
-
-def _sums_through_cohorts(cohorts: Cohorts, values: DataFrame) -> DataFrame:
-    """Replace ``value`` by its sum over the member's neighbours in large groups."""
-    placed = lookup(values, cohorts.members, ["member"])
-    totals = lookup(placed, _cohort_totals(cohorts, values), ["cohort"])
-    return totals.withColumn("value", F.expr("total - value")).select(*values.columns)
-
-
-def _with_cohort_votes(cohorts: Cohorts, labels: DataFrame, votes: DataFrame) -> DataFrame:
-    """Add the votes from large groups, a member's own included, to the labels that can win.
-
-    Those are its cohort's favourite and the labels that its links vote for.
-    """
-    totals = _cohort_totals(cohorts, labels.withColumn("value", F.lit(1)), "label")
-    favourites = most_voted(totals.withColumnRenamed("total", "votes"), "cohort")
-    nominated = lookup(cohorts.members, favourites, ["cohort"]).selectExpr("member", "label", "0L")
-    own = votes.union(nominated).groupBy("member", "label").agg(F.sum("votes").alias("votes"))
-    placed = lookup(own, cohorts.members, ["member"], "left")
-    counted = lookup(placed, totals, ["cohort", "label"], "left")
-    return counted.selectExpr("member", "label", "votes + coalesce(total, 0) AS votes")
+    names = graph.members.groupBy("cohort").agg(F.min("member")).toDF("label", "name")
+    named = lookup(graph.members, lookup(labels, names, ["label"]), ["cohort"])
+    return named.selectExpr("member", "name AS label")

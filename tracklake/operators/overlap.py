@@ -1,75 +1,63 @@
 """How many groups two members share: tracks in playlists, or artists credited on tracks.
 
-Listing the pairs of a group takes the square of its size, so only groups up to a fixed size are
-listed, which keeps that work linear in the input. Large groups are described instead: members of
-exactly the same large groups form a cohort, and sharing is counted between cohorts. One group of
-a million members is one cohort and one row. Together the two parts give every count exactly.
+Members of exactly the same groups form a cohort, and sharing is counted between cohorts. So one
+group of a million members that occur nowhere else is a single cohort, and costs next to nothing.
 """
 
+import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.functions.keys import set_fingerprint
+from tracklake.functions.keys import hash_slot, set_fingerprint
 from tracklake.operators.joins import in_all_tasks, lookup, spread_join
 from tracklake.operators.ranking import top_per_group
-from tracklake.scratch import materialize
+from tracklake.scratch import materialize, staged
 
-LARGE_GROUP = 1000
+PAIRS_PER_TILE = 2_000_000
 
 
 @dataclass(frozen=True)
 class Cohorts:
-    """The large groups, described without listing their pairs."""
+    """Cohorts are numbered in the order of their smallest members."""
 
     members: DataFrame  # member, cohort
-    links: DataFrame  # cohort, other_cohort, shared_large; both ways, and each cohort to itself
+    groups: DataFrame  # group, cohort
 
-    def annotate(self, pairs: DataFrame) -> DataFrame:
-        """Add ``shared_large`` to (member, other) pairs; null if they share no large group."""
-        pairs = lookup(pairs, self.members, ["member"], "left")
-        pairs = lookup(pairs, self.members.toDF("other", "other_cohort"), ["other"], "left")
-        linked = lookup(pairs, self.links, ["cohort", "other_cohort"], "left")
-        return linked.drop("cohort", "other_cohort")
 
-
-def overlaps(
-    memberships: DataFrame, large_group: int = LARGE_GROUP
-) -> tuple[DataFrame, Cohorts | None]:
-    """Split the sharing among distinct (group, member) rows into its two parts.
-
-    Returns (member, other, shared) with member < other for the groups of at most ``large_group``
-    members, and the cohorts of the other groups, or None if there are none.
-    """
-    large = memberships.groupBy("group").count().where(f"count > {large_group}").select("group")
-    if large.isEmpty():
-        return _count_in_small_groups(memberships), None
-    in_small = lookup(memberships, large, ["group"], "left_anti")
-    in_large = lookup(memberships, large, ["group"], "left_semi")
-    return _count_in_small_groups(in_small), _cohorts(in_large)
+def form_cohorts(memberships: DataFrame) -> Cohorts:
+    """The cohorts of distinct (group, member) rows."""
+    with staged(memberships.groupBy("member").agg(set_fingerprint("group").alias("mark"))) as marked:
+        heads = marked.groupBy("mark").agg(F.min("member").alias("member")).sort("member")
+        with staged(heads.withColumn("cohort", F.monotonically_increasing_id())) as heads:
+            members = lookup(marked, heads.drop("member"), ["mark"]).drop("mark")
+            groups = lookup(memberships, heads, ["member"]).select("group", "cohort")
+            return Cohorts(materialize(members), materialize(groups))
 
 
 def top_partners(
-    memberships: DataFrame, limit: int, min_shared: int, large_group: int = LARGE_GROUP
+    memberships: DataFrame, limit: int, min_shared: int, pairs_per_tile: int = PAIRS_PER_TILE
 ) -> DataFrame:
     """Each member's ``limit`` partners with the most shared groups, ties to the smallest.
 
     Returns member, other, shared and ``rank`` from 1, for partners in ``min_shared`` or more.
+
+    All members of a cohort tie, so only its smallest can place, and a whole cohort has the same
+    best partners. One more than the limit is kept, because one of them may be the member itself.
     """
-    pairs, cohorts = overlaps(memberships, large_group)
-    if cohorts is not None:
-        pairs = cohorts.annotate(pairs).selectExpr(
-            "member", "other", "shared + coalesce(shared_large, 0) AS shared"
-        )
-    partners = both_ways(pairs.where(f"shared >= {min_shared}"))
-    if cohorts is not None:
-        partners = (
-            partners.unionByName(_best_through_large_groups(cohorts, limit, min_shared))
-            .groupBy("member", "other")
-            .agg(F.max("shared").alias("shared"))
-        )
-    return top_per_group(partners, ["member"], [F.desc("shared"), "other"], limit, "rank")
+    cohorts, places = form_cohorts(memberships), limit + 1
+    links = _best_in_tiles(cohorts.groups, places, min_shared, pairs_per_tile)
+    links = top_per_group(links, ["cohort"], [F.desc("shared"), "other_cohort"], places, "rank")
+    others = cohorts.members.toDF("other", "other_cohort")
+    smallest = top_per_group(others, ["other_cohort"], ["other"], places, "rank").drop("rank")
+    order = [F.desc("shared"), "other"]
+    best = top_per_group(lookup(links, smallest, ["other_cohort"]), ["cohort"], order, places, "rank")
+    partners = lookup(cohorts.members, best, ["cohort"]).where("member != other")
+    return top_per_group(partners.select("member", "other", "shared"), ["member"], order, limit, "rank")
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -79,39 +67,36 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(mirrored, *rest)
 
 
-def _count_in_small_groups(memberships: DataFrame) -> DataFrame:
-    """Pairs are counted in the task that forms them; only the counts are shuffled."""
-    return (
-        in_all_tasks(memberships, "group")
-        .groupBy("group")
-        .agg(F.expr("sort_array(collect_list(member)) AS members"))
-        .selectExpr("members", "posexplode(members) AS (index, member)")
-        .selectExpr("member", "explode(slice(members, index + 2, size(members))) AS other")
-        .groupBy("member", "other")
-        .agg(F.count("*").alias("shared"))
-    )
-
+def _best_in_tiles(groups: DataFrame, limit: int, min_shared: int, pairs_per_tile: int) -> DataFrame:
+    """For each cohort and slot, its ``limit`` best partner cohorts in that slot, itself included.
 
-def _cohorts(memberships: DataFrame) -> Cohorts:
-    cohort = set_fingerprint("group").alias("cohort")
-    members = materialize(memberships.groupBy("member").agg(cohort))
-    in_groups = lookup(memberships, members, ["member"]).select("group", "cohort").distinct()
-    in_groups = materialize(in_groups)
-    meetings = spread_join(in_groups, in_groups.toDF("group", "other_cohort"), "group")
-    links = meetings.groupBy("cohort", "other_cohort").agg(F.count("*").alias("shared_large"))
-    return Cohorts(members, materialize(links))
-
-
-def _best_through_large_groups(cohorts: Cohorts, limit: int, min_shared: int) -> DataFrame:
-    """The only partners that can reach a member's top list through large groups alone.
-
-    All members of a cohort tie, so only its smallest can place, and a whole cohort has the same
-    best partners. One more than the limit is kept, because one of them may be the member itself.
+    Cohorts are hashed into slots, which cuts each group into blocks. A tile gets the blocks of two
+    slots from every group, and so holds all there is to count for those pairs. Pairs exist only
+    inside that task; a hot cohort is spread over a whole row of tiles.
     """
-    others = cohorts.members.toDF("other", "other_cohort")
-    smallest = top_per_group(others, ["other_cohort"], ["other"], limit + 1, "rank").drop("rank")
-    strong_links = cohorts.links.where(f"shared_large >= {min_shared}")
-    offers = lookup(strong_links, smallest, ["other_cohort"])
-    best = top_per_group(offers, ["cohort"], [F.desc("shared_large"), "other"], limit + 1, "rank")
-    partners = lookup(cohorts.members, best, ["cohort"]).where("member != other")
-    return partners.selectExpr("member", "other", "shared_large AS shared")
+    (n_pairs,) = groups.groupBy("group").count().selectExpr("sum(pow(count, 2))").first()
+    slots = max(1, math.ceil(math.sqrt((n_pairs or 0) / pairs_per_tile)))
+    blocks = groups.groupBy("group", hash_slot("cohort", slots=slots).alias("slot"))
+    blocks = materialize(blocks.agg(F.collect_list("cohort").alias("cohorts")))
+    facing = spread_join(blocks, blocks.toDF("group", "other_slot", "others"), "group", 8)
+
+    def count(tile: pa.Table) -> pa.Table:
+        (ids, ones), (other_ids, others) = (
+            np.unique(pc.list_flatten(tile[side]).to_numpy(), return_inverse=True)
+            for side in ("cohorts", "others")
+        )
+        ends = np.cumsum(np.append(0, pc.list_value_length(tile["others"])))
+        met = pa.LargeListArray.from_arrays(ends, others).take(
+            pc.list_parent_indices(tile["cohorts"].combine_chunks())
+        )
+        codes = np.repeat(ones * len(other_ids), met.value_lengths()) + met.flatten().to_numpy()
+        codes, shared = np.unique(codes, return_counts=True)
+        one, other = np.divmod(codes[shared >= min_shared], len(other_ids))
+        shared = shared[shared >= min_shared]
+        best = np.lexsort((-shared, one))[np.arange(len(one)) - np.searchsorted(one, one) < limit]
+        return pa.table(
+            {"cohort": ids[one[best]], "other_cohort": other_ids[other[best]], "shared": shared[best]}
+        )
+
+    tiles = in_all_tasks(facing.drop("group"), "slot", "other_slot").groupBy("slot", "other_slot")
+    return tiles.applyInArrow(count, "cohort long, other_cohort long, shared long")
