@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import DAY_1, DAY_2, bronze_rows, document, frame, item, placement, silver_rows
 from tests.compare import assert_matches_sql, bag
+from tracklake.analytics.sketches import heavy_albums
 from tracklake.analytics.sql import MARKET_AVAILABILITY
 from tracklake.analytics.summaries import market_availability
 from tracklake.errors import LakeError
-from tracklake.operators.flatten import flatten_tracks
+from tracklake.operators.flatten import flatten_tracks, track_keys
 from tracklake.operators.joins import lookup, spread_join
 from tracklake.operators.ranking import number_within, top_per_group
 from tracklake.plans.derived import playlist_items
@@ -24,7 +25,14 @@ from tracklake.plans.refresh import read_backlog
 from tracklake.quality.reconciliation import preview_merge
 from tracklake.quality.status import pending_backlog
 from tracklake.schemas import DAY
-from tracklake.scratch import IterationState, broadcast_if_small, shared_root, staged
+from tracklake.scratch import (
+    IterationState,
+    broadcast_if_small,
+    keeps_only_result,
+    materialize,
+    shared_root,
+    staged,
+)
 from tracklake.sources.export import Export
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -70,6 +78,22 @@ def test_the_pending_filter_reaches_the_scan_and_flattening_does_not_shuffle(lak
     assert "Exchange" not in text and "description" not in text
 
 
+def test_the_key_pass_of_a_refresh_reads_only_ids(lake, plan):
+    lake.bronze.append(bronze_rows(document("p", item("t"))))
+    text = plan(track_keys(read_backlog(lake.bronze).documents))
+    assert "items:array<struct<track:struct<album:struct<id:string>,id:string>>>" in text
+
+
+def test_heavy_albums_are_counted_in_the_jvm(spark, sample_dir, plan):
+    text = plan(heavy_albums(Export(spark, sample_dir).silver()))
+    assert "partial_count" in text and "Arrow" not in text and "Python" not in text
+
+
+def test_the_grid_of_playlists_and_markets_is_formed_last(spark, sample_dir, plan):
+    text = plan(market_availability(Export(spark, sample_dir).silver()))
+    assert "Join" not in text and "Exchange" not in text.split("Generate")[0]
+
+
 @pytest.mark.parametrize("report", [pending_backlog, playlist_items])
 def test_reports_on_bronze_do_not_read_albums(spark, sample_dir, plan, report):
     assert "album" not in plan(report(Export(spark, sample_dir).bronze()))
@@ -153,6 +177,13 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert len(set(root.iterdir()) - before) == 1
 
 
+def test_a_report_keeps_only_its_result(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, report = set(root.iterdir()), keeps_only_result(lambda r: materialize(materialize(r)))
+    assert report(spark.range(3)).count() == 3
+    assert len(set(root.iterdir()) - before) == 1
+
+
 def test_a_table_is_broadcast_by_its_size_in_memory(spark, plan):
     for width, strategy in ((10, "BroadcastHashJoin"), (100_000, "SortMergeJoin")):
         repetitive = spark.range(1000).withColumn("text", F.repeat(F.lit("x"), width))

@@ -1,16 +1,13 @@
-"""Estimates from small summaries that merge, so that no per-value data is shuffled."""
+"""Estimates from summaries that tasks make on their own and that merge, so no rows are shuffled."""
 
 import math
-from collections.abc import Iterator
+from decimal import Decimal
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.keys import all_present
 from tracklake.schemas import DAY
-from tracklake.scratch import materialize
 from tracklake.sources.table import Table
 
 # 2^14 registers take 8 KB and have a standard error of 0.8%.
@@ -57,35 +54,12 @@ def duration_quantiles(silver: DataFrame, rank_error: float = 0.001) -> DataFram
     )
 
 
-def heavy_albums(silver: DataFrame, share: float = 0.002, error: float = 0.0005) -> DataFrame:
-    """Every album with ``share`` of the rows that have an album, and none below ``share - error``.
+def heavy_albums(silver: DataFrame, share: float = 0.002) -> DataFrame:
+    """Every album with at least ``share`` of the rows that have an album, and its number of rows.
 
-    An estimate is never too high, and too low by at most ``error`` times the number of rows.
+    Tasks count their own albums first, which is cheap enough to make the estimate exact.
     """
-    albums = silver.where(all_present("id_album")).selectExpr("id_album AS value")
-    summaries = _frequent_values(albums, math.ceil(1 / error))
-    counts = materialize(summaries.groupBy("value").agg(F.sum("count").alias("count")))
-    total = counts.where("value IS NULL").select("count").scalar()
-    heavy = counts.where(all_present("value") & (F.col("count") >= total * (share - error)))
-    return heavy.toDF("id_album", "estimated_rows")
-
-
-def _frequent_values(values: DataFrame, counters: int) -> DataFrame:
-    """A Misra-Gries summary from each task, and its exact number of rows under the null value."""
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"value": pa.string(), "count": pa.int64()})
-        summary, total = schema.empty_table(), 0
-        for batch in batches:
-            total += batch.num_rows
-            fresh = pa.table(pc.value_counts(batch["value"]).flatten(), schema=schema)
-            merged = pa.concat_tables([summary, fresh]).group_by("value", use_threads=False)
-            summary = merged.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
-            if summary.num_rows > counters:
-                remaining = pc.subtract(summary["count"], summary["count"].sort()[-counters - 1])
-                summary = pa.table([summary["value"], remaining], schema=schema)
-                summary = summary.filter(pc.greater(remaining, 0))
-        yield from summary.to_batches()
-        yield pa.record_batch([[None], [total]], schema=schema)
-
-    return values.mapInArrow(summarise, "value string, count bigint")
+    albums = silver.where(all_present("id_album"))
+    counts = albums.groupBy("id_album").agg(F.count("*").alias("estimated_rows"))
+    total = counts.agg(F.sum("estimated_rows")).scalar()
+    return counts.where(F.col("estimated_rows") >= total * Decimal(str(share)))

@@ -1,6 +1,7 @@
 """Daily summaries, charts and reach. Repeated rows count only where a docstring says so."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -121,7 +122,11 @@ def album_coverage(silver: DataFrame) -> DataFrame:
 
 
 def market_availability(silver: DataFrame, markets_per_page: int = MARKETS_PER_PAGE) -> DataFrame:
-    """For every known market, how many of each playlist's current tracks can be played there."""
+    """For every known market, how many of each playlist's current tracks can be played there.
+
+    Each playlist gets one map of its counts, and the markets are listed against it last. Their
+    codes are counted and sent to the tasks in pages of bounded size, usually just one.
+    """
     current = latest_snapshots(silver).where(all_present("id_track"))
     # Every track is also listed under the null market, which thus counts the whole playlist.
     listings = current.selectExpr(
@@ -129,19 +134,24 @@ def market_availability(silver: DataFrame, markets_per_page: int = MARKETS_PER_P
         "id_track",
         "explode(array_append(coalesce(available_markets, array()), NULL)) AS market",
     )
-    counted = F.count_distinct("id_track").alias("n_playable")
+    counted = F.count_distinct("id_track").alias("n")
     counts = materialize(listings.groupBy("id_playlist", "market").agg(counted))
-    playlists = counts.where("market IS NULL").selectExpr("id_playlist", "n_playable AS n_tracks")
-    grid = _for_every_market(playlists, silver, markets_per_page)
-    return grid.join(counts, ["id_playlist", "market"], "left").fillna({"n_playable": 0})
-
-
-def _for_every_market(rows: DataFrame, silver: DataFrame, markets_per_page: int) -> DataFrame:
-    """Each row once per market. The codes travel as pages of bounded size, usually just one."""
     codes = silver.selectExpr("explode(available_markets) AS market").where(all_present("market"))
     markets = materialize(codes.distinct())
     n_pages = max(1, math.ceil(markets.count() / markets_per_page))
-    pages = markets.groupBy(hash_slot("market", slots=n_pages).alias("page"))
-    paged = rows.selectExpr("*", f"explode(sequence(0, {n_pages - 1})) AS page")
-    filled = lookup(paged, pages.agg(F.collect_list("market").alias("markets")), ["page"])
-    return filled.selectExpr(*rows.columns, "explode(markets) AS market")
+
+    def on_page(page: int) -> DataFrame:
+        is_here = hash_slot("market", slots=n_pages) == page
+        entries = "collect_list(struct(market, n)) FILTER (WHERE market IS NOT NULL)"
+        return (
+            counts.where(is_here | F.isnull("market"))
+            .groupBy("id_playlist")
+            .agg(F.max("n").alias("n_tracks"), F.expr(f"map_from_entries({entries}) AS playable"))
+            .withColumn("codes", markets.where(is_here).agg(F.collect_list("market")).scalar())
+            .withColumn("market", F.explode("codes"))
+            .selectExpr(
+                "id_playlist", "market", "n_tracks", "coalesce(playable[market], 0) AS n_playable"
+            )
+        )
+
+    return reduce(DataFrame.union, map(on_page, range(n_pages)))
