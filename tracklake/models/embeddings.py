@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tracklake.operators.joins import lookup
 from tracklake.operators.overlap import both_ways
-from tracklake.scratch import IterationState, materialize
+from tracklake.scratch import keeps_only_result, IterationState, materialize
 
 
+@keeps_only_result
 def track_embeddings(
     bronze: DataFrame, dimensions: int = 32, window: int = 3, steps: int = 3
 ) -> DataFrame:

@@ -16,12 +16,13 @@ from tracklake.functions.keys import all_present
 from tracklake.operators.joins import lookup
 from tracklake.operators.ranking import most_voted, number_within, top_per_group
 from tracklake.schemas import DAY
-from tracklake.scratch import IterationState, materialize
+from tracklake.scratch import keeps_only_result, IterationState, materialize
 
 VOTE_SCALE = 1_000_000
 PAGE = 32
 
 
+@keeps_only_result
 def recommend_tracks(
     silver: DataFrame, last_day: str, suggestions: int = 10, iterations: int = 3
 ) -> DataFrame:

@@ -13,20 +13,25 @@ from pyspark.sql import functions as F
 from tracklake.functions.keys import all_present
 from tracklake.operators.joins import lookup
 from tracklake.schemas import DAY
-from tracklake.scratch import materialize, staged
+from tracklake.scratch import keeps_only_result, materialize, staged
 
-# The rates start from a prior, so that a playlist without history gets a typical value.
+# The rates start from a prior, so that a playlist or track without history gets a typical value.
+# The features and the regularization were chosen by backtests on the days before the one scored.
 FEATURES = {
     "popularity": "(coalesce(popularity, 50) - 50) / 25D",
     "newcomer": "double(first_snapshot > 1)",
     "held_twice": "double(copies > 1)",
     "removal_rate": "ln((removals + 0.4D) / (chances + 10))",
-    "addition_rate": "ln((additions + 0.4D) / (chances + 10))",
-    "edit_rate": "ln((edits + 0.3D) / snapshot)",
+    "lasting_removal_rate": "ln((removals - returns + 0.4D) / (chances + 10))",
+    "addition_rate": "ln((additions + 0.3D) / snapshot)",
+    "size_change": "size_change",
+    "growth": "greatest(size_change, 0)",
+    "track_removal_rate": "ln((track_removals + 0.4D) / (track_chances + 10))",
 }
-REGULARIZATION = 0.001
+REGULARIZATION = 0.01
 
 
+@keeps_only_result
 def predict_track_removal(silver: DataFrame, day: str) -> DataFrame:
     """The ``probability`` of removal for each playlist and track on ``day``, learned up to it."""
     examples = _examples(silver.where(F.col(DAY) <= day))
@@ -46,6 +51,7 @@ def _examples(silver: DataFrame) -> DataFrame:
     features = f"array({', '.join(FEATURES.values())}) AS features"
     with staged(_sightings(silver)) as sightings:
         rows = lookup(sightings, _playlist_record(sightings), ["id_playlist", "snapshot"])
+        rows = lookup(rows, _track_record(sightings), ["id_track", DAY])
         rows = rows.selectExpr("id_playlist", "id_track", DAY, "double(removed) AS label", features)
         return materialize(rows).withColumn("features", array_to_vector("features"))
 
@@ -71,6 +77,7 @@ def _sightings(silver: DataFrame) -> DataFrame:
         {
             "popularity": F.last("popularity", ignorenulls=True).over(by_track),
             "first_snapshot": F.first("snapshot").over(by_track),
+            "returned": F.col("snapshot") > F.lag("snapshot").over(by_track) + 1,
             "removed": F.when(all_present("next_day"), ~stays),
         }
     )
@@ -81,6 +88,7 @@ def _playlist_record(sightings: DataFrame) -> DataFrame:
     snapshots = sightings.groupBy("id_playlist", "snapshot").agg(
         F.expr("count(*) AS n_held"),
         F.expr("count_if(removed) AS n_removed"),
+        F.expr("count_if(returned) AS n_returned"),
         F.expr("count_if(first_snapshot = snapshot AND snapshot > 1) AS n_added"),
     )
     so_far = "OVER (PARTITION BY id_playlist ORDER BY snapshot)"
@@ -88,8 +96,20 @@ def _playlist_record(sightings: DataFrame) -> DataFrame:
     return snapshots.selectExpr(
         "id_playlist",
         "snapshot",
-        f"sum(n_added) {so_far} AS additions",
+        f"sum(sign(n_added)) {so_far} AS additions",
+        f"sum(n_returned) {so_far} AS returns",
         f"sum(n_held) {so_far} - n_held AS chances",
         f"sum(n_removed) {so_far} - n_removed AS removals",
-        f"sum(sign(n_removed)) {so_far} - sign(n_removed) AS edits",
+        f"coalesce(ln(n_held / lag(n_held) {so_far}), 0) AS size_change",
+    )
+
+
+def _track_record(sightings: DataFrame) -> DataFrame:
+    """How each track had fared in all playlists, as far as that was known on each of its days."""
+    outcomes = sightings.where(all_present("next_day")).select("id_track", "next_day", "removed")
+    days = sightings.selectExpr("id_track", DAY, "NULL AS removed").union(outcomes)
+    so_far = f"OVER (PARTITION BY id_track ORDER BY {DAY})"
+    return days.groupBy("id_track", DAY).agg(
+        F.expr(f"sum(count(removed)) {so_far} AS track_chances"),
+        F.expr(f"sum(count_if(removed)) {so_far} AS track_removals"),
     )
