@@ -45,7 +45,8 @@ def test_excess_is_shared_again_until_no_source_is_over_its_cap(epochs):
     sources = Counter(counts).elements()
     docs = frame(SIZED, ((n, source, chance.randrange(50)) for n, source in enumerate(sources)))
     weights = mixing.cyclic_weights(docs, (5, 2, 1))
-    assert_mixed_to_target(mixing.plan_mix(docs, weights, F.col("size"), max_epochs=epochs).collect(), epochs)
+    planned = mixing.plan_mix(docs, weights, F.col("size"), max_epochs=epochs)
+    assert_mixed_to_target(planned.collect(), epochs)
 
 
 def test_the_choice_follows_the_seed_and_not_the_partitioning():
@@ -59,22 +60,25 @@ def test_the_choice_follows_the_seed_and_not_the_partitioning():
 
 
 def test_odd_rows_and_weights():
-    rows = [(None, None, 5), (1, "a", 5), (1, "a", 5), (2, "a", None), (3, "void", 0), (4, "off", 900)]
+    rows = [(None, None, 5), *[(1, "a", 5)] * 2, (2, "a", None), (3, "void", 0), (4, "off", 900)]
     docs = with_clashes(frame(SIZED, rows), "copies", "target", "lot", "row", "weight")
     weights = frame(WEIGHTS, [(None, 1), ("a", 1), ("void", 1), ("off", None), ("absent", 9)])
     mixed = mixing.mix(docs, weights, F.col("size"))
     assert mixed.columns == docs.columns
-    assert bag(mixed, "doc_id", "copies") == {(None, "copies"): 3, (1, "copies"): 6, (2, "copies"): 3}
+    assert bag(mixed, "doc_id") == {(None,): 3, (1,): 6, (2,): 3}
+    assert bag(mixed, "copies") == {("copies",): 12}
     assert mixing.mix(docs.limit(0), weights, F.col("size")).collect() == []
 
 
 def test_words_end_at_ascii_white_space_only():
-    counts = documents([None, "", " a\x0bb\r\n", "a\xa0b", "w " * 300_000]).select(word_count("text"))
+    docs = documents([None, "", " a\x0bb\r\n", "a\xa0b", "w " * 300_000])
+    counts = docs.select(word_count("text"))
     assert [count for (count,) in counts.collect()] == [0, 0, 2, 1, 300_000]
 
 
 def test_the_sample_documents(spark, sample_dir):
-    rows, docs = queries.mix_sources(spark, sample_dir).collect(), table_rows(sample_dir, "documents")
+    rows = queries.mix_sources(spark, sample_dir).collect()
+    docs = table_rows(sample_dir, "documents")
     assert {r.doc_id: r.size for r in rows} == {d["doc_id"]: len(d["text"].split()) for d in docs}
     assert all(row.taken == row.size * row.copies for row in rows)
     assert_mixed_to_target(rows)

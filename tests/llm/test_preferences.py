@@ -1,3 +1,4 @@
+import os
 import random
 from collections import Counter
 from itertools import accumulate
@@ -35,7 +36,7 @@ def test_prompt_completions_and_masks_equal_a_plain_rendering():
     sides = [(start + talk(5), start + talk(5)) for start in starts] + [([YES, ASK] * 300, [NO])]
     for row in format_preferences(pairs(*sides)).collect():
         chosen, rejected = sides[row.id]
-        shared = max(n for n in range(min(map(len, sides[row.id])) + 1) if chosen[:n] == rejected[:n])
+        shared = len(os.path.commonprefix([chosen, rejected]))
         assert (row.n_prompt_turns, row.prompt) == (shared, render(chosen[:shared]))
         for name, turns in (("chosen", chosen[shared:]), ("rejected", rejected[shared:])):
             answers = [f"{text}<|im_end|>" for role, text in turns if role == "assistant"]

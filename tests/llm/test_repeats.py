@@ -63,7 +63,8 @@ def test_passages_at_the_length_limit_hot_passages_and_long_texts():
     texts = [
         *(f"{prose(n, 40)}{n}{prose('hot', 50)}{n}{prose(-n, 40)}" for n in range(1, 100)),
         *(f"<{passage}>", f"[{passage}]", f"({passage[:199]})", passage[:100], passage[100:]),
-        *(book, book[:100_000] + "an edit" + book[100_000:150_000], "x" * 200, "y" * 201, "z" * 50_000),
+        *(book, book[:100_000] + "an edit" + book[100_000:150_000]),
+        *("x" * 200, "y" * 201, "z" * 50_000),
         *("é" + prose("cut"), "ĩ" + prose("cut"), None, "", "short", "short"),
     ]
     assert_exact(texts, 200, home_bytes=10_000)

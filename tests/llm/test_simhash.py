@@ -63,7 +63,7 @@ def test_a_chain_is_joined_across_tasks():
 
 def test_null_and_repeated_ids_and_clashing_columns():
     a, b, c = map(prose, "abc")
-    rows = [(5, a), (3, a.upper()), (3, a.upper()), (None, a), (None, b), (None, c), (7, None), (8, "")]
+    rows = [(5, a), *[(3, a.upper())] * 2, (None, a), (None, b), (None, c), (7, None), (8, "")]
     docs = with_clashes(frame(DOCUMENTS, rows), "id", "key", "row", "fingerprint", "root")
     groups = bag(simhash.near_duplicates(docs), "doc_id", "component_id")
     assert groups == {(5, 3): 1, (3, 3): 2, (None, 3): 1, (None, None): 2, (7, 7): 1, (8, 7): 1}
@@ -77,7 +77,8 @@ def test_no_documents():
 
 
 def test_the_sample_documents(spark, sample_dir):
-    prints = {d["doc_id"]: plain_fingerprint(d["text"]) for d in table_rows(sample_dir, "documents")}
+    docs = table_rows(sample_dir, "documents")
+    prints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in docs}
     expected = Counter()
     for group in plain_groups(prints.values(), 2):
         ids = [doc_id for doc_id, value in prints.items() if value in group]

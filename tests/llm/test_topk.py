@@ -46,7 +46,7 @@ def test_a_clear_winner_is_proven_before_the_small_impacts_are_read():
 
 
 def test_unusable_vectors_take_no_part_and_few_rows_are_all_listed():
-    odd = [(2, None), (3, [None, 1]), (4, [float("nan"), 1]), (5, [-float("inf"), 1]), (None, [1, 1])]
+    odd = [(2, None), (3, [None, 1]), (4, [np.nan, 1]), (5, [-np.inf, 1]), (None, [1e30, 1])]
     rows = frame("vec_id long, embedding array<float>", [(0, [0.5, -0.01]), (1, [1, 1]), *odd])
     rows = with_clashes(rows, "id", "vector", "shard", "score", "rank")
     rows = rows.withColumn("embedding", quantize("embedding", 64))

@@ -107,6 +107,7 @@ def test_the_sample_pages(spark, sample_dir):
         texts = (" ".join(html.unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks)
         return "\n".join(filter(None, texts))
 
-    expected = [(p["page_id"], p["url"], article(p["html"])) for p in table_rows(sample_dir, "pages")]
+    pages = table_rows(sample_dir, "pages")
+    expected = [(page["page_id"], page["url"], article(page["html"])) for page in pages]
     found = bag(queries.extract_articles(spark, sample_dir))
     assert found == {(*row, len(row[2])): 1 for row in expected}

@@ -8,7 +8,7 @@ from itertools import groupby
 # Kinds of HTML elements. Those in none of these sets are inline and dissolve into their text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset(
-    """p pre blockquote address ul ol li dl dt dd figure figcaption caption details summary""".split()
+    "p pre blockquote address ul ol li dl dt dd figure figcaption caption details summary".split()
 )
 FURNITURE = frozenset("nav aside header footer form menu dialog".split())
 BLOCKS = PROSE | FURNITURE | frozenset(
@@ -41,7 +41,7 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Node:
-    """An element, or with the tag ``#text`` a block of text. ``label`` is what alignment compares."""
+    """An element, or with the tag ``#text`` a block of text. Alignment compares its ``label``."""
 
     def __init__(self, tag: str, names: tuple[str, ...] = (), text: str = "", linked: int = 0):
         self.tag, self.names, self.label = tag, names, (tag, names)

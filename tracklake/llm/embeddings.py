@@ -90,7 +90,10 @@ def near_duplicates(
     roots = link_groups(tallies.where("node != root").select("node", "root"))
     counts = tallies.groupBy("node").agg(F.sum("n_links").alias("found"))
     linked = nodes.join(roots, "node", "left").join(counts, "node", "left").selectExpr(
-        "vector", "least", "coalesce(root, node) AS root", "coalesce(found, 0) + copies - 1 AS links"
+        "vector",
+        "least",
+        "coalesce(root, node) AS root",
+        "coalesce(found, 0) + copies - 1 AS links",
     )
     names = linked.groupBy("root").agg(F.min("least").alias("name"))
     component = F.coalesce("name", "id")
@@ -147,7 +150,8 @@ def _fit_clusters(
     points = _directions(sample.toArrow()["vector"], width).astype(np.float32)
     centres = _apart(cluster_centres(points, n_centres, CLUSTER_ROUNDS), threshold)
     reach = math.sqrt(2 - 2 * threshold)
-    rests = np.vstack([part - centres[(part @ centres.T).argmax(axis=1)] for part in _in_parts(points)])
+    nearest = np.concatenate([(part @ centres.T).argmax(axis=1) for part in _in_parts(points)])
+    rests = points - centres[nearest]
     rests = rests[np.linalg.norm(rests, axis=1) > reach]
     offsets = np.zeros((1, width), np.float32)
     if n_offsets > 1 and len(rests):
@@ -199,7 +203,8 @@ def _search(
     shard_counts = broadcast_if_small(shard_counts)
 
     def in_shards(nodes: DataFrame) -> DataFrame:
-        placed = lookup(nodes.withColumn("cluster", F.explode("clusters")), shard_counts, ["cluster"])
+        copies = nodes.withColumn("cluster", F.explode("clusters"))
+        placed = lookup(copies, shard_counts, ["cluster"])
         return placed.withColumn("shard", F.pmod("draw", "shards"))
 
     def build(shard: pa.Table) -> pa.Table:
@@ -222,7 +227,8 @@ def _adjacency(shard: pa.Table, settings: GraphSettings) -> pa.Table:
     nodes, points = shard["node"].to_numpy(), _directions(shard["vector"]).astype(np.float32)
     graph = build_graph(points, settings.degree, settings.beam, settings.alpha)
     row, slot = np.nonzero(graph != NONE)
-    return pa.table({"node": nodes, "neighbours": to_lists(nodes[graph[row, slot]], row, len(nodes))})
+    neighbours = to_lists(nodes[graph[row, slot]], row, len(nodes))
+    return pa.table({"node": nodes, "neighbours": neighbours})
 
 
 def _local_graph(nodes: np.ndarray, neighbours: np.ndarray) -> np.ndarray:

@@ -65,7 +65,7 @@ def plan_mix(
 
 
 def mix(docs: DataFrame, weights: DataFrame, size: Column, **options: object) -> DataFrame:
-    """The mixed corpus: each row, unchanged, as often as ``plan_mix`` with these options takes it."""
+    """The mix: each row, unchanged, as often as ``plan_mix`` with these options takes it."""
     id_column, source = options.pop("id_column", "doc_id"), options.pop("source", "source")
     rows = pack(docs, doc_id=F.col(id_column), source=F.col(source), size=size)
     planned = plan_mix(rows, weights, F.col("size"), **options)

@@ -51,7 +51,8 @@ class ChatTemplate:
     def is_forged(self, turn: Column) -> Column:
         """Whether a turn holds marks that would pass for the border of another turn."""
         marks = [mark for mark in (self.opening, self.closing) if mark.strip()]
-        return F.exists(F.lit(marks), lambda mark: F.concat(turn["role"], turn["text"]).contains(mark))
+        content = F.concat(turn["role"], turn["text"])
+        return F.exists(F.lit(marks), lambda mark: content.contains(mark))
 
 
 def gather_turns(turns: DataFrame, key: Sequence[str] = ("conv_id",)) -> DataFrame:
@@ -72,7 +73,7 @@ def format_preferences(
     chosen: str = "chosen",
     rejected: str = "rejected",
 ) -> DataFrame:
-    """Render two lists of turns, each with ``role`` and ``text``, as one prompt and two completions.
+    """Render two lists of turns, with ``role`` and ``text``, as one prompt and two completions.
 
     The ``n_prompt_turns`` leading turns that both share become the ``prompt``. The rest become
     ``chosen`` and ``rejected``, so that prompt and completion spell each whole conversation. With

@@ -217,7 +217,7 @@ def _chance_of_bad(known: np.ndarray, is_good: np.ndarray, strengths: np.ndarray
 
 
 def _histogram(measured: DataFrame, ranker: Ranker) -> tuple[np.ndarray, np.ndarray]:
-    """Middles and counts of the occupied bins, of a fixed number that span all possible strengths."""
+    """Middles and counts of the occupied bins; a fixed number spans all possible strengths."""
     width = max(sum(np.ptp(values) for _, values in ranker.curves), 1.0) / STRENGTH_BINS
     number = F.floor(ranker.strength(F.col("measures")) / float(width)).alias("bin")
     bins, counts = np.array(sorted(measured.select(number).groupBy("bin").count().collect())).T

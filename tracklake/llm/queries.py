@@ -115,7 +115,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeats(docs, 200).selectExpr(
         "doc_id",
-        "aggregate(spans, 0L, (sum, span) -> sum + span.end - span.start) + length(kept) AS n_bytes",
+        "aggregate(spans, 0L, (n, span) -> n + span.end - span.start) + length(kept) AS n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",

@@ -122,8 +122,8 @@ def _routes(anchors: DataFrame) -> DataFrame:
 
 def _pieces(texts: DataFrame, routes: DataFrame, length: int) -> DataFrame:
     """Each piece with its ``start`` in the text, its ``home``, its ``bytes`` and their digest."""
-    cut = f"""inline(transform(firsts, (start, i) -> struct(
-        start, homes[i] AS home, substring(bytes, start + 1, lasts[i] - start + {length}) AS bytes)))"""
+    content = f"substring(bytes, start + 1, lasts[i] - start + {length}) AS bytes"
+    cut = f"inline(transform(firsts, (start, i) -> struct(start, homes[i] AS home, {content})))"
     pieces = lookup(texts, routes, ROW_KEY, match_nulls=True).selectExpr(*ROW_KEY, cut)
     return pieces.withColumn("piece", F.unhex(F.sha2("bytes", 256)))
 
@@ -266,5 +266,5 @@ def _search(pieces: list[dict], length: int) -> pa.RecordBatch:
         "windows": (pa.array(digests, pa.binary()), offers),
         "at": (np.where(repeated[offers], -1, place[offers]), offers),
     }
-    lists = {name: to_lists(values, owner[at], len(pieces)) for name, (values, at) in columns.items()}
+    lists = {name: to_lists(flat, owner[at], len(pieces)) for name, (flat, at) in columns.items()}
     return pa.record_batch({"piece": [piece["piece"] for piece in pieces]} | lists)

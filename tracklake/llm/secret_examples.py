@@ -59,7 +59,10 @@ NAMES = (
     "upper(left(letters, 16 + n % 12))",
 )
 NUMBERS = ("left(digits, 6 + n)",)
-UNKNOWN_WORDS = ("left(letters, 6 + n % 12)", "initcap(left(letters, 6 + n % 8)) || left('.', n % 2)")
+UNKNOWN_WORDS = (
+    "left(letters, 6 + n % 12)",
+    "initcap(left(letters, 6 + n % 8)) || left('.', n % 2)",
+)
 
 # Shapes of the text before a value.
 ASSIGNED = (
@@ -72,7 +75,13 @@ ASSIGNED = (
 LABELLED = ("prose || initcap(cue) || ': '",)
 MENTIONED = ("prose || cue || ' '", "prose || cue || ' is '")
 ANNOUNCED = (*ASSIGNED, *LABELLED, *MENTIONED)
-UNREMARKABLE = ("prose", "prose || word || '='", "prose || harmless || ' '", "harmless || ': '", "''")
+UNREMARKABLE = (
+    "prose",
+    "prose || word || '='",
+    "prose || harmless || ' '",
+    "harmless || ': '",
+    "''",
+)
 
 SAMPLE_PATHS = ("'tests/' || word || '.py'", "'docs/' || word || '.md'", "'examples/' || word")
 LIVE_PATHS = ("NULL", "word", "'src/' || word || '.js'", "'.env'", "'config/' || word || '.yaml'")

@@ -94,9 +94,14 @@ def features(value: Column, before: Column, after: Column, path: Column) -> Colu
 
 
 def fit_filter(
-    findings: DataFrame, *, trees: int = 21, depth: int = 10, sample_rows: int = 50_000, seed: int = 0
+    findings: DataFrame,
+    *,
+    trees: int = 21,
+    depth: int = 10,
+    sample_rows: int = 50_000,
+    seed: int = 0,
 ) -> Forest:
-    """Train on reviewed findings: ``value``, the text ``before`` and ``after``, ``path``, ``is_secret``.
+    """Train on findings: ``value``, the text ``before`` and ``after``, ``path``, ``is_secret``.
 
     At most ``sample_rows`` of them are used. Those without a value or a verdict are left out.
     """
@@ -104,7 +109,8 @@ def fit_filter(
     with staged(findings.select(*parts, "is_secret")) as stored:
         draw = F.xxhash64(F.lit(seed), *stored.columns)
         sample = bounded_sample(stored.dropna(subset=["value", "is_secret"]), draw, sample_rows)
-        examples = sample.select(features(*map(F.col, parts)), "is_secret").toDF("features", "label")
+        described = features(*map(F.col, parts)).alias("features")
+        examples = sample.select(described, F.col("is_secret").alias("label"))
         return Forest.fit(examples, trees=trees, depth=depth, seed=seed)
 
 
@@ -117,7 +123,7 @@ def scan(
     min_votes: float = 0.5,
     mask: str = "[REDACTED]",
 ) -> DataFrame:
-    """Add each text's ``n_candidates``, its ``secrets`` and the text with those masked, ``redacted``.
+    """Add each text's ``n_candidates``, its ``secrets``, and the text with those ``redacted``.
 
     A secret has a ``start`` from 0 and a ``length`` in code points, and the share of ``votes`` for
     it; a tie with ``min_votes`` counts as a secret. A null or empty text has none and stays as it
@@ -139,7 +145,8 @@ def scan(
     def findings(ends: Column) -> Column:
         def finding(value: Column, i: Column) -> Column:
             length = F.length(value)
-            return F.struct(*named({"start": ends[i] - length, "length": length, "votes": votes[i]}))
+            fields = {"start": ends[i] - length, "length": length, "votes": votes[i]}
+            return F.struct(*named(fields))
 
         return F.filter(F.transform(values, finding), lambda found: found["votes"] >= min_votes)
 
@@ -155,7 +162,12 @@ def scan(
 
 
 def redact(
-    docs: DataFrame, forest: Forest, *, text: str = "text", path: str | None = None, **options: object
+    docs: DataFrame,
+    forest: Forest,
+    *,
+    text: str = "text",
+    path: str | None = None,
+    **options: object,
 ) -> DataFrame:
     """Every row with its own columns, and the secrets that ``scan`` finds masked in its text."""
     rows = pack(docs, text=F.col(text), path=F.col(path) if path else F.lit(None))

@@ -160,7 +160,8 @@ def _segments(impacts: np.ndarray) -> list[tuple[int, float, np.ndarray]]:
     values = impacts[rows, dimensions]
     order = np.lexsort((dimensions, values, -np.abs(values)))
     rows, dimensions, values = rows[order], dimensions[order], values[order]
-    starts = np.flatnonzero((np.diff(dimensions, prepend=-1) != 0) | (np.diff(values, prepend=0) != 0))
+    changes = (np.diff(dimensions, prepend=-1) != 0) | (np.diff(values, prepend=0) != 0)
+    starts = np.flatnonzero(changes)
     heads = zip(dimensions[starts].tolist(), values[starts].tolist())
     return [(*head, postings) for head, postings in zip(heads, np.split(rows, starts[1:]))]
 

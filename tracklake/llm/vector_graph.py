@@ -104,7 +104,9 @@ def greedy_search(
     return result
 
 
-def range_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int, floor: float) -> np.ndarray:
+def range_search(
+    points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int, floor: float
+) -> np.ndarray:
     """For each query and point, whether the point was found with a cosine of ``floor`` or more.
 
     A greedy search from the medoids leads into the range. From there it expands every point in

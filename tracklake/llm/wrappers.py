@@ -149,7 +149,8 @@ def match(slot: Slot, node: Node) -> tuple[int, dict[int, tuple]]:
         best = [[0] * (len(runs) + 1) for _ in range(len(slots) + 1)]
         for i in reversed(range(len(slots))):
             for j in reversed(range(len(runs))):
-                best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + below[i][j][0])
+                paired = best[i + 1][j + 1] + below[i][j][0]
+                best[i][j] = max(best[i + 1][j], best[i][j + 1], paired)
         size += best[0][0]
         i = j = 0
         while best[i][j]:
