@@ -23,7 +23,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each SimHash group. Null and blank texts are one group."""
+    """Keep the smallest id of each SimHash group, once. Null and blank texts are one group."""
     return simhash.drop_near_duplicates(docs, **queries.SIMHASH_SETTINGS)
 
 
@@ -34,7 +34,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source, null included, has its share of the words."""
+    """Repeat or leave out documents until each source, null included, has its share of words."""
     weights = mixing.cyclic_weights(docs, queries.SOURCE_WEIGHTS)
     return mixing.mix(docs, weights, word_count("text"), max_epochs=queries.MAX_EPOCHS)
 
