@@ -300,7 +300,8 @@ def test_compaction_keeps_the_rows_in_fewer_files(lake):
 
 def test_compaction_stays_within_the_allowance_and_a_failure_changes_nothing(spark, lake):
     lake.silver.append(silver_rows(*(placement("p", f"t{n}") for n in range(60))).repartition(9))
-    before, size = whole_rows(lake.silver.read()), maintenance.stored_files(lake.silver).first().bytes
+    before = whole_rows(lake.silver.read())
+    size = maintenance.stored_files(lake.silver).first().bytes
     with pytest.raises(PySparkException):
         maintenance.compact(drills.InterruptedTable(spark, lake.silver.path))
     assert maintenance.compact(lake.silver, size // 9) == []

@@ -111,7 +111,8 @@ def test_inference_merges_all_readable_documents():
 
 def huge_file(spark, opening: str, closing: str):
     """One file that holds 135 objects of a megabyte each between the given texts."""
-    filler = F.repeat(F.lit(json.dumps({"description": "x" * 2**20}) + ","), F.col("id").cast("int"))
+    part = json.dumps({"description": "x" * 2**20}) + ","
+    filler = F.repeat(F.lit(part), F.col("id").cast("int"))
     content = F.concat(F.lit(opening), filler, F.lit(closing))
     return spark.range(135, 136).select(F.lit("huge"), F.lit(TIME_1), content).toDF(*FILES.names)
 

@@ -132,15 +132,18 @@ def test_flagging_bronze_neither_loses_nor_doubles_streamed_rows(lake):
     for track in "ab":
         lake.bronze.append(bronze_rows(document(None, item(track)), document(track, item(track))))
         schedule = Schedule(lake.path("progress"))
-        loads.refresh_silver(lake.bronze.stream(BATCH_BYTES), lake.silver, schedule).awaitTermination()
+        documents = lake.bronze.stream(BATCH_BYTES)
+        loads.refresh_silver(documents, lake.silver, schedule).awaitTermination()
         flag_processed(read_backlog(lake.bronze), lake.bronze, TIME_2)
     assert bag(lake.silver.read(), "id_track") == {("a",): 2, ("b",): 2}
 
 
 def test_streamed_counts_follow_refreshes_that_rewrite_a_day(spark, lake):
     counts = CurrentTable(spark, lake.path("counts"))
-    first = [document("p", item("t")), document(None, None), document("p", None, partition_day=DAY_2)]
-    for documents, kind in ((first, Schedule), ([document("p", item("t", 9), None)], CrashingSchedule)):
+    next_day = document("p", None, partition_day=DAY_2)
+    first = [document("p", item("t")), document(None, None), next_day]
+    second = [document("p", item("t", 9), None)]
+    for documents, kind in ((first, Schedule), (second, CrashingSchedule)):
         lake.bronze.append(bronze_rows(*documents))
         refresh_silver(lake.bronze, lake.silver, TIME_1)
         rows, schedule = lake.silver.stream(BATCH_BYTES), kind(lake.path("progress"))
@@ -153,7 +156,8 @@ def test_side_rows_outlast_a_new_checkpoint(spark, lake):
         land(lake, a=document(None, name=name))
         files = stream_folder(spark, lake.landing, BATCH_BYTES)
         loads.ingest_bronze(files, lake.bronze, Schedule(lake.path(name))).awaitTermination()
-    assert bag(unidentified_documents(lake.bronze).read(), "name") == {("first",): 1, ("second",): 1}
+    kept = unidentified_documents(lake.bronze).read()
+    assert bag(kept, "name") == {("first",): 1, ("second",): 1}
 
 
 def test_copies_of_a_row_are_thinned_before_the_shuffle(spark, lake):

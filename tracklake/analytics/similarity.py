@@ -44,7 +44,7 @@ def similar_playlists(silver: DataFrame, threshold: float = 0.6, min_tracks: int
 
 
 def _families(held: DataFrame, min_tracks: int) -> DataFrame:
-    """Each playlist with its size and its family: a number ``head``, the ``first`` id, the ``copies``."""
+    """Each playlist's size, and its family's number ``head``, ``first`` id and ``copies``."""
     contents = (
         held.groupBy("id_playlist")
         .agg(F.count("*").alias("size"), set_fingerprint("id_track").alias("content"))
@@ -110,6 +110,7 @@ def _with_overlap(pairs: DataFrame, tracks: DataFrame) -> DataFrame:
     slotted = pairs.selectExpr("*", f"explode(sequence(0, {n_slots('size')} - 1)) AS slot")
     slotted = slotted.withColumn("other_slot", F.expr(f"slot % {n_slots('other_size')}"))
     other_lists = lists.toDF("other_head", "other_slot", "other_list")
-    met = lookup(lookup(slotted, lists, ["head", "slot"]), other_lists, ["other_head", "other_slot"])
+    met = lookup(slotted, lists, ["head", "slot"])
+    met = lookup(met, other_lists, ["other_head", "other_slot"])
     overlap = F.expr("sum(size(array_intersect(list, other_list))) AS shared_tracks")
     return met.groupBy(*pairs.columns).agg(overlap)

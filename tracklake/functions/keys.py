@@ -1,5 +1,7 @@
 """Expressions over column names and keys."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def hash_slot(*columns: Column | str, slots: Column | int) -> Column:
     return F.pmod(F.xxhash64(*columns), slots).cast("int")
 
 
+def mapped(column: str, values: Mapping[str, object]) -> Column:
+    """What a small mapping gives for a column's value; null if it has none."""
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col(column)]
+
+
 def set_fingerprint(member: str) -> Column:
     """Aggregate: 128 bits that identify a set of distinct values without collecting it."""
     return F.struct(

@@ -41,7 +41,8 @@ def page_rank(graph: Graph, iterations: int, damping: float) -> DataFrame:
     size = cohorts.selectExpr("sum(size)").first()[0] or 1
     received = F.expr("sum(share * IF(cohort = other, size - 1, size))")
     score = (F.lit((1 - damping) / size) + damping * received).alias("score")
-    scores, state = cohorts.select("cohort", "degree", F.lit(1 / size).alias("score")), IterationState()
+    scores = cohorts.select("cohort", "degree", F.lit(1 / size).alias("score"))
+    state = IterationState()
     for iteration in range(1, iterations + 1):
         shares = scores.selectExpr("cohort AS other", "score / degree AS share")
         scores = lookup(graph.links, shares, ["other"]).groupBy("cohort", "degree").agg(score)

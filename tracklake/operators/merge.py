@@ -116,7 +116,7 @@ def upsert_best(
     """Keep per key the row with the greatest, or least, ``by`` values ever offered.
 
     The outcome depends neither on the order of offers nor on how often one is repeated. Only the
-    stored rows of offered keys are compared, and a partition is rewritten only if one of them loses.
+    stored rows of offered keys are compared, and a partition is rewritten only if one loses.
     """
     partitions = _partitions(table, rows, key, None)
     offers = best_per_key(rows, key, by, greatest=greatest)

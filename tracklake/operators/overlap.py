@@ -31,7 +31,8 @@ class Cohorts:
 
 def form_cohorts(memberships: DataFrame) -> Cohorts:
     """The cohorts of distinct (group, member) rows."""
-    with staged(memberships.groupBy("member").agg(set_fingerprint("group").alias("mark"))) as marked:
+    marks = memberships.groupBy("member").agg(set_fingerprint("group").alias("mark"))
+    with staged(marks) as marked:
         heads = marked.groupBy("mark").agg(F.min("member").alias("member")).sort("member")
         with staged(heads.withColumn("cohort", F.monotonically_increasing_id())) as heads:
             members = lookup(marked, heads.drop("member"), ["mark"]).drop("mark")
@@ -55,9 +56,11 @@ def top_partners(
     others = cohorts.members.toDF("other", "other_cohort")
     smallest = top_per_group(others, ["other_cohort"], ["other"], places, "rank").drop("rank")
     order = [F.desc("shared"), "other"]
-    best = top_per_group(lookup(links, smallest, ["other_cohort"]), ["cohort"], order, places, "rank")
+    offers = lookup(links, smallest, ["other_cohort"])
+    best = top_per_group(offers, ["cohort"], order, places, "rank")
     partners = lookup(cohorts.members, best, ["cohort"]).where("member != other")
-    return top_per_group(partners.select("member", "other", "shared"), ["member"], order, limit, "rank")
+    ranked = top_per_group(partners, ["member"], order, limit, "rank")
+    return ranked.select("member", "other", "shared", "rank")
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -67,7 +70,9 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(mirrored, *rest)
 
 
-def _best_in_tiles(groups: DataFrame, limit: int, min_shared: int, pairs_per_tile: int) -> DataFrame:
+def _best_in_tiles(
+    groups: DataFrame, limit: int, min_shared: int, pairs_per_tile: int
+) -> DataFrame:
     """For each cohort and slot, its ``limit`` best partner cohorts in that slot, itself included.
 
     Cohorts are hashed into slots, which cuts each group into blocks. A tile gets the blocks of two
@@ -94,9 +99,8 @@ def _best_in_tiles(groups: DataFrame, limit: int, min_shared: int, pairs_per_til
         one, other = np.divmod(codes[shared >= min_shared], len(other_ids))
         shared = shared[shared >= min_shared]
         best = np.lexsort((-shared, one))[np.arange(len(one)) - np.searchsorted(one, one) < limit]
-        return pa.table(
-            {"cohort": ids[one[best]], "other_cohort": other_ids[other[best]], "shared": shared[best]}
-        )
+        columns = [ids[one[best]], other_ids[other[best]], shared[best]]
+        return pa.table(columns, ["cohort", "other_cohort", "shared"])
 
     tiles = in_all_tasks(facing.drop("group"), "slot", "other_slot").groupBy("slot", "other_slot")
     return tiles.applyInArrow(count, "cohort long, other_cohort long, shared long")

@@ -94,7 +94,7 @@ def _per_reading_run(arrivals: DataFrame, runs: Sequence[Run]) -> DataFrame:
 def _report(
     files: DataFrame, documents: DataFrame, dated_runs: DataFrame, runs: Sequence[Run]
 ) -> DataFrame:
-    """Arrivals between the same two starts fare alike, so they are counted before runs meet them."""
+    """Arrivals between the same two starts fare alike, so they are counted first."""
     starts = F.lit(sorted({run.started for run in runs})).cast("array<bigint>")
 
     def next_start(arrival: str) -> Column:

@@ -74,7 +74,8 @@ def busiest_accounts(bronze: DataFrame) -> list[str]:
     owners = owned.selectExpr("owner AS account").where(all_present("account"))
     guests = owned.selectExpr("owner", "explode(contributors) AS account").where("account != owner")
     tallies = (rows.groupBy("account").count() for rows in (owners, guests))
-    return [top.account for tally in tallies for top in tally.sort(F.desc("count"), "account").take(1)]
+    ranked = (tally.sort(F.desc("count"), "account") for tally in tallies)
+    return [top.account for ranking in ranked for top in ranking.take(1)]
 
 
 def _rewrite(

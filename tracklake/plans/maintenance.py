@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.functions.keys import all_present, hash_slot, quoted
+from tracklake.functions.keys import all_present, hash_slot, mapped, quoted
 from tracklake.operators.flatten import flatten_tracks
 from tracklake.operators.joins import lookup
 from tracklake.operators.ranking import best_per_key
@@ -55,7 +55,8 @@ def stored_files(table: Table) -> DataFrame:
         table.path, pathGlobFilter="*.parquet", recursiveFileLookup=True
     )
     partition = F.regexp_extract("path", "=([^/]*)/[^/]*$", 1).alias(table.partition_column)
-    return listing.groupBy(partition).agg(F.expr("count(*) AS n_files"), F.expr("sum(length) AS bytes"))
+    totals = F.count("*").alias("n_files"), F.sum("length").alias("bytes")
+    return listing.groupBy(partition).agg(*totals)
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
@@ -72,10 +73,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
         }
         if allowances:
             *firsts, n_tasks = accumulate(allowances.values(), initial=0)
-            first, count = (
-                F.map_from_arrays(F.lit(list(allowances)), F.lit(values))[F.col(table.partition_column)]
-                for values in (firsts, list(allowances.values()))
-            )
+            first = mapped(table.partition_column, dict(zip(allowances, firsts)))
+            count = mapped(table.partition_column, allowances)
             run = F.expr(f"_metadata.row_index DIV {RUN_ROWS}")
             task = first + hash_slot("_metadata.file_name", run, slots=count)
             table.replace_partitions(table.read(allowances).repartitionById(n_tasks, task))

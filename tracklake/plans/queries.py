@@ -225,10 +225,11 @@ def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = Export(spark, data_dir).read(BATCHES_TABLE)
     for (run_id,) in sorted(runs.select("run_id").distinct().collect()):
         silver.append(runs.where(F.col("run_id") == run_id))
-    before = materialize(maintenance.stored_files(silver).selectExpr(DAY, "n_files AS files_before"))
+    before = materialize(maintenance.stored_files(silver).drop("bytes").toDF(DAY, "files_before"))
     maintenance.compact(silver)
-    after = maintenance.stored_files(silver).selectExpr(DAY, "n_files AS files_after")
-    return silver.read().join(broadcast_if_small(materialize(before.join(after, DAY))), DAY).select(
+    after = maintenance.stored_files(silver).drop("bytes").toDF(DAY, "files_after")
+    file_counts = broadcast_if_small(materialize(before.join(after, DAY)))
+    return silver.read().join(file_counts, DAY).select(
         *SILVER_SCALARS,
         length_of("artista_track.name").alias("n_track_artists"),
         length_of("artistas_album.name").alias("n_album_artists"),
@@ -239,7 +240,7 @@ def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def erase_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each layer holds per playlist and day after erasing the busiest owner and contributor."""
+    """Each layer's counts after erasing the busiest owner and the busiest contributor."""
     lake = sandbox(spark, data_dir, bronze=BRONZE_TABLE, silver=SILVER_TABLE)
     legacy = lake.table("legacy").overwrite(Export(spark, data_dir).by_day(LEGACY_TABLE))
     accounts = erasure.busiest_accounts(lake.bronze.read())

@@ -104,7 +104,7 @@ def keeps_only_result(function: Callable[..., DataFrame]) -> Callable[..., DataF
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a stored table that lasts as a ``new_folder`` does."""
+    """Compute ``rows`` once and return them as a table stored in a ``new_folder``."""
     return _store(rows, rows.sparkSession, new_folder(rows.sparkSession))
 
 

@@ -139,9 +139,8 @@ def _empty_files(files: DataFrame, folder: str) -> DataFrame:
     """The files that a scan has listed but does not read. The listing itself stays in the JVM."""
     spark = files.sparkSession
     jvm, location = spark._jvm, Location.of(spark, folder)
-    uris = spark._jsparkSession.createDataset(
-        jvm.java.util.Arrays.asList(files._jdf.inputFiles()), jvm.Encoders.STRING()
-    )
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listing, jvm.Encoders.STRING())
     name = "url_decode(replace(substring_index(value, '/', -1), '+', '%2B')) AS file_name"
     skipped = DataFrame(uris.toDF(), spark).selectExpr(name).join(files, "file_name", "left_anti")
     empty = [(name, location.child(name).modified()) for (name,) in skipped.toLocalIterator()]

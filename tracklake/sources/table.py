@@ -210,10 +210,11 @@ class Table:
             table.clear_partitions(untouched.intersection(partitions))
 
     def clear_partitions(self, partitions: Iterable[str]) -> None:
-        """Leave the given partitions without rows."""
+        """Leave the given partitions with one file of no rows, by which streams see the change."""
         with self.locked():
             for value in sorted(self.partitions().intersection(partitions)):
-                self._empty(self._partition_path(value))
+                nothing = self.read([]).drop(self.partition_column)
+                _replace_folder(nothing.write, self._partition_path(value))
 
     def overwrite(self, rows: DataFrame) -> "Table":
         """Make ``rows`` the whole table, schema included. They may be read from it.
@@ -228,7 +229,7 @@ class Table:
                     raise LakeError(f"{self.path} holds {name}, which is not part of a table")
             with self.draft(rows) as draft:
                 if names:
-                    self._empty(self.path)
+                    self._empty()
                 self._save_schema(rows.schema)
                 table.publish(draft)
         return self
@@ -254,10 +255,10 @@ class Table:
     def _no_rows(self, schema: StructType) -> DataFrame:
         return self.spark.range(0).drop("id").to(schema).limit(0)
 
-    def _empty(self, path: str) -> None:
+    def _empty(self) -> None:
         """Overwrite with no rows. As the write is partitioned, it leaves no empty data file."""
         nothing = self.spark.range(0).selectExpr("id", "id AS part")
-        _replace_folder(nothing.write.partitionBy("part"), path)
+        _replace_folder(nothing.write.partitionBy("part"), self.path)
 
     def _save_schema(self, schema: StructType) -> None:
         self._schema_file.write_text(schema.toNullable().json())

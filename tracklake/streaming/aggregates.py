@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tracklake.functions.days import earliest_day, latest_day
 from tracklake.functions.documents import added_instant, item_count
-from tracklake.functions.keys import all_present
+from tracklake.functions.keys import all_present, mapped
 from tracklake.operators.flatten import explode_items
 from tracklake.operators.joins import lookup, matched
 from tracklake.operators.merge import LOAD_ID, set_aside, side_table
@@ -48,8 +48,7 @@ def tracks_per_playlist(
             earlier = ledger.read().where(F.col(LOAD_ID) != str(batch_id))
             void = earlier.where(F.col(DAY).isin(rewritten)).select("id_playlist")
             counts = counts.unionByName(void, allowMissingColumns=True)
-            first = F.map_from_arrays(F.lit(list(since)), F.lit(list(since.values())))[F.col(DAY)]
-            earlier = earlier.where(F.col(LOAD_ID).cast("long") >= first)
+            earlier = earlier.where(F.col(LOAD_ID).cast("long") >= mapped(DAY, since))
         else:
             earlier = table.before(batch_id).withColumnRenamed("last_day", DAY)
         playlists = counts.select("id_playlist").distinct()

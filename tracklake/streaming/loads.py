@@ -48,7 +48,8 @@ def refresh_silver(documents: DataFrame, silver: Table, schedule: Schedule) -> S
     """
     spark = documents.sparkSession
     tracks = flatten_tracks(with_source_file(documents).where(is_pending()), keep=[SOURCE_FILE])
-    if silver.create(tracks.drop(SOURCE_FILE).schema).partitions() and not silver.is_fed_by_stream():
+    silver.create(tracks.drop(SOURCE_FILE).schema)
+    if silver.partitions() and not silver.is_fed_by_stream():
         raise LakeError(f"{silver.path} holds rows of batch jobs, which a stream would double")
     if silver.partitions() and not schedule.has_begun(spark):
         raise LakeError(f"{silver.path} was filled under another checkpoint")
@@ -105,5 +106,6 @@ def _not_coming_again(silver: Table, day: str, read: ReadDay) -> DataFrame:
     pending = stored.where(is_pending()).select("id").distinct()
     flagged_since = stored.where(~is_pending() & ~F.unix_micros("datesilver").isin(read.notes))
     beside = flatten_tracks(lookup(flagged_since, pending, ["id"], "left_semi", match_nulls=True))
-    others = unmatched(silver.read([day]), pending.toDF("id_playlist"), ["id_playlist"], match_nulls=True)
+    playlists = pending.toDF("id_playlist")
+    others = unmatched(silver.read([day]), playlists, ["id_playlist"], match_nulls=True)
     return others.union(conform(beside, others.schema))

@@ -66,8 +66,8 @@ def track_days(
     firsts = arrived.groupBy(DAY).agg(F.min(SOURCE_FILE)).collect()
     witnesses = {day: unquote(uri) for day, uri in firsts}
     for day, read in days.items():
-        is_stale = not Location.of(spark, read.witness).exists() if read.witness else day in witnesses
-        if is_stale:
+        is_gone = read.witness is not None and not Location.of(spark, read.witness).exists()
+        if is_gone or read.witness is None and day in witnesses:
             days[day] = replace(read, witness=witnesses.get(day), rewritten_at=batch_id)
     for day in witnesses.keys() - days.keys():
         days[day] = read = ReadDay(witnesses[day])
