@@ -46,7 +46,7 @@ def page(layout, number):
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_varying_article_is_told_from_the_template(layout):
-    pages, articles = zip(*(page(layout, number) for number in range(6)))
+    pages, articles = zip(*(page(layout, number) for number in range(10)))
     assert main_texts(pages) == list(articles)
 
 
@@ -59,7 +59,7 @@ def test_it_takes_other_pages_to_recognise_unmarked_boilerplate():
 def test_copies_do_not_turn_their_article_into_template():
     (first, article), (second, _) = page("semantic", 3), page("semantic", 1)
     assert main_texts([first] * 9 + [second])[0] == main_texts([first] * 2)[0] == article
-    edited = [first.replace("<p>", f"<p>Edit {n}: ", 1) for n in range(6)]
+    edited = [first.replace("<p>", f"<p>Edit {n}: ", 1) for n in range(10)]
     assert main_texts(edited)[0] == article.replace("\n", "\nEdit 0: ", 1)
 
 

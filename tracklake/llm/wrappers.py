@@ -36,7 +36,7 @@ ARTICLE_TAGS = ("article", "main")
 ARTICLE_BONUS = 100
 CONSTANT_SHARE = 0.8
 # Articles quote each other, so one paragraph among others is template only on this many pages.
-PARAGRAPH_EVIDENCE = 5
+PARAGRAPH_EVIDENCE = 8
 MATCH_STRETCH = 48
 BATCH_BYTES = 4 << 20
 
@@ -107,13 +107,18 @@ class Slot:
     def __init__(self, label: tuple) -> None:
         self.label = label
         self.children: list[Slot] = []
-        self.pages = self.most_per_page = 0
+        self.pages = self.blocks = 0
         self.pages_with_text: Counter[str] = Counter()
 
+    @property
+    def is_run(self) -> bool:
+        """Whether a page may hold several different blocks here, as of paragraphs."""
+        return self.blocks > self.pages
+
     def is_template(self, text: str) -> bool:
         """Whether ``text`` is constant here."""
-        one_of_many = len(self.pages_with_text) > self.most_per_page > 1
-        evidence = PARAGRAPH_EVIDENCE if one_of_many else 2
+        varies = self.blocks < self.pages * len(self.pages_with_text)
+        evidence = PARAGRAPH_EVIDENCE if varies and self.is_run else 2
         return self.pages_with_text[text] >= max(evidence, CONSTANT_SHARE * self.pages)
 
     def absorb(self, node: Node) -> Alignment:
@@ -217,7 +222,7 @@ def _record(blocks: list[Node]) -> None:
         by_slot[block.slot].add(block.text)
     for slot, texts in by_slot.items():
         slot.pages += 1
-        slot.most_per_page = max(slot.most_per_page, len(texts))
+        slot.blocks += len(texts)
         slot.pages_with_text.update(texts)
 
 
@@ -253,14 +258,15 @@ def _article(masses: list[tuple[float, tuple[Node, ...]]], worth: Counter) -> li
         return []
     _, path = max(masses, key=lambda found: (worth[found[1][-1].slot], found[0]))
     region = _region(path)
-    blocks = [block for node in region for block in _blocks(node)]
     headline = _headline(path[0], region)
-    varying = [b for b in blocks if b in headline or not b.slot.is_template(b.text)]
-    # Where pages share most of the article itself, they are near copies and show no template.
-    shared_prose = any(b.slot.most_per_page > 1 and b.slot.is_template(b.text) for b in blocks)
-    if shared_prose and 2 * sum(b.chars for b in varying) < sum(b.chars for b in blocks):
-        varying = blocks
-    return [block.text for block in [b for b in headline if b not in blocks] + (varying or blocks)]
+    body = [block for node in region for block in _blocks(node) if block not in headline]
+    constant = {block for block in body if block.slot.is_template(block.text)}
+    # Pages that share most of their paragraphs are near copies, and show no template there.
+    shared_prose = sum(block.chars for block in constant if block.slot.is_run)
+    if len(constant) < len(body) and 2 * shared_prose <= sum(block.chars for block in body):
+        body = [block for block in body if block not in constant]
+    chosen = {*headline, *body}
+    return [node.text for node in path[0].walk() if node in chosen]
 
 
 def _region(path: tuple[Node, ...]) -> list[Node]:
