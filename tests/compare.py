@@ -10,23 +10,14 @@ from pyspark.sql import DataFrame
 
 from tracklake.sources.table import Table
 
-TABLES = (
-    "landing_files",
-    "bronze_playlists",
-    "silver_tracks",
-    "track_batches",
-    "legacy_playlists",
-    "job_runs",
-)
-
 
 def connect(data_dir: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each exported table and of each given Spark result."""
     database = duckdb.connect()
     database.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.read_parquet(str(files)).create_view(path.stem)
     for name, rows in results.items():
         database.register(name, rows.toArrow())
     return database

@@ -1,4 +1,5 @@
 import inspect
+from types import GenericAlias
 from typing import get_type_hints
 
 import pytest
@@ -46,7 +47,9 @@ def test_every_command_gets_the_arguments_that_its_function_declares(lake):
         declared = get_type_hints(command.function)
         names = inspect.signature(command.function).bind(*values).arguments
         for name, value in zip(names, values, strict=True):
-            assert isinstance(value, declared.get(name, object)), (command.function, name)
+            kind = declared.get(name, object)
+            kind = kind.__origin__ if isinstance(kind, GenericAlias) else kind
+            assert isinstance(value, kind), (command.function, name)
 
 
 def test_errors_are_not_swallowed(lake, tmp_path):

@@ -64,12 +64,17 @@ def test_a_playlist_that_holds_nearly_everything_gets_what_is_left():
     assert bag(suggestions, "id_playlist") == {("big",): 1, ("small",): 10}
 
 
-def test_removals_are_ranked_well(spark, learning_dir):
-    database = connect(learning_dir, risks=queries.predict_track_removal(spark, learning_dir))
+def removal_area(spark, data_dir: str) -> tuple[float, int]:
+    """The area under the curve of the predicted removals, and the number of true ones."""
+    database = connect(data_dir, risks=queries.predict_track_removal(spark, data_dir))
     known = database.sql(f"FROM risks NATURAL JOIN ({REMOVALS}) WHERE removed IS NOT NULL").df()
     n_removed, n_kept = known.removed.sum(), (~known.removed).sum()
     rank_sum = known.probability.rank()[known.removed].sum()
-    area_under_curve = (rank_sum - n_removed * (n_removed + 1) / 2) / (n_removed * n_kept)
+    return (rank_sum - n_removed * (n_removed + 1) / 2) / (n_removed * n_kept), n_removed
+
+
+def test_removals_are_ranked_well(spark, learning_dir):
+    area_under_curve, n_removed = removal_area(spark, learning_dir)
     assert area_under_curve >= (0.7 if n_removed >= 200 else 0.6)
 
 
