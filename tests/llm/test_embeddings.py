@@ -53,8 +53,8 @@ def test_the_audit_measures_a_poor_index_and_widens_it():
         first = run(vectors, GraphSettings(**poor, widenings=0))
     per_link = first.n_links.sum() / n_links.sum()
     assert first.recall.max() <= per_link + 0.01
-    widened = run(vectors, GraphSettings(**poor, target_recall=0.9))
-    assert widened.recall.min() >= 0.9 > first.recall.max()
+    widened = run(vectors, GraphSettings(**poor))
+    assert widened.recall.min() >= 0.95 > first.recall.max()
 
 
 def test_pruning_passes_over_what_a_nearer_neighbour_covers():

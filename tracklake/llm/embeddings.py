@@ -30,7 +30,7 @@ from tracklake.operators.joins import in_all_tasks, lookup
 from tracklake.scratch import IterationState, broadcast_if_small, materialize, staged
 
 SAMPLE_PER_CENTRE = 16
-CLUSTER_ROUNDS = 6
+CLUSTER_PASSES = 6
 ROWS_AT_ONCE = 1024
 # The search also expands points this far below the threshold, as they may lead back into range.
 RANGE_MARGIN = 0.05
@@ -148,14 +148,14 @@ def _fit_clusters(
     n_offsets = min(math.ceil(wanted / n_centres), settings.max_centres)
     sample = bounded_sample(nodes, F.col("draw"), SAMPLE_PER_CENTRE * n_centres).select("vector")
     points = _directions(sample.toArrow()["vector"], width).astype(np.float32)
-    centres = _apart(cluster_centres(points, n_centres, CLUSTER_ROUNDS), threshold)
+    centres = _apart(cluster_centres(points, n_centres, CLUSTER_PASSES), threshold)
     reach = math.sqrt(2 - 2 * threshold)
     nearest = np.concatenate([(part @ centres.T).argmax(axis=1) for part in _in_parts(points)])
     rests = points - centres[nearest]
     rests = rests[np.linalg.norm(rests, axis=1) > reach]
     offsets = np.zeros((1, width), np.float32)
     if n_offsets > 1 and len(rests):
-        directions = _apart(cluster_centres(unit(rests), n_offsets - 1, CLUSTER_ROUNDS), 0.5)
+        directions = _apart(cluster_centres(unit(rests), n_offsets - 1, CLUSTER_PASSES), 0.5)
         offsets = np.vstack([offsets, reach * directions])
     return centres, offsets
 

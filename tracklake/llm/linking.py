@@ -33,7 +33,7 @@ def spanning_links(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa
 def link_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each linked ``node`` with the ``root`` of its group; a root has no row of its own.
 
-    Tasks first contract a bounded share of the links each, which saves distributed rounds.
+    Tasks first contract a bounded share of the links each, which saves distributed passes.
     """
     with staged(links) as stored:
         share = hash_slot("node", slots=stored.count() // links_per_task + 1)

@@ -46,7 +46,8 @@ _ASSIGNS = r"""[=:][ \t]{0,3}["']?"""
 _SECRET_WORD = f"(?i:{'|'.join(SECRET_WORDS)})"
 CANDIDATE = (
     rf"(?<![A-Za-z0-9])(?=\S{{6}})(?:"
-    rf"-----BEGIN {_KEY_LINE}(?:[\w+/=\s\\]*+-----END {_KEY_LINE}|[\w+/=\r\n]*+)"
+    rf"-----BEGIN {_KEY_LINE}(?:\s+(?:Proc-Type|DEK-Info): \S+){{0,2}}"
+    rf"(?:[\w+/=\s\\]*+-----END {_KEY_LINE}|[\w+/=\r\n]*+)"
     rf"|(?<=:)(?<=://[^\s:/]{{1,64}}:)[^\s:@/]++(?=@)"
     rf"""|(?<={_ASSIGNS})(?<={_SECRET_WORD}["']?[ \t]{{0,3}}{_ASSIGNS})[^\s"',;]{{6,}}+"""
     rf"|(?<!{_TOKEN})(?={_TOKEN}{{16}})(?={_TOKEN}[a-z_+/-]*+[A-Z0-9])"

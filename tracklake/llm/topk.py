@@ -56,6 +56,9 @@ def top_k(
     rows, queries = (_usable(frame, id_column, vector) for frame in (rows, queries))
     shards = max(1, math.ceil(rows.count() / shard_rows))
     blocks = max(1, math.ceil(queries.count() / block_rows))
+    # Equal rows hash to one shard, and no more than k of them can place.
+    placing = F.explode(F.array_repeat(F.lit(0), F.least("count", F.lit(k)).cast("int")))
+    rows = rows.groupBy("id", "vector").count().withColumn("count", placing).drop("count")
     queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
 
     def tiled(frame: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:

@@ -20,10 +20,10 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def cluster_centres(points: np.ndarray, count: int, rounds: int) -> np.ndarray:
+def cluster_centres(points: np.ndarray, count: int, passes: int) -> np.ndarray:
     """Spherical k-means, started from the first ``count`` points."""
     centres = points[:count]
-    for _ in range(rounds):
+    for _ in range(passes):
         sums = centres * 1e-3
         for start in range(0, len(points), 8 * BATCH):
             part = points[start : start + 8 * BATCH]
