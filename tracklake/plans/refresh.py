@@ -1,6 +1,7 @@
 """Bronze to silver: flatten the pending documents, upsert their tracks, then flag them."""
 
 import hashlib
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -20,8 +21,8 @@ from tracklake.sources.table import Table
 FILE = (DAY, "_file")
 # Kept in bronze's folder: each day that had no pending rows, with its version at that time.
 FINISHED_DAYS_NOTE = "_finished_days.txt"
-# Kept in silver's folder: the load whose documents are merged but not yet flagged.
-UNFLAGGED_LOAD_NOTE = "_unflagged_load.txt"
+# Kept in silver's folder: the loads whose documents are merged but not yet flagged.
+UNFLAGGED_LOADS_NOTE = "_unflagged_load.txt"
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ def refresh_silver(bronze: Table, silver: Table, run_time: datetime) -> merge.Ma
             return None
         matches = merge_backlog(backlog, silver)
         flag_processed(backlog, bronze, run_time)
-        silver.location.child(UNFLAGGED_LOAD_NOTE).write_text("")
+        silver.location.child(UNFLAGGED_LOADS_NOTE).write_text("")
     return matches
 
 
@@ -79,15 +80,18 @@ def merge_backlog(backlog: Backlog, silver: Table) -> merge.Matches:
     Rows with a null id never match, so merging them twice would double them. The merged files are
     therefore noted, and a refresh that restarts before the flag is set leaves them out.
     """
-    note = silver.location.child(UNFLAGGED_LOAD_NOTE)
-    merged_files = Table(silver.spark, f"{silver.path}_merged_files", None)
+    note = silver.location.child(UNFLAGGED_LOADS_NOTE)
+    merged_files = merge.side_table(silver, "merged_files")
     state = sorted((day, backlog.versions[day]) for day in backlog.days)
     load_id = hashlib.sha256(str(state).encode()).hexdigest()[:16]
-    documents = backlog.documents
+    documents, attempt = backlog.documents, 0
     if unflagged := note.read_lines():
-        if unflagged == [load_id]:
+        if unflagged[-1] == load_id:
             return merge.Matches()
-        documents = lookup(documents, broadcast_if_small(merged_files.read()), FILE, "left_anti")
+        attempt = len(unflagged)
+        merged = broadcast_if_small(merged_files.read([str(attempt - 1)]))
+        documents = lookup(documents, merged, FILE, "left_anti")
+    merge.set_aside(merged_files, backlog.files, str(attempt))
     keys = track_keys(documents)
     retire_rejected(silver, keys, load_id)
     matches = merge.upsert(
@@ -98,8 +102,7 @@ def merge_backlog(backlog: Backlog, silver: Table) -> merge.Matches:
         on_ambiguous=lambda rows: merge.set_aside(rejected_rows(silver), rows, load_id),
         row_keys=keys,
     )
-    merged_files.overwrite(backlog.files)
-    note.write_text(load_id)
+    note.write_text("\n".join([*unflagged, load_id]))
     return matches
 
 
@@ -117,10 +120,11 @@ def flag_processed(backlog: Backlog, bronze: Table, run_time: datetime) -> None:
             read_files = broadcast_if_small(backlog.files.withColumn("_flag", flag))
             stored, flag = lookup(stored, read_files, FILE, "left"), F.col("_flag")
         bronze.replace_partitions(stored.withColumn("datesilver", F.coalesce("datesilver", flag)))
-        finished = (f"{day} {now}" for day, now in bronze.versions().items() if day in unchanged)
+        versions |= {day: new for day, new in bronze.versions().items() if day in backlog.days}
+        finished = (f"{day} {versions[day]}" for day in unchanged)
         bronze.location.child(FINISHED_DAYS_NOTE).write_text("\n".join(finished))
 
 
-def _with_file(bronze: Table, stored_days: list[str] | set[str]) -> DataFrame:
+def _with_file(bronze: Table, stored_days: Collection[str]) -> DataFrame:
     name = F.col("_metadata.file_name") if stored_days else F.lit("")
     return bronze.read(stored_days).withColumn("_file", name)

@@ -70,6 +70,15 @@ def own_folder(stem: Location) -> Iterator[Location]:
         _release(folder)
 
 
+@contextmanager
+def spared_on_failure(folder: Location) -> Iterator[None]:
+    """Let an own folder outlast the run if the block fails, as it may then hold the only copy."""
+    is_own = folder.filesystem.cancelDeleteOnExit(folder.hadoop_path)
+    yield
+    if is_own:
+        folder.filesystem.deleteOnExit(folder.hadoop_path)
+
+
 def own_marker(marker: Location) -> ExitStack | None:
     """Make an empty file that goes when the returned context ends; None if it is there already."""
     if not marker.create_if_absent():
@@ -174,6 +183,6 @@ def _make_folder(stem: Location) -> Location:
 
 
 def _release(folder: Location) -> None:
-    """Remove a folder that ``_make_folder`` made in this run."""
-    folder.filesystem.delete(folder.hadoop_path, True)
-    folder.filesystem.cancelDeleteOnExit(folder.hadoop_path)
+    """Remove a folder that ``_make_folder`` made in this run, unless it has been spared."""
+    if folder.filesystem.cancelDeleteOnExit(folder.hadoop_path):
+        folder.filesystem.delete(folder.hadoop_path, True)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from tracklake.errors import LakeError, MissingTableError, SchemaMismatchError, TableLockedError
 from tracklake.operators.conform import conform, missing_fields, narrow, widen
 from tracklake.schemas import DAY, TEXT
-from tracklake.scratch import own_folder, own_marker
+from tracklake.scratch import own_folder, own_marker, spared_on_failure
 from tracklake.sources.filesystem import Location
 
 SCHEMA_FILE = "_schema.json"
@@ -227,7 +227,7 @@ class Table:
             for name in (names := self.location.names()):
                 if not any(fnmatch(name, pattern) for pattern in allowed):
                     raise LakeError(f"{self.path} holds {name}, which is not part of a table")
-            with self.draft(rows) as draft:
+            with self.draft(rows) as draft, spared_on_failure(draft.location):
                 if names:
                     self._empty()
                 self._save_schema(rows.schema)

@@ -34,6 +34,7 @@ def tracks_per_playlist(
     are added up anew from the side table.
     """
     ledger = side_table(table.table, "by_day")
+    schedule.require_own(ledger)
     rows = with_source_file(silver).select("id_playlist", DAY, SOURCE_FILE)
     table.create(_totals(rows.withColumn("qtd", F.lit(0))).schema, ["id_playlist"])
 

@@ -51,8 +51,7 @@ def refresh_silver(documents: DataFrame, silver: Table, schedule: Schedule) -> S
     silver.create(tracks.drop(SOURCE_FILE).schema)
     if silver.partitions() and not silver.is_fed_by_stream():
         raise LakeError(f"{silver.path} holds rows of batch jobs, which a stream would double")
-    if silver.partitions() and not schedule.has_begun(spark):
-        raise LakeError(f"{silver.path} was filled under another checkpoint")
+    schedule.require_own(silver)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         days = track_days(batch, batch_id, schedule, _flags_in)

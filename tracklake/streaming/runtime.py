@@ -11,9 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tracklake.errors import LakeError
 from tracklake.scratch import staged
 from tracklake.session import default_settings
 from tracklake.sources.filesystem import Location
+from tracklake.sources.table import Table
 
 BATCH_BYTES = 256 << 30
 
@@ -41,13 +43,14 @@ class Schedule:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def has_begun(self, spark: SparkSession) -> bool:
-        return Location.of(spark, self.checkpoint).child("metadata").exists()
+    def require_own(self, table: Table) -> None:
+        """Refuse to begin afresh on a table that has rows, as they would all be added again."""
+        if table.partitions() and not self._metadata(table.spark).exists():
+            raise LakeError(f"{table.path} was filled under another checkpoint")
 
     def load_id(self, spark: SparkSession, batch_id: int) -> str:
         """A name for a batch that no batch under another checkpoint has."""
-        metadata = Location.of(spark, self.checkpoint).child("metadata").read_text()
-        return f"{json.loads(metadata)['id']}-{batch_id}"
+        return f"{json.loads(self._metadata(spark).read_text())['id']}-{batch_id}"
 
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], *, stage: bool = True
@@ -67,3 +70,6 @@ class Schedule:
         writer = stream.writeStream.outputMode("update")
         with default_settings(spark, STATE_SETTINGS):
             return self.start(writer.foreachBatch(handle_staged if stage else handle))
+
+    def _metadata(self, spark: SparkSession) -> Location:
+        return Location.of(spark, self.checkpoint).child("metadata")
