@@ -9,6 +9,7 @@
 """
 
 import os
+from functools import lru_cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,9 @@ def piece_model(tokenizer_dir: str | None = None) -> pieces.PieceModel:
     return pieces.load_model(Path(folder, PIECE_MODEL_FILE))
 
 
+@lru_cache(maxsize=1)
 def secret_filter(spark: SparkSession) -> Forest:
+    """The forest of the starter findings. It depends on no table, so a session trains it once."""
     return secret_scan.fit_filter(starter_findings(spark))
 
 
