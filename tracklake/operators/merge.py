@@ -8,6 +8,7 @@ that holds a null matches nothing. A merge holds the table's lock from its first
 from collections.abc import Callable, Collection, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tracklake.operators.conform import conform
 from tracklake.operators.joins import lookup, unmatched
 from tracklake.operators.ranking import best_per_key
 from tracklake.scratch import broadcast_if_small, staged
+from tracklake.session import run_together
 from tracklake.sources.table import Table
 
 LOAD_ID = "load_id"
@@ -88,17 +90,19 @@ def upsert(
         in_stored = F.col(table.partition_column).isin(sorted(stored))
         arriving = (rows if row_keys is None else row_keys).where(in_stored)
         keys = scratch.enter_context(staged(_matched_keys(arriving, table.read(stored), key)))
-        counts, updated = _tally(keys, table.partition_column)
+        looks = partial(_tally, keys, table.partition_column), partial(broadcast_if_small, keys)
+        (counts, updated), keys = run_together(table.spark, looks)
         if not (counts.updated or counts.rejected):
             table.append(rows)
             return counts
 
-        candidates, keys = rows.where(in_stored), broadcast_if_small(keys)
+        candidates = rows.where(in_stored)
         inserts = lookup(candidates, keys, key, "left_anti").union(rows.where(~in_stored))
         matches = scratch.enter_context(staged(lookup(candidates, keys, key)))
+        steps = [partial(broadcast_if_small, matches.where("_arrivals = 1"))]
         if counts.rejected:
-            on_ambiguous(matches.where("_arrivals > 1").drop("_arrivals"))
-        updates = broadcast_if_small(matches.where("_arrivals = 1"))
+            steps.append(partial(on_ambiguous, matches.where("_arrivals > 1").drop("_arrivals")))
+        updates, *_ = run_together(table.spark, steps)
         rewritten = overwrite_matches(table.read(updated), updates, key)
         if updated == stored:
             table.replace_partitions(conform(inserts, rewritten.schema).union(rewritten))

@@ -4,6 +4,7 @@ import hashlib
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tracklake.operators.joins import lookup
 from tracklake.plans.rejections import rejected_rows, retire_rejected
 from tracklake.schemas import BRONZE, DAY, SILVER, SILVER_KEY
 from tracklake.scratch import broadcast_if_small, materialize, released_afterwards
+from tracklake.session import run_together
 from tracklake.sources.table import Table
 
 # Every write names its files anew and no file ever changes, so a file stands for its rows.
@@ -91,10 +93,10 @@ def merge_backlog(backlog: Backlog, silver: Table) -> merge.Matches:
         attempt = len(unflagged)
         merged = broadcast_if_small(merged_files.read([str(attempt - 1)]))
         documents = lookup(documents, merged, FILE, "left_anti")
-    merge.set_aside(merged_files, backlog.files, str(attempt))
     keys = track_keys(documents)
     retire_rejected(silver, keys, load_id)
-    matches = merge.upsert(
+    upsert = partial(
+        merge.upsert,
         silver,
         flatten_tracks(documents),
         SILVER_KEY,
@@ -102,6 +104,8 @@ def merge_backlog(backlog: Backlog, silver: Table) -> merge.Matches:
         on_ambiguous=lambda rows: merge.set_aside(rejected_rows(silver), rows, load_id),
         row_keys=keys,
     )
+    list_files = partial(merge.set_aside, merged_files, backlog.files, str(attempt))
+    matches, _ = run_together(silver.spark, [upsert, list_files])
     note.write_text("\n".join([*unflagged, load_id]))
     return matches
 
