@@ -68,10 +68,10 @@ def remove_repeats(
     with default_settings(docs.sparkSession, FREE_SHUFFLES), ExitStack() as stack:
         with staged(_anchors(texts, length)) as anchors:
             routes = stack.enter_context(staged(_routes(anchors)))
-        pieces = stack.enter_context(staged(_pieces(texts, routes, length)))
+        pieces = stack.enter_context(staged(_pieces(texts, broadcast_if_small(routes), length)))
         large_homes = stack.enter_context(staged(_large_homes(pieces, home_bytes)))
         findings = stack.enter_context(staged(_sort_homes(pieces, large_homes, length)))
-        spans = materialize(_spans(pieces, findings, length))
+        spans = broadcast_if_small(materialize(_spans(pieces, findings, length)))
 
     gaps = """zip_with(
         array_prepend(spans.end, 0), array_append(spans.start, length(bytes)),
