@@ -250,8 +250,9 @@ def _tally(tile: pa.Table, threshold: float, beam: int) -> pa.Table:
         asking, indexed = (np.flatnonzero(shard == side) for side in sides)
         if len(indexed):
             graph = _local_graph(nodes[indexed], neighbours[indexed])
+            queries = None if one == other else points[asking]
             found[np.ix_(asking, indexed)] = range_search(
-                points[indexed], graph, points[asking], beam, threshold - RANGE_MARGIN
+                points[indexed], graph, queries, beam, threshold - RANGE_MARGIN
             )
 
     # A pair that shares several clusters is counted in the first of them alone.

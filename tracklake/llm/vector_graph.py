@@ -105,21 +105,24 @@ def greedy_search(
 
 
 def range_search(
-    points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int, floor: float
+    points: np.ndarray, graph: np.ndarray, queries: np.ndarray | None, beam: int, floor: float
 ) -> np.ndarray:
     """For each query and point, whether the point was found with a cosine of ``floor`` or more.
 
     A greedy search from the medoids leads into the range. From there it expands every point in
-    range, along edges of either direction, so the number of results has no limit.
+    range, along edges of either direction, so the number of results has no limit. Without
+    ``queries`` the points search for themselves, and each is known to be in its own range.
     """
     edges = np.zeros((len(points), len(points) + 1), np.float32)
     edges[np.arange(len(points))[:, None], graph] = 1
     edges = edges[:, :NONE] + edges[:, :NONE].T
     entries = medoids(points)
+    own_points = queries is None
+    queries = points if own_points else queries
     found = np.zeros((len(queries), len(points)), bool)
     for start in range(0, len(queries), BATCH):
         batch = queries[start : start + BATCH]
-        met = np.zeros((len(batch), len(points) + 1), bool)
+        met = np.eye(len(batch), len(points) + 1, start, bool) & own_points
         met[np.arange(len(batch))[:, None], greedy_search(points, graph, batch, entries, beam)] = 1
         frontier, seen = met[:, :NONE], met[:, :NONE].copy()
         while frontier.any():
