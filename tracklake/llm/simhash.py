@@ -24,7 +24,7 @@ from tracklake.llm.arrays import places_in_runs, ranges
 from tracklake.llm.frames import named, pack, unpack, utf8
 from tracklake.llm.linking import LINKS, link_groups, spanning_links
 from tracklake.operators.joins import in_all_tasks, lookup
-from tracklake.scratch import materialize, staged
+from tracklake.scratch import broadcast_if_small, materialize, staged
 
 BITS = 64
 BYTES = 8
@@ -80,12 +80,20 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each group that ``near_duplicates`` finds.
 
     That is the row with the smallest id. Null ids come last, and a hash of the text settles ties.
+    The texts are shuffled only if the list of rows that go is too large to broadcast.
     """
     grouped = _grouped(docs, id_column, text, shingle_words, max_distance)
-    first = F.min(F.struct(F.isnull("id"), F.struct("id", "digest").alias("key")))
-    keepers = grouped.groupBy("root").agg(first["key"].alias("key"))
-    keyed = pack(docs, key=F.struct(*_identity(id_column, text)))
-    return unpack(keyed.dropDuplicates(["key"]).join(keepers, "key", "left_semi"))
+    distinct = grouped.groupBy("root", F.struct("id", "digest").alias("key")).count()
+    first = F.min(F.struct(F.isnull("key.id"), "key"))["key"].alias("first")
+    judged = lookup(distinct, distinct.groupBy("root").agg(first), ["root"])
+    surplus = judged.where("key != first OR count > 1").selectExpr("key", "key = first AS stays")
+    surplus = broadcast_if_small(materialize(surplus))
+    rows = pack(docs, key=F.struct(*_identity(id_column, text)))
+    kept = lookup(rows, surplus, ["key"], "left_anti")
+    if not (repeated := surplus.where("stays")).isEmpty():
+        copies = lookup(rows, repeated, ["key"], "left_semi")
+        kept = kept.unionByName(copies.dropDuplicates(["key"]))
+    return unpack(kept)
 
 
 def close_groups(prints: DataFrame, max_distance: int, shard_size: int = SHARD_SIZE) -> DataFrame:
