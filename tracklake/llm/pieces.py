@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
@@ -18,7 +18,7 @@ from tracklake.llm.frames import pack, unpack
 from tracklake.llm.viterbi import Memo, Segmenter
 
 SPACE_MARK = "▁"
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SLICE_IDS = 1 << 20
 REMEMBERED_BYTES = 4 << 20
 
@@ -29,7 +29,7 @@ class PieceModel:
 
     ids: dict[str, int]
     scores: dict[str, float]
-    surfaces: list[bytes]
+    surfaces: pa.LargeBinaryArray
     byte_ids: dict[int, int]
     unknown_id: int
     byte_pair: bool
@@ -53,11 +53,9 @@ def encode(docs: DataFrame, model: PieceModel, text: str = "text", ids: str = "i
 
     @F.arrow_udf("array<int>")
     def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(model)
-        for texts in batches:
-            yield from map(encoder.encode, slices(texts, pc.binary_length(texts), SLICE_BYTES))
+        yield from map(_Encoder(model).encode, _text_slices(batches))
 
-    return docs.withColumn(ids, piece_ids(F.col(text).cast("string").cast("binary")))
+    return docs.withColumn(ids, piece_ids(_raw(text)))
 
 
 def decode(rows: DataFrame, model: PieceModel, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -66,20 +64,12 @@ def decode(rows: DataFrame, model: PieceModel, ids: str = "ids", text: str = "te
     Null gives null. Control pieces spell nothing; a null id and one outside the vocabulary read
     as the unknown piece. Bytes that are no valid UTF-8 become U+FFFD.
     """
-    surfaces, unknown_id = model.surfaces, model.unknown_id
-    lead = b" " * model.leading_space
 
     @F.arrow_udf("string")
     def piece_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = pa.array(surfaces, pa.large_binary())
-        for batch in batches:
-            for lists in slices(batch, pc.list_value_length(batch), SLICE_IDS):
-                flat = lists.flatten().fill_null(unknown_id).to_numpy()
-                known = np.where((flat >= 0) & (flat < len(surfaces)), flat, unknown_id)
-                bounds = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-                spelled = _join(vocabulary.take(known), bounds).to_pylist()
-                texts = [raw.removeprefix(lead).decode(errors="replace") for raw in spelled]
-                yield pa.array(texts, pa.string(), mask=np.asarray(lists.is_null()))
+        for lists in batches:
+            for part in slices(lists, pc.list_value_length(lists), SLICE_IDS):
+                yield _spell(part, model)
 
     return rows.withColumn(text, piece_text(F.col(ids)))
 
@@ -89,12 +79,20 @@ def tokenize(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFram
 
     A null text has null ids and round-trips. Results replace columns of their names.
     """
-    checked = decode(encode(pack(docs, text=F.col(text)), model), model, text="decoded")
+
+    @F.arrow_udf("ids array<int>, round_trip boolean")
+    def checked_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _Encoder(model)
+        for texts in _text_slices(batches):
+            ids = encoder.encode(texts)
+            same = pc.equal(_spell(ids, model).cast(texts.type), texts).fill_null(True)
+            yield pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+
     return unpack(
-        checked,
-        ids=F.col("ids"),
-        n_ids=F.array_size("ids").cast("long"),
-        round_trip=F.expr("decoded <=> text"),
+        pack(docs, checked=checked_ids(_raw(text))),
+        ids=F.col("checked.ids"),
+        n_ids=F.array_size("checked.ids").cast("long"),
+        round_trip=F.col("checked.round_trip"),
     )
 
 
@@ -157,6 +155,24 @@ class _Encoder:
         return array("i", ids).tobytes()
 
 
+def _raw(text: str) -> Column:
+    return F.col(text).cast("string").cast("binary")
+
+
+def _text_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in batches:
+        yield from slices(texts, pc.binary_length(texts), SLICE_BYTES)
+
+
+def _spell(lists: pa.ListArray, model: PieceModel) -> pa.StringArray:
+    flat = lists.flatten().fill_null(model.unknown_id).to_numpy()
+    known = np.where((flat >= 0) & (flat < len(model.surfaces)), flat, model.unknown_id)
+    bounds = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    spelled, lead = _join(model.surfaces.take(known), bounds), b" " * model.leading_space
+    texts = [raw.removeprefix(lead).decode(errors="replace") for raw in spelled.to_pylist()]
+    return pa.array(texts, pa.string(), mask=np.asarray(lists.is_null()))
+
+
 def _parse(serialized: bytes) -> PieceModel:
     proto = ModelProto.FromString(serialized)
     trainer, rules, kinds = proto.trainer_spec, proto.normalizer_spec, ModelProto.SentencePiece
@@ -183,7 +199,7 @@ def _parse(serialized: bytes) -> PieceModel:
     return PieceModel(
         ids=ids,
         scores=scores,
-        surfaces=surfaces,
+        surfaces=pa.array(surfaces, pa.large_binary()),
         byte_ids=byte_ids,
         unknown_id=unknown_id,
         byte_pair=trainer.model_type == TrainerSpec.BPE,
