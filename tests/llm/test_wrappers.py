@@ -28,7 +28,39 @@ LAYOUTS = {
         <p>Thanks for reading.</p></div><div class="z"><div class="w"><p>{other}</p></div>
         <div class="w"><p>{other}!</p></div></div></div>""",
     "table": """<table><tr><td>{links}<td><h1>{title}</h1>{body}<td><p>{legal}<tr><td>{other}""",
+    "topic classes": """<nav>{links}</nav><article class="post category-social tag-{word}">
+        <h2>{title}</h2>{body}<div>Tell your friends.</div></article>""",
+    "headline in the site header": """<header>{links}<h1>{title}</h1></header><div>{body}</div>""",
 }
+# Made up as well. In these a single page is enough to find the article.
+TELLING_LAYOUTS = {
+    "state class": """<div class="layout has-sidebar"><div class="post"><h2>{title}</h2>{body}</div>
+        <div class="sidebar">{other}</div></div>""",
+    "misnamed wrapper": """<div class="content-sidebar-wrap"><div><h1>{title}</h1>{body}</div></div>
+        <div class="comments"><p>{comment}</p></div>""",
+    "page in a form": """<form><div>{links}</div><div><h2>{title}</h2>{body}</div></form>""",
+    "custom elements": """<cookie-banner>{other}</cookie-banner><div><h1>{title}</h1>{body}
+        <amp-ad>{other}</amp-ad></div>""",
+    "own header": """<header><h1>Site</h1></header><div><header class="entry-header">
+        <h1>{title}</h1></header><div class="k">{body}</div></div>""",
+    "second-level headline": """<div><h1>Site</h1>{links}</div><div><h2>{title}</h2>
+        <div class="k">{body}</div></div><div class="f">{other}</div>""",
+    "headline by title": """<title>{title} | Site</title><div><div class="t">{title}</div>
+        <div class="k">{body}</div></div><div class="f">{other}</div>""",
+    "separate lead": """<div><h1>{title}</h1><div class="l">{lead}</div><div class="k">{rest}</div>
+        </div><div class="f">{other}</div>""",
+    "boxed paragraphs": """<div><h1>{title}</h1>{boxed}</div><div class="f">{other}</div>""",
+    "longer plain comments": """<div class="k"><h1>{title}</h1>{body}</div><div class="c">
+        <h3>Responses</h3><div class="d">{comment}</div><div class="d">{other}</div></div>""",
+    "comments as articles": """<main><div><h1>{title}</h1>{body}</div><section>
+        <article><p>{comment}</p></article><article><p>{other}</p></article></section></main>""",
+    "comments in the article": """<article><h1>{title}</h1><div class="k">{body}</div>
+        <div class="z"><h3>2 thoughts</h3><div class="w"><b>{word}</b><p>{other}</p></div>
+        <div class="w"><b>{word}</b><p>{comment}</p></div></div></article>""",
+    "teasers": """<div><h1>{title}</h1>{body}</div><div><article><h3><a>{word}</a></h3>
+        <p>{other}</p></article><article><h3><a>{word}</a></h3><p>{other}!</p></article></div>""",
+}
+LAYOUTS |= TELLING_LAYOUTS
 
 
 def page(layout, number):
@@ -37,6 +69,10 @@ def page(layout, number):
     parts = {
         "title": title,
         "body": "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+        "lead": paragraphs[0],
+        "rest": "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs[1:]),
+        "boxed": "".join(f"<div><p>{paragraph}</p></div>" for paragraph in paragraphs),
+        "word": prose((number, "word"), 1).lower(),
         "links": "".join(f'<li><a href="/">{word}</a>' for word in prose(number, 5).split()),
         "other": prose((number, "other"), 20),
         "comment": prose((number, "comment"), 400),
@@ -50,6 +86,19 @@ def test_the_varying_article_is_told_from_the_template(layout):
     assert main_texts(pages) == list(articles)
 
 
+@pytest.mark.parametrize("layout", TELLING_LAYOUTS)
+def test_a_page_alone_on_its_host(layout):
+    markup, article = page(layout, 2)
+    assert main_texts([markup]) == [article]
+
+
+def test_a_table_of_values_is_part_of_the_article_even_if_it_is_most_of_it():
+    cells = [[prose((row, column), 20) for column in range(3)] for row in range(4)]
+    table = "".join("<tr>" + "".join(f"<td>{cell}" for cell in row) for row in cells)
+    markup = f"<div><h1>Results</h1><p>Before.</p><table>{table}</table><p>After.</p></div>"
+    assert main_texts([markup]) == ["\n".join(["Results", "Before.", *sum(cells, []), "After."])]
+
+
 def test_it_takes_other_pages_to_recognise_unmarked_boilerplate():
     (first, article), (second, _) = page("nameless", 0), page("nameless", 1)
     assert main_texts([first]) != [article]

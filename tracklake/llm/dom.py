@@ -17,6 +17,19 @@ BLOCKS = PROSE | FURNITURE | frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = """script style title textarea noscript template iframe svg object video audio canvas
     select button""".split()
+# Words in a class, id or role that mark what is no part of an article even where its text varies.
+FURNITURE_NAMES = frozenset(
+    """ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs
+    comment commentlist comments complementary consent contentinfo cookie cookies disqus footer gdpr
+    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
+    replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    topbar trending widget""".split()
+)
+# Classes that tell an element's state or topic, as "has-sidebar" does, and not what it is.
+MODIFIER = re.compile(
+    r"(?<!\S)(?:(?:has|is|no|with|without|tag|category)[-_]\S+|comments[-_](?:open|closed))"
+    r"|--\S+|[-_](?:has|no|with|without)[-_]\S+"
+)
 # The open elements that a start tag ends, and those beyond which it does not look for them.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -43,6 +56,8 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Node:
     """An element, or with the tag ``#text`` a block of text. Alignment compares its ``label``."""
 
+    title = ""  # of the page; set on its root alone
+
     def __init__(self, tag: str, names: tuple[str, ...] = (), text: str = "", linked: int = 0):
         self.tag, self.names, self.label = tag, names, (tag, names)
         self.text, self.chars, self.linked = text, len(text), linked
@@ -69,7 +84,7 @@ class Node:
 
 def parse(html: str) -> Node:
     """The visible blocks of a page, with references decoded and white space collapsed."""
-    builder, position, unclosed = _Builder(), 0, set()
+    builder, position, unclosed, title = _Builder(), 0, set(), ""
     while markup := MARKUP.search(html, position):
         builder.add_text(html[position : markup.start()])
         position = markup.end()
@@ -82,13 +97,15 @@ def parse(html: str) -> Node:
             builder.start(tag, markup[3])
         elif not markup[3].endswith("/") and tag not in unclosed:
             if end := UNSEEN_END[tag].search(html, position):
+                if tag == "title" and not title:
+                    title = " ".join(unescape(html[position : end.start()]).split())
                 position = end.end()
             elif tag in ("script", "style"):
                 position = len(html)
             else:
                 unclosed.add(tag)
     builder.add_text(html[position:])
-    return builder.finish()
+    return builder.finish(title)
 
 
 class _Builder:
@@ -107,7 +124,7 @@ class _Builder:
             self._after_break &= text.isspace()
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag in BLOCKS:
+        if tag in BLOCKS or _custom_names(tag):
             self._end_block()
             if self._open[-1].tag == "p" or {tag, self._open[-1].tag} <= HEADINGS:
                 self._close_to(len(self._open) - 1)
@@ -116,7 +133,8 @@ class _Builder:
             if len(self._open) >= MAX_DEPTH:
                 self._too_deep += tag != "p"
                 return
-            self._open[-1].children.append(node := Node(tag, _names(attributes)))
+            node = Node(tag, _custom_names(tag) + _names(attributes))
+            self._open[-1].children.append(node)
             self._open.append(node)
         elif tag == "hr" or tag == "br" and self._after_break:
             self._end_block()
@@ -129,7 +147,7 @@ class _Builder:
             self._in_link = True
 
     def end(self, tag: str) -> None:
-        if tag in BLOCKS:
+        if tag in BLOCKS or _custom_names(tag):
             self._end_block()
             if self._too_deep:
                 self._too_deep -= tag != "p"
@@ -140,8 +158,9 @@ class _Builder:
         elif tag == "a":
             self._in_link = False
 
-    def finish(self) -> Node:
+    def finish(self, title: str) -> Node:
         root = self._open[0]
+        root.title = title
         self._end_block()
         self._close_to(0)
         return root
@@ -166,6 +185,11 @@ class _Builder:
             self._open.pop().close()
 
 
+def _custom_names(tag: str) -> tuple[str, ...]:
+    """The words by which a custom element, such as ``cookie-banner``, names itself furniture."""
+    return tuple(word for word in tag.split("-") if word in FURNITURE_NAMES) if "-" in tag else ()
+
+
 def _hides_inline(tag: str, attributes: str) -> bool:
     suspect = "hidden" in attributes or "none" in attributes
     return suspect and tag not in VOID | {"html", "body"} and "#hidden" in _names(attributes)
@@ -176,6 +200,6 @@ def _names(attributes: str) -> tuple[str, ...]:
     if not attributes:
         return ()
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
-    named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    named = MODIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     hidden = "hidden" in values or HIDING_STYLE.search(values.get("style", ""))
     return (*map(str.lower, NAME_PART.findall(named)), *(["#hidden"] if hidden else []))

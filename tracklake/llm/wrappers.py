@@ -2,9 +2,9 @@
 
 The pages of a host are aligned with one growing tree, the wrapper, by simple tree matching (Yang,
 "Identifying Syntactic Differences Between Two Programs", 1991). Text that is constant at a node of
-the wrapper is template. The other nodes are slots, and the slot with the most varying prose holds
-the article. A large host is hashed into cohorts of bounded size, each with a wrapper of its own, so
-every page takes part in an induction and the pages are shuffled just once.
+the wrapper is template. The other nodes are slots, and the pages together choose the one that holds
+their articles. A large host is hashed into cohorts of bounded size, each with a wrapper of its own,
+so every page takes part in an induction and the pages are shuffled just once.
 """
 
 from collections import Counter, defaultdict
@@ -20,20 +20,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tracklake.functions.keys import hash_slot
 from tracklake.llm.arrays import slices
-from tracklake.llm.dom import FURNITURE, PROSE, Node, parse
+from tracklake.llm.articles import Page
+from tracklake.llm.dom import Node, parse
+from tracklake.llm.furniture import without_furniture
 from tracklake.operators.joins import in_all_tasks, lookup
 from tracklake.scratch import broadcast_if_small, materialize
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-# Words in a class, id or role that mark what is no part of an article even where its text varies.
-FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo related replies reply share
-    sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
-)
-ARTICLE_TAGS = ("article", "main")
-ARTICLE_BONUS = 100
 CONSTANT_SHARE = 0.8
 # Articles quote each other, so one paragraph among others is template only on this many pages.
 PARAGRAPH_EVIDENCE = 8
@@ -84,7 +77,7 @@ def extract_text(
 
 def main_texts(pages: list[str]) -> list[str]:
     """Induce a wrapper from pages of one host, and return the article of each."""
-    trees = [_without_furniture(parse(page)) for page in pages]
+    trees = [without_furniture(parse(page)) for page in pages]
     wrapper, alignments, seen = Slot(trees[0].label), {}, set()
     for tree in trees:
         if tree.shape not in alignments:
@@ -94,11 +87,11 @@ def main_texts(pages: list[str]) -> list[str]:
         if (content := tuple(block.text for block in blocks)) not in seen:
             seen.add(content)
             _record(blocks)
-    masses = [_prose_masses(tree) for tree in trees]
-    worth = Counter()
-    for page in masses:
-        worth.update({path[-1].slot: mass for mass, path in sorted(page, key=itemgetter(0))})
-    return ["\n".join(_article(page, worth)) for page in masses]
+    aligned, worth = [Page(tree) for tree in trees], Counter()
+    for page in aligned:
+        ascending = sorted(page.masses.items(), key=itemgetter(1))
+        worth.update({container[-1].slot: mass for container, mass in ascending})
+    return ["\n".join(page.article(worth)) for page in aligned]
 
 
 class Slot:
@@ -108,6 +101,7 @@ class Slot:
         self.label = label
         self.children: list[Slot] = []
         self.pages = self.blocks = 0
+        self.repeats = False
         self.pages_with_text: Counter[str] = Counter()
 
     @property
@@ -178,42 +172,12 @@ def _cohorts(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[dic
             yield cohort
 
 
-def _without_furniture(tree: Node) -> Node:
-    """Drop what the markup itself marks as no part of an article."""
-
-    def wraps_article(node: Node) -> bool:
-        tags = {below.tag for below in node.walk()}
-        return "main" in tags or "h1" in tags and ("article" in tags or 2 * node.chars > page_chars)
-
-    def is_furniture(node: Node, in_article: bool) -> bool:
-        if "#hidden" in node.names:
-            return True
-        if node.tag == "header" or "header" in node.names:
-            return not in_article and not wraps_article(node)
-        if node.tag in FURNITURE and node.tag != "form":
-            return True
-        marked = node.tag == "form" or not FURNITURE_NAMES.isdisjoint(node.names)
-        return marked and not wraps_article(node)
-
-    def prune(node: Node, in_article: bool) -> bool:
-        in_article = in_article or node.tag in ARTICLE_TAGS
-        kept = [child for child in node.children if not is_furniture(child, in_article)]
-        changed = [prune(child, in_article) for child in kept if child.children]
-        if changed := any(changed) or len(kept) < len(node.children):
-            node.children = kept
-            node.close()
-        return changed
-
-    page_chars = tree.chars
-    prune(tree, False)
-    return tree
-
-
 def _assign(node: Node, slot: Slot, alignment: Alignment) -> None:
     node.slot = slot
-    for run, aligned in zip(node.runs, alignment):
+    for run, (own_slot, below) in zip(node.runs, alignment):
+        own_slot.repeats |= len(run) > 1
         for child in run:
-            _assign(child, *aligned)
+            _assign(child, own_slot, below)
 
 
 def _record(blocks: list[Node]) -> None:
@@ -224,84 +188,3 @@ def _record(blocks: list[Node]) -> None:
         slot.pages += 1
         slot.blocks += len(texts)
         slot.pages_with_text.update(texts)
-
-
-def _prose_masses(tree: Node) -> list[tuple[float, tuple[Node, ...]]]:
-    """Each container, as its path from the root, with the unlinked text of its own paragraphs.
-
-    Template text counts next to nothing; it decides only where the pages do not differ.
-    """
-    found = []
-
-    def visit(path: tuple[Node, ...], is_paragraph: bool, bonus: int) -> float:
-        node, mass = path[-1], 0.0
-        bonus = ARTICLE_BONUS if node.tag in ARTICLE_TAGS else bonus
-        for run in node.runs:
-            for child in run:
-                if child.text:
-                    weight = 1e-4 if child.slot.is_template(child.text) else 1
-                    mass += weight * bonus * (child.chars - child.linked)
-                else:
-                    plain_run = len(run) > 1 and all(block.text for block in child.children)
-                    mass += visit((*path, child), child.tag in PROSE or plain_run, bonus)
-        if mass and not is_paragraph:
-            found.append((mass, path))
-        return mass * is_paragraph
-
-    visit((tree,), False, 1)
-    return found
-
-
-def _article(masses: list[tuple[float, tuple[Node, ...]]], worth: Counter) -> list[str]:
-    """The headline and the blocks of the page's best container, less their template."""
-    if not masses:
-        return []
-    _, path = max(masses, key=lambda found: (worth[found[1][-1].slot], found[0]))
-    region = _region(path)
-    headline = _headline(path[0], region)
-    body = [block for node in region for block in _blocks(node) if block not in headline]
-    constant = {block for block in body if block.slot.is_template(block.text)}
-    # Pages that share most of their paragraphs are near copies, and show no template there.
-    shared_prose = sum(block.chars for block in constant if block.slot.is_run)
-    if len(constant) < len(body) and 2 * shared_prose <= sum(block.chars for block in body):
-        body = [block for block in body if block not in constant]
-    chosen = {*headline, *body}
-    return [node.text for node in path[0].walk() if node in chosen]
-
-
-def _region(path: tuple[Node, ...]) -> list[Node]:
-    """The article element around a container, or else the container and the sections like it."""
-    for node in reversed(path):
-        if node.tag == "article":
-            return [node]
-    core = path[-1]
-    if len(path) == 1 or not (core.names or core.tag == "section"):
-        return [core]
-    alike = [child for child in path[-2].children if child.label == core.label]
-    if len(alike) == 1:
-        return alike
-    return [child for child in path[-2].children if child.label == core.label or child.tag in PROSE]
-
-
-def _blocks(node: Node) -> Iterator[Node]:
-    """The text blocks below a node, but for those in lists of links."""
-    if node.text:
-        yield node
-    for child in node.children:
-        is_list = len(child.children) > 1 or child.tag in ("div", "ul", "ol")
-        if not (is_list and 3 * child.linked > 2 * child.chars):
-            yield from _blocks(child)
-
-
-def _headline(tree: Node, region: list[Node]) -> list[Node]:
-    """The blocks of the region's own first h1, or else those of the last varying h1 before it."""
-    for node in (node for part in region for node in part.walk()):
-        if node.tag == "h1":
-            return list(_blocks(node))
-    headline = []
-    for node in tree.walk():
-        if node is region[0]:
-            break
-        if node.tag == "h1":
-            headline = [b for b in _blocks(node) if not b.slot.is_template(b.text)] or headline
-    return headline
