@@ -10,6 +10,7 @@ from tests.compare import bag
 from tests.llm.corpus import documents, table_rows, with_clashes
 from tracklake.llm import mixing, queries
 from tracklake.llm.frames import word_count
+from tracklake.session import default_settings
 
 SIZED, WEIGHTS = "doc_id long, source string, size long", "source string, weight double"
 
@@ -49,6 +50,15 @@ def test_excess_is_shared_again_until_no_source_is_over_its_cap(epochs):
     assert_mixed_to_target(planned.collect(), epochs)
 
 
+def test_weights_take_turns_across_the_tasks_that_sort_many_sources(spark):
+    names = [*sorted(f"{n * 7919 % 5003}.example" for n in range(5000)), None]
+    docs = frame("source string", zip(names * 2)).repartition(4)
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        weights = mixing.cyclic_weights(docs, (5, 2, 1))
+    assert len(weights.inputFiles()) > 1
+    assert bag(weights) == Counter(zip(names, cycle([5, 2, 1])))
+
+
 def test_the_choice_follows_the_seed_and_not_the_partitioning():
     docs, weights = frame(SIZED, ((n, "s", 1) for n in range(200))), frame(WEIGHTS, [("s", 1)])
     first, again, other = (

@@ -1,10 +1,13 @@
 """Frame and column helpers that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklake.operators.joins import lookup
+from tracklake.scratch import materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
 TOTALS_STRIDE = 128
 
@@ -80,3 +83,20 @@ def bounded_sample(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
     """
     thinned = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < 2 * limit)
     return thinned.orderBy(draw).limit(limit)
+
+
+def number_in_order(
+    rows: DataFrame, group: Sequence[str], order: Column | str, number: str
+) -> DataFrame:
+    """Number the rows of each group from 0, by an ``order`` that leaves no ties.
+
+    The rows are sorted in ranges, which cut through a large group. Only the count of a group's
+    rows in each range meets the others in one task.
+    """
+    position = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed, share = materialize(rows.sort(*group, order).withColumns(position)), [*group, "_range"]
+    shares = placed.groupBy(*share).agg(F.expr("count(*) AS _size"), F.expr("max(_place) AS _last"))
+    reached = F.sum("_size").over(Window.partitionBy(*group).orderBy("_range"))
+    shifts = shares.select(*share, (reached - 1 - F.col("_last")).alias("_shift"))
+    numbered = lookup(placed, shifts, share, match_nulls=True)
+    return numbered.select(*rows.columns, F.expr("_place + _shift").alias(number))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklake.llm.frames import pack, unpack
+from tracklake.llm.frames import number_in_order, pack, unpack
 from tracklake.operators.joins import lookup
 from tracklake.scratch import broadcast_if_small, materialize, staged
 
@@ -19,8 +19,8 @@ LOTS = 4096
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source: str = "source") -> DataFrame:
     """Each ``source`` with a ``weight``: those of ``cycle`` in turn, by code point, null last."""
     sources = docs.select(F.col(source).alias("source")).distinct()
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return sources.withColumn("weight", F.lit(list(cycle))[place % len(cycle)])
+    placed = number_in_order(sources, [], F.asc_nulls_last("source"), "place")
+    return placed.select("source", F.lit(list(cycle))[F.col("place") % len(cycle)].alias("weight"))
 
 
 def plan_mix(
