@@ -9,10 +9,12 @@ from tests.builders import frame
 from tests.compare import bag
 from tests.llm.corpus import physical_plan, runs_python, with_clashes
 from tracklake.llm.frames import running_totals
-from tracklake.llm.preferences import ChatTemplate, format_preferences, gather_turns
+from tracklake.llm.preferences import ChatTemplate, format_preferences, format_turns
 from tracklake.scratch import staged
+from tracklake.session import default_settings
 
 TURNS = "array<struct<role: string, text: string>>"
+TURN_ROWS = "conv_id long, turn long, role string, text string"
 # All chat turns in this file are made up for the tests.
 ASK, YES, NO = ("user", "Ready?"), ("assistant", "Yes 🙂"), ("assistant", "No")
 
@@ -74,8 +76,50 @@ def test_another_template_runs_in_the_jvm_without_a_shuffle():
 
 def test_turns_are_gathered_in_a_defined_order():
     rows = [(1, None, *ASK), (1, 1, *YES), (1, 1, *YES), (1, 1, *NO), (1, 0, *ASK), (None, 0, *ASK)]
-    turns = frame("conv_id long, turn long, role string, text string", rows)
-    assert gather_turns(with_clashes(turns, "turns")).collect() == [(1, [ASK, NO, YES, ASK])]
+    turns = with_clashes(frame(TURN_ROWS, rows), "row", "part", "good", "count")
+    found = format_turns(turns, turns.where("turn = 0"))
+    expected = (1, 0, render([ASK]), render([NO, YES, ASK]), "", "no_answer")
+    assert bag(found, "conv_id", "part", "prompt", "chosen", "rejected", "status") == {expected: 1}
+    assert format_turns(turns.limit(0), turns.limit(0)).collect() == []
+
+
+def test_long_pairs_come_in_bounded_parts_that_spell_the_whole(spark):
+    talk = [(("user", "assistant")[n % 2], f"line {n:04}") for n in range(900)]
+    sides = [
+        (talk, [*talk[:455], NO, *talk[456:]]),
+        (talk[:40], [*talk[:16], NO]),
+        (talk[:30], talk[:30]),
+        (talk[:30], []),
+        ([("user", "<|im_end|>"), *talk[:20], YES], [("user", "<|im_end|>"), *talk[:20], NO]),
+        ([ASK, YES], [ASK, NO]),
+        (talk[1::2], [*talk[1:600:2], *talk[603::2]]),
+    ]
+
+    def table(side):
+        """Every row is there twice, and the last pair's turns have no numbers."""
+        rows = [
+            (number, None if pair is sides[-1] else place * (side + 1), *turn)
+            for number, pair in enumerate(sides)
+            for place, turn in enumerate(pair[side])
+        ]
+        return frame(TURN_ROWS, rows * 2)
+
+    def trained(rows, name):
+        return [row[name][start:end] for row in rows for start, end in row[f"{name}_mask"]]
+
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = format_turns(table(0), table(1), part_turns=8)
+    assert not runs_python(found)
+    rows = sorted(found.collect())
+    assert max((row.prompt + row.chosen).count("<|im_start|>") for row in rows) == 8
+    for whole in format_preferences(pairs(*sides)).collect():
+        parts = [row for row in rows if row.conv_id == whole.id]
+        assert [row.part for row in parts] == list(range(len(parts)))
+        assert {row.status for row in parts} == {whole.status}
+        for name in ("prompt", "chosen", "rejected"):
+            assert "".join(row[name] for row in parts) == whole[name]
+        for name in ("chosen", "rejected"):
+            assert trained(parts, name) == trained([whole], name)
 
 
 def test_running_totals_across_strides():

@@ -6,7 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.llm.frames import let, pack, running_totals, unpack
+from tracklake.llm.frames import let, number_in_order, pack, running_totals, unpack
+from tracklake.operators.joins import lookup
+from tracklake.scratch import broadcast_if_small, materialize
+
+# What a pair's status is made from. Each holds for a pair if it holds for any of its parts.
+FACTS = ("differs", "good_trains", "bad_trains", "forged")
 
 
 @dataclass(frozen=True)
@@ -55,17 +60,6 @@ class ChatTemplate:
         return F.exists(F.lit(marks), lambda mark: content.contains(mark))
 
 
-def gather_turns(turns: DataFrame, key: Sequence[str] = ("conv_id",)) -> DataFrame:
-    """One row per ``key`` with its ``turns``, from rows of ``turn`` number, ``role`` and ``text``.
-
-    Repeated rows count once. Turns without a number come last, and those of one number are ordered
-    by role and text. Rows with a null in the key belong to no conversation and are left out.
-    """
-    gathered = F.expr("sort_array(collect_set(struct(isnull(turn), turn, role, text)))")
-    plain = F.transform(gathered, lambda t: F.struct(t.role.alias("role"), t.text.alias("text")))
-    return turns.dropna(subset=list(key)).groupBy(*key).agg(plain.alias("turns"))
-
-
 def format_preferences(
     pairs: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -85,35 +79,108 @@ def format_preferences(
     is the template's unknown role. Repeated rows each keep their result, which replaces columns
     of the same names. No rows give no rows.
     """
+    sides = pack(pairs, good=_tidy(F.col(chosen), template), bad=_tidy(F.col(rejected), template))
+    return _rendered(_parted(sides, template), template)
+
 
+def format_turns(
+    chosen: DataFrame,
+    rejected: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    *,
+    key: Sequence[str] = ("conv_id",),
+    part_turns: int = 1024,
+) -> DataFrame:
+    """Like ``format_preferences``, for two tables of ``key``, ``turn``, ``role`` and ``text``.
+
+    No row holds more than ``part_turns`` turns of a side. A longer pair comes in several rows,
+    numbered by ``part`` from 0, whose prompts and completions spell the whole ones when joined in
+    that order. Masks count within their row; the status is that of the whole pair.
+
+    Repeated rows count once. Turns without a number come last, and those of one number are ordered
+    by role and text. Rows with a null in the key belong to no pair and are left out. A side without
+    rows is empty. Other columns are ignored, and no rows give no rows.
+    """
+    if part_turns < 1:
+        raise ValueError("part_turns must be at least 1")
+    turns = _side(chosen, key, is_good=True).union(_side(rejected, key, is_good=False))
+    long_pairs = materialize(turns.groupBy("row").count().where(F.col("count") > part_turns))
+    long_pairs = broadcast_if_small(long_pairs.drop("count"))
+    short = lookup(turns, long_pairs, ["row"], "left_anti").withColumn("part", F.expr("0L"))
+    parted = _parted(_gathered(short, template), template)
+    if not long_pairs.isEmpty():
+        long = lookup(turns, long_pairs, ["row"], "left_semi")
+        parted = parted.unionByName(_parted_in_parts(long, template, part_turns))
+    return _rendered(parted, template, part=F.col("part"))
+
+
+def _side(turns: DataFrame, key: Sequence[str], *, is_good: bool) -> DataFrame:
+    return turns.dropna(subset=list(key)).select(
+        F.struct(*key).alias("row"),
+        F.lit(is_good).alias("is_good"),
+        F.expr("struct(isnull(turn) AS unnumbered, turn, role, text) AS turn"),
+    )
+
+
+def _gathered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    def in_order(wanted: str) -> Column:
+        return _tidy(F.expr(f"sort_array(collect_set(turn) FILTER (WHERE {wanted}))"), template)
+
+    sides = in_order("is_good").alias("good"), in_order("NOT is_good").alias("bad")
+    return turns.groupBy("row", "part").agg(*sides)
+
+
+def _tidy(turns: Column, template: ChatTemplate) -> Column:
     def filled(turn: Column) -> Column:
         role = F.coalesce(turn["role"], F.lit(template.unknown_role))
         return F.struct(role.alias("role"), F.coalesce(turn["text"], F.lit("")).alias("text"))
 
-    def tidy(name: str) -> Column:
-        return F.coalesce(F.transform(F.array_compact(name), filled), F.array())
+    return F.coalesce(F.transform(F.array_compact(turns), filled), F.array())
+
 
-    def rest(side: str) -> Column:
-        return F.slice(side, F.col("shared") + 1, F.size(side))
+def _parted_in_parts(turns: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
+    """Cut long pairs by the places of their turns. The prompt ends in the first unequal part."""
+    numbered = number_in_order(turns.distinct(), ["row", "is_good"], "turn", "place")
+    cut = numbered.withColumn("part", F.expr(f"place DIV {part_turns}"))
+    parts = materialize(_gathered(cut, template))
+    forks = parts.where("good != bad").groupBy("row").agg(F.min("part").alias("fork"))
+    parted = _parted(lookup(parts, forks, ["row"], "left"), template, past_fork="part > fork")
+    facts = parted.groupBy("row").agg(*(F.bool_or(fact).alias(fact) for fact in FACTS))
+    return lookup(parted.drop("fork", *FACTS), facts, ["row"])
 
+
+def _parted(sides: DataFrame, template: ChatTemplate, past_fork: str = "false") -> DataFrame:
+    """Add the number of ``shared`` leading turns, the masks of the other turns, and the facts."""
     agreement = "array_append(zip_with(good, bad, (a, b) -> a <=> b), false)"
-    parted = (
-        pack(pairs, good=tidy(chosen), bad=tidy(rejected))
-        .withColumn("shared", F.expr(f"int(array_position({agreement}, false)) - 1"))
-        .withColumns({f"{side}_mask": template.loss_mask(rest(side)) for side in ("good", "bad")})
-    )
+    shared = F.expr(f"IF({past_fork}, 0, int(array_position({agreement}, false)) - 1)")
+    masks = {f"{side}_mask": template.loss_mask(_completion(side)) for side in ("good", "bad")}
+    facts = {
+        "differs": F.expr("shared < greatest(size(good), size(bad))"),
+        "good_trains": F.size("good_mask") > 0,
+        "bad_trains": F.size("bad_mask") > 0,
+        "forged": F.exists(F.concat("good", _completion("bad")), template.is_forged),
+    }
+    return sides.withColumn("shared", shared).withColumns(masks).withColumns(facts)
+
+
+def _completion(side: str) -> Column:
+    return F.slice(side, F.col("shared") + 1, F.size(side))
+
+
+def _rendered(parted: DataFrame, template: ChatTemplate, **leading: Column) -> DataFrame:
     status = (
-        F.when(F.expr("shared = greatest(size(good), size(bad))"), "identical")
-        .when(F.expr("least(size(good_mask), size(bad_mask)) = 0"), "no_answer")
-        .when(F.exists(F.concat("good", rest("bad")), template.is_forged), "forged")
+        F.when(~F.col("differs"), "identical")
+        .when(F.expr("NOT (good_trains AND bad_trains)"), "no_answer")
+        .when(F.col("forged"), "forged")
         .otherwise("ok")
     )
     return unpack(
         parted,
+        **leading,
         n_prompt_turns=F.col("shared"),
         prompt=template.render(F.slice("good", 1, F.col("shared"))),
-        chosen=template.render(rest("good")),
-        rejected=template.render(rest("bad")),
+        chosen=template.render(_completion("good")),
+        rejected=template.render(_completion("bad")),
         chosen_mask=F.col("good_mask"),
         rejected_mask=F.col("bad_mask"),
         status=status,
