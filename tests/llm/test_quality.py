@@ -25,10 +25,11 @@ KNOWN = [(n, int(n % 5 > 0)) for n in range(150)]
 
 def test_strengths_are_recovered_from_noisy_pairs():
     chance = np.random.default_rng(0)
-    first, second = chance.uniform(size=(2, 20_000, 2))
-    wins = (chance.logistic(size=20_000) < 4 * (first[:, 0] - second[:, 0]))[:, None]
-    ranker = quality.fit_ranker(np.where(wins, first, second), np.where(wins, second, first))
-    low, high, same = ranker.strengths(np.array([[0.2, 0.2], [0.8, 0.2], [0.2, 0.8]]))
+    measures, (first, second) = chance.uniform(size=(40_000, 2)), np.arange(40_000).reshape(2, -1)
+    wins = chance.logistic(size=20_000) < 4 * (measures[first, 0] - measures[second, 0])
+    pairs = np.where(wins, first, second), np.where(wins, second, first)
+    ranker = quality.fit_ranker(measures, np.zeros((40_000, 1)), *pairs)
+    low, high, same = ranker.strengths(np.array([[0.2, 0.2], [0.8, 0.2], [0.2, 0.8]]), np.zeros(3))
     assert (high - low, same - low) == pytest.approx((2.4, 0), abs=0.15)
 
 
@@ -40,10 +41,24 @@ def test_junk_goes_and_unlabelled_good_rows_stay_unchanged():
     assert bag(kept) == bag(docs.where("doc_id IS NULL OR doc_id % 5 > 0 OR doc_id = 900"))
 
 
+def test_junk_that_differs_only_in_its_words_is_learned():
+    # Made up for the test: the words of both kinds have the same lengths.
+    kinds = ("casino bonus jackpot pills wins", "theory proof climate river maps")
+
+    def worded(number):
+        words = prose(number).split(" ")
+        words[2:52:10] = kinds[number % 3 > 0].split()
+        return " ".join(words)
+
+    labels = frame(LABELS, ((n, int(n % 3 > 0)) for n in range(400)))
+    _, scored = quality.fit_classifier(documents(map(worded, range(700))), labels, sample_rows=300)
+    right = [(score >= 0.5) == (n % 3 > 0) for n, score in scored.collect() if n >= 400]
+    assert np.mean(right) >= 0.9
+
+
 def test_the_cut_lies_at_the_given_quantile_and_parts_no_ties():
-    measured = quality.measure(documents([*TEXTS, None, "", " "]))
-    classifier = quality.fit_classifier(measured, frame(LABELS, KNOWN), reject_share=0.6)
-    scores = dict(measured.select("id", classifier.score(F.col("measures"))).collect())
+    docs = documents([*TEXTS, None, "", " "])
+    scores = dict(quality.fit_classifier(docs, frame(LABELS, KNOWN), reject_share=0.6)[1].collect())
     assert all(0 <= score <= 1 for score in scores.values()) and scores[300] == scores[301]
     assert np.mean([score < 0.5 for score in scores.values()]) == pytest.approx(0.6, abs=0.02)
 

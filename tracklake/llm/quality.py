@@ -1,14 +1,16 @@
 """A quality classifier: Bradley-Terry strengths learned from pairs, cut at a corpus quantile.
 
 Of two documents, the first is preferred with the probability sigmoid(s1 - s2). A strength s is a
-sum of piecewise-linear functions of text measures, so it is fitted by logistic loss on the
-differences of the two feature vectors. Only the text enters it.
+sum of piecewise-linear functions of text measures and of weights of hashed words, so it is fitted
+by logistic loss on the differences of the two feature vectors. Only the text enters it.
 """
 
 import math
 import operator
 import string
+import zlib
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tracklake.llm.arrays import to_matrix
 from tracklake.llm.frames import bounded_sample, pack, unpack, utf8
-from tracklake.operators.joins import lookup
-from tracklake.scratch import staged
+from tracklake.operators.joins import lookup, matched
+from tracklake.scratch import materialize, released_afterwards, staged
 
 # Kinds of bytes whose shares are measured: letters, digits, prose punctuation and other symbols.
 PROSE_MARKS = ".,;:?'\"()-"
@@ -33,30 +35,44 @@ BYTE_KINDS = np.array(
 )
 SENTENCE_ENDS = (b".", b"?", b"!", b'"')
 SHORT_WORD_BYTES = 3
+WORD_BUCKETS = 1024
 
 KNOT_QUANTILES = (0.002, 0.02, 0.1, 0.5, 0.9, 0.98, 0.998)
 PAIRS = 30_000
 RIDGE = 1e-4
 NEWTON_STEPS = 50
+SOLVER_STEPS = 50
 STRENGTH_BINS = 10_000
 
 
 @dataclass(frozen=True)
 class Ranker:
-    """For each text measure, the knots and the values of its part of the strength."""
+    """The knots and values of each measure's part of the strength, and a weight per word bucket."""
 
     curves: list[tuple[np.ndarray, np.ndarray]]
+    word_weights: np.ndarray
 
-    def strengths(self, measures: np.ndarray) -> np.ndarray:
+    @property
+    def spread(self) -> float:
+        """How far apart two strengths can lie."""
+        curves = sum(np.ptp(values) for _, values in self.curves)
+        return float(curves + 2 * np.linalg.norm(self.word_weights))
+
+    def strengths(self, measures: np.ndarray, word_parts: np.ndarray) -> np.ndarray:
+        """Add the parts that the documents' measures contribute to those of their words."""
         parts = (np.interp(column, *curve) for column, curve in zip(measures.T, self.curves))
-        return sum(parts, np.zeros(len(measures)))
+        return sum(parts, word_parts)
+
+    def strength(self, text: str) -> Column:
+        """The strength of a whole text. Null is judged like an empty text."""
 
-    def strength(self, measures: Column) -> Column:
         @F.arrow_udf("double")
-        def strength(batch: pa.Array) -> pa.Array:
-            return pa.array(self.strengths(to_matrix(batch)))
+        def strength(texts: pa.Array) -> pa.Array:
+            described = (_describe(text.as_py()) for text in texts)
+            rows = np.array([[*m, (words * self.word_weights).sum()] for m, words in described])
+            return pa.array(self.strengths(rows[:, :-1], rows[:, -1]))
 
-        return strength(measures)
+        return strength(utf8(text))
 
 
 @dataclass(frozen=True)
@@ -67,97 +83,110 @@ class Classifier:
     cut: float
     reject_share: float
 
-    def score(self, measures: Column) -> Column:
+    def score(self, strength: Column) -> Column:
         """The chance of being preferred to a document at the cut; from 0.5 on, one is accepted."""
-        return (1 + F.tanh((self.ranker.strength(measures) - self.cut) / 2)) / 2
-
-
-def text_measures(text: str) -> Column:
-    """Language-neutral measures of a whole text. Null is measured like an empty text."""
-
-    @F.arrow_udf("array<double>")
-    def measures(texts: pa.Array) -> pa.Array:
-        return pa.array([_measure(text.as_py()) for text in texts], pa.list_(pa.float64()))
-
-    return measures(utf8(text))
-
-
-def measure(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """The ``id`` and the ``measures`` of each row."""
-    return docs.select(F.col(id_column).alias("id"), text_measures(text).alias("measures"))
+        return (1 + F.tanh((strength - self.cut) / 2)) / 2
 
 
 def fit_classifier(
-    measured: DataFrame,
+    docs: DataFrame,
     labels: DataFrame,
     *,
     reject_share: float | None = None,
     sample_rows: int = 20_000,
     seed: int = 0,
-) -> Classifier:
-    """Learn from a stored result of ``measure`` and two columns: id and label, 1 for good or 0.
+    id_column: str = "doc_id",
+    text: str = "text",
+) -> tuple[Classifier, DataFrame]:
+    """Learn from two columns, id and label (1 good, 0 bad); also give each row's id and ``score``.
 
     Pairs of a good and a bad document are drawn from at most ``sample_rows`` labelled ones. The
     cut is the ``reject_share`` quantile of the strengths of all documents. By default that is the
     share of them that the labels lead one to expect to be bad. Equal strengths are never parted.
 
-    Null ids, null labels and ids with conflicting labels teach nothing. Without both a good and a
-    bad document there is no preference: every score is then 0.5 and every document accepted.
+    Null ids, null labels and ids with conflicting labels teach nothing, and a repeated id teaches
+    by one of its texts. Without both a good and a bad document there is no preference: every score
+    is then 0.5 and every document accepted. Other columns are ignored, and no rows give no rows.
     """
     if reject_share is not None and not 0 <= reject_share <= 1:
         raise ValueError("reject_share must be from 0 to 1")
-    verdicts = labels.toDF("id", "label").groupBy("id").agg(F.expr("avg(int(label)) AS label"))
-    with staged(lookup(measured, verdicts.where("label IN (0, 1)"), ["id"])) as labelled:
-        draw = F.xxhash64(F.lit(seed), "id", "measures")
-        sample = bounded_sample(labelled, draw, sample_rows).toArrow()
-    measures, is_good = to_matrix(sample["measures"]), sample["label"].to_numpy() == 1
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    measures, words, is_good = _labelled_sample(rows, labels, sample_rows, seed)
     if is_good.all() or not is_good.any():
-        return Classifier(Ranker([]), cut=0.0, reject_share=0.0)
+        indifferent = Classifier(Ranker([], np.zeros(WORD_BUCKETS)), cut=0.0, reject_share=0.0)
+        return indifferent, docs.select(id_column, F.lit(0.5).alias("score"))
 
     random = np.random.default_rng(seed)
-    ranker = fit_ranker(*(random.choice(measures[side], PAIRS) for side in (is_good, ~is_good)))
-    strengths, counts = _histogram(measured, ranker)
+    pairs = (random.choice(np.flatnonzero(side), PAIRS) for side in (is_good, ~is_good))
+    ranker = fit_ranker(measures, words, *pairs)
+    ranked = materialize(rows.select("id", ranker.strength("text").alias("strength")))
+    strengths, counts = _histogram(ranked, ranker.spread)
     if reject_share is None:
-        chance = _chance_of_bad(ranker.strengths(measures), is_good, strengths)
-        reject_share = float(np.average(chance, weights=counts))
-    below = np.concatenate([[0], np.cumsum(counts)]) / counts.sum()
-    between = (strengths[:-1] + strengths[1:]) / 2
-    cuts = np.concatenate([strengths[:1] - 1, between, strengths[-1:] + 1])
-    return Classifier(ranker, float(cuts[np.abs(below - reject_share).argmin()]), reject_share)
+        known = ranker.strengths(measures, words @ ranker.word_weights)
+        reject_share = float(np.average(_chance_of_bad(known, is_good, strengths), weights=counts))
+    classifier = Classifier(ranker, _quantile(strengths, counts, reject_share), reject_share)
+    score = classifier.score(F.col("strength"))
+    return classifier, ranked.select(F.col("id").alias(id_column), score.alias("score"))
 
 
 def keep_good(
-    docs: DataFrame,
-    labels: DataFrame,
-    *,
-    id_column: str = "doc_id",
-    text: str = "text",
-    **options: object,
+    docs: DataFrame, labels: DataFrame, *, text: str = "text", **options: object
 ) -> DataFrame:
     """The rows, unchanged and repeats included, that ``fit_classifier`` with these options accepts.
 
-    The texts are read twice, which spares them a shuffle.
+    The texts are judged twice, which spares them a shuffle.
     """
-    with staged(measure(docs, id_column, text)) as measured:
-        classifier = fit_classifier(measured, labels, **options)
-    return unpack(pack(docs, score=classifier.score(text_measures(text))).where("score >= 0.5"))
+    with released_afterwards():
+        classifier, _ = fit_classifier(docs, labels, text=text, **options)
+    score = classifier.score(classifier.ranker.strength(text))
+    return unpack(pack(docs, score=score).where("score >= 0.5"))
+
+
+def fit_ranker(
+    measures: np.ndarray, words: np.ndarray, preferred: np.ndarray, others: np.ndarray
+) -> Ranker:
+    """Fit strengths to pairs, given as the row numbers of the preferred and the other documents."""
+    knots = [_knots(column) for column in measures[np.concatenate([preferred, others])].T]
+    features = np.hstack([*map(_ramps, measures.T, knots), words], dtype=np.float32)
+    weights = _minimize_logistic_loss(features, preferred, others, RIDGE)
+    *rises, word_weights = np.split(weights, np.cumsum([len(at) - 1 for at in knots]))
+    curves = [(at, np.concatenate([[0], np.cumsum(rise)])) for at, rise in zip(knots, rises)]
+    return Ranker(curves, word_weights.astype(np.float32))
+
+
+def _labelled_sample(
+    rows: DataFrame, labels: DataFrame, limit: int, seed: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Measures, words and verdicts of at most ``limit`` documents, which are chosen by id alone."""
+
+    @F.arrow_udf("measures array<double>, words array<float>")
+    def describe(texts: pa.Array) -> pa.Array:
+        columns = zip(*(_describe(text.as_py()) for text in texts))
+        return pa.StructArray.from_arrays(list(map(pa.array, columns)), ["measures", "words"])
 
-
-def fit_ranker(preferred: np.ndarray, others: np.ndarray) -> Ranker:
-    """Fit strengths to pairs, given as the measures of the preferred and of the other documents."""
-    knots = [_knots(column) for column in np.concatenate([preferred, others]).T]
-    differences = np.hstack(
-        [_ramps(a, at) - _ramps(b, at) for a, b, at in zip(preferred.T, others.T, knots)]
-    )
-    weights = _minimize_logistic_loss(differences, RIDGE)
-    rises = np.split(weights, np.cumsum([len(at) - 1 for at in knots[:-1]]))
-    return Ranker([(at, np.concatenate([[0], np.cumsum(rise)])) for at, rise in zip(knots, rises)])
+    verdicts = labels.toDF("id", "label").groupBy("id").agg(F.expr("avg(int(label)) AS label"))
+    with staged(matched(verdicts.where("label IN (0, 1)"), rows, ["id"])) as labelled:
+        chosen = F.broadcast(bounded_sample(labelled, F.xxhash64(F.lit(seed), "id"), limit))
+        texts = lookup(rows, chosen, ["id"]).groupBy("id", "label").agg(F.min("text").alias("text"))
+        described = texts.withColumn("described", describe(utf8("text")))
+        sample = described.select("id", "label", "described.*").toArrow().sort_by("id")
+    is_good = sample["label"].to_numpy() == 1
+    return to_matrix(sample["measures"]), to_matrix(sample["words"]), is_good
 
 
-def _measure(text: bytes) -> list[float]:
+def _describe(text: bytes) -> tuple[list[float], np.ndarray]:
+    """A text's language-neutral measures, and its damped word counts as a hashed unit vector."""
     words = text.split()
+    counts = Counter(words)
+    hashes = np.fromiter(map(zlib.crc32, map(bytes.lower, counts)), np.int64, len(counts))
+    damped = np.log1p(np.bincount(hashes % WORD_BUCKETS, list(counts.values()), WORD_BUCKETS))
+    length = math.sqrt(np.square(damped).sum()) or 1
+    return _measure(text, words, counts), (damped / length).astype(np.float32)
+
+
+def _measure(text: bytes, words: list[bytes], counts: Counter[bytes]) -> list[float]:
     lines = [stripped for line in text.splitlines() if (stripped := line.strip())]
-    counts, distinct_lines = Counter(words), set(lines)
+    distinct_lines = set(lines)
     n_bytes, n_words, n_lines = (max(len(items), 1) for items in (text, words, lines))
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     return [
@@ -189,19 +218,34 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
-def _minimize_logistic_loss(rows: np.ndarray, ridge: float) -> np.ndarray:
-    """Weights that make each row's product with them likely positive, by damped Newton steps."""
+def _minimize_logistic_loss(
+    features: np.ndarray, preferred: np.ndarray, others: np.ndarray, ridge: float
+) -> np.ndarray:
+    """Weights under which the preferred row of each pair likely wins, by damped Newton steps.
+
+    The pairs' feature differences are only ever multiplied with, so they are never stored.
+    """
+
+    def margins(weights: np.ndarray) -> np.ndarray:
+        strengths = (features @ weights.astype(features.dtype)).astype(float)
+        return strengths[preferred] - strengths[others]
+
+    def mean_difference(factors: np.ndarray) -> np.ndarray:
+        won, lost = (np.bincount(side, factors, len(features)) for side in (preferred, others))
+        return (won - lost).astype(features.dtype) @ features / len(factors)
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, -(rows @ weights)).mean() + ridge * weights @ weights / 2
+        return np.logaddexp(0, -margins(weights)).mean() + ridge * weights @ weights / 2
 
-    weights = np.zeros(rows.shape[1])
+    def curvature(direction: np.ndarray) -> np.ndarray:
+        return mean_difference(wrong * (1 - wrong) * margins(direction)) + ridge * direction
+
+    weights = np.zeros(features.shape[1])
     for _ in range(NEWTON_STEPS):
-        wrong = _sigmoid(-(rows @ weights))
-        gradient = ridge * weights - rows.T @ wrong / len(rows)
-        curvature = (rows.T * (wrong * (1 - wrong))) @ rows / len(rows)
-        step = np.linalg.solve(curvature + ridge * np.eye(len(weights)), gradient)
-        if gradient @ step < 1e-12:
+        wrong = _sigmoid(-margins(weights))
+        gradient = ridge * weights - mean_difference(wrong)
+        step = _solve_roughly(curvature, gradient)
+        if gradient @ step < 1e-9:
             break
         while loss(weights - step) > loss(weights):
             step /= 2
@@ -209,16 +253,42 @@ def _minimize_logistic_loss(rows: np.ndarray, ridge: float) -> np.ndarray:
     return weights
 
 
+def _solve_roughly(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Conjugate gradients for a positive definite matrix, until a tenth of the target is left."""
+    solution, rest, direction = np.zeros(len(target)), target, target
+    for _ in range(SOLVER_STEPS):
+        if (left := rest @ rest) <= 0.01 * (target @ target):
+            break
+        product = multiply(direction)
+        length = left / (direction @ product)
+        solution, rest = solution + length * direction, rest - length * product
+        direction = rest + rest @ rest / left * direction
+    return solution
+
+
 def _chance_of_bad(known: np.ndarray, is_good: np.ndarray, strengths: np.ndarray) -> np.ndarray:
-    """Calibrate on the ``known`` strengths of labelled documents, and judge ``strengths``."""
-    signed = np.column_stack([known, np.ones(len(known))]) * np.where(is_good, -1, 1)[:, None]
-    slope, intercept = _minimize_logistic_loss(signed, RIDGE / len(known))
+    """Calibrate on the ``known`` strengths of labelled documents, and judge ``strengths``.
+
+    Each labelled document is paired with a neutral one, which it beats if it is bad.
+    """
+    features = np.vstack([np.column_stack([known, np.ones(len(known))]), np.zeros(2)])
+    own, neutral = np.arange(len(known)), len(known)
+    pairs = np.where(is_good, neutral, own), np.where(is_good, own, neutral)
+    slope, intercept = _minimize_logistic_loss(features, *pairs, RIDGE / len(known))
     return _sigmoid(slope * strengths + intercept)
 
 
-def _histogram(measured: DataFrame, ranker: Ranker) -> tuple[np.ndarray, np.ndarray]:
+def _histogram(ranked: DataFrame, spread: float) -> tuple[np.ndarray, np.ndarray]:
     """Middles and counts of the occupied bins; a fixed number spans all possible strengths."""
-    width = max(sum(np.ptp(values) for _, values in ranker.curves), 1.0) / STRENGTH_BINS
-    number = F.floor(ranker.strength(F.col("measures")) / float(width)).alias("bin")
-    bins, counts = np.array(sorted(measured.select(number).groupBy("bin").count().collect())).T
+    width = max(spread, 1.0) / STRENGTH_BINS
+    number = F.floor(F.col("strength") / width).alias("bin")
+    bins, counts = np.array(sorted(ranked.groupBy(number).count().collect())).T
     return (bins + 0.5) * width, counts
+
+
+def _quantile(strengths: np.ndarray, counts: np.ndarray, share: float) -> float:
+    """The cut between two bins of a histogram that has most nearly ``share`` of it below."""
+    below = np.concatenate([[0], np.cumsum(counts)]) / counts.sum()
+    between = (strengths[:-1] + strengths[1:]) / 2
+    cuts = np.concatenate([strengths[:1] - 1, between, strengths[-1:] + 1])
+    return float(cuts[np.abs(below - share).argmin()])

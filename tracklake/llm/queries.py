@@ -105,9 +105,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality. A third of the labels is held out, so that it can be evaluated."""
     held_out = F.expr("crc32(string(doc_id)) % 3 = 1")
     labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
-    measured = materialize(quality.measure(read_documents(spark, data_dir)))
-    score = quality.fit_classifier(measured, labels).score(F.col("measures"))
-    scored = measured.select(F.col("id").alias("doc_id"), score.alias("score"))
+    _, scored = quality.fit_classifier(read_documents(spark, data_dir), labels)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
     )
