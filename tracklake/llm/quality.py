@@ -36,6 +36,8 @@ BYTE_KINDS = np.array(
 SENTENCE_ENDS = (b".", b"?", b"!", b'"')
 SHORT_WORD_BYTES = 3
 WORD_BUCKETS = 1024
+# A bucket holds the logarithm of its count in steps this fine, so any count fits a signed byte.
+LEVELS_PER_LOG = 5
 
 KNOT_QUANTILES = (0.002, 0.02, 0.1, 0.5, 0.9, 0.98, 0.998)
 PAIRS = 30_000
@@ -68,8 +70,8 @@ class Ranker:
 
         @F.arrow_udf("double")
         def strength(texts: pa.Array) -> pa.Array:
-            described = (_describe(text.as_py()) for text in texts)
-            rows = np.array([[*m, (words * self.word_weights).sum()] for m, words in described])
+            described, weights = (_describe(text.as_py()) for text in texts), self.word_weights
+            rows = np.array([[*m, (_unit(levels) * weights).sum()] for m, levels in described])
             return pa.array(self.strengths(rows[:, :-1], rows[:, -1]))
 
         return strength(utf8(text))
@@ -159,10 +161,10 @@ def _labelled_sample(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Measures, words and verdicts of at most ``limit`` documents, which are chosen by id alone."""
 
-    @F.arrow_udf("measures array<double>, words array<float>")
+    @F.arrow_udf("measures array<double>, levels array<tinyint>")
     def describe(texts: pa.Array) -> pa.Array:
         columns = zip(*(_describe(text.as_py()) for text in texts))
-        return pa.StructArray.from_arrays(list(map(pa.array, columns)), ["measures", "words"])
+        return pa.StructArray.from_arrays(list(map(pa.array, columns)), ["measures", "levels"])
 
     verdicts = labels.toDF("id", "label").groupBy("id").agg(F.expr("avg(int(label)) AS label"))
     with staged(matched(verdicts.where("label IN (0, 1)"), rows, ["id"])) as labelled:
@@ -171,17 +173,23 @@ def _labelled_sample(
         described = texts.withColumn("described", describe(utf8("text")))
         sample = described.select("id", "label", "described.*").toArrow().sort_by("id")
     is_good = sample["label"].to_numpy() == 1
-    return to_matrix(sample["measures"]), to_matrix(sample["words"]), is_good
+    return to_matrix(sample["measures"]), _unit(to_matrix(sample["levels"])), is_good
 
 
 def _describe(text: bytes) -> tuple[list[float], np.ndarray]:
-    """A text's language-neutral measures, and its damped word counts as a hashed unit vector."""
+    """A text's language-neutral measures, and the level of each bucket of its hashed words."""
     words = text.split()
     counts = Counter(words)
     hashes = np.fromiter(map(zlib.crc32, map(bytes.lower, counts)), np.int64, len(counts))
-    damped = np.log1p(np.bincount(hashes % WORD_BUCKETS, list(counts.values()), WORD_BUCKETS))
-    length = math.sqrt(np.square(damped).sum()) or 1
-    return _measure(text, words, counts), (damped / length).astype(np.float32)
+    buckets = np.bincount(hashes % WORD_BUCKETS, list(counts.values()), WORD_BUCKETS)
+    return _measure(text, words, counts), (LEVELS_PER_LOG * np.log1p(buckets)).astype(np.int8)
+
+
+def _unit(levels: np.ndarray) -> np.ndarray:
+    """Each document's levels scaled to length 1, so that its words weigh alike at any length."""
+    words = levels.astype(np.float32)
+    words /= np.sqrt(np.maximum(np.vecdot(words, words), 1))[..., None]
+    return words
 
 
 def _measure(text: bytes, words: list[bytes], counts: Counter[bytes]) -> list[float]:
