@@ -120,6 +120,28 @@ def test_matching_keeps_the_order_of_siblings():
     assert (size, {run: place for run, (place, _) in pairs.items()}) == (4, {1: 1})
 
 
+@pytest.mark.parametrize("place", [0, 3, 6])
+def test_a_long_article_among_short_ones_loses_its_closing_boilerplate(place):
+    cases = [page("nameless", number) for number in range(6)]
+    sections = [(prose((n, "heading"), 4), prose((n, "section"), 25)) for n in range(30)]
+    body = "".join(f"<h2>{heading}</h2><p>{text}</p>" for heading, text in sections)
+    markup, article = page("nameless", 6)
+    markup = markup.replace("<div>Tell", f"{body}<div>Tell")
+    cases.insert(place, (markup, "\n".join([article, *sum(sections, ())])))
+    pages, articles = zip(*cases)
+    assert main_texts(pages) == list(articles)
+
+
+def test_very_long_lists_of_siblings_are_matched_whole():
+    sections = "<h2>a</h2><p>b</p>" * 1000
+    first, second = parse(sections + "<div>c"), parse("<ul>d</ul><pre>e</pre>" * 70 + sections)
+    wrapper = Slot(first.label)
+    wrapper.absorb(first)
+    size, pairs = match(wrapper, second)
+    assert size == 4001
+    assert {run: place for run, (place, _) in pairs.items()} == {140 + n: n for n in range(2000)}
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [

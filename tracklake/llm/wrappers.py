@@ -9,6 +9,7 @@ so every page takes part in an induction and the pages are shuffled just once.
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 
@@ -23,6 +24,7 @@ from tracklake.llm.arrays import slices
 from tracklake.llm.articles import Page
 from tracklake.llm.dom import Node, parse
 from tracklake.llm.furniture import without_furniture
+from tracklake.llm.sequences import heaviest_pairs
 from tracklake.operators.joins import in_all_tasks, lookup
 from tracklake.scratch import broadcast_if_small, materialize
 
@@ -30,7 +32,8 @@ HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 CONSTANT_SHARE = 0.8
 # Articles quote each other, so one paragraph among others is template only on this many pages.
 PARAGRAPH_EVIDENCE = 8
-MATCH_STRETCH = 48
+# Bounds memory alone: a match that has left the cache is computed again.
+CACHED_MATCHES = 1 << 16
 BATCH_BYTES = 4 << 20
 
 Alignment = list[tuple["Slot", "Alignment"]]
@@ -137,29 +140,30 @@ def match(slot: Slot, node: Node) -> tuple[int, dict[int, tuple]]:
     """Simple tree matching: the most node pairs that keep labels, parents and sibling order.
 
     Returns their number and, for each matched run of the node, the place of its slot and the
-    matching below. Very long lists of siblings are matched stretch by stretch.
+    matching below. Lists of siblings are matched whole, and runs of one shape share their work.
     """
     if slot.label != node.label:
         return 0, {}
+    if not slot.children or not node.runs:
+        return 1, {}
+    shapes, by_label = {}, defaultdict(dict)
+    kinds = [shapes.setdefault(run[0].shape, len(shapes)) for run in node.runs]
+    for kind, run in zip(kinds, node.runs):
+        by_label[run[0].label][kind] = run[0]
+
+    @lru_cache(maxsize=CACHED_MATCHES)
+    def below(place: int, child: Node) -> tuple[int, dict[int, tuple]]:
+        return match(slot.children[place], child)
+
+    def gains(place: int) -> dict[int, int]:
+        alike = by_label[slot.children[place].label]
+        return {kind: below(place, child)[0] for kind, child in alike.items()}
+
+    places = [place for place, child in enumerate(slot.children) if child.label in by_label]
     size, pairs = 1, {}
-    for start in range(0, min(len(slot.children), len(node.runs)), MATCH_STRETCH):
-        slots, runs = (items[start : start + MATCH_STRETCH] for items in (slot.children, node.runs))
-        below = [[match(child, run[0]) for run in runs] for child in slots]
-        best = [[0] * (len(runs) + 1) for _ in range(len(slots) + 1)]
-        for i in reversed(range(len(slots))):
-            for j in reversed(range(len(runs))):
-                paired = best[i + 1][j + 1] + below[i][j][0]
-                best[i][j] = max(best[i + 1][j], best[i][j + 1], paired)
-        size += best[0][0]
-        i = j = 0
-        while best[i][j]:
-            if below[i][j][0] and best[i][j] == best[i + 1][j + 1] + below[i][j][0]:
-                pairs[start + j] = start + i, below[i][j][1]
-                i, j = i + 1, j + 1
-            elif best[i][j] == best[i + 1][j]:
-                i += 1
-            else:
-                j += 1
+    for place, number in heaviest_pairs(places, kinds, gains):
+        gain, matching = below(place, by_label[slot.children[place].label][kinds[number]])
+        size, pairs[number] = size + gain, (place, matching)
     return size, pairs
 
 
