@@ -172,6 +172,46 @@ def test_a_hot_host_is_split_and_odd_rows_get_results():
     assert extract_text(frame(PAGES, [])).collect() == []
 
 
+def host_texts(pages, cohort_pages):
+    rows = [(n, f"http://a.example/{n}", markup) for n, markup in enumerate(pages)]
+    found = extract_text(frame(PAGES, rows), cohort_pages=cohort_pages)
+    return [row.text for row in sorted(found.collect())]
+
+
+SHARES_A_SLOT = pytest.mark.xfail(
+    strict=True, reason="its article has the same markup as the rare layout's legal notice"
+)
+
+
+@pytest.mark.parametrize(
+    "usual", ["semantic", pytest.param("headline in the site header", marks=SHARES_A_SLOT)]
+)
+def test_a_rare_layout_of_a_large_host_loses_its_boilerplate(usual):
+    pages, articles = zip(*(page(usual if n % 50 else "nameless", n) for n in range(300)))
+    assert host_texts(pages, cohort_pages=4) == list(articles)
+
+
+def test_a_quotation_that_varies_over_the_host_stays_where_a_few_pages_share_it():
+    pages, articles = map(list, zip(*(page("nameless", n) for n in range(200))))
+    for n in range(0, 200, 5):
+        quotation = prose((n % 2, "quotation"), 12)
+        pages[n] = pages[n].replace("<div>Tell", f"<blockquote>{quotation}</blockquote><div>Tell")
+        articles[n] += f"\n{quotation}"
+    assert host_texts(pages, cohort_pages=10) == articles
+
+
+def test_copies_count_once_although_they_lie_in_many_cohorts():
+    pages, articles = zip(*[page("nameless", 0)] * 60, *(page("nameless", n) for n in (1, 2)))
+    assert host_texts(pages, cohort_pages=4) == list(articles)
+
+
+def test_every_layout_is_learned_from_cohorts_of_single_pages():
+    cases = [(k, *page(layout, n)) for k, layout in enumerate(LAYOUTS) for n in range(10)]
+    rows = [(n, f"http://{k}.example", markup) for n, (k, markup, _) in enumerate(cases)]
+    found = extract_text(frame(PAGES, [*rows, (-1, "http://0.example", None)]), cohort_pages=1)
+    assert [row.text for row in sorted(found.collect())] == ["", *(text for *_, text in cases)]
+
+
 def test_the_sample_pages(spark, sample_dir):
     def article(markup):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", markup)[1])

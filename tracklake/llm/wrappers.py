@@ -3,14 +3,18 @@
 The pages of a host are aligned with one growing tree, the wrapper, by simple tree matching (Yang,
 "Identifying Syntactic Differences Between Two Programs", 1991). Text that is constant at a node of
 the wrapper is template. The other nodes are slots, and the pages together choose the one that holds
-their articles. A large host is hashed into cohorts of bounded size, each with a wrapper of its own,
-so every page takes part in an induction and the pages are shuffled just once.
+their articles.
+
+A large host is hashed into cohorts, which only share out the work. Their wrappers are merged into
+one, and what the pages hold in its slots is added up over the whole host. A page is parsed once,
+and its text is shuffled once.
 """
 
+import json
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby, tee
 from operator import itemgetter
 
 import pyarrow as pa
@@ -18,15 +22,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tracklake.functions.keys import hash_slot
+from tracklake.llm import outlines
 from tracklake.llm.arrays import slices
 from tracklake.llm.articles import Page
 from tracklake.llm.dom import Node, parse
 from tracklake.llm.furniture import without_furniture
 from tracklake.llm.sequences import heaviest_pairs
 from tracklake.operators.joins import in_all_tasks, lookup
-from tracklake.scratch import broadcast_if_small, materialize
+from tracklake.scratch import IterationState, broadcast_if_small, materialize, staged
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 CONSTANT_SHARE = 0.8
@@ -35,8 +41,15 @@ PARAGRAPH_EVIDENCE = 8
 # Bounds memory alone: a match that has left the cache is computed again.
 CACHED_MATCHES = 1 << 16
 BATCH_BYTES = 4 << 20
+BATCH_ROWS = 64
+MERGED_AT_ONCE = 48
+SHAPES = "host string, cohort int, shape binary"
+SLOTS = "host string, number long, parent long, path long, label string"
+COUNTS = "host string, number long, repeats boolean, pages long, blocks long, held map<string,long>"
+VOTES = "host string, number long, worth double"
 
 Alignment = list[tuple["Slot", "Alignment"]]
+Rows = Iterator[dict]
 
 
 def extract_text(
@@ -60,41 +73,25 @@ def extract_text(
         F.coalesce(F.col(html).cast("binary"), F.lit(b"")).alias("html"),
     )
     hosts = rows.groupBy("host").agg(F.expr(f"ceil(count(*) / {cohort_pages}) AS cohorts"))
-    large_hosts = broadcast_if_small(materialize(hosts.where("cohorts > 1")))
+    large_hosts = materialize(hosts.where("cohorts > 1"))
     cohort = hash_slot("id", "url", "html", slots=F.coalesce("cohorts", F.lit(1)))
-    cohorts = lookup(rows, large_hosts, ["host"], "left").withColumn("cohort", cohort)
-    ordered = in_all_tasks(cohorts, "host", "cohort").sortWithinPartitions(
-        "host", "cohort", "id", "url", "html"
-    )
+    sized = lookup(rows, broadcast_if_small(large_hosts), ["host"], "left")
+    parsed = _parsed(sized.withColumn("cohort", cohort))
+    parsed = materialize(parsed.withColumn("row", F.monotonically_increasing_id()))
+
+    work = parsed.select("host", "cohort", "id", "url", "outline", "texts")
+    if most_cohorts := large_hosts.where("host != ''").agg(F.max("cohorts")).first()[0]:
+        shared = parsed.where("cohorts > 1 AND host != ''")
+        paths = shared.select("host", "cohort", F.explode("paths").alias("path"))
+        paths = materialize(paths.distinct())
+        work = _with_slots(work, paths, _host_slots(shared, paths, most_cohorts))
     schema = rows.selectExpr("id", "url", "'' AS text").schema.toNullable()
-    arrow_schema = to_arrow_schema(schema)
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members in _cohorts(batches, 2 * cohort_pages):
-            texts = main_texts([page["html"].decode(errors="replace") for page in members])
-            results = [page | {"text": text} for page, text in zip(members, texts)]
-            yield pa.RecordBatch.from_pylist(results, arrow_schema)
-
-    return ordered.mapInArrow(extract, schema).toDF(id_column, url, "text")
+    return _per_cohort(work, _extract, schema).toDF(id_column, url, "text")
 
 
 def main_texts(pages: list[str]) -> list[str]:
     """Induce a wrapper from pages of one host, and return the article of each."""
-    trees = [without_furniture(parse(page)) for page in pages]
-    wrapper, alignments, seen = Slot(trees[0].label), {}, set()
-    for tree in trees:
-        if tree.shape not in alignments:
-            alignments[tree.shape] = wrapper.absorb(tree)
-        _assign(tree, wrapper, alignments[tree.shape])
-        blocks = [node for node in tree.walk() if node.text]
-        if (content := tuple(block.text for block in blocks)) not in seen:
-            seen.add(content)
-            _record(blocks)
-    aligned, worth = [Page(tree) for tree in trees], Counter()
-    for page in aligned:
-        ascending = sorted(page.masses.items(), key=itemgetter(1))
-        worth.update({container[-1].slot: mass for container, mass in ascending})
-    return ["\n".join(page.article(worth)) for page in aligned]
+    return _articles([without_furniture(parse(page)) for page in pages])
 
 
 class Slot:
@@ -103,10 +100,15 @@ class Slot:
     def __init__(self, label: tuple) -> None:
         self.label = label
         self.children: list[Slot] = []
-        self.pages = self.blocks = 0
+        self.pages = self.blocks = self.distinct_texts = 0
         self.repeats = False
+        # By digest. Texts that are too rare to be template may be left out.
         self.pages_with_text: Counter[str] = Counter()
 
+    @property
+    def shape(self) -> tuple:
+        return self.label, tuple(child.shape for child in self.children)
+
     @property
     def is_run(self) -> bool:
         """Whether a page may hold several different blocks here, as of paragraphs."""
@@ -114,9 +116,10 @@ class Slot:
 
     def is_template(self, text: str) -> bool:
         """Whether ``text`` is constant here."""
-        varies = self.blocks < self.pages * len(self.pages_with_text)
+        varies = self.blocks < self.pages * self.distinct_texts
         evidence = PARAGRAPH_EVIDENCE if varies and self.is_run else 2
-        return self.pages_with_text[text] >= max(evidence, CONSTANT_SHARE * self.pages)
+        pages = self.pages_with_text[outlines.digest(text)] if self.pages_with_text else 0
+        return pages >= max(evidence, CONSTANT_SHARE * self.pages)
 
     def absorb(self, node: Node) -> Alignment:
         """Give each run of the node's children a slot: the one it matches, or else a new one."""
@@ -167,13 +170,35 @@ def match(slot: Slot, node: Node) -> tuple[int, dict[int, tuple]]:
     return size, pairs
 
 
-def _cohorts(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[dict]]:
-    """The pages of each cohort. One that repeated rows swell beyond ``limit`` comes in parts."""
-    parts = (p for b in batches for p in slices(b, pc.binary_length(b["html"]), BATCH_BYTES))
-    pages = (page for part in parts for page in part.to_pylist())
-    for (host, _), members in groupby(pages, itemgetter("host", "cohort")):
-        while cohort := [page for _, page in zip(range(limit if host else 1), members)]:
-            yield cohort
+def _articles(trees: list[Node]) -> list[str]:
+    """The articles of a host whose pages are all at hand."""
+    seen = set()
+    for tree in _aligned(trees, _induce(trees)):
+        blocks = outlines.blocks_of(tree)
+        if (content := tuple(block.text for block in blocks)) not in seen:
+            seen.add(content)
+            _record(blocks)
+    pages = [Page(tree) for tree in trees]
+    worth = _worth(pages)
+    return ["\n".join(page.article(worth)) for page in pages]
+
+
+def _induce(trees: list[Node]) -> Slot:
+    """A wrapper that has a slot for every run of every tree."""
+    wrapper = Slot(trees[0].label)
+    for tree in {tree.shape: tree for tree in trees}.values():
+        wrapper.absorb(tree)
+    return wrapper
+
+
+def _aligned(trees: Iterable[Node], wrapper: Slot) -> Iterator[Node]:
+    """Tell the nodes their slots. A wrapper that was induced from the trees grows no further."""
+    alignments = {}
+    for tree in trees:
+        if tree.shape not in alignments:
+            alignments[tree.shape] = wrapper.absorb(tree)
+        _assign(tree, wrapper, alignments[tree.shape])
+        yield tree
 
 
 def _assign(node: Node, slot: Slot, alignment: Alignment) -> None:
@@ -187,8 +212,178 @@ def _assign(node: Node, slot: Slot, alignment: Alignment) -> None:
 def _record(blocks: list[Node]) -> None:
     by_slot = defaultdict(set)
     for block in blocks:
-        by_slot[block.slot].add(block.text)
+        by_slot[block.slot].add(outlines.digest(block.text))
     for slot, texts in by_slot.items():
         slot.pages += 1
         slot.blocks += len(texts)
         slot.pages_with_text.update(texts)
+        slot.distinct_texts = len(slot.pages_with_text)
+
+
+def _worth(pages: Iterable[Page]) -> Counter:
+    """For each slot, the sum over the pages of their heaviest container in it."""
+    worth = Counter()
+    for page in pages:
+        ascending = sorted(page.masses.items(), key=itemgetter(1))
+        worth.update({container[-1].slot: mass for container, mass in ascending})
+    return worth
+
+
+def _parsed(rows: DataFrame) -> DataFrame:
+    """The rows with the stored form of their pages in place of ``html``."""
+    fields = rows.drop("html").schema.fields + StructType.fromDDL(outlines.FIELDS).fields
+    schema = StructType(fields).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, pc.binary_length(batch["html"]), BATCH_BYTES):
+                pages = part.to_pylist()
+                for page in pages:
+                    tree = parse(page.pop("html").decode(errors="replace"))
+                    page.update(outlines.store(without_furniture(tree)))
+                yield pa.RecordBatch.from_pylist(pages, arrow_schema)
+
+    return rows.mapInArrow(store, schema)
+
+
+def _host_slots(pages: DataFrame, paths: DataFrame, most_cohorts: int) -> DataFrame:
+    """The slots of each host's one wrapper, with their counts and worth over all its pages."""
+    cohort = hash_slot("shape", slots=F.col("cohorts")).alias("cohort")
+    shapes = pages.select("host", cohort, "shape").distinct()
+    while most_cohorts > 1:
+        shapes = _per_cohort(shapes, _merge, StructType.fromDDL(SHAPES))
+        most_cohorts = -(-most_cohorts // MERGED_AT_ONCE)
+    state, key = IterationState(), ["host", "number"]
+    slots = state.advance(_per_cohort(shapes, _list_slots, StructType.fromDDL(SLOTS)))
+
+    counting = _with_slots(_marking_copies(pages), paths, slots)
+    with staged(_per_cohort(counting, _count, StructType.fromDDL(COUNTS))) as counts:
+        slots = state.advance(slots.join(_added_up(counts, key), key, "left"))
+
+    voting = _with_slots(pages.select("host", "cohort", "outline"), paths, slots)
+    votes = _per_cohort(voting, _vote, StructType.fromDDL(VOTES))
+    # Decimals add up to the same sum in any order.
+    worth = votes.groupBy(key).agg(F.expr("double(sum(CAST(worth AS decimal(38, 12)))) AS worth"))
+    return state.advance(slots.join(worth, key, "left"))
+
+
+def _marking_copies(pages: DataFrame) -> DataFrame:
+    """The outlines. Of a host's pages with the same texts, each but one ``is_copy``."""
+    first = F.min_by("row", F.struct(F.xxhash64("outline"), "row")).alias("first")
+    alike = pages.groupBy("host", "content").agg(first, F.count("*").alias("copies"))
+    copied = broadcast_if_small(materialize(alike.where("copies > 1")))
+    marked = lookup(pages, copied, ["host", "content"], "left")
+    return marked.selectExpr("host", "cohort", "outline", "(row != first) IS TRUE AS is_copy")
+
+
+def _added_up(counts: DataFrame, key: list[str]) -> DataFrame:
+    """The cohorts' counts as one row per slot, which names the texts that may be template."""
+    sums = ("bool_or(repeats) AS repeats", "sum(pages) AS pages", "sum(blocks) AS blocks")
+    totals = counts.groupBy(key).agg(*map(F.expr, sums))
+    held = counts.select(*key, F.explode("held").alias("text", "n"))
+    texts = held.groupBy(*key, "text").agg(F.sum("n").alias("n"))
+    is_frequent = (F.col("n") > 1) & (F.col("n") >= CONSTANT_SHARE * F.col("pages"))
+    frequent = F.map_from_entries(F.collect_list(F.when(is_frequent, F.struct("text", "n"))))
+    by_slot = lookup(texts, totals.select(*key, "pages"), key).groupBy(key)
+    variety = by_slot.agg(F.count("*").alias("distinct_texts"), frequent.alias("frequent"))
+    return totals.join(variety, key, "left")
+
+
+def _with_slots(pages: DataFrame, paths: DataFrame, slots: DataFrame) -> DataFrame:
+    """Add to each cohort a row for every ``slot`` of its host that its pages could match."""
+    slot = F.to_json(F.struct(*slots.drop("host", "path").columns)).alias("slot")
+    needed = lookup(paths, slots, ["host", "path"]).select("host", "cohort", "number", slot)
+    return needed.unionByName(pages, allowMissingColumns=True)
+
+
+def _per_cohort(
+    rows: DataFrame, work: Callable[[str, int, Rows], Rows], schema: StructType
+) -> DataFrame:
+    """Stream each cohort's rows through ``work``, sorted by their columns so that slots lead."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (b.slice(at, BATCH_ROWS) for b in batches for at in range(0, len(b), BATCH_ROWS))
+        given = (row for part in parts for row in part.to_pylist())
+        cohorts = groupby(given, itemgetter("host", "cohort"))
+        results = (result for key, members in cohorts for result in work(*key, members))
+        while batch := [result for _, result in zip(range(BATCH_ROWS), results)]:
+            yield pa.RecordBatch.from_pylist(batch, arrow_schema)
+
+    order = [F.col(name).asc_nulls_last() for name in rows.columns]
+    return in_all_tasks(rows, "host", "cohort").sortWithinPartitions(order).mapInArrow(run, schema)
+
+
+class _Cohort:
+    """Some ``pages`` of a large host: each row with its tree, aligned with the host's wrapper."""
+
+    def __init__(self, rows: Rows) -> None:
+        self.slots: dict[int, Slot] = {}
+        self.worth = Counter()
+        while (row := next(rows))["slot"]:
+            self._add_slot(json.loads(row["slot"]))
+        rows, pages = tee(chain([row], rows))
+        trees = (outlines.load_tree(page["outline"], page.get("texts")) for page in pages)
+        self.pages = zip(rows, _aligned(trees, self.slots[0]))
+
+    def _add_slot(self, known: dict) -> None:
+        tag, names = json.loads(known["label"])
+        slot = self.slots[known["number"]] = Slot((tag, tuple(names)))
+        if "parent" in known:
+            self.slots[known["parent"]].children.append(slot)
+        slot.pages, slot.blocks = known.get("pages", 0), known.get("blocks", 0)
+        slot.distinct_texts = known.get("distinct_texts", 0)
+        slot.repeats = known.get("repeats", False)
+        slot.pages_with_text.update(known.get("frequent"))
+        self.worth[slot] = known.get("worth", 0)
+
+
+def _merged(rows: Rows) -> Slot:
+    shapes = dict.fromkeys(row["shape"] for row in rows)
+    return _induce([outlines.load_shape(shape) for shape in shapes])
+
+
+def _merge(host: str, cohort: int, rows: Rows) -> Rows:
+    shape = outlines.encode(_merged(rows).shape)
+    yield {"host": host, "cohort": cohort // MERGED_AT_ONCE, "shape": shape}
+
+
+def _list_slots(host: str, cohort: int, rows: Rows) -> Rows:
+    """The slots of the merged wrapper, numbered after their parents and in sibling order."""
+    listed = [(_merged(rows), None, 0)]
+    for number, (slot, parent, above) in enumerate(listed):
+        path, label = outlines.label_path(above, slot.label), json.dumps(slot.label)
+        yield {"host": host, "number": number, "parent": parent, "path": path, "label": label}
+        listed += [(child, number, path) for child in slot.children]
+
+
+def _count(host: str, cohort: int, rows: Rows) -> Rows:
+    members = _Cohort(rows)
+    for row, tree in members.pages:
+        if not row["is_copy"]:
+            _record(outlines.blocks_of(tree))
+    for number, slot in members.slots.items():
+        counts = {"repeats": slot.repeats, "pages": slot.pages, "blocks": slot.blocks}
+        yield {"host": host, "number": number, "held": list(slot.pages_with_text.items())} | counts
+
+
+def _vote(host: str, cohort: int, rows: Rows) -> Rows:
+    members = _Cohort(rows)
+    worth = _worth(Page(tree) for _, tree in members.pages)
+    for number, slot in members.slots.items():
+        if slot in worth:
+            yield {"host": host, "number": number, "worth": worth[slot]}
+
+
+def _extract(host: str, cohort: int, rows: Rows) -> Rows:
+    first = next(rows)
+    rows = chain([first], rows)
+    if first.get("slot"):
+        members = _Cohort(rows)
+        for row, tree in members.pages:
+            yield row | {"text": "\n".join(Page(tree).article(members.worth))}
+        return
+    for pages in [list(rows)] if host else ([row] for row in rows):
+        texts = _articles([outlines.load_tree(page["outline"], page["texts"]) for page in pages])
+        yield from (page | {"text": text} for page, text in zip(pages, texts))
