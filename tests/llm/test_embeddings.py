@@ -57,6 +57,22 @@ def test_the_audit_measures_a_poor_index_and_widens_it():
     assert widened.recall.min() >= 0.95 > first.recall.max()
 
 
+def test_the_audit_goes_on_until_it_has_seen_rare_links():
+    chance = np.random.default_rng(1)
+    scattered = unit(chance.normal(size=(1500, 32)))
+    vectors = np.vstack([scattered, scattered[:12] + 0.4 * unit(chance.normal(size=(12, 32)))])
+    poor = GraphSettings(shard_size=32, overlap=1, beam=1, degree=2, audit_rows=20, widenings=0)
+    with pytest.warns(UserWarning, match="recall is only"):
+        found = run(vectors, poor)
+    assert found.recall.max() == pytest.approx(found.n_links.sum() / brute_force(vectors)[0].sum())
+
+
+def test_there_is_no_recall_without_a_link_to_measure_it_on():
+    found = near_duplicates(frame(VECTORS, enumerate(np.eye(3).tolist())))
+    assert bag(found) == {(n, 0, n, True, None): 1 for n in range(3)}
+    assert dict(found.dtypes)["recall"] == "double"
+
+
 def test_pruning_passes_over_what_a_nearer_neighbour_covers():
     angles = np.radians([0, 20, 22, -30])
     points = np.column_stack([np.cos(angles), np.sin(angles)])

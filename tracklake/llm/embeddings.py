@@ -32,6 +32,8 @@ from tracklake.scratch import IterationState, broadcast_if_small, materialize, s
 SAMPLE_PER_CENTRE = 16
 CLUSTER_PASSES = 6
 ROWS_AT_ONCE = 1024
+# Audit blocks share a pass over the table as long as they hold no more components than this.
+AUDIT_COMPONENTS = 2 << 20
 # The search also expands points this far below the threshold, as they may lead back into range.
 RANGE_MARGIN = 0.05
 TALLIES = "node long, root long, n_nodes long, n_links long"
@@ -42,8 +44,9 @@ class GraphSettings:
     """The shape of the index and how it is audited.
 
     A cluster is a centre plus an offset. There are at most ``max_centres`` of either, fitted on
-    at most ``SAMPLE_PER_CENTRE`` times as many vectors; every vector is indexed. ``audit_rows``
-    vectors are compared with all others by brute force. While their recall is under
+    at most ``SAMPLE_PER_CENTRE`` times as many vectors; every vector is indexed. Blocks of about
+    ``audit_rows`` vectors are compared with all others by brute force, until ``audit_linked`` of
+    the audited vectors have a neighbour or no vector is left. While their recall is under
     ``target_recall``, ``overlap`` and ``beam`` are doubled, up to ``widenings`` times.
     """
 
@@ -56,6 +59,7 @@ class GraphSettings:
     audit_rows: int = 2000
     target_recall: float = 0.95
     widenings: int = 3
+    audit_linked: int = 100
 
 
 def near_duplicates(
@@ -70,6 +74,7 @@ def near_duplicates(
 
     Each row gives its id, ``n_links`` to other rows, the smallest id that links lead to as
     ``component_id``, whether that is its own as ``kept``, and the audited ``recall`` of the run.
+    That is null if there are unequal vectors but no two of them are in range.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with
     nothing. A shorter vector counts as filled with zeros. Repeated rows link with each other and
@@ -102,25 +107,27 @@ def near_duplicates(
         F.expr("coalesce(links, 0) AS n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("id")).alias("kept"),
-        F.lit(recall).alias("recall"),
+        F.lit(recall).cast("double").alias("recall"),
     )
 
 
 def _audited_tallies(
     nodes: DataFrame, threshold: float, settings: GraphSettings
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, float | None]:
     count, width = nodes.selectExpr("count(*)", "max(size(vector))").first()
-    if not count:
+    if count < 2:
         return nodes.selectExpr("node", "node AS root", "0L AS n_nodes", "0L AS n_links"), 1.0
+    audited = _audit(nodes, count, width, threshold, settings)
     state = IterationState()
-    with staged(_true_neighbours(nodes, width, threshold, settings.audit_rows)) as truth:
+    with staged(nodes.sparkSession.createDataFrame(audited)) as truth:
         centres, offsets = _fit_clusters(nodes, count, width, threshold, settings)
         for _ in range(settings.widenings + 1):
             clusters = _nearest_clusters(centres, offsets, settings.overlap)
             with staged(nodes.drop("least").withColumn("clusters", clusters)) as members:
                 with staged(_shard_counts(members, settings.shard_size)) as shard_counts:
                     tallies = state.advance(_search(members, shard_counts, threshold, settings))
-            if (recall := _recall(tallies, truth)) >= settings.target_recall:
+            recall = _recall(tallies, truth)
+            if recall is None or recall >= settings.target_recall:
                 return tallies, recall
             settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
     warnings.warn(f"the audited recall is only {recall:.3f}", stacklevel=3)
@@ -280,26 +287,48 @@ def _verified(found: np.ndarray, points: np.ndarray, threshold: float) -> np.nda
     return found
 
 
-def _true_neighbours(nodes: DataFrame, width: int, threshold: float, audit_rows: int) -> DataFrame:
+def _audit(
+    nodes: DataFrame, count: int, width: int, threshold: float, settings: GraphSettings
+) -> pa.Table:
+    """Enough random nodes that have neighbours. None are returned only if there are none at all."""
+    blocks = math.ceil(count / settings.audit_rows)
+    block = F.pmod(F.xxhash64("draw"), F.lit(blocks))
+    most_at_once = AUDIT_COMPONENTS // (settings.audit_rows * width)
+    linked, drawn, start = [], 0, 0
+    while start < blocks:
+        end = start + max(1, min(start, most_at_once))
+        sample = nodes.where(block.between(start, end - 1)).select("node", "vector").toArrow()
+        if len(sample):
+            linked.append(_true_neighbours(nodes, sample, width, threshold).toArrow())
+        drawn, start = drawn + len(sample), end
+        if drawn >= settings.audit_rows and sum(map(len, linked)) >= max(settings.audit_linked, 1):
+            break
+    # Spark would stop reading the table at its first empty chunk.
+    return pa.concat_tables(linked).combine_chunks()
+
+
+def _true_neighbours(nodes: DataFrame, sample: pa.Table, width: int, threshold: float) -> DataFrame:
     """For a sample of the nodes, the number of others in range, ``n_true``, by brute force."""
-    sample = bounded_sample(nodes, F.xxhash64("draw"), audit_rows).toArrow()
     audited, queries = sample["node"].to_numpy(), _directions(sample["vector"], width)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_range = np.zeros(len(audited), np.int64)
         for batch in batches:
-            for part in _in_parts(_directions(batch["vector"], width)):
-                in_range += (queries @ part.T >= threshold).sum(axis=1)
+            others, points = batch["node"].to_numpy(), _directions(batch["vector"], width)
+            for names, part in zip(_in_parts(others), _in_parts(points)):
+                for own in _in_parts(np.arange(len(audited))):
+                    near = (queries[own] @ part.T >= threshold) & (audited[own, None] != names)
+                    in_range[own] += near.sum(axis=1)
         yield pa.record_batch({"node": audited, "in_range": in_range}).filter(in_range > 0)
 
-    counts = nodes.select("vector").mapInArrow(count, "node long, in_range long")
-    return counts.groupBy("node").agg(F.expr("sum(in_range) - 1 AS n_true")).where("n_true > 0")
+    counts = nodes.select("node", "vector").mapInArrow(count, "node long, in_range long")
+    return counts.groupBy("node").agg(F.sum("in_range").alias("n_true"))
 
 
-def _recall(tallies: DataFrame, truth: DataFrame) -> float:
+def _recall(tallies: DataFrame, truth: DataFrame) -> float | None:
     """The lower of the recall per link and per node, so that no large group hides small ones."""
     audited = lookup(tallies, broadcast_if_small(truth), ["node"], "left_semi")
     found = audited.groupBy("node").agg(F.sum("n_nodes").alias("n_found"))
     compared = truth.join(found, "node", "left").fillna(0)
-    recall = "least(sum(n_found) / sum(n_true), avg(n_found / n_true), 1D)"
+    recall = "if(count(*) > 0, least(sum(n_found) / sum(n_true), avg(n_found / n_true), 1D), NULL)"
     return compared.selectExpr(recall).first()[0]
