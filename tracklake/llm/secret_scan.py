@@ -42,14 +42,21 @@ SETTINGS_PATH = r"(?i)\.env|config|settings|secrets?|credentials|\.ya?ml|\.prope
 # word, and a long token that is no ordinary word.
 _TOKEN = r"[A-Za-z0-9_+/-]"
 _KEY_LINE = r"[A-Z ]{0,20}PRIVATE KEY-----"
-_ASSIGNS = r"""[=:][ \t]{0,3}["']?"""
 _SECRET_WORD = f"(?i:{'|'.join(SECRET_WORDS)})"
-CANDIDATE = (
-    rf"(?<![A-Za-z0-9])(?=\S{{6}})(?:"
+_KEY_OR_URL_PASSWORD = (
     rf"-----BEGIN {_KEY_LINE}(?:\s+(?:Proc-Type|DEK-Info): \S+){{0,2}}"
     rf"(?:[\w+/=\s\\]*+-----END {_KEY_LINE}|[\w+/=\r\n]*+)"
-    rf"|(?<=:)(?<=://[^\s:/]{{1,64}}:)[^\s:@/]++(?=@)"
-    rf"""|(?<={_ASSIGNS})(?<={_SECRET_WORD}["']?[ \t]{{0,3}}{_ASSIGNS})[^\s"',;]{{6,}}+"""
+    r"|(?<=:)(?<=://[^\s:/]{1,64}:)[^\s:@/]++(?=@)"
+)
+# What leads from a name to its value. The name, with its sign, may end the candidate before.
+_LEAD = (
+    rf"""(?=["' \t=:])(?:(?<=[A-Za-z])(?=["']?[ \t]*+[=:])(?<={_SECRET_WORD})["']?[ \t]*+[=:]"""
+    rf"""|(?<=[=:])(?<={_SECRET_WORD}[=:]))[ \t]*+["']?"""
+)
+# The only group is the lead, which is no part of the candidate.
+CANDIDATE = (
+    rf"""({_LEAD})(?=\S{{6}})(?:{_KEY_OR_URL_PASSWORD}|[^\s"',;]{{6,}}+)"""
+    rf"|(?<![A-Za-z0-9])(?=\S{{6}})(?:{_KEY_OR_URL_PASSWORD}"
     rf"|(?<!{_TOKEN})(?={_TOKEN}{{16}})(?={_TOKEN}[a-z_+/-]*+[A-Z0-9])"
     rf"{_TOKEN}++(?:\.[\w-]{{16,}}+){{0,2}}+(?:==?(?![^\s\"',;])|(?![ \t]{{0,3}}=)))"
 )
@@ -59,6 +66,8 @@ CONTEXT_CHARS = 48
 def features(value: Column, before: Column, after: Column, path: Column) -> Column:
     """What the forest knows about a candidate, given the text around it."""
     length = F.greatest(F.length(value), F.lit(1))
+    # Blanks that align a column must not push the name out of sight.
+    before = F.regexp_replace(before, r"[ \t]{2,}", " ")
     before, after = F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS))
 
     def rate(pattern: str) -> Column:
@@ -135,11 +144,21 @@ def scan(
     rows = pack(docs, text=F.col(text).cast("string"), path=where.cast("string"))
     values, gaps, votes = F.col("values"), F.col("gaps"), F.col("votes")
     proposed = F.coalesce(F.regexp_extract_all("text", F.lit(CANDIDATE), 0), F.array())
-    described = F.transform(values, lambda v, i: features(v, gaps[i], gaps[i + 1], F.col("path")))
+    matches, leads = F.col("matches"), F.col("leads")
+    has_any = F.size(matches) > 0
+    bare = F.transform(matches, lambda match, i: F.substr(match, F.length(leads[i]) + 1))
+    between = F.zip_with(F.split("text", CANDIDATE), leads, lambda a, b: F.concat_ws("", a, b))
+
+    def describe(value: Column, i: Column) -> Column:
+        # If only its lead precedes a value, its name is the candidate before it.
+        name = F.when(gaps[i] == leads[i], F.get(values, i - 1))
+        return features(value, F.concat_ws("", name, gaps[i]), gaps[i + 1], F.col("path"))
+
     judged = (
-        rows.withColumn("values", proposed)
-        .withColumn("gaps", F.when(F.size(values) > 0, F.split("text", CANDIDATE)))
-        .withColumn("described", described)
+        rows.withColumn("matches", proposed)
+        .withColumn("leads", F.when(has_any, F.regexp_extract_all("text", F.lit(CANDIDATE), 1)))
+        .withColumns({"values": bare, "gaps": F.when(has_any, between)})
+        .withColumn("described", F.transform(values, describe))
         .withColumn("votes", forest.votes("described"))
     )
 
