@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import messy_export
+from tracklake import scratch
 from tracklake.lake import Lake
-from tracklake.session import session_builder
+from tracklake.session import default_settings, session_builder
 
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -80,3 +81,11 @@ def learning_dir(request: pytest.FixtureRequest) -> str:
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     """An empty lake, at a path that needs escaping in a URI."""
     return Lake(spark, str(tmp_path / "a lake")).create()
+
+
+@pytest.fixture
+def nothing_is_small(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Joins are planned as for tables that are too large to broadcast."""
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", -1)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -18,6 +18,7 @@ from tracklake.functions.keys import all_present, quoted
 from tracklake.operators.conform import conform
 from tracklake.operators.joins import lookup, unmatched
 from tracklake.operators.ranking import best_per_key
+from tracklake.operators.sifting import attach
 from tracklake.scratch import broadcast_if_small, staged
 from tracklake.session import run_together
 from tracklake.sources.table import Table
@@ -156,7 +157,7 @@ def overwrite_matches(stored: DataFrame, updates: DataFrame, key: Sequence[str])
     new_values = f"struct({', '.join(changing)}) AS _new"
     packed = conform(updates, stored.schema).selectExpr(*key, new_values)
     merged = {column: f"IF(_new IS NULL, {column}, _new.{column})" for column in changing}
-    return lookup(stored, packed, key, "left").selectExpr(
+    return attach(stored, packed, key).selectExpr(
         *(f"{merged.get(column, column)} AS {column}" for column in map(quoted, stored.columns))
     )
 

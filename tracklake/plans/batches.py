@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.keys import all_present
 from tracklake.operators.conform import conform, require_compatible
-from tracklake.operators.joins import lookup, matched
 from tracklake.operators.merge import overwrite_matches
+from tracklake.operators.sifting import sift, split_by_match
 from tracklake.schemas import DAY, SILVER, SILVER_KEY
-from tracklake.scratch import broadcast_if_small, staged
+from tracklake.scratch import staged
 from tracklake.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -49,7 +49,8 @@ def _upsert_locked(batches: DataFrame, silver: Table, refusals: Table) -> list[i
 
 def _contested_keys(batches: DataFrame, stored: DataFrame) -> DataFrame:
     """The keys that are stored or come in several batches, with one list entry per batch."""
-    stored_keys = matched(stored.select(*SILVER_KEY), batches, SILVER_KEY).distinct()
+    likely, _ = sift(stored.select(*SILVER_KEY), batches, SILVER_KEY)
+    stored_keys = likely.distinct()
     return (
         batches.where(all_present(*SILVER_KEY))
         .groupBy(*SILVER_KEY, "run_id")
@@ -85,10 +86,10 @@ def _apply(rows: DataFrame, contested: DataFrame, silver: Table, days: set[str])
         "IF(stored, NULL, array_min(accepted)) AS _inserting_run",
         "array_max(accepted) AS _last_run",
     )
-    turns = broadcast_if_small(turns)
-    inserts = lookup(rows, turns, SILVER_KEY, "left")
-    inserts = inserts.where("_last_run IS NULL OR run_id = _inserting_run")
-    present = silver.read(days).union(conform(inserts, silver.schema()))
-    with staged(lookup(rows, turns, SILVER_KEY).where("run_id = _last_run")) as updates:
-        merged = overwrite_matches(present, broadcast_if_small(updates), SILVER_KEY)
-        silver.replace_partitions(merged)
+    with split_by_match(rows, turns, SILVER_KEY) as (rivals, uncontested):
+        inserts = uncontested, rivals.where("run_id = _inserting_run")
+        present = silver.read(days)
+        for part in inserts:
+            present = present.union(conform(part, present.schema))
+        updates = rivals.where("run_id = _last_run")
+        silver.replace_partitions(overwrite_matches(present, updates, SILVER_KEY))

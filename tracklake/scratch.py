@@ -141,15 +141,22 @@ class IterationState:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a staged table, or a part of one, for broadcast if its measured size allows that.
+    """Mark a staged table, or a part of one, for broadcast if it ``is_small``.
+
+    Otherwise the frame is returned as it is, and the join shuffles.
+    """
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the measured size of a staged table, or a part of one, allows a broadcast.
 
     The size is the sum of the rows' widths in memory, as that on disk says little once repeats
-    are compressed. The limit is above Spark's own, for joins whose other side is costly to
-    shuffle. Beyond it the frame is returned as it is, and the join shuffles.
+    are compressed. The limit is above Spark's own, for joins whose other side is costly to shuffle.
     """
     whole = rows.select(F.struct("*").alias("whole"))
     (size,) = whole.selectExpr(f"sum({_width('whole', rows.schema)})").first()
-    return F.broadcast(rows) if (size or 0) <= BROADCAST_BYTES else rows
+    return (size or 0) <= BROADCAST_BYTES
 
 
 def _width(value: str, kind: DataType) -> str:
