@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.keys import all_present, hash_slot, mapped, quoted
 from tracklake.operators.flatten import flatten_tracks
-from tracklake.operators.joins import lookup
 from tracklake.operators.ranking import best_per_key
+from tracklake.operators.sifting import sift
 from tracklake.schemas import SILVER, SILVER_KEY
-from tracklake.scratch import broadcast_if_small, materialize, staged
+from tracklake.scratch import materialize, staged
 from tracklake.sources.table import Table
 
 TARGET_FILE_BYTES = 128 << 20
@@ -29,8 +29,8 @@ def dedupe_silver(silver: Table) -> DataFrame:
     """Keep the most popular row of each complete key, and one of each set of equal other rows.
 
     Returns the key and popularity of each kept row, with the number of ``copies`` it stands for.
-    That count is taken first, so only days with repeats are rewritten, and only the repeats
-    themselves are sorted as whole rows.
+    That count is taken first, so only days with repeats are rewritten, and only the likely repeats
+    are sorted and shuffled as whole rows. A single row among them is the best of its key.
     """
     with silver.require(SILVER).locked() as silver:
         best = F.max("popularity_track").alias("popularity_track")
@@ -38,9 +38,7 @@ def dedupe_silver(silver: Table) -> DataFrame:
         counts = materialize(keys.agg(best, F.count("*").alias("copies")))
         with staged(counts.where("copies > 1").select(*REPEAT_KEY)) as repeated:
             if days := silver.partitions_of(repeated):
-                rows, repeated = _with_repeat_key(silver.read(days)), broadcast_if_small(repeated)
-                singles = lookup(rows, repeated, REPEAT_KEY, "left_anti", match_nulls=True)
-                repeats = lookup(rows, repeated, REPEAT_KEY, "left_semi", match_nulls=True)
+                repeats, singles = sift(_with_repeat_key(silver.read(days)), repeated, REPEAT_KEY)
                 kept = best_per_key(repeats, REPEAT_KEY, ["popularity_track"], greatest=True)
                 silver.replace_partitions(singles.unionByName(silver.in_full_files(kept)))
     return counts.drop("_unkeyed_row")
