@@ -18,7 +18,7 @@ from tracklake.functions.keys import all_present, quoted
 from tracklake.operators.conform import conform
 from tracklake.operators.joins import lookup, unmatched
 from tracklake.operators.ranking import best_per_key
-from tracklake.operators.sifting import attach
+from tracklake.operators.sifting import attach, split_by_match
 from tracklake.scratch import broadcast_if_small, staged
 from tracklake.session import run_together
 from tracklake.sources.table import Table
@@ -91,20 +91,18 @@ def upsert(
         in_stored = F.col(table.partition_column).isin(sorted(stored))
         arriving = (rows if row_keys is None else row_keys).where(in_stored)
         keys = scratch.enter_context(staged(_matched_keys(arriving, table.read(stored), key)))
-        looks = partial(_tally, keys, table.partition_column), partial(broadcast_if_small, keys)
-        (counts, updated), keys = run_together(table.spark, looks)
+        counts, updated = _tally(keys, table.partition_column)
         if not (counts.updated or counts.rejected):
             table.append(rows)
             return counts
 
-        candidates = rows.where(in_stored)
-        inserts = lookup(candidates, keys, key, "left_anti").union(rows.where(~in_stored))
-        matches = scratch.enter_context(staged(lookup(candidates, keys, key)))
-        steps = [partial(broadcast_if_small, matches.where("_arrivals = 1"))]
+        matches, new = scratch.enter_context(split_by_match(rows.where(in_stored), keys, key))
+        inserts = new.union(rows.where(~in_stored))
+        updates = matches.where("_arrivals = 1")
+        steps = [partial(overwrite_matches, table.read(updated), updates, key)]
         if counts.rejected:
             steps.append(partial(on_ambiguous, matches.where("_arrivals > 1").drop("_arrivals")))
-        updates, *_ = run_together(table.spark, steps)
-        rewritten = overwrite_matches(table.read(updated), updates, key)
+        rewritten, *_ = run_together(table.spark, steps)
         if updated == stored:
             table.replace_partitions(conform(inserts, rewritten.schema).union(rewritten))
             return counts
