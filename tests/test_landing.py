@@ -131,3 +131,14 @@ def test_a_single_document_too_large_to_infer_is_an_error(spark):
 def test_unpacking_to_unsupported_storage_fails_up_front():
     with pytest.raises(LakeError, match="not to wasbs"):
         write_folder(files(a=A), "wasbs://container@account.example/landing")
+
+
+def test_a_task_reads_a_bounded_share_of_a_large_folder(spark, tmp_path):
+    # The files are made up for the test: they are sparse, and only their sizes are looked at.
+    n_files = 16 * spark.sparkContext.defaultParallelism
+    for number in range(n_files):
+        with open(tmp_path / f"{number}.json", "wb") as file:
+            file.truncate(30 << 20)
+    names = read_folder(spark, str(tmp_path)).select("file_name")
+    per_task = bag(names.select(F.spark_partition_id()))
+    assert per_task.total() == n_files and max(per_task.values()) * 30 <= 128

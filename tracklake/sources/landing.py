@@ -32,8 +32,8 @@ WRITABLE_SCHEMES = ("file", "hdfs", "viewfs", "s3a", "gs", "abfs", "abfss")
 FOLDER_SETTINGS = {
     # Files are small. At the default cost of 4 MB a task would read only 32 of them.
     "spark.sql.files.openCostInBytes": "16k",
-    # About this much JSON becomes one Parquet file of a good size.
-    "spark.sql.files.maxPartitionBytes": "1g",
+    # A larger folder gets more tasks rather than longer ones.
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.sources.ignoreDataLocality": "true",
     # Exports have no Hadoop checksum files, and looking for one fails if a name holds a colon.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -42,7 +42,7 @@ FOLDER_SETTINGS = {
 
 
 def read_folder(spark: SparkSession, folder: str, *, with_empty_files: bool = False) -> DataFrame:
-    """One row per file of a folder, packed into tasks that need no shuffle to write full files.
+    """One row per file of a folder, packed into tasks of up to 128 MiB.
 
     Spark's scans skip files of no bytes. They hold no documents, so only jobs that account for
     every file ask for them, at the cost of a look at each empty one.
