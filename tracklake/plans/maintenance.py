@@ -1,22 +1,27 @@
 """Repairs of stored tables."""
 
 import math
-from itertools import accumulate
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.keys import all_present, hash_slot, mapped, quoted
+from tracklake.functions.keys import all_present, quoted
 from tracklake.operators.flatten import flatten_tracks
 from tracklake.operators.ranking import best_per_key
 from tracklake.operators.sifting import sift
 from tracklake.schemas import SILVER, SILVER_KEY
 from tracklake.scratch import materialize, staged
+from tracklake.session import default_settings, scan_with
 from tracklake.sources.table import Table
 
 TARGET_FILE_BYTES = 128 << 20
-# Neighbouring rows compress well, so a compaction deals them out in runs of this length.
-RUN_ROWS = 256
+# Each partition adds a scan to the plan of a compaction, so many take several writes.
+PARTITIONS_PER_WRITE = 64
+# Small pieces of equal bytes, however many files each takes, add up to files of equal size.
+EVEN_PIECES = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "1k"}
+# Spark would otherwise run a union of frames of one task each as a single task.
+SEPARATE_TASKS = {"spark.sql.unionOutputPartitioning": "false"}
 REPEAT_KEY = (*SILVER_KEY, "_unkeyed_row")
 
 
@@ -62,6 +67,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
 
     A partition may have its bytes divided by ``target_bytes``, rounded up, in files. One with more
     is rewritten into at most that many, each by a task of its own; all others keep their files.
+    A task reads the files that it replaces, so no row is shuffled.
     """
     with table.locked() as table:
         allowances = {
@@ -69,16 +75,20 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
             for partition, n_files, size in sorted(stored_files(table).collect())
             if n_files > (allowance := math.ceil(size / target_bytes))
         }
-        if allowances:
-            *firsts, n_tasks = accumulate(allowances.values(), initial=0)
-            first = mapped(table.partition_column, dict(zip(allowances, firsts)))
-            count = mapped(table.partition_column, allowances)
-            run = F.expr(f"_metadata.row_index DIV {RUN_ROWS}")
-            task = first + hash_slot("_metadata.file_name", run, slots=count)
-            table.replace_partitions(table.read(allowances).repartitionById(n_tasks, task))
+        waiting = list(allowances.items())
+        for start in range(0, len(waiting), PARTITIONS_PER_WRITE):
+            scan = partial(_coalesced, table, waiting[start : start + PARTITIONS_PER_WRITE])
+            with default_settings(table.spark, SEPARATE_TASKS):
+                table.replace_partitions(scan_with(table.spark, EVEN_PIECES, scan))
     return list(allowances)
 
 
+def _coalesced(table: Table, tasks: list[tuple[str, int]], spark: SparkSession) -> DataFrame:
+    """The rows of some partitions, each read by at most its given number of tasks."""
+    source = Table(spark, table.path, table.partition_column)
+    return reduce(DataFrame.union, (source.read([value]).coalesce(n) for value, n in tasks))
+
+
 def _with_repeat_key(silver: DataFrame) -> DataFrame:
     """Different local files share a key of nulls, so such rows repeat only if they are equal."""
     whole_row = F.struct(*map(quoted, silver.columns))
