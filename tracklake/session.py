@@ -1,6 +1,8 @@
 """The Spark session that the jobs run best in, and ways to work well in any other."""
 
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
@@ -9,6 +11,10 @@ from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+# A task keeps one file open per partition. By default it would first sort its rows, which then
+# take some 25 times their stored size. Only what follows this many partitions is still sorted.
+WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "24"}
+
 # Results do not depend on these settings; they only make the jobs cheaper.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -24,8 +30,13 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    **WRITE_SETTINGS,
 }
 
+# For each session and setting, the number of open ``default_settings`` blocks that rely on it.
+_borrowed: Counter = Counter()
+_borrowed_lock = threading.Lock()
+
 
 def session_builder(app_name: str = "tracklake") -> SparkSession.Builder:
     """A builder with the library's settings; master and sizing are left to the deployment."""
@@ -55,15 +66,28 @@ def scan_with(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply those of the settings that the session leaves open."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """For the length of a block, apply those of the settings that the session leaves open.
+
+    Blocks may overlap, also in different threads: a setting stays until the last of them ends.
+    """
+    session, held = spark._jsparkSession, []
     try:
+        with _borrowed_lock:
+            for name, value in settings.items():
+                if not _borrowed[session, name]:
+                    if spark.conf.get(name, None) is not None:
+                        continue
+                    spark.conf.set(name, value)
+                _borrowed[session, name] += 1
+                held.append(name)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _borrowed_lock:
+            for name in held:
+                _borrowed[session, name] -= 1
+                if not _borrowed[session, name]:
+                    del _borrowed[session, name]
+                    spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:

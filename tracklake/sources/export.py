@@ -28,6 +28,8 @@ RUNS_TABLE = "job_runs"
 ROW_GROUP_BYTES = 128 << 20
 LEAST_TASK_BYTES = 256 << 10
 LEAST_SLICE_BYTES = 4 << 20
+# A task that meets more days than it can keep files open for sorts its rows, so it reads few.
+MOST_COPY_BYTES = 32 << 20
 
 # A row of the files table is a whole file. Spark reads a batch of rows into one array, which at
 # the default of 4096 rows would exhaust the heap.
@@ -76,12 +78,17 @@ class Export:
 
     def by_day(self, name: str, rows: DataFrame | None = None) -> DataFrame:
         """A table, or its stream, arranged so that all cores write it, yet a day has few files."""
-        rows = self.read(name) if rows is None else rows
         if not (slices := self._pieces(name, LEAST_SLICE_BYTES)):
-            return rows
+            return self._in_bounded_tasks(name) if rows is None else rows
+        rows = self.read(name) if rows is None else rows
         task = day_number() * slices + F.expr(f"CAST(_metadata.row_index % {slices} AS INT)")
         return rows.repartitionById(self.spark.sparkContext.defaultParallelism, task)
 
+    def _in_bounded_tasks(self, name: str) -> DataFrame:
+        usual = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        settings = {"spark.sql.files.maxPartitionBytes": str(min(usual, MOST_COPY_BYTES))}
+        return scan_with(self.spark, settings, lambda own: Export(own, self.folder).read(name))
+
     def _landing(self, scan: Callable[["Export"], DataFrame]) -> DataFrame:
         files = scan_with(self.spark, FILES_SETTINGS, lambda own: scan(Export(own, self.folder)))
         return self.spread(FILES_TABLE, files, "file_name")

@@ -15,6 +15,7 @@ from tracklake.errors import LakeError, MissingTableError, SchemaMismatchError,
 from tracklake.operators.conform import conform, missing_fields, narrow, widen
 from tracklake.schemas import DAY, TEXT
 from tracklake.scratch import own_folder, own_marker, spared_on_failure
+from tracklake.session import WRITE_SETTINGS, default_settings
 from tracklake.sources.filesystem import Location
 
 SCHEMA_FILE = "_schema.json"
@@ -32,6 +33,8 @@ FILTER_COLUMNS = ("datesilver", "id", "id_playlist", "popularity_track", "durati
 PARQUET_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
+    # Every open file holds one row group in memory.
+    "parquet.block.size": str(16 << 20),
     "parquet.enable.dictionary": "false",
     "parquet.size.statistics.enabled": "false",
     "parquet.column.statistics.enabled": "false",
@@ -175,7 +178,7 @@ class Table:
     def append_once(self, rows: DataFrame, load_id: str) -> None:
         """Add the rows of a stream's batch. A replay of the latest load only completes it."""
         last_load, folder = map(self.location.child, (LAST_LOAD_FILE, LOAD_FOLDER))
-        with self.locked():
+        with self.locked(), default_settings(rows.sparkSession, WRITE_SETTINGS):
             if last_load.read_lines() != [load_id]:
                 _replace_folder(self.writer(conform(rows, self.schema())), str(folder))
                 last_load.write_text(load_id)
@@ -185,7 +188,8 @@ class Table:
     def draft(self, rows: DataFrame) -> Iterator["Table"]:
         """Write rows beside the table, where a job can read them before it calls ``publish``."""
         with own_folder(self.location.sibling("_draft")) as folder:
-            self.writer(rows).mode("append").parquet(str(folder))
+            with default_settings(rows.sparkSession, WRITE_SETTINGS):
+                self.writer(rows).mode("append").parquet(str(folder))
             draft = Table(self.spark, str(folder), self.partition_column)
             draft._save_schema(rows.schema)
             yield draft
@@ -248,7 +252,7 @@ class Table:
         return writer.partitionBy(self.partition_column) if self.partition_column else writer
 
     def _change(self, rows: DataFrame, mode: str) -> None:
-        with self.locked():
+        with self.locked(), default_settings(rows.sparkSession, WRITE_SETTINGS):
             writer = self.writer(conform(rows, self.schema()))
             writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(self.path)
 
