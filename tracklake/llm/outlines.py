@@ -1,10 +1,12 @@
 """Parsed pages in a stored form, so that several passes need to parse a page only once.
 
-A page's outline is its tree with digests in place of the texts. It is small, and tells all that
-aligning, counting and weighing need to know.
+A page's ``markup`` is its tree without text. With the ``digests`` of its blocks that is an outline,
+which is small and tells all that aligning, counting and weighing need to know. With its ``texts``
+it is the whole page. No pass needs both.
 """
 
 import json
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -12,9 +14,17 @@ from hashlib import blake2b
 
 from tracklake.llm.dom import Node
 
-FIELDS = "shape binary, paths array<long>, content binary, outline binary, texts binary"
+FIELDS = (
+    "shape binary, paths array<long>, content binary, markup binary, digests binary, texts binary"
+)
+OUTLINE = ("markup", "digests")
 # White space is collapsed in blocks and titles, so neither holds a line end.
 LINE_END = "\n"
+# A block in ``digests``: the hash of its text, or else its place in the title, and its length.
+# The length is negated in the second case.
+BLOCK = "<8si"
+# Deflate without a header and a checksum for every value.
+HEADLESS = -zlib.MAX_WBITS
 
 
 def digest(text: str) -> str:
@@ -35,45 +45,47 @@ def blocks_of(tree: Node) -> list[Node]:
 def store(tree: Node) -> dict:
     """The ``FIELDS`` of a page. Copies of it have the same ``content``."""
 
-    def outline(node: Node) -> list:
-        if not node.text:
-            return [node.tag, node.names, [outline(child) for child in node.children]]
+    def markup(node: Node) -> list:
+        held = node.linked if node.text else [markup(child) for child in node.children]
+        return [node.tag, node.names, held]
+
+    def packed(text: str) -> bytes:
         # A headline is known by repeating the title, so such text stays readable.
-        text = node.text if node.text in tree.title else digest(node.text)
-        return [node.tag, node.names, text, node.chars, node.linked]
+        if (place := tree.title.find(text)) >= 0:
+            return struct.pack(BLOCK, place.to_bytes(8), -len(text))
+        return struct.pack(BLOCK, _hash(text, 8), len(text))
 
-    texts = LINE_END.join(block.text for block in blocks_of(tree))
+    blocks = [block.text for block in blocks_of(tree)]
+    title, texts = (tree.title + LINE_END).encode(), LINE_END.join(blocks)
     return {
         "shape": encode(tree.shape),
         "paths": sorted(set(_paths(tree.shape, 0))),
         "content": _hash(texts, 16),
-        "outline": encode([tree.title, outline(tree)]),
-        "texts": zlib.compress(texts.encode()),
+        "markup": encode(markup(tree), HEADLESS),
+        "digests": title + b"".join(map(packed, blocks)),
+        "texts": zlib.compress(title + texts.encode(), wbits=HEADLESS),
     }
 
 
-def encode(nested: list | tuple) -> bytes:
-    return zlib.compress(json.dumps(nested, separators=(",", ":")).encode())
+def encode(nested: list | tuple, wbits: int = zlib.MAX_WBITS) -> bytes:
+    return zlib.compress(json.dumps(nested, separators=(",", ":")).encode(), wbits=wbits)
 
 
-def load_tree(outline: bytes, texts: bytes | None = None) -> Node:
+def load_tree(page: dict) -> Node:
     """A stored page. Without its ``texts`` the blocks hold digests, but have their true lengths."""
+    title, blocks = _texts(page["texts"]) if "texts" in page else _digests(page["digests"])
 
-    def build(tag: str, names: list[str], held: list | str, *lengths: int) -> Node:
+    def build(tag: str, names: list[str], held: list | int) -> Node:
         node = Node(tag, tuple(names))
-        if lengths:
-            node.text, (node.chars, node.linked) = held, lengths
+        if isinstance(held, int):
+            (node.text, node.chars), node.linked = next(blocks), held
         else:
             node.children = [build(*child) for child in held]
             node.close()
         return node
 
-    title, root = json.loads(zlib.decompress(outline))
-    tree = build(*root)
+    tree = build(*json.loads(zlib.decompress(page["markup"], HEADLESS)))
     tree.title = title
-    if texts:
-        for block, text in zip(blocks_of(tree), zlib.decompress(texts).decode().split(LINE_END)):
-            block.text = text
     return tree
 
 
@@ -89,6 +101,26 @@ def load_shape(shape: bytes) -> Node:
     return build(*json.loads(zlib.decompress(shape)))
 
 
+def _texts(stored: bytes) -> tuple[str, Iterator[tuple[str, int]]]:
+    """A page's title, and the text and length of each block."""
+    title, *blocks = zlib.decompress(stored, HEADLESS).decode().split(LINE_END)
+    return title, ((text, len(text)) for text in blocks)
+
+
+def _digests(stored: bytes) -> tuple[str, Iterator[tuple[str, int]]]:
+    """A page's title, and for each block what stands for its text, and its length."""
+    head, _, blocks = stored.partition(LINE_END.encode())
+    title = head.decode()
+
+    def unpacked(held: bytes, length: int) -> tuple[str, int]:
+        if length > 0:
+            return LINE_END + held.hex(), length
+        place = int.from_bytes(held)
+        return title[place : place - length], -length
+
+    return title, (unpacked(*block) for block in struct.iter_unpack(BLOCK, blocks))
+
+
 def _paths(shape: tuple, above: int) -> Iterator[int]:
     yield (path := label_path(above, shape[0]))
     for child in shape[1]:

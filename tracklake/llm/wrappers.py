@@ -79,7 +79,7 @@ def extract_text(
     parsed = _parsed(sized.withColumn("cohort", cohort))
     parsed = materialize(parsed.withColumn("row", F.monotonically_increasing_id()))
 
-    work = parsed.select("host", "cohort", "id", "url", "outline", "texts")
+    work = parsed.select("host", "cohort", "id", "url", "markup", "texts")
     if most_cohorts := large_hosts.where("host != ''").agg(F.max("cohorts")).first()[0]:
         shared = parsed.where("cohorts > 1 AND host != ''")
         paths = shared.select("host", "cohort", F.explode("paths").alias("path"))
@@ -261,7 +261,7 @@ def _host_slots(pages: DataFrame, paths: DataFrame, most_cohorts: int) -> DataFr
     with staged(_per_cohort(counting, _count, StructType.fromDDL(COUNTS))) as counts:
         slots = state.advance(slots.join(_added_up(counts, key), key, "left"))
 
-    voting = _with_slots(pages.select("host", "cohort", "outline"), paths, slots)
+    voting = _with_slots(pages.select("host", "cohort", *outlines.OUTLINE), paths, slots)
     votes = _per_cohort(voting, _vote, StructType.fromDDL(VOTES))
     # Decimals add up to the same sum in any order.
     worth = votes.groupBy(key).agg(F.expr("double(sum(CAST(worth AS decimal(38, 12)))) AS worth"))
@@ -270,11 +270,12 @@ def _host_slots(pages: DataFrame, paths: DataFrame, most_cohorts: int) -> DataFr
 
 def _marking_copies(pages: DataFrame) -> DataFrame:
     """The outlines. Of a host's pages with the same texts, each but one ``is_copy``."""
-    first = F.min_by("row", F.struct(F.xxhash64("outline"), "row")).alias("first")
+    first = F.min_by("row", F.struct(F.xxhash64(*outlines.OUTLINE), "row")).alias("first")
     alike = pages.groupBy("host", "content").agg(first, F.count("*").alias("copies"))
     copied = broadcast_if_small(materialize(alike.where("copies > 1")))
     marked = lookup(pages, copied, ["host", "content"], "left")
-    return marked.selectExpr("host", "cohort", "outline", "(row != first) IS TRUE AS is_copy")
+    is_copy = "(row != first) IS TRUE AS is_copy"
+    return marked.selectExpr("host", "cohort", *outlines.OUTLINE, is_copy)
 
 
 def _added_up(counts: DataFrame, key: list[str]) -> DataFrame:
@@ -324,7 +325,7 @@ class _Cohort:
         while (row := next(rows))["slot"]:
             self._add_slot(json.loads(row["slot"]))
         rows, pages = tee(chain([row], rows))
-        trees = (outlines.load_tree(page["outline"], page.get("texts")) for page in pages)
+        trees = map(outlines.load_tree, pages)
         self.pages = zip(rows, _aligned(trees, self.slots[0]))
 
     def _add_slot(self, known: dict) -> None:
@@ -385,5 +386,5 @@ def _extract(host: str, cohort: int, rows: Rows) -> Rows:
             yield row | {"text": "\n".join(Page(tree).article(members.worth))}
         return
     for pages in [list(rows)] if host else ([row] for row in rows):
-        texts = _articles([outlines.load_tree(page["outline"], page["texts"]) for page in pages])
+        texts = _articles([outlines.load_tree(page) for page in pages])
         yield from (page | {"text": text} for page, text in zip(pages, texts))
