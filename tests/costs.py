@@ -1,9 +1,11 @@
 """What the jobs of a block cost, and made-up rows that are costly to move."""
 
-import time
+import json
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,21 +18,36 @@ ROW_BYTES = 2048
 
 @contextmanager
 def costs(spark: SparkSession) -> Iterator[Counter]:
-    """Holds, after the block, the bytes that its stages ``shuffled`` and held in ``memory``."""
-    context = spark.sparkContext._jsc.sc()
-    tag, totals = f"costs-{time.monotonic_ns()}", Counter()
-    spark.sparkContext.addJobTag(tag)
+    """Holds, after the block, the bytes that its tasks ``shuffled`` and held in ``memory``."""
+    totals = Counter()
+    with TemporaryDirectory() as folder:
+        with _event_log(spark, log := Path(folder, "events")):
+            yield totals
+        events = map(json.loads, log.read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    assert tasks, "the block ran no task"
+    for task in tasks:
+        shuffled = task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        totals.update(shuffled=shuffled, memory=task["Peak Execution Memory"])
+
+
+@contextmanager
+def _event_log(spark: SparkSession, log: Path) -> Iterator[None]:
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        log.name, jvm.scala.Option.empty(), jvm.java.net.URI(log.parent.as_uri()), conf
+    )
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
     try:
-        yield totals
+        yield
+        context.listenerBus().waitUntilEmpty()
     finally:
-        spark.sparkContext.removeJobTag(tag)
-    context.listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
-    assert jobs, "the block ran no job"
-    for number in {stage for job in jobs for stage in job.stageIds()}:
-        stage = context.statusStore().lastStageAttempt(number)
-        totals.update(shuffled=stage.shuffleWriteBytes(), memory=stage.peakExecutionMemory())
+        context.removeSparkListener(listener)
+        listener.stop()
 
 
 def wide_rows(count: int, popularity: int = 1, day: str = f"'{DAY_1}'") -> DataFrame:
