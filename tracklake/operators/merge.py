@@ -18,7 +18,7 @@ from tracklake.functions.keys import all_present, quoted
 from tracklake.operators.conform import conform
 from tracklake.operators.joins import lookup, unmatched
 from tracklake.operators.ranking import best_per_key
-from tracklake.operators.sifting import attach, split_by_match
+from tracklake.operators.sifting import attach, divide, split_by_match
 from tracklake.scratch import broadcast_if_small, staged
 from tracklake.session import run_together
 from tracklake.sources.table import Table
@@ -96,10 +96,17 @@ def upsert(
             table.append(rows)
             return counts
 
-        matches, new = scratch.enter_context(split_by_match(rows.where(in_stored), keys, key))
+        # A whole row that meets a single stored one takes its place, so the two need not be joined.
+        kept, one_to_one = table.read(updated), F.expr("_arrivals = 1 AND _stored = 1")
+        swapped = keys.where(one_to_one)
+        if swaps := bool(updated) and _has_columns(rows, kept.columns):
+            _, kept = scratch.enter_context(divide(kept, swapped, key))
+        joined = (keys.where(~one_to_one) if swaps else keys).drop("_stored")
+
+        matches, new = scratch.enter_context(split_by_match(rows.where(in_stored), joined, key))
         inserts = new.union(rows.where(~in_stored))
         updates = matches.where("_arrivals = 1")
-        steps = [partial(overwrite_matches, table.read(updated), updates, key)]
+        steps = [partial(overwrite_matches, kept, updates, key)]
         if counts.rejected:
             steps.append(partial(on_ambiguous, matches.where("_arrivals > 1").drop("_arrivals")))
         rewritten, *_ = run_together(table.spark, steps)
@@ -107,6 +114,9 @@ def upsert(
             table.replace_partitions(conform(inserts, rewritten.schema).union(rewritten))
             return counts
         # Partitions that only gain rows are appended to, not rewritten.
+        if swaps:
+            successors, inserts = scratch.enter_context(divide(inserts, swapped, key))
+            rewritten = conform(successors, rewritten.schema).union(rewritten)
         if updated:
             table.replace_partitions(rewritten)
         table.append(inserts)
@@ -176,18 +186,21 @@ def set_aside(side: Table, rows: DataFrame, load_id: str) -> None:
 
 
 def _matched_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that both sides hold, with the number of ``_arrivals`` in ``rows``."""
+    """The keys that both sides hold, with their numbers of ``_arrivals`` and ``_stored`` rows."""
     return (
         rows.selectExpr(*key, "true AS arriving")
         .union(stored.selectExpr(*key, "false"))
         .where(all_present(*key))
         .groupBy(*key)
-        .agg(F.count_if("arriving").alias("_arrivals"), F.count("*").alias("seen"))
-        .where("_arrivals > 0 AND seen > _arrivals")
-        .drop("seen")
+        .agg(F.expr("count_if(arriving) AS _arrivals"), F.expr("count_if(NOT arriving) AS _stored"))
+        .where("_arrivals > 0 AND _stored > 0")
     )
 
 
+def _has_columns(rows: DataFrame, columns: Sequence[str]) -> bool:
+    return set(map(str.lower, columns)) <= set(map(str.lower, rows.columns))
+
+
 def _tally(keys: DataFrame, partition_column: str) -> tuple[Matches, set[str]]:
     """What the matched keys add up to, and the partitions in which one of them is updated."""
     partitions = (

@@ -7,10 +7,10 @@ partner still stay in the tasks that read them. The table is read several times:
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.functions.keys import quoted
+from tracklake.functions.keys import all_present, quoted
 from tracklake.operators.joins import lookup
 from tracklake.scratch import is_small, staged
 
@@ -26,16 +26,7 @@ def sift(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFram
 
     Null counts as a value here, and the rows of one key always stay together.
     """
-    keys = table.select(*(F.col(quoted(c)).try_cast(rows.schema[c].dataType).alias(c) for c in on))
-    n_words = min(keys.count() // KEYS_PER_WORD + 1, MOST_WORDS)
-    digest = f"xxhash64({', '.join(map(quoted, on))})"
-    word = F.expr(f"pmod(shiftright({digest}, {6 * BITS_PER_KEY}), {n_words})")
-    places = (f"int(shiftright({digest}, {6 * n}) & 63)" for n in range(BITS_PER_KEY))
-    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
-    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)
+    return _either_side(_probe(rows, table, on, "_likely"), F.col("_likely"), "_likely")
 
 
 def attach(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -60,3 +51,41 @@ def split_by_match(
     with staged(lookup(likely, table.withColumn("_found", F.lit(True)), on, "left")) as tried:
         missed = tried.where("_found IS NULL").select(*map(quoted, rows.columns))
         yield tried.where("_found").drop("_found"), others.union(missed)
+
+
+@contextmanager
+def divide(
+    rows: DataFrame, table: DataFrame, on: Sequence[str]
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For the length of a block, exactly the rows whose key occurs in ``table``, and all others.
+
+    Even the rows with a partner stay in their tasks: a join of the keys alone finds the few that
+    pass the filter by chance. A key with a null occurs nowhere.
+    """
+    if is_small(keys := table.select(*map(quoted, on))):
+        keys = F.broadcast(keys)
+        yield lookup(rows, keys, on, "left_semi"), lookup(rows, keys, on, "left_anti")
+        return
+    probed, likely = _probe(rows, keys, on, "_passed"), F.col("_passed") & all_present(*on)
+    strays = lookup(probed.where(likely).select(*map(quoted, on)), keys, on, "left_anti")
+    with staged(strays.distinct().withColumn("_stray", F.lit(True))) as strays:
+        found = likely & F.isnull("_stray")
+        yield _either_side(attach(probed, strays, on), found, "_passed", "_stray")
+
+
+def _probe(rows: DataFrame, table: DataFrame, on: Sequence[str], mark: str) -> DataFrame:
+    """Add the column ``mark``: whether a row's key passes the Bloom filter of the table's keys."""
+    keys = table.select(*(F.col(quoted(c)).try_cast(rows.schema[c].dataType).alias(c) for c in on))
+    n_words = min(keys.count() // KEYS_PER_WORD + 1, MOST_WORDS)
+    digest = f"xxhash64({', '.join(map(quoted, on))})"
+    word = F.expr(f"pmod(shiftright({digest}, {6 * BITS_PER_KEY}), {n_words})")
+    places = (f"int(shiftright({digest}, {6 * n}) & 63)" for n in range(BITS_PER_KEY))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.withColumn(mark, passes).drop(*words.columns)
+
+
+def _either_side(rows: DataFrame, condition: Column, *marks: str) -> tuple[DataFrame, DataFrame]:
+    return rows.where(condition).drop(*marks), rows.where(~condition).drop(*marks)
